@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lexibind.operators.numbering import running_totals
 from lexibind.operators.organisations import unmatched_mentions
+from lexibind.operators.queues import HAS_QUEUED_ROLE
 from lexibind.operators.vocabulary import Vocabulary
 from lexibind.sources.schemas import CODED_TABLES, with_source_table
 from lexibind.sources.store import Store
@@ -27,7 +28,7 @@ def rank_review_backlog(spark: SparkSession, data_dir: str, store_dir: str | Non
     """Rank all unmatched organisation names, most rows first, with the share of the backlog cleared so far."""
     store = Store(spark, data_dir, store_dir)
     names = (
-        unmatched_mentions(store.read("org_mentions"), Vocabulary(store.read))
+        unmatched_mentions(store.read("org_mentions").where(HAS_QUEUED_ROLE), Vocabulary(store.read))
         .groupBy("match_name")
         .agg(F.count("*").alias("n_rows"), F.count_distinct("data_source_id").alias("n_sources"))
     )
@@ -87,6 +88,8 @@ def estimate_frequent_unmatched(spark: SparkSession, data_dir: str, store_dir: s
             F.count("*").alias("n_rows"),
             F.expr(f"approx_top_k_accumulate(keyword, {TRACKED_KEYWORDS})").alias("sketch"),
         )
+        # Without a grouping key, an empty backlog would give a sketch of nothing, which Spark cannot read.
+        .groupBy(F.lit("all"))
         .agg(
             F.sum("n_rows").alias("n_total"),
             F.expr(f"approx_top_k_combine(sketch, {TRACKED_KEYWORDS})").alias("sketch"),

@@ -36,7 +36,7 @@ def find_stale_codes(spark: SparkSession, data_dir: str, store_dir: str | None =
             held = held.where(~is_list(code))
         # Wrapped in an array, a null name equals a null name.
         valid = valid.toDF("code", "name").withColumn("name", F.array("name"))
-        outdated = Lookup.of_keys(valid, "code", "name").unmatched(held, code, F.array(name))
+        outdated = Lookup.of_keys(valid, "code", "name").unmatched(held, code, f"array({name})")
         return (
             Lookup.of_keys(valid, "code")
             .attach(outdated, code, name="current")
@@ -67,7 +67,7 @@ def find_condition_conflicts(spark: SparkSession, data_dir: str, store_dir: str
     return (
         store.read("study_conditions")
         .transform(vocabulary.disease_by_code.attach, "original_ct_code", "original_ct_type_id", name="cited")
-        .transform(vocabulary.disease_by_text.attach, F.lower("original_value"), name="named")
+        .transform(vocabulary.disease_by_text.attach, "lower(original_value)", name="named")
         .where(F.col("cited.code") != F.col("named.code"))
         .select(
             "id",
@@ -94,9 +94,9 @@ def find_facility_place_conflicts(
     )
     return (
         store.read("study_places")
-        .where(F.expr(SITES) & Scope.PENDING.admits)
+        .where(f"{SITES} and {Scope.PENDING}")
         .transform(with_stated_country, vocabulary)
-        .transform(vocabulary.organisation_by_alias.attach, F.lower("facility"), name="alias")
+        .transform(vocabulary.organisation_by_alias.attach, "lower(facility)", name="alias")
         .withColumn("org_id", F.coalesce("alias.org_id", "facility_org_id"))
         .transform(Lookup(seats, "org_id").attach, "org_id", name="seats", how="inner")
         .where(~F.array_contains("seats.seat_country_ids", F.col("country_id")))

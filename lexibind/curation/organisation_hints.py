@@ -8,7 +8,7 @@ from lexibind.functions.text import folded
 from lexibind.operators.lookup import Lookup
 from lexibind.operators.organisations import unmatched_mentions
 from lexibind.operators.similarity import within_two_edits
-from lexibind.operators.vocabulary import Vocabulary, is_usable_alias
+from lexibind.operators.vocabulary import USABLE_ALIAS, Vocabulary
 from lexibind.sources.store import Store
 
 # Two edits can turn a shorter name into too many unrelated aliases for a suggestion to mean anything.
@@ -25,7 +25,7 @@ def explain_unmatched_organisations(
     """
     store = Store(spark, data_dir, store_dir)
     vocabulary = Vocabulary(store.read)
-    unusable = store.read("org_names").where(F.isnotnull("org_id") & ~is_usable_alias())
+    unusable = store.read("org_names").where(f"org_id is not null and not ({USABLE_ALIAS})")
     excluded = Lookup.smallest(unusable.withColumn("name", F.lower("name")), "name", payload=["org_id"])
     forms = Lookup.smallest(
         vocabulary.aliases.withColumn("form", folded("match_name")), "form", payload=["org_id"]

@@ -39,8 +39,8 @@ def suggest_site_countries(spark: SparkSession, data_dir: str, store_dir: str |
         F.array_intersect("city.countries", "study.countries")
     )
     return (
-        places.where(F.expr(SITES) & F.isnull("country_id"))
-        .transform(countries_by(cities, "match_name").attach, F.lower("city_name"), name="city", how="inner")
+        places.where(f"{SITES} and country_id is null")
+        .transform(countries_by(cities, "match_name").attach, "lower(city_name)", name="city", how="inner")
         .transform(countries_by(listed, *STUDY).attach, *STUDY, name="study")
         .withColumn("n_candidates", F.array_size("city.countries").cast("bigint"))
         .where(F.array_size(fitting) == 1)
@@ -64,7 +64,7 @@ def group_unmatched_city_spellings(
     vocabulary = Vocabulary(store.read)
     unknown = (
         store.read("study_places")
-        .where(F.expr(SITES) & F.isnull("city_id"))
+        .where(f"{SITES} and city_id is null")
         .transform(with_stated_country, vocabulary)
         .withColumn("spelling", F.lower("city_name"))
         .where(F.isnotnull("country_id") & (F.length("spelling") >= MIN_LENGTH_FOR_GROUPING))

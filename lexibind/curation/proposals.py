@@ -51,7 +51,7 @@ def derive_condition_crosswalk(spark: SparkSession, data_dir: str, store_dir: st
         store.read("study_conditions")
         .dropna(subset=cited)
         .transform(vocabulary.disease_by_code.unmatched, "original_ct_code", "original_ct_type_id")
-        .transform(vocabulary.disease_by_text.attach, F.lower("original_value"), name="named")
+        .transform(vocabulary.disease_by_text.attach, "lower(original_value)", name="named")
         .groupBy(*cited, F.col("named.code").alias("vote"))
         .agg(F.count("*").alias("n_rows"), F.count("named.code").alias("n_votes"))
         .groupBy(*cited)

@@ -9,7 +9,7 @@ from lexibind.operators.lookup import Lookup
 from lexibind.operators.organisations import TAKES_ID_FROM_NAME
 from lexibind.operators.places import with_stated_country
 from lexibind.operators.publishers import OBJECT
-from lexibind.operators.records import RECORD, data_objects, record_of
+from lexibind.operators.records import RECORD, data_objects, with_record
 from lexibind.operators.vocabulary import Vocabulary
 from lexibind.sources.scratch import stage
 from lexibind.sources.store import Store
@@ -38,7 +38,7 @@ def resolve_shared_aliases_by_context(
     mentions = _in_context(store.read("org_mentions")).withColumn("match_name", F.lower("org_name"))
     mentions = aliases.attach(mentions, "match_name", name="alias")
     in_doubt = stage(
-        mentions.where(Scope.PENDING.admits & F.expr(TAKES_ID_FROM_NAME) & _has_shared_alias()).select(
+        mentions.where(F.expr(f"{Scope.PENDING} and ({TAKES_ID_FROM_NAME})") & _has_shared_alias()).select(
             "id", "source_table", *RECORD, "match_name", "alias"
         )
     )
@@ -68,7 +68,7 @@ def _in_context(mentions: DataFrame) -> DataFrame:
     study_by_object = Lookup.smallest(data_objects(mentions), *OBJECT, payload=["sd_sid"])
     placed = study_by_object.attach(mentions, *OBJECT, name="object")
     placed = placed.withColumn("sd_sid", F.coalesce("sd_sid", "object.sd_sid"))
-    return placed.withColumns(dict(zip(RECORD, record_of(placed, F.isnotnull("sd_sid")), strict=True)))
+    return with_record(placed, "sd_sid is not null")
 
 
 def _as_clues(rows: DataFrame, keep: list[str], **values: Column) -> DataFrame:
@@ -97,9 +97,9 @@ def _clues_in(mentions: DataFrame, places: DataFrame, aliases: Lookup, vocabular
 
     places = (
         with_stated_country(places, vocabulary)
-        .transform(aliases.attach, F.lower("facility"), name="alias")
-        .transform(vocabulary.city_by_alias.attach, F.lower("city_name"), "country_id", name="city")
-        .withColumns(dict(zip(RECORD, record_of(places, F.lit(True)), strict=True)))
+        .transform(aliases.attach, "lower(facility)", name="alias")
+        .transform(vocabulary.city_by_alias.attach, "lower(city_name)", "country_id", name="city")
+        .transform(with_record, "true")
     )
     from_places = _as_clues(
         places,

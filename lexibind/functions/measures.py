@@ -11,9 +11,8 @@ def smallest_row(*columns: str) -> Column:
 
     All values come from one row. Unlike a window, it reduces each group before the shuffle.
     """
-    sort_key = [part for name in columns for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))]
-    first = F.min(F.struct(*sort_key))
-    return F.struct(*(first[name].alias(name) for name in columns))
+    first = f"min(struct({', '.join(f'{name} is null, {name}' for name in columns)}))"
+    return F.expr(f"struct({', '.join(f'{first}.{name} as {name}' for name in columns)})")
 
 
 def most_frequent(value: str, count: str) -> Column:
@@ -26,8 +25,8 @@ def percent(part: str, whole: str) -> Column:
     return F.expr(f"(2000 * {part} + {whole}) div nullif(2 * {whole}, 0)") / 10
 
 
-def timestamp(moment: datetime) -> Column:
-    """A literal UTC timestamp without a zone. A naive ``moment`` is taken to be in UTC already."""
+def timestamp(moment: datetime) -> str:
+    """The SQL literal of a UTC time without a zone. A naive ``moment`` is taken to be in UTC already."""
     if moment.tzinfo:
         moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return f"timestamp_ntz '{moment.isoformat()}'"

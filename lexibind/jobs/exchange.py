@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexibind.operators.lookup import Lookup
-from lexibind.operators.records import RECORD, parent_of, stored_records
+from lexibind.operators.records import RECORD, stored_records, with_parent
 from lexibind.operators.roles import STUDY
 from lexibind.operators.vocabulary import Vocabulary
 from lexibind.sources.folders import FOLDER_TABLES, read_source_folders, write_source_folders
@@ -47,8 +47,8 @@ def validate_source_rows(spark: SparkSession, data_dir: str, store_dir: str | No
     store = Store(spark, data_dir, store_dir)
 
     def references(table: str) -> DataFrame:
-        rows = with_source_table(store.read(table), table)
-        return rows.select(F.lit(table).alias("table_name"), "id", "source_table", *parent_of(rows, table))
+        rows = with_parent(with_source_table(store.read(table), table), table)
+        return rows.selectExpr(f"'{table}' as table_name", "id", "source_table", *RECORD)
 
     sources = Lookup(store.read("source_parameters").select("id"), "id")
     parents = stored_records(store.read("studies"), store.read("org_mentions"))

@@ -85,7 +85,7 @@ def code_study_organisations(
     store = Store(spark, data_dir, store_dir)
     coding = Coding(Vocabulary(store.read), run_time)
     named = stage(code_mentions(store.read("org_mentions").where(CONTRIBUTORS), coding))
-    shares = coverage(named, "org_mentions").withColumn("run_time", coding.stamp)
+    shares = coverage(named, "org_mentions").selectExpr(f"{coding.stamp} as run_time", "*")
     with store.release() as release:
         merged = release.replace("org_mentions", merge_roles(named, store.read("studies")), CONTRIBUTORS)
         queued = unmatched_values(merged, "org_mentions")

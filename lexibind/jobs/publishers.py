@@ -25,7 +25,7 @@ def code_journal_publishers(
 ) -> DataFrame:
     """Look up the publishers of pending journal records and upsert the matches. Returns the whole table."""
     store = Store(spark, data_dir, store_dir)
-    pending = store.read("journal_details").where(Scope.PENDING.admits)
+    pending = store.read("journal_details").where(Scope.PENDING)
     matched = code_journals(pending, Coding(Vocabulary(store.read), run_time)).where("coded_on is not null")
     with store.release() as release:
         release.merge("journal_details", matched, key=["id"])

@@ -100,7 +100,7 @@ def report_run_coverage(
     """Complete the incremental run at ``run_time``, and return the coverage it recorded for every code."""
     store = Store(spark, data_dir, store_dir)
     run_plan(store, Plan.from_registry(store.read("source_parameters")), INCREMENTAL, run_time)
-    return store.read("coverage").where(F.col("run_time") == timestamp(run_time)).drop("run_time")
+    return store.read("coverage").where(f"run_time = {timestamp(run_time)}").drop("run_time")
 
 
 def stamp_tracked_records(
@@ -147,4 +147,4 @@ def select_test_cohort(spark: SparkSession, data_dir: str, store_dir: str | None
 
 
 def _events_of(store: Store, run_time: datetime) -> DataFrame:
-    return store.read("coding_events").where(F.col("time_started") == timestamp(run_time))
+    return store.read("coding_events").where(f"time_started = {timestamp(run_time)}")

@@ -7,7 +7,7 @@ each stems from, and ``piece`` its place in a split compound.
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexibind.functions.measures import percent
@@ -70,7 +70,7 @@ def recode_topics(
     store = Store(spark, data_dir, store_dir)
     coding = Coding(Vocabulary(store.read), run_time, Scope.ALL)
     keeps_conditions = Plan.from_registry(store.read("source_parameters")).sources_with("study_conditions")
-    remaining, diseases = extract_diseases(store.read("topics"), coding, F.expr(keeps_conditions))
+    remaining, diseases = extract_diseases(store.read("topics"), coding, keeps_conditions)
     _publish_move(store, code_keywords(remaining, coding), diseases)
     return store.read("topics").select(*CODED_TOPIC)
 

@@ -123,25 +123,23 @@ def _candidate_pairs(names: DataFrame, aliases: DataFrame) -> DataFrame:
             ),
         )
     )
+    tokens = F.array_prepend("name_words", F.array_join("name_words", ""))
     is_misspelt = F.isnull("known") & (F.col("position") > 0)
     sought = (
         spread(names)
-        .withColumn("token", _words("match_name"))
-        .select(
-            *names.columns,
-            F.posexplode(F.array_prepend("token", F.array_join("token", ""))).alias("position", "token"),
-        )
+        .withColumn("name_words", _words("match_name"))
+        .select("*", F.posexplode(tokens).alias("position", "token"))
         .transform(known_words.attach, "token", name="known")
         .withColumn("key", F.explode(F.when(is_misspelt, _with_typos(F.col("token"))).otherwise(F.array("token"))))
-        .select(*names.columns, "position", "key")
+        .drop("token", "known")
     )
     pairs = (
         Lookup(filed, "key")
         .attach(sought, "key", name="found", how="inner")
-        .groupBy(*names.columns, "found")
+        .groupBy(*names.columns, "name_words", "found")
         .agg(F.min("position").alias("position"))
-        .select(*names.columns, "position", "found.*")
-        .withColumns({"name_words": _words("match_name"), "alias_words": _words("alias")})
+        .select("*", "found.*")
+        .withColumn("alias_words", _words("alias"))
     )
     features = [value.cast("double").alias(name) for name, value in _features().items()]
     return pairs.select(*names.columns, "org_id", *features)
@@ -156,7 +154,9 @@ def _features() -> dict[str, Column]:
         "contains_alias": F.contains(name, alias),
         "share_of_alias_words": shared_words / F.size("alias_words"),
         "share_of_name_words": shared_words / F.greatest(F.size("name_words"), F.lit(1)),
-        "edit_distance": F.levenshtein(name, alias) / F.greatest(F.length(name), F.length(alias)),
+        "is_same_but_for_spacing": name == alias,
+        "is_within_one_edit": F.levenshtein(name, alias, 1) >= 0,
+        "is_within_two_edits": F.levenshtein(name, alias, 2) >= 0,
         "in_later_affiliation": F.contains("match_name", "word") & ~F.contains(first_affiliation, "word"),
         "is_one_word_alias": F.size("alias_words") == 1,
         "is_one_word_name": F.size("name_words") == 1,

@@ -3,10 +3,9 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from enum import Enum
+from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from lexibind.functions.measures import timestamp
 from lexibind.operators.lookup import Lookup
@@ -16,23 +15,16 @@ from lexibind.operators.vocabulary import Vocabulary
 DEFAULT_RUN_TIME = datetime(2025, 1, 1)
 
 
-class Scope(Enum):
-    """The rows that coding may change, each as an SQL condition."""
+class Scope(StrEnum):
+    """The rows that coding may change, each as an SQL condition.
+
+    It is evaluated anew at every step, so under ``PENDING`` a stamp from one step hides a row from the next.
+    """
 
     PENDING = "coded_on is null"
     ALL = "true"
     COHORT = "in_cohort"
 
-    @property
-    def admits(self) -> Column:
-        """Whether a row is in scope. Under ``PENDING``, a stamp from one step hides it from the next."""
-        return F.expr(self.value)
-
-
-def hit(field: str) -> Column:
-    """A payload field of the matching lookup row, for use in the ``values`` of ``Coding.update``."""
-    return F.col(f"hit.{field}")
-
 
 @dataclass(frozen=True)
 class Coding:
@@ -43,27 +35,19 @@ class Coding:
     scope: Scope = Scope.PENDING
 
     @property
-    def stamp(self) -> Column:
-        """The ``coded_on`` of rows coded now."""
+    def stamp(self) -> str:
+        """The ``coded_on`` of rows coded now, as an SQL literal."""
         return timestamp(self.run_time)
 
     def update(
-        self,
-        rows: DataFrame,
-        lookup: Lookup,
-        on: list[Column],
-        values: Mapping[str, Column],
-        where: Column | None = None,
+        self, rows: DataFrame, lookup: Lookup, on: list[str], values: Mapping[str, str], where: str = "true"
     ) -> DataFrame:
         """Set ``values`` on the rows in scope that satisfy ``where`` and are found in ``lookup``.
 
-        A match copies nulls too, and a miss changes nothing. ``lookup`` must have one row per key.
+        This is SQL's ``UPDATE ... FROM``, and the arguments are SQL expressions in which ``hit`` is the
+        match. A match copies nulls too, and a miss changes nothing. ``lookup`` must have one row per key.
         """
-        eligible = self.scope.admits if where is None else self.scope.admits & where
         first, *others = on
-        found = F.isnotnull("hit")
-        return (
-            lookup.attach(rows, F.when(eligible, first), *others, name="hit")
-            .withColumns({name: F.when(found, new).otherwise(F.col(name)) for name, new in values.items()})
-            .drop("hit")
-        )
+        matched = lookup.attach(rows, f"if({self.scope} and ({where}), {first}, null)", *others, name="hit")
+        updated = {name: f"if(hit is null, {name}, {value}) as {name}" for name, value in values.items()}
+        return matched.selectExpr(*(updated.get(name, f"`{name}`") for name in rows.columns))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexibind.functions.text import is_list, list_items
-from lexibind.operators.coding import Coding, hit
+from lexibind.operators.coding import Coding
 
 # Rows that agree in all of these say the same thing about the same study.
 CONTENT_COLUMNS = (
@@ -29,10 +29,10 @@ def match_diseases(conditions: DataFrame, coding: Coding) -> DataFrame:
     For pending rows the cited code wins, since its stamp hides the row from the second step. In a recode
     both steps see every row, so the text wins.
     """
-    disease = {"icd_code": hit("code"), "icd_name": hit("term"), "coded_on": coding.stamp}
-    cited_code = [F.col("original_ct_code"), F.col("original_ct_type_id")]
+    disease = {"icd_code": "hit.code", "icd_name": "hit.term", "coded_on": coding.stamp}
+    cited_code = ["original_ct_code", "original_ct_type_id"]
     by_code = coding.update(conditions, coding.vocabulary.disease_by_code, cited_code, disease)
-    return coding.update(by_code, coding.vocabulary.disease_by_text, [F.lower("original_value")], disease)
+    return coding.update(by_code, coding.vocabulary.disease_by_text, ["lower(original_value)"], disease)
 
 
 def split_compounds(conditions: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ partitions.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lexibind.functions.measures import smallest_row
@@ -23,8 +23,9 @@ DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 EXPANSION_IN_MEMORY = 16
 BYTES_PER_ROW = 64
 
-# A key outside this many most frequent ones holds under 0.1% of the rows. It is joined unsalted, and
-# adaptive execution splits its partition if need be.
+# Frequent keys are picked from a sample; that decides only where rows go, never whether they match. A key
+# outside the top thousand holds under 0.1% of the rows, and is left to adaptive execution's skew join.
+KEY_SAMPLE_FRACTION = 0.01
 MAX_SALTED_KEYS = 1000
 
 # The keys of a stream cannot be counted in advance, so each of them is spread this many ways.
@@ -34,8 +35,8 @@ STREAM_SALTS = 16
 class Lookup:
     """Rows to be found by ``keys``; their other columns are the payload. A null key never matches.
 
-    The methods take the rows to match, then one column or expression of those rows for each key.
-    For salting to spread them, those rows should have an ``id`` or be distinct.
+    The methods take the rows to match, then one SQL expression over those rows for each key. For salting
+    to spread them, those rows should have an ``id`` or be distinct.
     """
 
     def __init__(self, rows: DataFrame, *keys: str):
@@ -53,32 +54,32 @@ class Lookup:
         if len(payload) == 1:
             return cls(rows.groupBy(*keys).agg(F.min(payload[0]).alias(payload[0])), *keys)
         first = rows.groupBy(*keys).agg(smallest_row(*payload).alias("first"))
-        return cls(first.select(*keys, "first.*"), *keys)
+        return cls(first.selectExpr(*keys, "first.*"), *keys)
 
-    def attach(self, rows: DataFrame, *on: Column | str, name: str, how: str = "left") -> DataFrame:
+    def attach(self, rows: DataFrame, *on: str, name: str, how: str = "left") -> DataFrame:
         """``rows`` with the payload of each match in the struct column ``name``, which is null on a miss."""
-        payload = [column for column in self.rows.columns if column not in self.keys]
-        return self._join(rows, on, how, F.struct(*payload or [F.lit(True).alias("found")]).alias(name))
+        payload = ", ".join(column for column in self.rows.columns if column not in self.keys)
+        return self._join(rows, on, how, f"struct({payload or 'true'}) as {name}")
 
-    def matched(self, rows: DataFrame, *on: Column | str) -> DataFrame:
+    def matched(self, rows: DataFrame, *on: str) -> DataFrame:
         """The ``rows`` that have a match."""
         return self._join(rows, on, "left_semi")
 
-    def unmatched(self, rows: DataFrame, *on: Column | str) -> DataFrame:
+    def unmatched(self, rows: DataFrame, *on: str) -> DataFrame:
         """The ``rows`` that have no match, those with a null key among them."""
         return self._join(rows, on, "left_anti")
 
-    def _join(self, rows: DataFrame, on: tuple[Column | str, ...], how: str, *payload: Column) -> DataFrame:
-        wanted = [F.col(key) if isinstance(key, str) else key for key in on]
-        key_columns = [f"_lookup_{key}" for key in self.keys]
-        same_key = [value == F.col(key) for value, key in zip(wanted, key_columns, strict=True)]
+    def _join(self, rows: DataFrame, on: Sequence[str], how: str, *payload: str) -> DataFrame:
         entries, is_small = self._sized
-        entries = entries.select(*(F.col(key).alias(f"_lookup_{key}") for key in self.keys), *payload)
+        entries = entries.selectExpr(*(f"{key} as _lookup_{key}" for key in self.keys), *payload)
+        keys = [f"_lookup_{key}" for key in self.keys]
+        same_key = " and ".join(f"({value}) = {key}" for value, key in zip(on, keys, strict=True))
         if is_small:
-            return rows.join(F.broadcast(entries), same_key, how).drop(*key_columns)
-        rows, entries = _salt(rows, _key_hash(wanted), entries, _key_hash(map(F.col, key_columns)))
-        joined = rows.join(entries, [*same_key, F.col("_salt") == F.col("_lookup_salt")], how)
-        return joined.drop(*key_columns, "_salt", "_lookup_salt")
+            return rows.join(F.broadcast(entries), F.expr(same_key), how).drop(*keys)
+        rows, entries = _salt(rows, on, entries, keys)
+        # Without the hint, Spark may broadcast ``rows`` instead, going by an estimate that ignores ``explode``.
+        joined = rows.join(entries.hint("merge"), F.expr(f"{same_key} and _salt = _lookup_salt"), how)
+        return joined.drop(*keys, "_salt", "_lookup_salt")
 
     @cached_property
     def _sized(self) -> tuple[DataFrame, bool]:
@@ -91,9 +92,9 @@ class Lookup:
         if _estimated_bytes(self.rows) * EXPANSION_IN_MEMORY < limit:
             return self.rows, True
         size = Observation()
-        row_bytes = F.octet_length(F.struct("*").cast("string")) + BYTES_PER_ROW
-        staged = stage(self.rows.observe(size, F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")))
-        return staged, size.get["bytes"] < limit
+        total_bytes = F.expr(f"sum(octet_length(string(struct(*))) + {BYTES_PER_ROW}) as bytes")
+        staged = stage(self.rows.observe(size, total_bytes))
+        return staged, (size.get["bytes"] or 0) < limit
 
 
 def _estimated_bytes(rows: DataFrame) -> float:
@@ -102,30 +103,31 @@ def _estimated_bytes(rows: DataFrame) -> float:
     return math.inf if "Generate " in plan.toString() else int(plan.stats().sizeInBytes())
 
 
-def _key_hash(key: Iterable[Column]) -> Column:
-    """Keys are hashed as text, since equal numbers of different widths must hash alike."""
-    return F.xxhash64(*(part.cast("string") for part in key))
-
-
 def _salt(
-    rows: DataFrame, row_hash: Column, entries: DataFrame, entry_hash: Column
+    rows: DataFrame, row_key: Sequence[str], entries: DataFrame, entry_key: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Give each row with a frequent key one of many salts, and repeat that key's entries under all of them."""
+    """Give each row with a frequent key one of many salts, and repeat that key's entries under them all."""
     if rows.isStreaming:
         salts, row_is_hot, entry_is_hot = STREAM_SALTS, F.lit(True), F.lit(True)
     else:
         salts = shuffle_partitions(rows.sparkSession)
-        hot = _frequent_hashes(rows, row_hash, min_share=0.5 / salts)
-        row_is_hot, entry_is_hot = row_hash.isin(hot), entry_hash.isin(hot)
+        hot = _frequent_hashes(rows, row_key, min_share=0.5 / salts)
+        row_is_hot, entry_is_hot = F.expr(_hash_of(row_key)).isin(hot), F.expr(_hash_of(entry_key)).isin(hot)
     # The salt comes from the row's content, so a retried task sends each row where its first attempt did.
     identity = ["id"] if "id" in rows.columns else rows.columns
-    salt = F.when(row_is_hot, F.pmod(F.hash(*identity), salts)).otherwise(0)
+    salt = F.when(row_is_hot, F.pmod(F.xxhash64(*identity), salts)).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(entry_is_hot, salts - 1).otherwise(0))
     return rows.withColumn("_salt", salt), entries.withColumn("_lookup_salt", F.explode(all_salts))
 
 
-def _frequent_hashes(rows: DataFrame, key_hash: Column, min_share: float) -> list[int]:
-    counts = rows.select(key_hash.alias("hash")).rollup("hash").count()
-    top = dict(counts.orderBy(F.desc("count"), "hash").take(MAX_SALTED_KEYS + 1))
+def _frequent_hashes(rows: DataFrame, key: Sequence[str], min_share: float) -> list[int]:
+    sample = rows.selectExpr(f"{_hash_of(key)} as key_hash").sample(KEY_SAMPLE_FRACTION, seed=0)
+    counts = sample.rollup("key_hash").count()
+    top = dict(counts.orderBy(F.desc("count"), "key_hash").take(MAX_SALTED_KEYS + 1))
     total = top.pop(None, 0)
-    return [key for key, count in top.items() if count > total * min_share]
+    return [key_hash for key_hash, count in top.items() if count > total * min_share]
+
+
+def _hash_of(key: Sequence[str]) -> str:
+    """Keys are hashed as text, since equal numbers of different widths must hash alike."""
+    return f"xxhash64({', '.join(f'string({part})' for part in key)})"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexibind.operators.coding import Coding, hit
+from lexibind.operators.coding import Coding
 from lexibind.operators.vocabulary import Vocabulary
 
 # A recognised name overrules the id that a row holds in two tables. Elsewhere it only fills a gap.
@@ -15,9 +15,9 @@ def resolve_aliases(mentions: DataFrame, coding: Coding) -> DataFrame:
     return coding.update(
         mentions,
         coding.vocabulary.organisation_by_alias,
-        on=[F.lower("org_name")],
-        values={"org_id": hit("org_id")},
-        where=F.expr(TAKES_ID_FROM_NAME),
+        on=["lower(org_name)"],
+        values={"org_id": "hit.org_id"},
+        where=TAKES_ID_FROM_NAME,
     )
 
 
@@ -26,14 +26,13 @@ def apply_authority_list(mentions: DataFrame, coding: Coding) -> DataFrame:
 
     The hosting systems in ``object_instances`` carry no registry id.
     """
-    is_hosting_system = F.col("source_table") == "object_instances"
     return coding.update(
         mentions,
         coding.vocabulary.organisation_by_id,
-        on=[F.col("org_id")],
+        on=["org_id"],
         values={
-            "org_name": hit("default_name"),
-            "ror_id": F.when(is_hosting_system, F.col("ror_id")).otherwise(hit("ror_id")),
+            "org_name": "hit.default_name",
+            "ror_id": "if(source_table = 'object_instances', ror_id, hit.ror_id)",
             "coded_on": coding.stamp,
         },
     )

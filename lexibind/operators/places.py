@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexibind.operators.coding import Coding, hit
+from lexibind.operators.coding import Coding
 from lexibind.operators.vocabulary import Vocabulary
 
 # The two kinds of study_places rows: countries that a study lists, and facilities in a city in a country.
@@ -21,16 +21,16 @@ def code_countries(places: DataFrame, coding: Coding) -> DataFrame:
     identified = coding.update(
         places,
         coding.vocabulary.country_by_alias,
-        on=[F.lower("country_name")],
-        values={"country_id": hit("country_id")},
-        where=F.expr(LISTED_COUNTRIES),
+        on=["lower(country_name)"],
+        values={"country_id": "hit.country_id"},
+        where=LISTED_COUNTRIES,
     )
     return coding.update(
         identified,
         coding.vocabulary.country_by_id,
-        on=[F.col("country_id")],
-        values={"country_name": hit("country_name"), "coded_on": coding.stamp},
-        where=F.expr(LISTED_COUNTRIES),
+        on=["country_id"],
+        values={"country_name": "hit.country_name", "coded_on": coding.stamp},
+        where=LISTED_COUNTRIES,
     )
 
 
@@ -53,28 +53,28 @@ def code_facilities(places: DataFrame, coding: Coding) -> DataFrame:
     identified = coding.update(
         places,
         coding.vocabulary.organisation_by_alias,
-        on=[F.lower("facility")],
-        values={"facility_org_id": hit("org_id")},
-        where=F.expr(SITES),
+        on=["lower(facility)"],
+        values={"facility_org_id": "hit.org_id"},
+        where=SITES,
     )
     return coding.update(
         identified,
         coding.vocabulary.organisation_by_id,
-        on=[F.col("facility_org_id")],
-        values={"facility": hit("default_name"), "facility_ror_id": hit("ror_id")},
-        where=F.expr(SITES),
+        on=["facility_org_id"],
+        values={"facility": "hit.default_name", "facility_ror_id": "hit.ror_id"},
+        where=SITES,
     )
 
 
 def inherit_facility_seats(places: DataFrame, coding: Coding) -> DataFrame:
     """Replace the stated city and country by the facility's known seat, and stamp the site."""
-    seat = {name: hit(name) for name in ("city_id", "city_name", "country_id", "country_name")}
+    seat = {name: f"hit.{name}" for name in ("city_id", "city_name", "country_id", "country_name")}
     return coding.update(
         places,
         coding.vocabulary.seat_by_organisation,
-        on=[F.col("facility_org_id")],
+        on=["facility_org_id"],
         values={**seat, "coded_on": coding.stamp},
-        where=F.expr(SITES),
+        where=SITES,
     )
 
 
@@ -83,16 +83,16 @@ def code_site_countries(places: DataFrame, coding: Coding) -> DataFrame:
     identified = coding.update(
         places,
         coding.vocabulary.country_by_alias,
-        on=[F.lower("country_name")],
-        values={"country_id": hit("country_id")},
-        where=F.expr(SITES) & F.isnull("country_id"),
+        on=["lower(country_name)"],
+        values={"country_id": "hit.country_id"},
+        where=f"{SITES} and country_id is null",
     )
     return coding.update(
         identified,
         coding.vocabulary.country_by_id,
-        on=[F.col("country_id")],
-        values={"country_name": hit("country_name")},
-        where=F.expr(SITES),
+        on=["country_id"],
+        values={"country_name": "hit.country_name"},
+        where=SITES,
     )
 
 
@@ -101,20 +101,20 @@ def code_site_cities(places: DataFrame, coding: Coding) -> DataFrame:
     identified = coding.update(
         places,
         coding.vocabulary.city_by_alias,
-        on=[F.lower("city_name"), F.col("country_id")],
-        values={"city_id": hit("city_id")},
-        where=F.expr(SITES) & F.isnull("city_id"),
+        on=["lower(city_name)", "country_id"],
+        values={"city_id": "hit.city_id"},
+        where=f"{SITES} and city_id is null",
     )
     return coding.update(
         identified,
         coding.vocabulary.city_by_id,
-        on=[F.col("city_id")],
-        values={"city_name": hit("city_name"), "coded_on": coding.stamp},
-        where=F.expr(SITES),
+        on=["city_id"],
+        values={"city_name": "hit.city_name", "coded_on": coding.stamp},
+        where=SITES,
     )
 
 
 def with_stated_country(places: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Fill a missing ``country_id`` from the row's own country name, whatever its facility or stamp."""
-    named = vocabulary.country_by_alias.attach(places, F.lower("country_name"), name="hit")
-    return named.withColumn("country_id", F.coalesce("country_id", hit("country_id"))).drop("hit")
+    named = vocabulary.country_by_alias.attach(places, "lower(country_name)", name="hit")
+    return named.withColumn("country_id", F.coalesce("country_id", "hit.country_id")).drop("hit")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexibind.operators.coding import Coding, Scope, hit
+from lexibind.operators.coding import Coding, Scope
 from lexibind.operators.lookup import Lookup
 from lexibind.sources.schemas import PUBLISHER_IDENTIFIER
 
@@ -21,10 +21,10 @@ def code_journals(journals: DataFrame, coding: Coding) -> DataFrame:
 
     A full recode wipes all publishers first, so that none outlives its catalogue entry.
     """
-    publisher = {"publisher_id": hit("org_id"), "publisher": hit("term"), "coded_on": coding.stamp}
+    publisher = {"publisher_id": "hit.org_id", "publisher": "hit.term", "coded_on": coding.stamp}
     if coding.scope is Scope.ALL:
         journals = journals.withColumns({name: _null_like(journals, name) for name in publisher})
-    return coding.update(journals, coding.vocabulary.publisher_by_journal, [F.col("journal_nlm_id")], publisher)
+    return coding.update(journals, coding.vocabulary.publisher_by_journal, ["journal_nlm_id"], publisher)
 
 
 def publisher_by_object(journals: DataFrame) -> Lookup:
@@ -37,14 +37,13 @@ def copy_publishers(mentions: DataFrame, publishers: Lookup, coding: Coding) ->
 
     Journals grow with the data, so this join may shuffle; the other rows are kept out of it.
     """
-    names_publisher = F.expr(NAMES_PUBLISHER)
     updated = coding.update(
-        mentions.where(names_publisher),
+        mentions.where(NAMES_PUBLISHER),
         publishers,
-        on=[F.col(name) for name in OBJECT],
-        values={"org_id": hit("publisher_id"), "org_name": hit("publisher"), "coded_on": coding.stamp},
+        on=list(OBJECT),
+        values={"org_id": "hit.publisher_id", "org_name": "hit.publisher", "coded_on": coding.stamp},
     )
-    return mentions.where(~names_publisher).unionByName(updated)
+    return mentions.where(f"not ({NAMES_PUBLISHER})").unionByName(updated)
 
 
 def _null_like(rows: DataFrame, column: str) -> Column:

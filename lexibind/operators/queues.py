@@ -21,14 +21,12 @@ class QueueRule:
     unmatched: str
 
 
+# Study contributors in one role, or in none, are never put up for review.
+HAS_QUEUED_ROLE = f"(source_table <> 'study_organisations' or contrib_type_id <> {UNQUEUED_ROLE})"
+
 QUEUE_RULES = {
     "org_mentions": [
-        QueueRule(
-            "orgs",
-            "org_name",
-            "org_id is null and org_name is not null"
-            f" and (source_table <> 'study_organisations' or contrib_type_id <> {UNQUEUED_ROLE})",
-        )
+        QueueRule("orgs", "org_name", f"org_id is null and org_name is not null and {HAS_QUEUED_ROLE}")
     ],
     "journal_details": [QueueRule("orgs", "publisher", "publisher_id is null")],
     "study_places": [
@@ -60,10 +58,9 @@ def unmatched_values(rows: DataFrame, table: str) -> DataFrame:
     the gap is worth knowing of.
     """
     rows = with_source_table(rows, table)
-    return stack(
+    values = stack(
         rows.where(rule.unmatched)
-        .groupBy("data_source_id", "source_table", F.expr(rule.value).alias("raw_value"))
-        .agg(F.count(F.expr(rule.value)).alias("number_of"))
-        .select(F.lit(rule.queue).alias("queue_name"), "*")
+        .selectExpr(f"'{rule.queue}' as queue_name", "data_source_id", "source_table", f"{rule.value} as raw_value")
         for rule in QUEUE_RULES[table]
     )
+    return values.groupBy(*values.columns).agg(F.count("raw_value").alias("number_of"))

@@ -3,7 +3,7 @@
 A record is named by its source, its ``record_type`` ('study' or 'object') and its ``record_key``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexibind.operators.lookup import Lookup
@@ -11,25 +11,25 @@ from lexibind.operators.lookup import Lookup
 RECORD = ("data_source_id", "record_type", "record_key")
 
 
-def record_of(rows: DataFrame, is_study: Column) -> list[Column]:
-    """The ``RECORD`` columns for ``rows``: the study in ``sd_sid``, or else the object in ``sd_oid``."""
-    study, data_object = (F.col(key) if key in rows.columns else F.lit(None) for key in ("sd_sid", "sd_oid"))
-    return [
-        F.col("data_source_id"),
-        F.when(is_study, "study").otherwise("object").alias("record_type"),
-        F.when(is_study, study).otherwise(data_object).alias("record_key"),
-    ]
+def with_record(rows: DataFrame, is_study: str) -> DataFrame:
+    """Add the record columns: the study in ``sd_sid`` where ``is_study`` holds, else the object in ``sd_oid``."""
+    study, data_object = (key if key in rows.columns else "null" for key in ("sd_sid", "sd_oid"))
+    return rows.selectExpr(
+        "*",
+        f"if({is_study}, 'study', 'object') as record_type",
+        f"if({is_study}, {study}, {data_object}) as record_key",
+    )
 
 
-def parent_of(rows: DataFrame, table: str) -> list[Column]:
-    """The record that each row of a coded table hangs on: a study in ``study_*`` tables, else an object."""
-    source_table = F.col("source_table") if "source_table" in rows.columns else F.lit(table)
-    return record_of(rows, source_table.startswith("study_"))
+def with_parent(rows: DataFrame, table: str) -> DataFrame:
+    """Add the record that each row of a coded table hangs on: a study in ``study_*`` tables, else an object."""
+    source_table = "source_table" if "source_table" in rows.columns else f"'{table}'"
+    return with_record(rows, f"startswith({source_table}, 'study_')")
 
 
 def data_objects(mentions: DataFrame) -> DataFrame:
     """The ``org_mentions`` rows that stand for the objects themselves."""
-    return mentions.where(F.col("source_table") == "data_objects")
+    return mentions.where("source_table = 'data_objects'")
 
 
 def stored_records(studies: DataFrame, mentions: DataFrame) -> Lookup:
@@ -62,10 +62,9 @@ def cohort_members(
 
 def flag_cohort(rows: DataFrame, table: str, cohort: Lookup) -> DataFrame:
     """Add ``in_cohort``, which ``Scope.COHORT`` goes by, to the rows of a coded table."""
-    found = cohort.attach(rows, *parent_of(rows, table), name="in_cohort")
-    return found.withColumn("in_cohort", F.isnotnull("in_cohort"))
+    found = cohort.attach(with_parent(rows, table), *RECORD, name="in_cohort")
+    return found.withColumn("in_cohort", F.isnotnull("in_cohort")).drop("record_type", "record_key")
 
 
 def _records(studies: DataFrame, objects: DataFrame) -> DataFrame:
-    study_records = studies.select(*record_of(studies, F.lit(True)))
-    return study_records.unionByName(objects.select(*record_of(objects, F.lit(False))))
+    return with_record(studies, "true").select(*RECORD).union(with_record(objects, "false").select(*RECORD))

@@ -16,11 +16,7 @@ STUDY = ("data_source_id", "sd_sid")
 # An organisation is known by its id or, failing that, by its exact name.
 ORGANISATION_IN_STUDY = (*STUDY, "org_id", "uncoded_name")
 
-
-def is_sponsor_or_funder() -> Column:
-    """Whether an ``org_mentions`` row holds one of the two roles that can merge; never null."""
-    role = F.col("contrib_type_id")
-    return (F.col("source_table") == "study_organisations") & role.isNotNull() & role.isin(SPONSOR, FUNDER)
+SPONSORS_AND_FUNDERS = f"source_table = 'study_organisations' and contrib_type_id in ({SPONSOR}, {FUNDER})"
 
 
 def first_pairs(mentions: DataFrame) -> DataFrame:
@@ -55,13 +51,13 @@ def apply_pairs(mentions: DataFrame, pairs: DataFrame) -> DataFrame:
     verdicts = pairs.unpivot("data_source_id", ["sponsor_row_id", "funder_row_id"], "paired_as", "id")
     joint_role = F.when(F.col("paired_as") == "sponsor_row_id", SPONSOR_AND_FUNDER)
     merged = (
-        mentions.where(is_sponsor_or_funder())
+        mentions.where(SPONSORS_AND_FUNDERS)
         .join(verdicts, ["data_source_id", "id"], "left")
         .where(~F.col("paired_as").eqNullSafe("funder_row_id"))
         .withColumn("contrib_type_id", joint_role.otherwise(F.col("contrib_type_id")))
         .drop("paired_as")
     )
-    return mentions.where(~is_sponsor_or_funder()).unionByName(merged)
+    return mentions.where(f"({SPONSORS_AND_FUNDERS}) is not true").unionByName(merged)
 
 
 def merge_roles(mentions: DataFrame, studies: DataFrame) -> DataFrame:
@@ -70,9 +66,9 @@ def merge_roles(mentions: DataFrame, studies: DataFrame) -> DataFrame:
 
 
 def _mergeable(mentions: DataFrame) -> DataFrame:
-    is_identified = F.isnotnull("sd_sid") & (F.isnotnull("org_id") | F.isnotnull("org_name"))
     return (
-        mentions.where(is_sponsor_or_funder() & is_identified)
+        mentions.where(SPONSORS_AND_FUNDERS)
+        .where("sd_sid is not null and (org_id is not null or org_name is not null)")
         .withColumn("uncoded_name", F.when(F.isnull("org_id"), F.col("org_name")))
         .select(*ORGANISATION_IN_STUDY, "contrib_type_id", "id")
     )

@@ -73,10 +73,8 @@ def similar_by_trigrams(
 
     def leading_grams(rows: DataFrame, column: str) -> DataFrame:
         """The trigrams that could be the first shared one, with ``rest``, the number from there on."""
-        exploded = (
-            spread(rows)
-            .withColumn("gram", grams(column, 3))
-            .select(*rows.columns, F.size("gram").alias("size"), F.explode("gram").alias("gram"))
+        exploded = rows.withColumn("gram", grams(column, 3)).select(
+            *rows.columns, F.size("gram").alias("size"), F.explode("gram").alias("gram")
         )
         rarest_first = Window.partitionBy(column).orderBy(F.asc_nulls_first("used.count"), "gram")
         return (
@@ -91,7 +89,7 @@ def similar_by_trigrams(
 
     return (
         Lookup(leading_grams(entries, entry), "gram")
-        .attach(leading_grams(texts, text), "gram", name="other", how="inner")
+        .attach(spread(leading_grams(texts, text)), "gram", name="other", how="inner")
         .withColumn("sizes", F.col("size") + F.col("other.size"))
         .where(jaccard(F.least("rest", "other.rest")) >= threshold)
         .select(*texts.columns, *(f"other.{column}" for column in entries.columns), "sizes")
@@ -107,7 +105,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Adaptive execution sizes tasks by their input, and would leave the multiplied work to a few of them.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*rows.columns))
 
 
 def _with_cuts(rows: DataFrame) -> DataFrame:

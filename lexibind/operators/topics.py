@@ -1,40 +1,38 @@
 """Coding keywords: diseases leave for the conditions, countries are tagged, the rest get a subject heading."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexibind.operators.coding import Coding, hit
+from lexibind.operators.coding import Coding
 from lexibind.operators.conditions import match_diseases, split_compounds, with_origin
 from lexibind.sources.schemas import GEOGRAPHIC_TOPIC
 
 _TOPIC_ONLY_COLUMNS = ("source_table", "sd_oid", "topic_type_id", "mesh_code", "mesh_value")
 
 
-def extract_diseases(
-    topics: DataFrame, coding: Coding, where: Column | None = None
-) -> tuple[DataFrame, DataFrame]:
+def extract_diseases(topics: DataFrame, coding: Coding, where: str = "true") -> tuple[DataFrame, DataFrame]:
     """Separate study keywords that name a disease: returns the remaining topics and the new conditions.
 
     A keyword gives one coded condition, as yet without an ``id``, for every vocabulary row that it matches.
-    Only keywords in scope that satisfy ``where`` can move.
+    Only keywords in scope that satisfy the SQL condition ``where`` can move.
     """
-    movable = coding.scope.admits & (F.col("source_table") == "study_topics")
-    text = F.when(movable if where is None else movable & where, F.lower("original_value"))
+    movable = f"{coding.scope} and source_table = 'study_topics' and ({where})"
     diseases = coding.vocabulary.all_diseases_by_text
     conditions = (
-        diseases.attach(with_origin(topics.where(movable), "study_topics"), text, name="hit", how="inner")
+        with_origin(topics.where(movable), "study_topics")
+        .transform(diseases.attach, "lower(original_value)", name="hit", how="inner")
         .withColumns(
             {
                 "id": F.lit(None).cast("bigint"),
-                "icd_code": hit("code"),
-                "icd_name": hit("term"),
-                "added_on": coding.stamp,
-                "coded_on": coding.stamp,
+                "icd_code": F.col("hit.code"),
+                "icd_name": F.col("hit.term"),
+                "added_on": F.expr(coding.stamp),
+                "coded_on": F.expr(coding.stamp),
             }
         )
         .drop("hit", *_TOPIC_ONLY_COLUMNS)
     )
-    return diseases.unmatched(topics, text), conditions
+    return diseases.unmatched(topics, f"if({movable}, lower(original_value), null)"), conditions
 
 
 def tag_countries(topics: DataFrame, coding: Coding) -> DataFrame:
@@ -42,8 +40,8 @@ def tag_countries(topics: DataFrame, coding: Coding) -> DataFrame:
     return coding.update(
         topics,
         coding.vocabulary.country_spellings,
-        on=[F.col("original_value")],
-        values={"topic_type_id": F.lit(GEOGRAPHIC_TOPIC)},
+        on=["original_value"],
+        values={"topic_type_id": str(GEOGRAPHIC_TOPIC)},
     )
 
 
@@ -52,8 +50,8 @@ def assign_headings(topics: DataFrame, coding: Coding) -> DataFrame:
     return coding.update(
         topics,
         coding.vocabulary.heading_by_entry,
-        on=[F.lower("original_value")],
-        values={"mesh_code": hit("code"), "mesh_value": hit("term"), "coded_on": coding.stamp},
+        on=["lower(original_value)"],
+        values={"mesh_code": "hit.code", "mesh_value": "hit.term", "coded_on": coding.stamp},
     )
 
 

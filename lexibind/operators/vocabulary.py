@@ -7,16 +7,13 @@ keeps the smallest target of each key, so coding never multiplies rows and alway
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from lexibind.operators.lookup import Lookup
 from lexibind.sources.schemas import EXCLUDED_ALIAS
 
-
-def is_usable_alias() -> Column:
-    """Whether an ``org_names`` row may be matched; never null."""
-    return F.isnotnull("org_id") & F.isnotnull("qualifier_id") & (F.col("qualifier_id") != EXCLUDED_ALIAS)
+# The org_names rows that may be matched. The condition is never null.
+USABLE_ALIAS = f"org_id is not null and qualifier_id is not null and qualifier_id <> {EXCLUDED_ALIAS}"
 
 
 class Vocabulary:
@@ -27,19 +24,19 @@ class Vocabulary:
 
     def places(self, vocabulary: str) -> DataFrame:
         """The ``place_lookup`` rows of one vocabulary, with the lower-cased alias as ``match_name``."""
-        rows = self._read("place_lookup").where(F.col("vocabulary") == vocabulary)
-        return rows.withColumn("match_name", F.lower("alt_name"))
+        rows = self._read("place_lookup").where(f"vocabulary = '{vocabulary}'")
+        return rows.selectExpr("*", "lower(alt_name) as match_name")
 
     def terms(self, *vocabularies: str) -> DataFrame:
         """The ``term_lookup`` rows of some vocabularies, with the lower-cased entry as ``match_name``."""
-        rows = self._read("term_lookup").where(F.col("vocabulary").isin(*vocabularies))
-        return rows.withColumn("match_name", F.lower("entry"))
+        rows = self._read("term_lookup").where(" or ".join(f"vocabulary = '{name}'" for name in vocabularies))
+        return rows.selectExpr("*", "lower(entry) as match_name")
 
     @cached_property
     def aliases(self) -> DataFrame:
         """The usable organisation aliases as ``match_name`` (lower case) and ``org_id``, with repeats."""
-        usable = self._read("org_names").where(is_usable_alias() & F.isnotnull("name"))
-        return usable.select(F.lower("name").alias("match_name"), "org_id")
+        usable = self._read("org_names").where(f"{USABLE_ALIAS} and name is not null")
+        return usable.selectExpr("lower(name) as match_name", "org_id")
 
     @cached_property
     def organisation_by_alias(self) -> Lookup:

@@ -25,7 +25,7 @@ from lexibind.session import concurrently
 from lexibind.sources import files
 from lexibind.sources.schemas import BOOLEAN, CODED_TABLES, IMPORTED_SCHEMAS, LINEAGE, SCHEMAS
 from lexibind.sources.scratch import new_folder
-from lexibind.sources.tables import check_schema, empty_table, read_parquet, table_path
+from lexibind.sources.tables import check_columns, check_schema, empty_table, read_parquet, table_path
 
 # A table made of more writes than this is rewritten as one, which keeps its read plan short.
 MAX_WRITES_PER_TABLE = 8
@@ -155,7 +155,7 @@ class Release:
 
     def _write(self, table: str, rows: DataFrame, earlier: list[Write], **supersedes) -> DataFrame:
         path = f"{self._store.folder}/tables/{table}/{uuid.uuid4().hex}"
-        rows = rows.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in SCHEMAS[table]})
+        check_columns(rows, SCHEMAS[table], table)
         rows.write.parquet(path, partitionBy=PARTITION_COLUMNS.get(table))
         self.tables[table] = [*earlier, Write(path=path, **supersedes)]
         if len(self.tables[table]) > MAX_WRITES_PER_TABLE:

@@ -4,7 +4,6 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -19,7 +18,8 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows at ``path``, with the columns in declared order even where some are partition folders."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    rows = spark.read.schema(schema).parquet(path)
+    return rows if rows.columns == schema.names else rows.selectExpr(*schema.names)
 
 
 def check_schema(spark: SparkSession, path: str, schema: StructType) -> None:
@@ -27,19 +27,24 @@ def check_schema(spark: SparkSession, path: str, schema: StructType) -> None:
 
     Spark reads a missing column as nulls, which here would pass for rows that were never coded.
     """
-    found = dict(spark.read.parquet(path).dtypes)
+    check_columns(spark.read.parquet(path), schema, path)
+
+
+def check_columns(rows: DataFrame, schema: StructType, origin: str) -> None:
+    """Raise unless ``rows`` have every column of ``schema`` under its declared type."""
+    found = dict(rows.dtypes)
     faults = [
         f"{field.name} should be {field.dataType.simpleString()} but is {found.get(field.name, 'missing')}"
         for field in schema
         if found.get(field.name) != field.dataType.simpleString()
     ]
     if faults:
-        raise SchemaError(f"{path}: {'; '.join(faults)}")
+        raise SchemaError(f"{origin}: {'; '.join(faults)}")
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimiser knows to be empty."""
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    return spark.range(0).select().to(schema).limit(0)
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

@@ -52,7 +52,7 @@ def stream_publishers_to_objects(
         .agg(smallest_row("publisher_id", "publisher").alias("first"), F.count("*").alias("n_journal_rows"))
         .select(*OBJECT, "first.*", "n_journal_rows")
     )
-    objects = data_objects(feed.arrivals("org_mentions")).where(Scope.PENDING.admits & F.isnotnull("sd_oid"))
+    objects = data_objects(feed.arrivals("org_mentions")).where(f"{Scope.PENDING} and sd_oid is not null")
     feed.publish("publishers_to_objects", stack([objects.select("id", *OBJECT), publishers]), _revise_objects)
     return feed.store.read("object_publishers")
 
