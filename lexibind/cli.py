@@ -1,4 +1,4 @@
-"""The command line: ``run`` for a scheduled run, ``sync`` for sources in databases, ``job`` for any one job."""
+"""The command line. ``lexibind --help`` lists the commands."""
 
 import argparse
 import inspect
@@ -13,11 +13,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from lexibind import curation, jobs, learning, streaming
-from lexibind.jobs.runs import run_selected_families
+from lexibind.jobs.exchange import add_delivery
+from lexibind.jobs.review import apply_approved_aliases
+from lexibind.jobs.runs import plan_source_tables, run_selected_families
 from lexibind.plans.levels import FAMILY_TABLES, Levels
 from lexibind.plans.sync import sync_databases
 from lexibind.session import build_session
 from lexibind.sources.databases import Databases
+from lexibind.sources.store import Store
 from lexibind.streaming.feed import Pace
 
 ROWS_SHOWN = 100
@@ -75,6 +78,17 @@ def _sync(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return sync_databases(spark, databases, options.sources, _levels(options), options.run_time)
 
 
+def _deliver(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    add_delivery(Store(spark, options.data, options.store), options.delivery)
+    return plan_source_tables(spark, options.data, options.store)
+
+
+def _approve(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    reader = spark.read.options(header=True, enforceSchema=False, multiLine=True, escape='"', mode="FAILFAST")
+    approvals = reader.csv(options.approvals, schema="name string, org_id bigint")
+    return apply_approved_aliases(Store(spark, options.data, options.store), approvals, options.run_time)
+
+
 def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = available_jobs()[options.name]
     offered = {"run_time": options.run_time, "pace": Pace(every=options.every)}
@@ -98,8 +112,9 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--output", help="a new folder for the whole result, as Parquet")
     common.add_argument("--local-cores", type=int, help="run on this machine instead of a cluster")
 
-    folders = argparse.ArgumentParser(add_help=False)
+    folders = argparse.ArgumentParser(add_help=False, parents=[common])
     folders.add_argument("--data", required=True, help="the folder of imported tables")
+    folders.add_argument("--store", required=True, help="the folder of published tables; made if need be")
 
     selection = argparse.ArgumentParser(add_help=False)
     selection.add_argument("--sources", type=int, nargs="+", help="source ids (default: all registered)")
@@ -111,8 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lexibind", description="Code metadata against vocabularies.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    run = commands.add_parser("run", parents=[folders, selection, common], help="code sources end to end")
-    run.add_argument("--store", required=True, help="the folder that holds the published tables")
+    run = commands.add_parser("run", parents=[folders, selection], help="code sources end to end")
     run.add_argument("--sources-per-release", type=int, help="publish after every so many sources")
     run.set_defaults(action=_run)
 
@@ -120,9 +134,16 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--databases", type=Path, required=True, help="a JSON file of connection settings")
     sync.set_defaults(action=_sync)
 
-    job = commands.add_parser("job", parents=[folders, common], help="run one job, report or stream")
+    deliver = commands.add_parser("deliver", parents=[folders], help="add newly imported tables to the store")
+    deliver.add_argument("delivery", help="a folder laid out like --data, with any of its tables")
+    deliver.set_defaults(action=_deliver)
+
+    approve = commands.add_parser("approve", parents=[folders], help="add aliases and code what they unlock")
+    approve.add_argument("approvals", help="a CSV file with the header name,org_id")
+    approve.set_defaults(action=_approve)
+
+    job = commands.add_parser("job", parents=[folders], help="run one job, report or stream")
     job.add_argument("name", choices=sorted(available_jobs()), metavar="NAME", help="see the jobs command")
-    job.add_argument("--store", help="the folder that holds the published tables (default: a scratch one)")
     job.add_argument("--every", help="keep a stream running at this interval, such as '5 minutes'")
     job.set_defaults(action=_job)
 

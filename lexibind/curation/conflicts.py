@@ -3,10 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexibind.functions.text import is_list, list_items
-from lexibind.operators.coding import Scope
+from lexibind.functions.text import list_items
+from lexibind.operators.changes import remember_stored
+from lexibind.operators.coding import Coding, Scope
+from lexibind.operators.conditions import match_diseases
+from lexibind.operators.coverage import measure_codes
 from lexibind.operators.lookup import Lookup
-from lexibind.operators.places import SITES, with_stated_country
+from lexibind.operators.organisations import code_mentions
+from lexibind.operators.places import SITES, code_places, with_stated_country
+from lexibind.operators.publishers import code_journals
+from lexibind.operators.staleness import CHECKED_FIELDS, stale_codes
+from lexibind.operators.topics import assign_headings
 from lexibind.operators.vocabulary import Vocabulary
 from lexibind.sources.store import Store
 from lexibind.sources.tables import stack
@@ -16,40 +23,10 @@ def find_stale_codes(spark: SparkSession, data_dir: str, store_dir: str | None =
     """Find stamped rows whose code has since been retired or renamed. Incremental runs never revisit them."""
     store = Store(spark, data_dir, store_dir)
     vocabulary = Vocabulary(store.read)
-    # Per coded field: its table, its code and name columns, and today's valid pairs of code and name.
-    fields = [
-        ("org_mentions", "org_id", "org_name", store.read("organisations")["id", "default_name"]),
-        (
-            "study_places",
-            "country_id",
-            "country_name",
-            vocabulary.places("country_names")["country_id", "country_name"],
-        ),
-        ("study_places", "city_id", "city_name", vocabulary.places("city_names")["city_id", "city_name"]),
-        ("topics", "mesh_code", "mesh_value", vocabulary.terms("mesh")["code", "term"]),
-        ("study_conditions", "icd_code", "icd_name", vocabulary.terms("icd_terms", "icd_codes")["code", "term"]),
-    ]
-
-    def stale(table: str, code: str, name: str, valid: DataFrame) -> DataFrame:
-        held = store.read(table).where(F.isnotnull("coded_on") & F.isnotnull(code))
-        if table == "study_conditions":
-            held = held.where(~is_list(code))
-        # Wrapped in an array, a null name equals a null name.
-        valid = valid.toDF("code", "name").withColumn("name", F.array("name"))
-        outdated = Lookup.of_keys(valid, "code", "name").unmatched(held, code, f"array({name})")
-        return (
-            Lookup.of_keys(valid, "code")
-            .attach(outdated, code, name="current")
-            .select(
-                F.lit(table).alias("table_name"),
-                "id",
-                F.lit(code).alias("field_name"),
-                F.col(name).alias("held_name"),
-                F.when(F.isnull("current"), "retired").otherwise("renamed").alias("problem"),
-            )
-        )
-
-    return stack(stale(*field) for field in fields)
+    return stack(
+        stale_codes(store.read(table), table, vocabulary).selectExpr(f"'{table}' as table_name", "*")
+        for table in CHECKED_FIELDS
+    )
 
 
 def find_condition_conflicts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -109,3 +86,29 @@ def find_facility_place_conflicts(
             "seats.seat_country_ids",
         )
     )
+
+
+def preview_full_recode(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Count, without writing, the codes that matching all rows anew would gain, change and lose.
+
+    A full recode is costly and overwrites codes, so this shows beforehand whether a new vocabulary warrants
+    one. Each table is matched on its own: nothing moves, merges or splits.
+    """
+    store = Store(spark, data_dir, store_dir)
+    coding = Coding(Vocabulary(store.read), scope=Scope.ALL)
+    matchers = {
+        "org_mentions": code_mentions,
+        "journal_details": code_journals,
+        "study_places": code_places,
+        "topics": assign_headings,
+        "study_conditions": match_diseases,
+    }
+    effects = {
+        "n_gained": "count_if(stored.{0} is null and {0} is not null)",
+        "n_changed": "count_if(stored.{0} <> {0})",
+        "n_lost": "count_if(stored.{0} is not null and {0} is null)",
+    }
+    return stack(
+        measure_codes(match(remember_stored(store.read(table)), coding), table, effects)
+        for table, match in matchers.items()
+    )

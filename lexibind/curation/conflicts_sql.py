@@ -1,6 +1,7 @@
 """What the reports in ``conflicts`` return, in DuckDB SQL."""
 
-from lexibind.operators.steps_sql import query
+from lexibind.operators import steps_sql as steps
+from lexibind.operators.steps_sql import ALL_ROWS, AS_STORED, query, stacked
 
 
 def _stale(table: str, code: str, name: str, valid: str, where: str = "true") -> str:
@@ -57,3 +58,36 @@ FACILITY_CONFLICTS = query(
         SELECT org_id, list_sort(list(DISTINCT country_id)) AS seat_country_ids
         FROM seats WHERE country_id IS NOT NULL GROUP BY org_id""",
 )
+
+_HAS_FIELD = {
+    "org_id": "table_name = 'org_mentions'",
+    "ror_id": "table_name = 'org_mentions' AND source_table <> 'object_instances'",
+    "publisher_id": "table_name = 'journal_details'",
+    "facility_org_id": "source_table = 'study_locations'",
+    "city_id": "source_table = 'study_locations'",
+    "country_id": "table_name = 'study_places'",
+    "mesh_code": "table_name = 'topics'",
+    "icd_code": "table_name = 'study_conditions'",
+}
+
+RECODE_EFFECTS = query(
+    " UNION ALL ".join(
+        f"""
+        SELECT data_source_id, source_table, '{field}' AS field_name, count(*) AS n_rows,
+            count(n.{field}) FILTER (o.{field} IS NULL) AS n_gained,
+            count(*) FILTER (o.{field} <> n.{field}) AS n_changed,
+            count(o.{field}) FILTER (n.{field} IS NULL) AS n_lost
+        FROM old_rows o JOIN new_rows n USING (table_name, id, data_source_id, source_table)
+        WHERE {where} GROUP BY ALL"""
+        for field, where in _HAS_FIELD.items()
+    ),
+    old_rows=stacked("*", **AS_STORED),
+    new_rows=stacked(
+        "*",
+        org_mentions=steps.coded_mentions("org_mentions", ALL_ROWS),
+        journal_details=steps.coded_journals("journal_details", ALL_ROWS),
+        study_places=steps.coded_places("study_places", ALL_ROWS),
+        topics=steps.coded_topics("topics", ALL_ROWS),
+        study_conditions=steps.matched_conditions("study_conditions", ALL_ROWS),
+    ),
+)

@@ -8,7 +8,7 @@ from lexibind.operators.components import with_component
 from lexibind.operators.lookup import Lookup
 from lexibind.operators.numbering import with_new_ids
 from lexibind.operators.places import LISTED_COUNTRIES, SITES, with_stated_country
-from lexibind.operators.roles import STUDY
+from lexibind.operators.records import STUDY
 from lexibind.operators.similarity import one_edit_links
 from lexibind.operators.vocabulary import Vocabulary
 from lexibind.sources.scratch import stage

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexibind.functions.measures import most_frequent
+from lexibind.operators.coding import Coding, Scope
 from lexibind.operators.lookup import Lookup
+from lexibind.operators.places import SITES, code_facilities, code_site_cities, code_site_countries
 from lexibind.operators.vocabulary import Vocabulary
 from lexibind.sources.store import Store
 
@@ -54,9 +56,39 @@ def derive_condition_crosswalk(spark: SparkSession, data_dir: str, store_dir: st
         .transform(vocabulary.disease_by_text.attach, "lower(original_value)", name="named")
         .groupBy(*cited, F.col("named.code").alias("vote"))
         .agg(F.count("*").alias("n_rows"), F.count("named.code").alias("n_votes"))
-        .groupBy(*cited)
+        .transform(_count_votes, *cited)
+        .withColumnRenamed("vote", "icd_code")
+    )
+
+
+def derive_organisation_seats(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Propose a seat for each facility that has none, by a vote of the cities that its sites state.
+
+    Of its ``n_sites``, ``n_votes`` state a known city in a known country, and ``n_support`` agree. A seat
+    would place the other sites too.
+    """
+    store = Store(spark, data_dir, store_dir)
+    coding = Coding(Vocabulary(store.read), scope=Scope.ALL)
+    place = F.when(F.isnotnull("city_id") & F.isnotnull("country_id"), F.struct("city_id", "country_id"))
+    return (
+        code_facilities(store.read("study_places").where(SITES), coding)
+        .where("facility_org_id is not null")
+        .transform(coding.vocabulary.seat_by_organisation.unmatched, "facility_org_id")
+        .transform(code_site_countries, coding)
+        .transform(code_site_cities, coding)
+        .groupBy(F.col("facility_org_id").alias("org_id"), place.alias("vote"))
+        .agg(F.count("*").alias("n_rows"), F.count(place).alias("n_votes"))
+        .transform(_count_votes, "org_id")
+        .selectExpr("org_id", "vote.*", "n_support", "n_votes", "n_rows as n_sites")
+    )
+
+
+def _count_votes(votes: DataFrame, *subject: str) -> DataFrame:
+    """The winning ``vote`` on each subject that has any, the smallest on a tie."""
+    return (
+        votes.groupBy(*subject)
         .agg(
-            most_frequent("vote", "n_votes").alias("icd_code"),
+            most_frequent("vote", "n_votes").alias("vote"),
             F.max("n_votes").alias("n_support"),
             F.sum("n_votes").alias("n_votes"),
             F.sum("n_rows").alias("n_rows"),

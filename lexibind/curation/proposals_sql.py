@@ -1,6 +1,6 @@
 """What the reports in ``proposals`` return, in DuckDB SQL."""
 
-from lexibind.operators.steps_sql import query
+from lexibind.operators.steps_sql import ALL_ROWS, coded_places, query
 
 PROPOSED_ALIASES = query(
     """
@@ -31,3 +31,17 @@ PROPOSED_CROSSWALK = query(
         ANTI JOIN icd_codes v ON v.entry = original_ct_code AND v.entry_type_id = original_ct_type_id
         WHERE original_ct_type_id IS NOT NULL AND original_ct_code IS NOT NULL""",
 )
+
+PROPOSED_SEATS = query(
+    """
+    SELECT org_id, city_id, country_id, n AS n_support,
+        (sum(n) FILTER (is_vote) OVER facility)::BIGINT AS n_votes, (sum(n) OVER facility)::BIGINT AS n_sites
+    FROM stated WINDOW facility AS (PARTITION BY org_id)
+    QUALIFY is_vote AND row_number() OVER (facility ORDER BY NOT is_vote, n DESC, city_id, country_id) = 1""",
+    coded=coded_places("study_places", ALL_ROWS),
+    stated="""
+        SELECT facility_org_id AS org_id, city_id, country_id, count(*) AS n,
+            city_id IS NOT NULL AND country_id IS NOT NULL AS is_vote
+        FROM coded ANTI JOIN (SELECT org_id AS seated FROM seats) ON seated = facility_org_id
+        WHERE source_table = 'study_locations' AND facility_org_id IS NOT NULL GROUP BY ALL""",
+)

@@ -8,8 +8,7 @@ from lexibind.operators.coding import Scope
 from lexibind.operators.lookup import Lookup
 from lexibind.operators.organisations import TAKES_ID_FROM_NAME
 from lexibind.operators.places import with_stated_country
-from lexibind.operators.publishers import OBJECT
-from lexibind.operators.records import RECORD, data_objects, with_record
+from lexibind.operators.records import OBJECT, RECORD, data_objects, with_record
 from lexibind.operators.vocabulary import Vocabulary
 from lexibind.sources.scratch import stage
 from lexibind.sources.store import Store

@@ -4,14 +4,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexibind.operators.lookup import Lookup
-from lexibind.operators.records import RECORD, stored_records, with_parent
-from lexibind.operators.roles import STUDY
+from lexibind.operators.numbering import greatest_id, shift_ids
+from lexibind.operators.records import RECORD, STUDY, stored_records, with_parent
+from lexibind.operators.roles import CONTRIBUTORS
 from lexibind.operators.vocabulary import Vocabulary
+from lexibind.sources import files
 from lexibind.sources.folders import FOLDER_TABLES, read_source_folders, write_source_folders
-from lexibind.sources.schemas import CODED_TABLES, FUNDER, SPONSOR, SPONSOR_AND_FUNDER, with_source_table
+from lexibind.sources.schemas import (
+    CODED_TABLES,
+    FUNDER,
+    IMPORTED_SCHEMAS,
+    SPONSOR,
+    SPONSOR_AND_FUNDER,
+    with_source_table,
+)
 from lexibind.sources.scratch import new_folder
 from lexibind.sources.store import Store
-from lexibind.sources.tables import stack
+from lexibind.sources.tables import stack, table_path
 
 
 def load_source_folders(
@@ -42,6 +51,29 @@ def load_source_folders(
     )
 
 
+def add_delivery(store: Store, delivery_dir: str) -> None:
+    """Take whatever tables lie in ``delivery_dir`` into the store, for the next run to code.
+
+    Source rows are appended under unused ids. A vocabulary or the registry replaces the stored one. The
+    folder that was taken in last is not taken again, so a failed call can safely be repeated.
+    """
+    spark, mark = store.spark, "last delivery"
+    if store.marks.get(mark) == delivery_dir:
+        return
+    delivered = [table for table in IMPORTED_SCHEMAS if files.matching(spark, table_path(delivery_dir, table))]
+    if not delivered:
+        raise ValueError(f"{delivery_dir} holds no tables.")
+    delivery = Store(spark, delivery_dir)
+    delivery.check_imports(delivered)
+    with store.release(marks={mark: delivery_dir}) as release:
+        for table in delivered:
+            rows = delivery.read(table)
+            if "data_source_id" in rows.columns:
+                release.append(table, shift_ids(rows, above=greatest_id(store.read(table))))
+            else:
+                release.overwrite(table, rows)
+
+
 def validate_source_rows(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store and return the rows whose source is not registered, or whose study or object is not stored."""
     store = Store(spark, data_dir, store_dir)
@@ -114,7 +146,7 @@ def build_coded_study_profiles(spark: SparkSession, data_dir: str, store_dir: st
 
     rows = [
         store.read("studies").select(*STUDY, F.lit(True).alias("is_study")),
-        children("org_mentions", "source_table = 'study_organisations'", "contrib_type_id"),
+        children("org_mentions", CONTRIBUTORS, "contrib_type_id"),
         children("study_places"),
         children("topics", "source_table = 'study_topics'"),
         children("study_conditions"),

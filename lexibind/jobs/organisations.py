@@ -13,16 +13,20 @@ from lexibind.operators.lookup import Lookup
 from lexibind.operators.organisations import code_mentions
 from lexibind.operators.queues import unmatched_values
 from lexibind.operators.records import RECORD, cohort_members, flag_cohort
-from lexibind.operators.roles import apply_pairs, in_stored_studies, merge_roles, successive_pairs
+from lexibind.operators.roles import (
+    CONTRIBUTORS,
+    apply_pairs,
+    in_stored_studies,
+    merge_roles,
+    successive_pairs,
+)
 from lexibind.operators.vocabulary import Vocabulary
 from lexibind.session import concurrently
 from lexibind.sources.scratch import stage
 from lexibind.sources.store import Store
 
-CONTRIBUTORS = "source_table = 'study_organisations'"
-
-CODED_MENTION = ("id", "data_source_id", "source_table", "org_name", "org_id", "ror_id", "coded_on")
-CONTRIBUTOR = ("id", "data_source_id", "sd_sid", "contrib_type_id", "org_name", "org_id")
+MENTION_COLUMNS = ("id", "data_source_id", "source_table", "org_name", "org_id", "ror_id", "coded_on")
+CONTRIBUTOR_COLUMNS = ("id", "data_source_id", "sd_sid", "contrib_type_id", "org_name", "org_id")
 
 
 def code_organisation_names(
@@ -33,7 +37,7 @@ def code_organisation_names(
     coded = code_mentions(store.read("org_mentions"), Coding(Vocabulary(store.read), run_time))
     with store.release() as release:
         release.overwrite("org_mentions", coded)
-    return store.read("org_mentions").select(*CODED_MENTION)
+    return store.read("org_mentions").select(*MENTION_COLUMNS)
 
 
 def recode_organisation_names(
@@ -65,14 +69,14 @@ def recode_cohort_organisations(
     recoded = code_mentions(mentions, Coding(Vocabulary(store.read), run_time, Scope.COHORT))
     with store.release() as release:
         written = release.overwrite("org_mentions", recoded)
-    return written.where("in_cohort").select(*CODED_MENTION)
+    return written.where("in_cohort").select(*MENTION_COLUMNS)
 
 
 def merge_sponsor_funder_roles(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Show the study contributors as one merge of sponsor and funder rows leaves them. Nothing is written."""
     store = Store(spark, data_dir, store_dir)
     contributors = store.read("org_mentions").where(CONTRIBUTORS)
-    return merge_roles(contributors, store.read("studies")).select(*CONTRIBUTOR)
+    return merge_roles(contributors, store.read("studies")).select(*CONTRIBUTOR_COLUMNS)
 
 
 def code_study_organisations(
@@ -96,7 +100,7 @@ def code_study_organisations(
                 partial(release.append, "coverage", shares),
             ],
         )
-    return merged.select(*CONTRIBUTOR, "ror_id", "coded_on")
+    return merged.select(*CONTRIBUTOR_COLUMNS, "ror_id", "coded_on")
 
 
 def merge_roles_until_stable(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

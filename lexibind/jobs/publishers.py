@@ -7,14 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexibind.operators.coding import DEFAULT_RUN_TIME, Coding, Scope
 from lexibind.operators.organisations import code_mentions
-from lexibind.operators.publishers import (
-    NAMES_PUBLISHER,
-    OBJECT,
-    code_journals,
-    copy_publishers,
-    publisher_by_object,
-)
+from lexibind.operators.publishers import NAMES_PUBLISHER, code_journals, copy_publishers, publisher_by_object
 from lexibind.operators.queues import QUEUE_ROWS_OF, unmatched_values
+from lexibind.operators.records import OBJECT
 from lexibind.operators.vocabulary import Vocabulary
 from lexibind.session import concurrently
 from lexibind.sources.store import Store

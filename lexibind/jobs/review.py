@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from lexibind.operators.coding import DEFAULT_RUN_TIME, Coding
 from lexibind.operators.lookup import Lookup
-from lexibind.operators.organisations import code_mentions, resolve_aliases
+from lexibind.operators.organisations import apply_authority_list, resolve_aliases
 from lexibind.operators.places import code_places
 from lexibind.operators.publishers import code_journals
 from lexibind.operators.queues import QUEUE_ROWS_OF, unmatched_values
-from lexibind.operators.topics import process_terms
+from lexibind.operators.topics import assign_headings, move_and_code_diseases
 from lexibind.operators.vocabulary import Vocabulary
 from lexibind.plans.planning import Plan
 from lexibind.sources.store import Store
@@ -54,8 +54,8 @@ def queue_topics_and_conditions(
     """Rebuild and return the counts of keywords and conditions without a code, per source."""
     store = Store(spark, data_dir, store_dir)
     coding = Coding(Vocabulary(store.read))
-    topics, conditions = process_terms(store.read("topics"), store.read("study_conditions"), coding)
-    queued = _rebuild_queues(store, {"topics": topics, "study_conditions": conditions})
+    topics, conditions = move_and_code_diseases(store.read("topics"), store.read("study_conditions"), coding)
+    queued = _rebuild_queues(store, {"topics": assign_headings(topics, coding), "study_conditions": conditions})
     return queued.groupBy("queue_name", "data_source_id", "raw_value").agg(F.sum("number_of").alias("number_of"))
 
 
@@ -76,16 +76,17 @@ def apply_approved_aliases(
 ) -> DataFrame:
     """Add ``approvals`` (``name``, ``org_id``) to the aliases, and code the waiting rows that bear them.
 
-    Returns the newly coded rows, each with the ``new_alias`` that unlocked it. Applying the same approvals
-    again adds no alias and finds no row left to code.
+    Returns the newly coded rows, each with the ``new_alias`` that unlocked it and, whatever its table, the
+    registry id. Applying the same approvals again adds no alias and finds no row left to code.
     """
     aliases = approvals.select("org_id", "name", F.lit(APPROVED_ALIAS).alias("qualifier_id")).dropna().distinct()
     waiting = store.read("org_mentions").where(WAITING).withColumn("new_alias", F.lower("org_name"))
     with store.release() as release:
         added = release.merge("org_names", aliases, key=["org_id", "name"])
         approved_names = Lookup.of_keys(added.withColumn("name", F.lower("name")), "name")
-        unlocked = approved_names.matched(waiting, "new_alias")
-        coded = code_mentions(unlocked, Coding(Vocabulary(release.read), run_time))
+        coding = Coding(Vocabulary(release.read), run_time)
+        unlocked = resolve_aliases(approved_names.matched(waiting, "new_alias"), coding)
+        coded = apply_authority_list(unlocked, coding, without_registry_id="false")
         written = release.merge("org_mentions", coded, key=["id"])
     return written.select("id", "new_alias", "org_id", "org_name", "ror_id", "coded_on")
 

@@ -14,6 +14,7 @@ from lexibind.functions.measures import percent
 from lexibind.operators.changes import differs_from_stored, remember_stored
 from lexibind.operators.coding import DEFAULT_RUN_TIME, Coding, Scope
 from lexibind.operators.conditions import (
+    AS_BEFORE_SPLIT,
     CONTENT_COLUMNS,
     collapse_copies,
     match_diseases,
@@ -21,7 +22,7 @@ from lexibind.operators.conditions import (
     with_origin,
 )
 from lexibind.operators.numbering import fill_missing_ids, greatest_id, with_new_ids
-from lexibind.operators.topics import code_keywords, extract_diseases, process_terms
+from lexibind.operators.topics import assign_headings, code_keywords, extract_diseases, move_and_code_diseases
 from lexibind.operators.vocabulary import Vocabulary
 from lexibind.plans.planning import Plan
 from lexibind.session import concurrently
@@ -29,7 +30,7 @@ from lexibind.sources.scratch import stage
 from lexibind.sources.store import Store
 from lexibind.sources.tables import stack
 
-CODED_TOPIC = (
+TOPIC_COLUMNS = (
     "id",
     "data_source_id",
     "source_table",
@@ -39,7 +40,7 @@ CODED_TOPIC = (
     "mesh_value",
     "coded_on",
 )
-CODED_CONDITION = ("data_source_id", "sd_sid", "original_value", "icd_code", "icd_name", "coded_on")
+CONDITION_COLUMNS = ("data_source_id", "sd_sid", "original_value", "icd_code", "icd_name", "coded_on")
 
 
 def code_topics(
@@ -50,7 +51,7 @@ def code_topics(
     coded = code_keywords(store.read("topics"), Coding(Vocabulary(store.read), run_time))
     with store.release() as release:
         release.overwrite("topics", coded)
-    return store.read("topics").select(*CODED_TOPIC)
+    return store.read("topics").select(*TOPIC_COLUMNS)
 
 
 def move_topics_to_conditions(
@@ -72,7 +73,7 @@ def recode_topics(
     keeps_conditions = Plan.from_registry(store.read("source_parameters")).sources_with("study_conditions")
     remaining, diseases = extract_diseases(store.read("topics"), coding, keeps_conditions)
     _publish_move(store, code_keywords(remaining, coding), diseases)
-    return store.read("topics").select(*CODED_TOPIC)
+    return store.read("topics").select(*TOPIC_COLUMNS)
 
 
 def split_compound_conditions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -88,7 +89,7 @@ def code_conditions(
     """Code pending conditions by cited code, or else by text, and split compounds. Returns every row."""
     store = Store(spark, data_dir, store_dir)
     matched = match_diseases(store.read("study_conditions"), Coding(Vocabulary(store.read), run_time))
-    return _publish_split(store, matched).select("origin_id", "piece", *CODED_CONDITION)
+    return _publish_split(store, matched).select("origin_id", "piece", *CONDITION_COLUMNS)
 
 
 def recode_conditions(
@@ -101,7 +102,7 @@ def recode_conditions(
     store = Store(spark, data_dir, store_dir)
     coding = Coding(Vocabulary(store.read), run_time, Scope.ALL)
     matched = match_diseases(store.read("study_conditions"), coding)
-    return _publish_split(store, matched).select("origin_id", "piece", *CODED_CONDITION)
+    return _publish_split(store, matched).select("origin_id", "piece", *CONDITION_COLUMNS)
 
 
 def collapse_repeated_conditions(
@@ -111,25 +112,27 @@ def collapse_repeated_conditions(
     store = Store(spark, data_dir, store_dir)
     with store.release() as release:
         written = release.overwrite("study_conditions", collapse_copies(store.read("study_conditions")))
-    return written.select("id", *CODED_CONDITION, "n_copies")
+    return written.select("id", *CONDITION_COLUMNS, "n_copies")
 
 
 def code_topics_then_conditions(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Code pending keywords and conditions together. Returns the final conditions with each row's origin."""
+    """Move diseases out of the keywords, then code the conditions. Returns those, each with its origin."""
     store = Store(spark, data_dir, store_dir)
+    coding = Coding(Vocabulary(store.read), run_time)
     stored = store.read("study_conditions")
-    topics, conditions = process_terms(store.read("topics"), stored, Coding(Vocabulary(store.read), run_time))
+    topics, conditions = move_and_code_diseases(store.read("topics"), stored, coding)
+    numbered = fill_missing_ids(conditions, greatest_id(stored))
     with store.release() as release:
         _, written = concurrently(
             spark,
             [
                 partial(release.overwrite, "topics", topics),
-                partial(release.overwrite, "study_conditions", fill_missing_ids(conditions, greatest_id(stored))),
+                partial(release.overwrite, "study_conditions", numbered),
             ],
         )
-    return written.select("id", "origin_table", "origin_id", "piece", *CODED_CONDITION)
+    return written.select("id", "origin_table", "origin_id", "piece", *CONDITION_COLUMNS)
 
 
 def merge_coded_changes(
@@ -161,16 +164,14 @@ def write_change_sets(store: Store, coding: Coding) -> None:
     Inserts and updates hold the whole new row, id included. A delete holds little more than the id.
     """
     stored_topics, stored_conditions = store.read("topics"), store.read("study_conditions")
-    remaining, moved = extract_diseases(stored_topics, coding)
+    remaining, conditions = move_and_code_diseases(stored_topics, remember_stored(stored_conditions), coding)
     topic_updates = (
         code_keywords(remember_stored(remaining), coding)
         .where(differs_from_stored(*stored_topics.columns))
         .select(*stored_topics.columns, F.lit("update").alias("change_type"))
     )
-    enlarged = stack([with_origin(remember_stored(stored_conditions), "study_conditions"), moved])
     new_or_changed = stage(
-        split_compounds(match_diseases(enlarged, coding))
-        .where(differs_from_stored(*stored_conditions.columns))
+        conditions.where(differs_from_stored(*stored_conditions.columns))
         .withColumn("change_type", F.when(F.isnull("id"), "insert").otherwise("update"))
         .drop("stored")
     )
@@ -212,15 +213,15 @@ def report_term_coverage(spark: SparkSession, data_dir: str, store_dir: str | No
     after splitting.
     """
     store = Store(spark, data_dir, store_dir)
+    coding = Coding(Vocabulary(store.read))
     stored_topics = store.read("topics")
-    topics, conditions = process_terms(
-        stored_topics, store.read("study_conditions"), Coding(Vocabulary(store.read))
-    )
-    # The first piece of a split stands for the row that was split, and always has a code.
-    unsplit = F.col("piece") <= 1
+    topics, conditions = move_and_code_diseases(stored_topics, store.read("study_conditions"), coding)
+    unsplit = F.expr(AS_BEFORE_SPLIT)
     counted = [
         stored_topics.withColumn("n_stored", F.lit(True)),
-        topics.withColumns({"n_rows": F.lit(True), "n_coded": F.isnotnull("mesh_code"), "n_final": F.lit(True)}),
+        assign_headings(topics, coding).withColumns(
+            {"n_rows": F.lit(True), "n_coded": F.isnotnull("mesh_code"), "n_final": F.lit(True)}
+        ),
         conditions.withColumns(
             {
                 "source_table": F.lit("study_conditions"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lexibind.functions.measures import most_frequent
 from lexibind.functions.text import grams, is_list, words
-from lexibind.operators.roles import STUDY
+from lexibind.operators.records import STUDY
 from lexibind.operators.vocabulary import Vocabulary
 from lexibind.sources.scratch import new_folder, stage
 from lexibind.sources.store import Store

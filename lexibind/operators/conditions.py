@@ -17,6 +17,9 @@ CONTENT_COLUMNS = (
     "icd_name",
 )
 
+# Picks one row for each row that there was before splitting. A first piece, like its compound, has a code.
+AS_BEFORE_SPLIT = "piece <= 1"
+
 
 def with_origin(rows: DataFrame, table: str) -> DataFrame:
     """Note in ``origin_table`` and ``origin_id`` which stored row each row is, before it moves or splits."""

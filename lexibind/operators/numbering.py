@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexibind.operators.lookup import Lookup
+from lexibind.session import shuffle_partitions
 from lexibind.sources.scratch import stage
 
 ID_LANES = 8192
@@ -16,6 +17,11 @@ def greatest_id(rows: DataFrame) -> Column:
     return F.coalesce(rows.agg(F.max("id")).scalar(), F.lit(0))
 
 
+def shift_ids(rows: DataFrame, above: Column) -> DataFrame:
+    """``rows`` with their ids moved, in the same order, to start just above ``above``."""
+    return rows.withColumn("id", F.col("id") - rows.agg(F.min("id")).scalar() + above + 1)
+
+
 def with_new_ids(rows: DataFrame, above: Column) -> DataFrame:
     """``rows`` with a unique ``id`` greater than ``above``.
 
@@ -42,8 +48,9 @@ def running_totals(
     sorted rows are cut into even ranges, so a large group spans many. Each range is summed on its own, and
     a group that carries on from earlier ranges gets their totals added: at most one such group per range.
     """
+    n_ranges = shuffle_partitions(rows.sparkSession)
     ranges = stage(
-        rows.repartitionByRange(*within, *order).withColumns(
+        rows.repartitionByRange(n_ranges, *within, *order).withColumns(
             {"_range": F.spark_partition_id(), "_group": F.struct(F.lit(0).alias("_all"), *within), **totals}
         )
     )
@@ -55,7 +62,8 @@ def running_totals(
         .dropna(how="all", subset=list(totals))
     )
     so_far = Window.partitionBy("_group", "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = ranges.withColumns({name: F.sum(name).over(so_far) for name in totals})
+    one_range_per_task = ranges.repartitionById(n_ranges, "_range")
+    summed = one_range_per_task.withColumns({name: F.sum(name).over(so_far) for name in totals})
     return (
         Lookup(carried, "_group", "_range")
         .attach(summed, "_group", "_range", name="_carried")

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from lexibind.operators.coding import Coding, Scope
 from lexibind.operators.lookup import Lookup
+from lexibind.operators.records import OBJECT
 from lexibind.sources.schemas import PUBLISHER_IDENTIFIER
 
-OBJECT = ("data_source_id", "sd_oid")
-
 # The org_mentions rows that name an article's publisher: the object itself, and the identifiers it issued.
 NAMES_PUBLISHER = (
     "source_table = 'data_objects'"

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from lexibind.operators.lookup import Lookup
 
+STUDY = ("data_source_id", "sd_sid")
+OBJECT = ("data_source_id", "sd_oid")
 RECORD = ("data_source_id", "record_type", "record_key")
 
 
@@ -50,12 +52,12 @@ def cohort_members(
     in_study_source = F.col("source.source_type").eqNullSafe("study")
     objects = data_objects(mentions)
 
-    def among(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
-        return Lookup.of_keys(chosen, "data_source_id", key).matched(rows, "data_source_id", key)
+    def among(rows: DataFrame, chosen: DataFrame, key: tuple[str, str]) -> DataFrame:
+        return Lookup.of_keys(chosen, *key).matched(rows, *key)
 
-    test_studies = among(studies, flagged.where(in_study_source), "sd_sid")
-    their_objects = among(objects, test_studies, "sd_sid")
-    flagged_objects = among(objects, flagged.where(~in_study_source), "sd_oid")
+    test_studies = among(studies, flagged.where(in_study_source), STUDY)
+    their_objects = among(objects, test_studies, STUDY)
+    flagged_objects = among(objects, flagged.where(~in_study_source), OBJECT)
     members = _records(test_studies, their_objects.unionByName(flagged_objects))
     return members.where("record_key is not null").distinct()
 

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from lexibind.operators.lookup import Lookup
 from lexibind.operators.numbering import running_totals
+from lexibind.operators.records import STUDY
 from lexibind.sources.schemas import FUNDER, SPONSOR, SPONSOR_AND_FUNDER
 
-STUDY = ("data_source_id", "sd_sid")
-
 # An organisation is known by its id or, failing that, by its exact name.
 ORGANISATION_IN_STUDY = (*STUDY, "org_id", "uncoded_name")
 
-SPONSORS_AND_FUNDERS = f"source_table = 'study_organisations' and contrib_type_id in ({SPONSOR}, {FUNDER})"
+CONTRIBUTORS = "source_table = 'study_organisations'"
+SPONSORS_AND_FUNDERS = f"{CONTRIBUTORS} and contrib_type_id in ({SPONSOR}, {FUNDER})"
 
 
 def first_pairs(mentions: DataFrame) -> DataFrame:

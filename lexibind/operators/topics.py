@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lexibind.operators.coding import Coding
 from lexibind.operators.conditions import match_diseases, split_compounds, with_origin
 from lexibind.sources.schemas import GEOGRAPHIC_TOPIC
+from lexibind.sources.tables import stack
 
 _TOPIC_ONLY_COLUMNS = ("source_table", "sd_oid", "topic_type_id", "mesh_code", "mesh_value")
 
@@ -60,8 +61,10 @@ def code_keywords(topics: DataFrame, coding: Coding) -> DataFrame:
     return assign_headings(tag_countries(topics, coding), coding)
 
 
-def process_terms(topics: DataFrame, conditions: DataFrame, coding: Coding) -> tuple[DataFrame, DataFrame]:
-    """Move diseases, then code both tables: returns the topics and the conditions, new rows without ids."""
+def move_and_code_diseases(
+    topics: DataFrame, conditions: DataFrame, coding: Coding
+) -> tuple[DataFrame, DataFrame]:
+    """Move diseases to the conditions, then match and split those. Returns both tables; new rows lack ids."""
     remaining, moved = extract_diseases(topics, coding)
-    enlarged = with_origin(conditions, "study_conditions").unionByName(moved)
-    return code_keywords(remaining, coding), split_compounds(match_diseases(enlarged, coding))
+    enlarged = stack([with_origin(conditions, "study_conditions"), moved])
+    return remaining, split_compounds(match_diseases(enlarged, coding))

@@ -12,7 +12,7 @@ Nothing is ever deleted or overwritten. One job at a time may write to a store.
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cached_property, partial
 from typing import NotRequired, TypedDict
@@ -27,8 +27,8 @@ from lexibind.sources.schemas import BOOLEAN, CODED_TABLES, IMPORTED_SCHEMAS, LI
 from lexibind.sources.scratch import new_folder
 from lexibind.sources.tables import check_columns, check_schema, empty_table, read_parquet, table_path
 
-# A table made of more writes than this is rewritten as one, which keeps its read plan short.
-MAX_WRITES_PER_TABLE = 8
+# So many writes are folded into one, which keeps the plan for reading a table short.
+WRITES_PER_FOLD = 8
 
 PARTITION_COLUMNS = {
     **dict.fromkeys([*CODED_TABLES, "source_data"], "data_source_id"),
@@ -38,11 +38,16 @@ PARTITION_COLUMNS = {
 
 
 class Write(TypedDict):
-    """A folder of rows. They supersede the earlier rows that satisfy ``replaces`` or share their ``key``."""
+    """A folder of rows, and how it relates to the earlier ones.
+
+    It supersedes the rows that satisfy ``replaces``, or those that share its ``key``, or it adds the rows
+    of so many ``appends``.
+    """
 
     path: str
     replaces: NotRequired[str]
     key: NotRequired[list[str]]
+    appends: NotRequired[int]
 
 
 class Store:
@@ -85,16 +90,22 @@ class Store:
     def read(self, table: str, with_lineage: bool = False) -> DataFrame:
         """The declared columns of ``table``. Later releases do not change the returned rows.
 
-        ``with_lineage`` adds the columns that trace moved and split rows; they are null where not written.
+        ``with_lineage`` adds the columns that trace moved and split conditions, null where not written.
         """
-        schema = StructType([*SCHEMAS[table], *LINEAGE]) if with_lineage else SCHEMAS[table]
+        schema = _with_lineage(table) if with_lineage else SCHEMAS[table]
         return _combine(self.spark, schema, self.writes(table))
 
-    def check_imports(self) -> None:
-        """Raise a ``SchemaError`` if a table that is read from ``data_dir`` departs from its schema."""
+    def read_slice(self, table: str, where: str) -> DataFrame:
+        """The rows that satisfy ``where``. Folders from before that very slice was replaced are not read."""
+        writes = self.writes(table)
+        since = max((at for at, write in enumerate(writes) if write.get("replaces") == where), default=0)
+        return _combine(self.spark, SCHEMAS[table], writes[since:]).where(where)
+
+    def check_imports(self, tables: Iterable[str]) -> None:
+        """Raise a ``SchemaError`` if one of ``tables`` is read from ``data_dir`` and departs from its schema."""
         checks = [
-            partial(check_schema, self.spark, imported["path"], schema)
-            for table, schema in IMPORTED_SCHEMAS.items()
+            partial(check_schema, self.spark, imported["path"], SCHEMAS[table])
+            for table in tables
             if (imported := self.imported(table)) in self.writes(table)
         ]
         concurrently(self.spark, checks)
@@ -134,7 +145,7 @@ class Release:
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table."""
-        return self._write(table, rows, self._writes(table))
+        return self._write(table, rows, self._writes(table), appends=1)
 
     def replace(self, table: str, rows: DataFrame, where: str) -> DataFrame:
         """Swap the slice that satisfies the SQL condition ``where`` for ``rows``, which must lie in it."""
@@ -153,15 +164,29 @@ class Release:
     def _writes(self, table: str) -> list[Write]:
         return self.tables.get(table) or self._store.writes(table)
 
-    def _write(self, table: str, rows: DataFrame, earlier: list[Write], **supersedes) -> DataFrame:
+    def _write(self, table: str, rows: DataFrame, earlier: list[Write], **relation) -> DataFrame:
         path = f"{self._store.folder}/tables/{table}/{uuid.uuid4().hex}"
         check_columns(rows, SCHEMAS[table], table)
         rows.write.parquet(path, partitionBy=PARTITION_COLUMNS.get(table))
-        self.tables[table] = [*earlier, Write(path=path, **supersedes)]
-        if len(self.tables[table]) > MAX_WRITES_PER_TABLE:
-            self.overwrite(table, self.read(table))
+        self.tables[table] = [*earlier, Write(path=path, **relation)]
+        self._fold(table)
         return read_parquet(self._store.spark, path, rows.schema)
 
+    def _fold(self, table: str) -> None:
+        """Fold appends of like size into one, and rewrite the table only if many writes supersede rows."""
+        writes = self.tables[table]
+        earlier, latest = writes[:-WRITES_PER_FOLD], writes[-WRITES_PER_FOLD:]
+        combine = partial(_combine, self._store.spark, _with_lineage(table))
+        size = writes[-1].get("appends")
+        if size and [write.get("appends") for write in latest] == [size] * WRITES_PER_FOLD:
+            self._write(table, combine(latest), earlier, appends=size * WRITES_PER_FOLD)
+        elif sum("appends" not in write for write in writes) >= WRITES_PER_FOLD:
+            self.overwrite(table, combine(writes))
+
+
+def _with_lineage(table: str) -> StructType:
+    return StructType([*SCHEMAS[table], *LINEAGE]) if table == "study_conditions" else SCHEMAS[table]
+
 
 def _combine(spark: SparkSession, schema: StructType, writes: list[Write]) -> DataFrame:
     if not writes:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexibind.jobs.organisations import CODED_MENTION
+from lexibind.jobs.organisations import MENTION_COLUMNS
 from lexibind.operators.coding import DEFAULT_RUN_TIME, Coding
 from lexibind.operators.numbering import greatest_id, with_new_ids
 from lexibind.operators.organisations import code_mentions
@@ -29,7 +29,7 @@ def stream_code_organisations(
         release.append("org_mentions", code_mentions(mentions, coding))
 
     feed.publish("code_organisations", feed.arrivals("org_mentions"), append_coded)
-    return feed.store.read("org_mentions").select(*CODED_MENTION)
+    return feed.store.read("org_mentions").select(*MENTION_COLUMNS)
 
 
 def stream_route_topics(

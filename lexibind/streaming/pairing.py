@@ -13,9 +13,9 @@ from lexibind.functions.measures import smallest_row
 from lexibind.operators.coding import Coding, Scope
 from lexibind.operators.lookup import Lookup
 from lexibind.operators.organisations import resolve_aliases
-from lexibind.operators.publishers import OBJECT, code_journals
-from lexibind.operators.records import data_objects
-from lexibind.operators.roles import ORGANISATION_IN_STUDY, STUDY, first_pairs
+from lexibind.operators.publishers import code_journals
+from lexibind.operators.records import OBJECT, STUDY, data_objects
+from lexibind.operators.roles import ORGANISATION_IN_STUDY, first_pairs
 from lexibind.session import concurrently
 from lexibind.sources.scratch import stage
 from lexibind.sources.store import Release

@@ -6,7 +6,7 @@ import pytest
 
 from lexibind.cli import main
 from lexibind.sources.store import Store
-from tests.support import bag, records
+from tests.support import bag, records, write_tables
 from tests.vocabularies import VOCABULARIES
 
 
@@ -16,24 +16,41 @@ def data_dir(spark, tables):
     return tables(source_parameters=[{"id": 1}, {"id": 2}], org_mentions=mentions, **VOCABULARIES)
 
 
-def test_run_takes_sources_levels_and_a_time(spark, data_dir, store_dir):
+@pytest.fixture
+def folders(data_dir, store_dir):
+    return ["--data", data_dir, "--store", store_dir]
+
+
+def test_run_takes_sources_levels_and_a_time(spark, data_dir, store_dir, folders):
     options = "--sources 2 --organisations 1 --run-time 2030-05-06T09:00+02:00".split()
-    main(["run", "--data", data_dir, "--store", store_dir, *options])
+    main(["run", *folders, *options])
     mentions = Store(spark, data_dir, store_dir).read("org_mentions")
     assert bag(mentions, "data_source_id coded_on") == bag([(1, None), (2, datetime(2030, 5, 6, 7))])
 
 
-def test_an_unknown_source_ends_with_a_message(data_dir, store_dir, capsys):
+def test_an_unknown_source_ends_with_a_message(folders, capsys):
     with pytest.raises(SystemExit, match="2"):
-        main(["run", "--data", data_dir, "--store", store_dir, "--sources", "7"])
+        main(["run", *folders, "--sources", "7"])
     assert "Unknown source ids: [7]" in capsys.readouterr().err
 
 
-def test_a_job_writes_its_result(spark, data_dir, tmp_path):
-    main(["job", "plan_source_tables", "--data", data_dir, "--output", f"{tmp_path}/result"])
+def test_a_job_writes_its_result(spark, folders, tmp_path):
+    main(["job", "plan_source_tables", *folders, "--output", f"{tmp_path}/result"])
     assert bag(spark.read.parquet(f"{tmp_path}/result"), "data_source_id n_pending") == bag([(1, 1), (2, 1)])
 
 
+def test_a_delivery_is_added_once_and_approvals_code_it(spark, data_dir, store_dir, folders, tmp_path):
+    new_rows = records("id org_name", (5, 'New, "Co"'), (1, "Other"), source_table="data_objects")
+    delivery = write_tables(tmp_path / "delivery", org_mentions=new_rows, organisations=[{"default_name": "Newco"}])
+    for _ in range(2):
+        main(["deliver", delivery, *folders])
+    approvals = tmp_path / "approvals.csv"
+    approvals.write_text('name,org_id\n"new, ""co""",1\n')
+    main(["approve", str(approvals), *folders])
+    mentions = Store(spark, data_dir, store_dir).read("org_mentions")
+    assert bag(mentions, "id org_name") == bag([(1, "Acme"), (2, "Acme"), (3, "Other"), (7, "Newco")])
+
+
 def test_jobs_are_listed_with_their_purpose(capsys):
     main(["jobs"])
     assert "code_topics: Tag pending keywords" in capsys.readouterr().out

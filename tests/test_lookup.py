@@ -30,7 +30,8 @@ def test_all_join_forms_equal_brute_force(spark, limit, join):
 
 def test_the_smallest_entry_is_one_whole_row_with_nulls_last(spark):
     entries = [(1, None, "a"), (1, 5, None), (1, 5, "z"), (1, 6, "a"), (2, None, None), (3, 1, "😀"), (3, 1, "ﬁ")]
-    lookup = Lookup.smallest(frame(spark, "key int, number int, text string", entries), "key", payload=["number", "text"])
+    rows = frame(spark, "key int, number int, text string", entries)
+    lookup = Lookup.smallest(rows, "key", payload=["number", "text"])
     assert bag(lookup.rows) == bag([(1, 5, "z"), (2, None, None), (3, 1, "ﬁ")])
 
 

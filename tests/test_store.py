@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from lexibind.sources.scratch import shared_folder
-from lexibind.sources.store import MAX_WRITES_PER_TABLE, Store
+from lexibind.sources.store import WRITES_PER_FOLD, Store
 from lexibind.sources.tables import SchemaError
 from tests.support import bag, frame
 
@@ -52,6 +52,9 @@ def test_replacing_a_slice_keeps_rows_for_which_the_condition_is_null(spark, sto
         release.replace(TABLE, objects(), "sd_oid = 'b'")
         release.replace(TABLE, objects((5, 1, "a")), "sd_oid = 'a'")
     assert bag(store.read(TABLE)) == bag([(3, 1, None), (5, 1, "a")])
+    replaced = store.read_slice(TABLE, "sd_oid = 'a'")
+    assert bag(replaced) == bag([(5, 1, "a")])
+    assert all(store.writes(TABLE)[-1]["path"] in file for file in replaced.inputFiles())
 
 
 def test_merging_updates_inserts_and_deletes_with_null_keys_equal(spark, store_dir, objects):
@@ -63,16 +66,27 @@ def test_merging_updates_inserts_and_deletes_with_null_keys_equal(spark, store_d
     assert bag(store.read(TABLE)) == bag([(1, 1, "a"), (7, 1, None), (9, 1, "c")])
 
 
-def test_many_small_writes_are_compacted(spark, store_dir, objects):
+def test_many_merges_are_folded(spark, store_dir, objects):
     store = Store(spark, store_dir=store_dir)
-    versions = range(MAX_WRITES_PER_TABLE + 2)
+    versions = range(WRITES_PER_FOLD + 2)
     for version in versions:
         with store.release() as release:
             release.merge(TABLE, objects((version % 3, 1, str(version))), key=["id"])
-    assert len(store.writes(TABLE)) < MAX_WRITES_PER_TABLE
+    assert len(store.writes(TABLE)) < WRITES_PER_FOLD
     assert bag(store.read(TABLE)) == bag((version % 3, 1, str(version)) for version in versions[-3:])
 
 
+def test_many_appends_are_folded_with_their_lineage_and_without_the_rest(spark, tables, store_dir):
+    store = Store(spark, tables(study_conditions=[{"id": 0}]), store_dir)
+    imported, numbers = store.read("study_conditions"), range(1, WRITES_PER_FOLD + 2)
+    with store.release() as release:
+        for number in numbers:
+            release.append("study_conditions", imported.selectExpr("*", f"{number}L as origin_id"))
+    assert [write.get("appends") for write in store.writes("study_conditions")] == [None, WRITES_PER_FOLD, 1]
+    origins = bag(store.read("study_conditions", with_lineage=True), "origin_id")
+    assert origins == bag((number,) for number in [None, *numbers])
+
+
 def test_the_slower_of_two_writers_is_refused(spark, store_dir, objects):
     faster, slower = Store(spark, store_dir=store_dir), Store(spark, store_dir=store_dir)
     with faster.release() as release:
