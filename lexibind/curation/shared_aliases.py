@@ -1,9 +1,13 @@
-"""Choosing among organisations that share an alias by what else is known about the study."""
+"""Choosing among organisations that share an alias by what else is known about the study.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+A clue is a ``weight``, which tells its kind, and a ``value``: the id of an organisation, city or country. Each
+candidate has clues that would speak for it and each study has clues that it holds, so weighing the candidates
+is an equi-join of the two, and the rows of a study are never paired with each other.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexibind.functions.measures import most_frequent
 from lexibind.operators.coding import Scope
 from lexibind.operators.lookup import Lookup
 from lexibind.operators.organisations import TAKES_ID_FROM_NAME
@@ -17,111 +21,126 @@ from lexibind.sources.store import Store
 # where it is seated, or runs in such a country. Each weight exceeds all lighter ones together.
 CLUE_WEIGHTS = {"contributor": 8, "facility": 4, "city": 2, "country": 1}
 
+_HAS_SHARED_ALIAS = "alias.n_candidates > 1"
+
 
-def resolve_shared_aliases_by_context(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
-) -> DataFrame:
+def resolve_shared_aliases_by_context(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Pick an organisation for each pending row whose id would come from an alias that several share.
 
-    Coding would take ``default_org_id``, the smallest. ``org_id`` is the candidate with the weightiest
-    clues, and ``basis`` its strongest clue, or 'smallest_id' without any. The rows of an object draw on the
-    object's study, or on the object alone if it has none.
+    Coding would take ``default_org_id``, the smallest. ``org_id`` is the candidate with the weightiest clues
+    and, among equals, the one most mentioned under other names. ``basis`` is its strongest clue, or else 'usage'
+    or 'smallest_id'. The rows of an object draw on the object's study, or on the object alone if it has none.
     """
     store = Store(spark, data_dir, store_dir)
     vocabulary = Vocabulary(store.read)
     candidates = vocabulary.aliases.distinct()
-    counted = stage(
-        candidates.groupBy("match_name").agg(F.min("org_id").alias("org_id"), F.count("*").alias("n_candidates"))
+    sharing = candidates.groupBy("match_name").agg(F.min("org_id").alias("org_id"), F.count("*").alias("n_candidates"))
+    aliases = Lookup(stage(sharing), "match_name")
+    mentions = stage(_in_context(store.read("org_mentions"), aliases))
+    rivals = stage(_rivals(candidates, aliases, mentions))
+    in_doubt = mentions.where("match_name is not null")
+    clues = _clues_in(mentions, store.read("study_places"), aliases, vocabulary)
+    basis = F.coalesce(
+        *(F.when(F.col("choice.score") >= weight, clue) for clue, weight in CLUE_WEIGHTS.items()),
+        F.when(F.col("choice.n_mentions") > 0, "usage").otherwise("smallest_id"),
     )
-    aliases = Lookup(counted, "match_name")
-    mentions = _in_context(store.read("org_mentions")).withColumn("match_name", F.lower("org_name"))
-    mentions = aliases.attach(mentions, "match_name", name="alias")
-    in_doubt = stage(
-        mentions.where(F.expr(f"{Scope.PENDING} and ({TAKES_ID_FROM_NAME})") & _has_shared_alias()).select(
-            "id", "source_table", *RECORD, "match_name", "alias"
+    by_clues = _best(_score(in_doubt, _clues_to(rivals, vocabulary), clues), *RECORD, "match_name")
+    by_usage = _best(rivals.withColumn("score", F.lit(0)), "match_name")
+    return (
+        in_doubt.transform(by_clues.attach, *RECORD, "match_name", name="by_clues")
+        .transform(by_usage.attach, "match_name", name="by_usage")
+        .withColumn("choice", F.coalesce("by_clues", "by_usage"))
+        .select(
+            "id",
+            "data_source_id",
+            "source_table",
+            "match_name",
+            "alias.n_candidates",
+            F.col("alias.org_id").alias("default_org_id"),
+            "choice.org_id",
+            basis.alias("basis"),
         )
     )
-    rivals = Lookup(counted.where("n_candidates > 1"), "match_name").matched(candidates, "match_name")
-    possible_clues = Lookup(_clues_to(rivals, vocabulary), "match_name")
-    present_clues = _clues_in(mentions, store.read("study_places"), aliases, vocabulary)
-    choices = _best_supported(in_doubt.select(*RECORD, "match_name").distinct(), possible_clues, present_clues)
-    strongest_clue = [F.when(F.col("choice.score") >= weight, clue) for clue, weight in CLUE_WEIGHTS.items()]
-    return choices.attach(in_doubt, *RECORD, "match_name", name="choice").select(
-        "id",
-        "data_source_id",
-        "source_table",
-        "match_name",
-        "alias.n_candidates",
-        F.col("alias.org_id").alias("default_org_id"),
-        F.coalesce("choice.org_id", "alias.org_id").alias("org_id"),
-        F.coalesce(*strongest_clue, F.lit("smallest_id")).alias("basis"),
-    )
 
 
-def _has_shared_alias() -> Column:
-    return F.col("alias.n_candidates") > 1
+def _certain_id(stored_id: str) -> str:
+    """The organisation that a row names beyond doubt. A row that bears a shared alias vouches for nobody."""
+    return f"if({_HAS_SHARED_ALIAS}, null, coalesce(alias.org_id, {stored_id}))"
 
 
-def _in_context(mentions: DataFrame) -> DataFrame:
-    """Add the record whose clues count for each row: its study, its object's study, or else its object."""
+def _in_context(mentions: DataFrame, aliases: Lookup) -> DataFrame:
+    """Each row's record, with either its ``certain_id`` or, if it is in doubt, its ``match_name``."""
     study_by_object = Lookup.smallest(data_objects(mentions), *OBJECT, payload=["sd_sid"])
-    placed = study_by_object.attach(mentions, *OBJECT, name="object")
-    placed = placed.withColumn("sd_sid", F.coalesce("sd_sid", "object.sd_sid"))
-    return with_record(placed, "sd_sid is not null")
+    is_in_doubt = f"{Scope.PENDING} and ({TAKES_ID_FROM_NAME}) and {_HAS_SHARED_ALIAS}"
+    return (
+        aliases.attach(mentions, "lower(org_name)", name="alias")
+        .selectExpr(
+            "*", f"{_certain_id('org_id')} as certain_id", f"if({is_in_doubt}, lower(org_name), null) as match_name"
+        )
+        .where("certain_id is not null or match_name is not null")
+        .transform(study_by_object.attach, *OBJECT, name="object")
+        .withColumn("sd_sid", F.coalesce("sd_sid", "object.sd_sid"))
+        .transform(with_record, "sd_sid is not null")
+        .select("id", "source_table", *RECORD, "certain_id", "match_name", "alias")
+    )
+
+
+def _rivals(candidates: DataFrame, aliases: Lookup, mentions: DataFrame) -> DataFrame:
+    """Each shared ``match_name`` with each ``org_id`` that bears it, and that one's certain ``n_mentions``."""
+    usage = Lookup(mentions.groupBy("certain_id").count(), "certain_id")
+    return (
+        aliases.attach(candidates, "match_name", name="alias")
+        .where(_HAS_SHARED_ALIAS)
+        .transform(usage.attach, "org_id", name="usage")
+        .selectExpr("match_name", "org_id", "coalesce(usage.count, 0) as n_mentions")
+    )
 
 
-def _as_clues(rows: DataFrame, keep: list[str], **values: Column) -> DataFrame:
-    clues = [F.struct(F.lit(CLUE_WEIGHTS[clue]).alias("weight"), v.alias("value")) for clue, v in values.items()]
-    return rows.select(*keep, F.inline(F.array(*clues))).where("value is not null")
+def _as_clues(rows: DataFrame, keep: list[str], **values: str) -> DataFrame:
+    clues = ", ".join(f"struct({CLUE_WEIGHTS[clue]} as weight, {value} as value)" for clue, value in values.items())
+    return rows.selectExpr(*keep, f"inline(array({clues}))").where("value is not null")
 
 
 def _clues_to(rivals: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """For each alias and candidate, the clues that would speak for the candidate."""
-    seats = Lookup(vocabulary.places("org_locations").select("org_id", "city_id", "country_id"), "org_id")
+    """The clues that would speak for each of ``rivals``."""
+    seats = Lookup(vocabulary.places("org_locations").select("org_id", "city_id", "country_id").distinct(), "org_id")
+    seated = seats.attach(rivals, "org_id", name="seat")
     return _as_clues(
-        seats.attach(rivals, "org_id", name="seat"),
-        ["match_name", "org_id"],
-        contributor=F.col("org_id"),
-        facility=F.col("org_id"),
-        city=F.col("seat.city_id"),
-        country=F.col("seat.country_id"),
+        seated, rivals.columns, contributor="org_id", facility="org_id", city="seat.city_id", country="seat.country_id"
     ).distinct()
 
 
 def _clues_in(mentions: DataFrame, places: DataFrame, aliases: Lookup, vocabulary: Vocabulary) -> DataFrame:
-    """The clues that each record holds. A row that bears a shared alias itself vouches for nobody."""
-
-    def certain_id(stored_id: str) -> Column:
-        return F.when(_has_shared_alias(), None).otherwise(F.coalesce("alias.org_id", stored_id))
-
+    """The clues that the rows of each record hold."""
     places = (
         with_stated_country(places, vocabulary)
         .transform(aliases.attach, "lower(facility)", name="alias")
         .transform(vocabulary.city_by_alias.attach, "lower(city_name)", "country_id", name="city")
         .transform(with_record, "true")
     )
-    from_places = _as_clues(
-        places,
-        ["id", *RECORD],
-        facility=certain_id("facility_org_id"),
-        city=F.coalesce("city_id", "city.city_id"),
-        country=F.col("country_id"),
-    )
-    return _as_clues(mentions, ["id", *RECORD], contributor=certain_id("org_id")).union(from_places)
+    row = ["id", *RECORD]
+    city = "coalesce(city_id, city.city_id)"
+    in_places = _as_clues(places, row, facility=_certain_id("facility_org_id"), city=city, country="country_id")
+    return _as_clues(mentions, row, contributor="certain_id").union(in_places)
 
 
-def _best_supported(questions: DataFrame, possible_clues: Lookup, present_clues: DataFrame) -> Lookup:
-    """Record and alias to the candidate with the highest ``score``, for candidates with any clue."""
+def _score(in_doubt: DataFrame, possible_clues: DataFrame, present_clues: DataFrame) -> DataFrame:
+    """The ``score`` of each candidate that has any clue in a record where its alias is in doubt."""
     clue = [*RECORD, "weight", "value"]
-    sought = possible_clues.attach(questions, "match_name", name="clue", how="inner")
-    sought = stage(sought.select(*RECORD, "match_name", "clue.*"))
+    sought = stage(
+        Lookup(possible_clues, "match_name")
+        .attach(in_doubt.select(*RECORD, "match_name").distinct(), "match_name", name="clue", how="inner")
+        .select(*RECORD, "match_name", "clue.*")
+    )
     found = Lookup.of_keys(sought, *clue).matched(present_clues, *clue)
-    best = (
+    return (
         Lookup.of_keys(found, *clue)
         .matched(sought, *clue)
-        .groupBy(*RECORD, "match_name", "org_id")
+        .groupBy(*RECORD, "match_name", "org_id", "n_mentions")
         .agg(F.bit_or("weight").alias("score"))
-        .groupBy(*RECORD, "match_name")
-        .agg(most_frequent("org_id", "score").alias("org_id"), F.max("score").alias("score"))
     )
-    return Lookup(best, *RECORD, "match_name")
+
+
+def _best(candidates: DataFrame, *key: str) -> Lookup:
+    best = F.expr("min_by(struct(org_id, score, n_mentions), struct(-score, -n_mentions, org_id)) as best")
+    return Lookup(candidates.groupBy(*key).agg(best).select(*key, "best.*"), *key)

@@ -6,9 +6,10 @@ RESOLVED_SHARED_ALIASES = query(
     """
     SELECT id, data_source_id, source_table, match_name, n_candidates, default_org_id, org_id, CASE
         WHEN is_contributor THEN 'contributor' WHEN is_facility THEN 'facility' WHEN in_city THEN 'city'
-        WHEN in_country THEN 'country' ELSE 'smallest_id' END AS basis
+        WHEN in_country THEN 'country' WHEN n_mentions > 0 THEN 'usage' ELSE 'smallest_id' END AS basis
     FROM weighed QUALIFY row_number() OVER (
-        PARTITION BY id ORDER BY is_contributor DESC, is_facility DESC, in_city DESC, in_country DESC, org_id) = 1""",
+        PARTITION BY id
+        ORDER BY is_contributor DESC, is_facility DESC, in_city DESC, in_country DESC, n_mentions DESC, org_id) = 1""",
     aliases="SELECT name, min(org_id) AS default_org_id, count(*) AS n_candidates FROM usable GROUP BY name",
     mentions="""
         SELECT m.*, a.*, if(n_candidates > 1, NULL, coalesce(default_org_id, m.org_id)) AS certain_id,
@@ -26,6 +27,7 @@ RESOLVED_SHARED_ALIASES = query(
         FROM stated_places p LEFT JOIN aliases ON name = lower(facility)""",
     weighed="""
         SELECT id, data_source_id, source_table, name AS match_name, n_candidates, default_org_id, u.org_id,
+            (SELECT count(*) FROM mentions x WHERE x.certain_id = u.org_id) AS n_mentions,
             EXISTS (FROM mentions x WHERE x.context = m.context AND x.certain_id = u.org_id) AS is_contributor,
             EXISTS (FROM places x WHERE x.context = m.context AND x.certain_id = u.org_id) AS is_facility,
             EXISTS (FROM places x JOIN seats s USING (city_id)

@@ -5,7 +5,9 @@ MapReduce and Beyond" (2014). The number of passes grows with the logarithm of a
 number of edges never grows.
 """
 
-from pyspark.sql import DataFrame, Observation
+from itertools import cycle
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexibind.operators.lookup import Lookup
@@ -34,11 +36,11 @@ def _stars(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = stage(edges.where("high <> low").distinct())
-    while True:
-        edges, lifted = _settle(_large_star(edges))
-        edges, joined = _settle(_small_star(edges))
-        if not lifted and not joined:
-            return edges
+    steps, idle_steps = cycle([_small_star, _large_star]), 0
+    while idle_steps < 2:
+        edges, has_moved = _settle(next(steps)(edges))
+        idle_steps = 0 if has_moved else idle_steps + 1
+    return edges
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -67,7 +69,5 @@ def _smallest_neighbours(edges: DataFrame) -> Lookup:
 
 def _settle(rewired: DataFrame) -> tuple[DataFrame, bool]:
     """Write the distinct edges, and tell whether any has moved."""
-    seen = Observation()
-    edges = rewired.groupBy("high", "low").agg(F.max("moved").alias("moved"))
-    staged = stage(edges.observe(seen, F.count_if("moved").alias("moved")).drop("moved"))
-    return staged, seen.get["moved"] > 0
+    edges = stage(rewired.groupBy("high", "low").agg(F.max("moved").alias("moved")))
+    return edges.drop("moved"), not edges.where("moved").isEmpty()

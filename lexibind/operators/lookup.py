@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexibind.functions.measures import smallest_row
@@ -85,16 +85,15 @@ class Lookup:
     def _sized(self) -> tuple[DataFrame, bool]:
         """The rows to join, and whether they fit the broadcast limit.
 
-        The size of the input files settles that for most vocabularies. Otherwise the rows are written once
-        and measured on the way.
+        The size of the input files settles that for most vocabularies. Other lookups are written once, and
+        measured row by row unless the size of those files settles it.
         """
         limit = int(self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
         if _estimated_bytes(self.rows) * EXPANSION_IN_MEMORY < limit:
             return self.rows, True
-        size = Observation()
-        total_bytes = F.expr(f"sum(octet_length(string(struct(*))) + {BYTES_PER_ROW}) as bytes")
-        staged = stage(self.rows.observe(size, total_bytes))
-        return staged, (size.get["bytes"] or 0) < limit
+        staged = stage(self.rows)
+        on_disk = _estimated_bytes(staged)
+        return staged, on_disk * EXPANSION_IN_MEMORY < limit or (on_disk < limit and _measured_bytes(staged) < limit)
 
 
 def _estimated_bytes(rows: DataFrame) -> float:
@@ -103,6 +102,10 @@ def _estimated_bytes(rows: DataFrame) -> float:
     return math.inf if "Generate " in plan.toString() else int(plan.stats().sizeInBytes())
 
 
+def _measured_bytes(rows: DataFrame) -> int:
+    return rows.selectExpr(f"sum(octet_length(string(struct(*))) + {BYTES_PER_ROW})").first()[0] or 0
+
+
 def _salt(
     rows: DataFrame, row_key: Sequence[str], entries: DataFrame, entry_key: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:

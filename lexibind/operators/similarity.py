@@ -26,7 +26,7 @@ def within_two_edits(texts: DataFrame, text: str, entries: DataFrame, entry: str
     """
     growth = F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1)))
     index = _with_cuts(entries).select(*entries.columns, _rest_after_cut(entry, F.lit(0), F.lit(0)))
-    longest_entry = entries.agg(F.max(F.length(entry))).scalar()
+    longest_entry = entries.agg(F.max(F.length(entry))).first()[0] or 0
     probes = (
         _with_cuts(texts.where(F.length(text) <= longest_entry + 2))
         .withColumn("first_growth", growth)

@@ -8,16 +8,20 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # A run is many short plans with steps in common. These three cut the fixed cost of each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(local_cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """The session that ``spark-submit`` configured, or a local one sized for ``local_cores``."""
-    builder = SparkSession.builder.appName("lexibind").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.session.timeZone": "UTC",
-        }
-    )
+    builder = SparkSession.builder.appName("lexibind").config(map=SESSION_SETTINGS)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=settings or {}).getOrCreate()

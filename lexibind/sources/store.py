@@ -59,8 +59,8 @@ class Store:
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None, store_dir: str | None = None):
         self.spark = spark
-        self._data_dir = data_dir
-        self._store_dir = store_dir
+        self._data_dir = data_dir and files.absolute(spark, str(data_dir))
+        self._store_dir = store_dir and files.absolute(spark, str(store_dir))
         self._published = {"number": 0, "tables": {}, "marks": {}}
         if store_dir and (releases := files.matching(spark, f"{store_dir}/releases/*.json")):
             self._published = json.loads(files.read_text(spark, releases[-1]))
@@ -110,6 +110,11 @@ class Store:
         ]
         concurrently(self.spark, checks)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that only earlier or failed releases refer to. They can go once no job is running."""
+        used = {write["path"] for writes in self._published["tables"].values() for write in writes}
+        return [path for path in files.matching(self.spark, f"{self.folder}/tables/*/*") if path not in used]
+
     @contextmanager
     def release(self, marks: Mapping[str, str | int] | None = None) -> Iterator["Release"]:
         """Publish the writes of a ``with`` block together with ``marks``, or nothing if the block fails."""
@@ -133,6 +138,7 @@ class Release:
 
     def __init__(self, store: Store):
         self._store = store
+        self._folder = store.folder
         self.tables: dict[str, list[Write]] = {}
 
     def read(self, table: str) -> DataFrame:
@@ -165,8 +171,11 @@ class Release:
         return self.tables.get(table) or self._store.writes(table)
 
     def _write(self, table: str, rows: DataFrame, earlier: list[Write], **relation) -> DataFrame:
-        path = f"{self._store.folder}/tables/{table}/{uuid.uuid4().hex}"
+        path = f"{self._folder}/tables/{table}/{uuid.uuid4().hex}"
         check_columns(rows, SCHEMAS[table], table)
+        if table in CODED_TABLES and "source_table" in rows.columns:
+            # Many steps want one source table only, and can then skip the pages of the others.
+            rows = rows.sortWithinPartitions("data_source_id", "source_table")
         rows.write.parquet(path, partitionBy=PARTITION_COLUMNS.get(table))
         self.tables[table] = [*earlier, Write(path=path, **relation)]
         self._fold(table)

@@ -122,7 +122,7 @@ def test_keywords(spark, tables, store_dir):
     data_dir = tables(topics=keywords, **VOCABULARIES)
     conditions = terms.code_topics_then_conditions(spark, data_dir, store_dir)
     assert bag(conditions, "original_value icd_code coded_on") == bag([("dual", "D1", NOW), ("dual", "D2", NOW)])
-    remaining = Store(spark, data_dir, store_dir).read("topics")
+    remaining = terms.code_topics(spark, data_dir, store_dir)
     assert in_order(remaining, "original_value topic_type_id mesh_code coded_on") == [
         ("Norland", 16, None, None),
         ("norland", None, None, None),

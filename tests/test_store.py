@@ -37,11 +37,12 @@ def test_a_reader_keeps_its_version_even_when_it_feeds_the_next(spark, store_dir
     store = Store(spark, store_dir=store_dir)
     with store.release() as release:
         release.append(TABLE, objects((1, 1, "a"), (2, 1, "b")))
-    first = store.read(TABLE)
+    first, (first_write,) = store.read(TABLE), store.writes(TABLE)
     with store.release() as release:
         release.overwrite(TABLE, first.where("id = 2"))
     assert first.count() == 2
     assert bag(Store(spark, store_dir=store_dir).read(TABLE)) == bag([(2, 1, "b")])
+    assert store.unused_folders() == [first_write["path"]]
 
 
 def test_replacing_a_slice_keeps_rows_for_which_the_condition_is_null(spark, store_dir, objects):
@@ -54,7 +55,7 @@ def test_replacing_a_slice_keeps_rows_for_which_the_condition_is_null(spark, sto
     assert bag(store.read(TABLE)) == bag([(3, 1, None), (5, 1, "a")])
     replaced = store.read_slice(TABLE, "sd_oid = 'a'")
     assert bag(replaced) == bag([(5, 1, "a")])
-    assert all(store.writes(TABLE)[-1]["path"] in file for file in replaced.inputFiles())
+    assert {Path(file).parent for file in replaced.inputFiles()} == {Path(store.writes(TABLE)[-1]["path"])}
 
 
 def test_merging_updates_inserts_and_deletes_with_null_keys_equal(spark, store_dir, objects):

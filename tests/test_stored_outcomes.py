@@ -49,6 +49,7 @@ def test_returned_rows_are_stored_and_all_others_stay(job, table, spark, odd_dir
 
 def test_merged_changes_equal_rewritten_tables_and_apply_only_once(spark, odd_dir, tmp_path):
     terms.code_topics_then_conditions(spark, odd_dir, f"{tmp_path}/rewritten")
+    terms.code_topics(spark, odd_dir, f"{tmp_path}/rewritten")
     terms.merge_coded_changes(spark, odd_dir, f"{tmp_path}/merged")
     rewritten, merged = (Store(spark, odd_dir, f"{tmp_path}/{name}") for name in ("rewritten", "merged"))
     once = {table: merged.read(table) for table in ("topics", "study_conditions")}
