@@ -57,9 +57,7 @@ def find_condition_conflicts(spark: SparkSession, data_dir: str, store_dir: str
     )
 
 
-def find_facility_place_conflicts(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
-) -> DataFrame:
+def find_facility_place_conflicts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Find pending sites that coding would move abroad, as their facility has no seat in the stated country."""
     store = Store(spark, data_dir, store_dir)
     vocabulary = Vocabulary(store.read)

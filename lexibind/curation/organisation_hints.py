@@ -15,9 +15,7 @@ from lexibind.sources.store import Store
 MIN_LENGTH_FOR_SPELLING = 8
 
 
-def explain_unmatched_organisations(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
-) -> DataFrame:
+def explain_unmatched_organisations(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Tell why each name failed to match, and which organisation it nearly matched.
 
     The ``reason`` is that the name is blank, is an excluded alias, differs from an alias only in formatting
@@ -27,9 +25,7 @@ def explain_unmatched_organisations(
     vocabulary = Vocabulary(store.read)
     unusable = store.read("org_names").where(f"org_id is not null and not ({USABLE_ALIAS})")
     excluded = Lookup.smallest(unusable.withColumn("name", F.lower("name")), "name", payload=["org_id"])
-    forms = Lookup.smallest(
-        vocabulary.aliases.withColumn("form", folded("match_name")), "form", payload=["org_id"]
-    )
+    forms = Lookup.smallest(vocabulary.aliases.withColumn("form", folded("match_name")), "form", payload=["org_id"])
     is_blank = F.col("form") == ""
     reason = (
         F.when(is_blank, "blank")
@@ -51,9 +47,7 @@ def explain_unmatched_organisations(
     )
 
 
-def suggest_organisations_by_spelling(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
-) -> DataFrame:
+def suggest_organisations_by_spelling(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Suggest for each unmatched name the closest alias within two typing errors. None is missed."""
     store = Store(spark, data_dir, store_dir)
     vocabulary = Vocabulary(store.read)
@@ -67,9 +61,7 @@ def suggest_organisations_by_spelling(
     )
 
 
-def find_aliases_in_affiliations(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
-) -> DataFrame:
+def find_aliases_in_affiliations(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Find known organisations between the commas and semicolons of affiliations that fail as a whole."""
     store = Store(spark, data_dir, store_dir)
     vocabulary = Vocabulary(store.read)

@@ -53,9 +53,7 @@ def suggest_site_countries(spark: SparkSession, data_dir: str, store_dir: str |
     )
 
 
-def group_unmatched_city_spellings(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
-) -> DataFrame:
+def group_unmatched_city_spellings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Group the spellings of unknown cities that chains of single typing errors connect within a country.
 
     The commonest spelling leads its group, and one decision on it covers ``group_rows`` sites.

@@ -11,9 +11,7 @@ from lexibind.operators.vocabulary import Vocabulary
 from lexibind.sources.store import Store
 
 
-def harvest_organisation_aliases(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
-) -> DataFrame:
+def harvest_organisation_aliases(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Propose aliases from rows that hold a listed organisation id under a name that the vocabulary lacks.
 
     ``n_support`` of the name's ``n_labelled`` rows agree on the proposed id, and accepting it would code

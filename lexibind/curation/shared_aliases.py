@@ -1,10 +1,11 @@
 """Choosing among organisations that share an alias by what else is known about the study.
 
-A clue is a ``weight``, which tells its kind, and a ``value``: the id of an organisation, city or country. Each
-candidate has clues that would speak for it and each study has clues that it holds, so weighing the candidates
-is an equi-join of the two, and the rows of a study are never paired with each other.
+A clue is a ``kind`` and a ``value``: the id of an organisation, city or country. An alias has clues that would
+speak for one of its candidates, and a study has clues that it holds. The choice rests on those that they share.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,19 +18,20 @@ from lexibind.operators.vocabulary import Vocabulary
 from lexibind.sources.scratch import stage
 from lexibind.sources.store import Store
 
-# What can tie a candidate to a study: the study names it elsewhere, has a site at it, has a site in a city
-# where it is seated, or runs in such a country. Each weight exceeds all lighter ones together.
-CLUE_WEIGHTS = {"contributor": 8, "facility": 4, "city": 2, "country": 1}
+# What can tie a candidate to a study, strongest first: the study names it elsewhere, has a site at it, has a
+# site in a city where it is seated, or runs in such a country. A clue's kind is its position here.
+CLUE_KINDS = ["contributor", "facility", "city", "country"]
 
+_CLUE = ("kind", "value")
 _HAS_SHARED_ALIAS = "alias.n_candidates > 1"
 
 
 def resolve_shared_aliases_by_context(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Pick an organisation for each pending row whose id would come from an alias that several share.
 
-    Coding would take ``default_org_id``, the smallest. ``org_id`` is the candidate with the weightiest clues
-    and, among equals, the one most mentioned under other names. ``basis`` is its strongest clue, or else 'usage'
-    or 'smallest_id'. The rows of an object draw on the object's study, or on the object alone if it has none.
+    Coding would take ``default_org_id``, the smallest. ``org_id`` is the candidate with the strongest clue and,
+    among equals, the one most mentioned under other names. ``basis`` is that clue, or else 'usage' or
+    'smallest_id'. The rows of an object draw on the object's study, or on the object alone if it has none.
     """
     store = Store(spark, data_dir, store_dir)
     vocabulary = Vocabulary(store.read)
@@ -39,13 +41,17 @@ def resolve_shared_aliases_by_context(spark: SparkSession, data_dir: str, store_
     mentions = stage(_in_context(store.read("org_mentions"), aliases))
     rivals = stage(_rivals(candidates, aliases, mentions))
     in_doubt = mentions.where("match_name is not null")
-    clues = _clues_in(mentions, store.read("study_places"), aliases, vocabulary)
+    shared_clues = _shared_clues(
+        in_doubt.select(*RECORD, "match_name").distinct(),
+        stage(_best(_clues_to(rivals, vocabulary), "match_name", *_CLUE)),
+        stage(_clues_in(mentions, store.read("study_places"), aliases, vocabulary)),
+    )
+    by_clues = Lookup(_best(shared_clues, *RECORD, "match_name"), *RECORD, "match_name")
+    by_usage = Lookup(_best(rivals.selectExpr("*", "int(null) as kind"), "match_name"), "match_name")
     basis = F.coalesce(
-        *(F.when(F.col("choice.score") >= weight, clue) for clue, weight in CLUE_WEIGHTS.items()),
+        F.get(F.lit(CLUE_KINDS), "choice.kind"),
         F.when(F.col("choice.n_mentions") > 0, "usage").otherwise("smallest_id"),
     )
-    by_clues = _best(_score(in_doubt, _clues_to(rivals, vocabulary), clues), *RECORD, "match_name")
-    by_usage = _best(rivals.withColumn("score", F.lit(0)), "match_name")
     return (
         in_doubt.transform(by_clues.attach, *RECORD, "match_name", name="by_clues")
         .transform(by_usage.attach, "match_name", name="by_usage")
@@ -96,8 +102,8 @@ def _rivals(candidates: DataFrame, aliases: Lookup, mentions: DataFrame) -> Data
     )
 
 
-def _as_clues(rows: DataFrame, keep: list[str], **values: str) -> DataFrame:
-    clues = ", ".join(f"struct({CLUE_WEIGHTS[clue]} as weight, {value} as value)" for clue, value in values.items())
+def _as_clues(rows: DataFrame, keep: Sequence[str], **values: str) -> DataFrame:
+    clues = ", ".join(f"struct({CLUE_KINDS.index(kind)} as kind, {value} as value)" for kind, value in values.items())
     return rows.selectExpr(*keep, f"inline(array({clues}))").where("value is not null")
 
 
@@ -107,40 +113,49 @@ def _clues_to(rivals: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     seated = seats.attach(rivals, "org_id", name="seat")
     return _as_clues(
         seated, rivals.columns, contributor="org_id", facility="org_id", city="seat.city_id", country="seat.country_id"
-    ).distinct()
+    )
 
 
 def _clues_in(mentions: DataFrame, places: DataFrame, aliases: Lookup, vocabulary: Vocabulary) -> DataFrame:
-    """The clues that the rows of each record hold."""
+    """The different clues that each record holds."""
     places = (
         with_stated_country(places, vocabulary)
         .transform(aliases.attach, "lower(facility)", name="alias")
         .transform(vocabulary.city_by_alias.attach, "lower(city_name)", "country_id", name="city")
         .transform(with_record, "true")
     )
-    row = ["id", *RECORD]
     city = "coalesce(city_id, city.city_id)"
-    in_places = _as_clues(places, row, facility=_certain_id("facility_org_id"), city=city, country="country_id")
-    return _as_clues(mentions, row, contributor="certain_id").union(in_places)
+    in_places = _as_clues(places, RECORD, facility=_certain_id("facility_org_id"), city=city, country="country_id")
+    return _as_clues(mentions, RECORD, contributor="certain_id").union(in_places).distinct()
 
 
-def _score(in_doubt: DataFrame, possible_clues: DataFrame, present_clues: DataFrame) -> DataFrame:
-    """The ``score`` of each candidate that has any clue in a record where its alias is in doubt."""
-    clue = [*RECORD, "weight", "value"]
-    sought = stage(
-        Lookup(possible_clues, "match_name")
-        .attach(in_doubt.select(*RECORD, "match_name").distinct(), "match_name", name="clue", how="inner")
-        .select(*RECORD, "match_name", "clue.*")
-    )
-    found = Lookup.of_keys(sought, *clue).matched(present_clues, *clue)
+def _shared_clues(questions: DataFrame, of_aliases: DataFrame, of_records: DataFrame) -> DataFrame:
+    """For each record and alias in ``questions``, the clues that both have, with the candidate each speaks for.
+
+    A study may hold thousands of clues, and an alias may have thousands of candidates. Each question therefore
+    goes through the shorter of its two lists only, and looks those clues up in the other.
+    """
+
+    def sizes(clues: DataFrame, *owner: str) -> Lookup:
+        return Lookup(clues.groupBy(*owner).count(), *owner)
+
+    def go_through(rows: DataFrame, clues: DataFrame, *owner: str) -> DataFrame:
+        listed = Lookup(clues.select(*owner, *_CLUE), *owner).attach(rows, *owner, name="clue", how="inner")
+        return listed.select(*questions.columns, "clue.*")
+
+    sized = sizes(of_aliases, "match_name").attach(questions, "match_name", name="of_alias", how="inner")
+    sized = sizes(of_records, *RECORD).attach(sized, *RECORD, name="of_record", how="inner")
     return (
-        Lookup.of_keys(found, *clue)
-        .matched(sought, *clue)
-        .groupBy(*RECORD, "match_name", "org_id", "n_mentions")
-        .agg(F.bit_or("weight").alias("score"))
+        go_through(sized.where("of_alias.count <= of_record.count"), of_aliases, "match_name")
+        .transform(Lookup(of_records, *RECORD, *_CLUE).matched, *RECORD, *_CLUE)
+        .union(go_through(sized.where("of_alias.count > of_record.count"), of_records, *RECORD))
+        .transform(Lookup(of_aliases, "match_name", *_CLUE).attach, "match_name", *_CLUE, name="rival", how="inner")
+        .select(*questions.columns, "kind", "rival.*")
     )
 
 
-def _best(candidates: DataFrame, *key: str) -> Lookup:
-    best = F.expr("min_by(struct(org_id, score, n_mentions), struct(-score, -n_mentions, org_id)) as best")
-    return Lookup(candidates.groupBy(*key).agg(best).select(*key, "best.*"), *key)
+def _best(candidates: DataFrame, *key: str) -> DataFrame:
+    """Per ``key``, the candidate with the strongest clue, then the most mentions, then the smallest id."""
+    best = F.expr("min_by(struct(kind, n_mentions, org_id), struct(kind, -n_mentions, org_id)) as best")
+    payload = [f"best.{name}" for name in ("kind", "n_mentions", "org_id") if name not in key]
+    return candidates.groupBy(*key).agg(best).select(*key, *payload)

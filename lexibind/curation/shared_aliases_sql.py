@@ -9,7 +9,8 @@ RESOLVED_SHARED_ALIASES = query(
         WHEN in_country THEN 'country' WHEN n_mentions > 0 THEN 'usage' ELSE 'smallest_id' END AS basis
     FROM weighed QUALIFY row_number() OVER (
         PARTITION BY id
-        ORDER BY is_contributor DESC, is_facility DESC, in_city DESC, in_country DESC, n_mentions DESC, org_id) = 1""",
+        ORDER BY list_position([is_contributor, is_facility, in_city, in_country], true), n_mentions DESC, org_id
+    ) = 1""",
     aliases="SELECT name, min(org_id) AS default_org_id, count(*) AS n_candidates FROM usable GROUP BY name",
     mentions="""
         SELECT m.*, a.*, if(n_candidates > 1, NULL, coalesce(default_org_id, m.org_id)) AS certain_id,

@@ -48,6 +48,7 @@ def recode_organisation_names(
     coding = Coding(Vocabulary(store.read), run_time, Scope.ALL)
     recoded = code_mentions(remember_stored(store.read("org_mentions")), coding)
     compared = ("org_id", "org_name", "ror_id")
+    # Changed rows are written with their old values beside them, so the report needs no second pass.
     old_values = F.when(differs_from_stored(*compared), F.struct(*(f"stored.{name}" for name in compared)))
     with store.release() as release:
         written = release.overwrite("org_mentions", recoded.withColumn("stored", old_values))
@@ -110,14 +111,10 @@ def merge_roles_until_stable(spark: SparkSession, data_dir: str, store_dir: str
     pairs = stage(in_stored_studies(successive_pairs(contributors), store.read("studies")))
     with store.release() as release:
         release.replace("org_mentions", apply_pairs(contributors, pairs), CONTRIBUTORS)
-    return pairs.select(
-        "sponsor_row_id", "funder_row_id", "data_source_id", "sd_sid", F.col("pass_no").cast("int")
-    )
+    return pairs.select("sponsor_row_id", "funder_row_id", "data_source_id", "sd_sid", F.col("pass_no").cast("int"))
 
 
-def report_organisation_coverage(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
-) -> DataFrame:
+def report_organisation_coverage(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Report per source and table how many rows have an organisation id and a registry id, now and once coded."""
     store = Store(spark, data_dir, store_dir)
     coded = code_mentions(remember_stored(store.read("org_mentions")), Coding(Vocabulary(store.read)))

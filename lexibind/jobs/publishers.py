@@ -23,6 +23,7 @@ def code_journal_publishers(
     pending = store.read("journal_details").where(Scope.PENDING)
     matched = code_journals(pending, Coding(Vocabulary(store.read), run_time)).where("coded_on is not null")
     with store.release() as release:
+        release.keep_copy("journal_details")
         release.merge("journal_details", matched, key=["id"])
     return store.read("journal_details").drop("added_on")
 
@@ -45,9 +46,7 @@ def apply_publishers_to_objects(
                 partial(release.replace, "review_queue", queued, QUEUE_ROWS_OF["journal_details"]),
             ],
         )
-    return written.select(
-        "id", "data_source_id", "source_table", "sd_oid", "org_name", "org_id", "ror_id", "coded_on"
-    )
+    return written.select("id", "data_source_id", "source_table", "sd_oid", "org_name", "org_id", "ror_id", "coded_on")
 
 
 def recode_publishers(
@@ -66,6 +65,4 @@ def recode_publishers(
         of_articles = copy_publishers(publishers.matched(targets, *OBJECT), publishers, coding)
         recoded = code_mentions(of_articles, coding).unionByName(publishers.unmatched(targets, *OBJECT))
         written = release.replace("org_mentions", recoded, NAMES_PUBLISHER)
-    return publishers.matched(written, *OBJECT).select(
-        "id", "source_table", "org_name", "org_id", "ror_id", "coded_on"
-    )
+    return publishers.matched(written, *OBJECT).select("id", "source_table", "org_name", "org_id", "ror_id", "coded_on")

@@ -48,9 +48,7 @@ def queue_place_names(spark: SparkSession, data_dir: str, store_dir: str | None
     return _rebuild_queues(store, {"study_places": places})
 
 
-def queue_topics_and_conditions(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
-) -> DataFrame:
+def queue_topics_and_conditions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rebuild and return the counts of keywords and conditions without a code, per source."""
     store = Store(spark, data_dir, store_dir)
     coding = Coding(Vocabulary(store.read))
@@ -71,9 +69,7 @@ def refresh_organisation_queue(store: Store, plan: Plan) -> DataFrame:
     return _as_organisation_queue(store.read("review_queue").where(QUEUE_ROWS_OF["org_mentions"]))
 
 
-def apply_approved_aliases(
-    store: Store, approvals: DataFrame, run_time: datetime = DEFAULT_RUN_TIME
-) -> DataFrame:
+def apply_approved_aliases(store: Store, approvals: DataFrame, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Add ``approvals`` (``name``, ``org_id``) to the aliases, and code the waiting rows that bear them.
 
     Returns the newly coded rows, each with the ``new_alias`` that unlocked it and, whatever its table, the
@@ -82,6 +78,7 @@ def apply_approved_aliases(
     aliases = approvals.select("org_id", "name", F.lit(APPROVED_ALIAS).alias("qualifier_id")).dropna().distinct()
     waiting = store.read("org_mentions").where(WAITING).withColumn("new_alias", F.lower("org_name"))
     with store.release() as release:
+        release.keep_copy("org_names")
         added = release.merge("org_names", aliases, key=["org_id", "name"])
         approved_names = Lookup.of_keys(added.withColumn("name", F.lower("name")), "name")
         coding = Coding(Vocabulary(release.read), run_time)

@@ -6,13 +6,9 @@ from lexibind.operators.steps_sql import query
 
 _AS_ORGANISATION_QUEUE = "SELECT data_source_id, source_table, raw_value AS org_name, number_of FROM queue"
 
-ORGANISATION_QUEUE = query(
-    _AS_ORGANISATION_QUEUE, queue=steps.queued_mentions(steps.coded_mentions("org_mentions"))
-)
+ORGANISATION_QUEUE = query(_AS_ORGANISATION_QUEUE, queue=steps.queued_mentions(steps.coded_mentions("org_mentions")))
 
-PUBLISHER_QUEUE = query(
-    _AS_ORGANISATION_QUEUE, queue=steps.queued_journals(steps.coded_journals("journal_details"))
-)
+PUBLISHER_QUEUE = query(_AS_ORGANISATION_QUEUE, queue=steps.queued_journals(steps.coded_journals("journal_details")))
 
 PLACE_QUEUES = query(
     "SELECT * FROM queue", coded=steps.coded_places("study_places"), queue=steps.queued_places("coded")

@@ -27,7 +27,7 @@ from lexibind.operators.vocabulary import Vocabulary
 from lexibind.plans.planning import Plan
 from lexibind.session import concurrently
 from lexibind.sources.scratch import stage
-from lexibind.sources.store import Store
+from lexibind.sources.store import Release, Store
 from lexibind.sources.tables import stack
 
 TOPIC_COLUMNS = (
@@ -42,6 +42,8 @@ TOPIC_COLUMNS = (
 )
 CONDITION_COLUMNS = ("data_source_id", "sd_sid", "original_value", "icd_code", "icd_name", "coded_on")
 
+CHANGE_SETS = {"topics": "topic_changes", "study_conditions": "condition_changes"}
+
 
 def code_topics(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
@@ -105,9 +107,7 @@ def recode_conditions(
     return _publish_split(store, matched).select("origin_id", "piece", *CONDITION_COLUMNS)
 
 
-def collapse_repeated_conditions(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
-) -> DataFrame:
+def collapse_repeated_conditions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Remove the copies that repeated imports and recodes pile up. Returns the kept rows with ``n_copies``."""
     store = Store(spark, data_dir, store_dir)
     with store.release() as release:
@@ -145,16 +145,16 @@ def merge_coded_changes(
     store = Store(spark, data_dir, store_dir)
     write_change_sets(store, Coding(Vocabulary(store.read), run_time))
     apply_change_sets(store)
-    topics, conditions = store.read("topic_changes"), store.read("condition_changes")
-    touched = topics.select(F.lit("topics").alias("table_name"), "id", "change_type").union(
-        conditions.replace("study_topics", "topics", "origin_table").select(
-            "origin_table", "origin_id", "change_type"
-        )
+    topics = store.read("topic_changes").selectExpr("'topics' as table_name", "id", "change_type")
+    conditions_by_origin = store.read("condition_changes").selectExpr(
+        "if(origin_table = 'study_topics', 'topics', origin_table)", "origin_id", "change_type"
     )
     is_insert = F.col("change_type") == "insert"
-    return touched.groupBy("table_name", "id").agg(
-        F.when(F.bool_or(is_insert), "delete").otherwise("update").alias("change_type"),
-        F.count_if(is_insert).alias("n_inserted"),
+    own_change = F.max(F.when(~is_insert, F.col("change_type")))
+    return (
+        topics.union(conditions_by_origin)
+        .groupBy("table_name", "id")
+        .agg(own_change.alias("change_type"), F.count_if(is_insert).alias("n_inserted"))
     )
 
 
@@ -193,17 +193,13 @@ def write_change_sets(store: Store, coding: Coding) -> None:
 def apply_change_sets(store: Store) -> None:
     """Merge the stored change sets into both tables by id. Applying them again changes nothing."""
 
-    def changes(change_set: str) -> DataFrame:
-        return store.read(change_set).withColumn("deleted", F.col("change_type") == "delete")
+    def merge(release: Release, table: str, change_set: str) -> None:
+        changes = store.read(change_set).withColumn("deleted", F.col("change_type") == "delete")
+        release.keep_copy(table)
+        release.merge(table, changes, key=["id"])
 
     with store.release() as release:
-        concurrently(
-            store.spark,
-            [
-                partial(release.merge, "topics", changes("topic_changes"), key=["id"]),
-                partial(release.merge, "study_conditions", changes("condition_changes"), key=["id"]),
-            ],
-        )
+        concurrently(store.spark, [partial(merge, release, *tables) for tables in CHANGE_SETS.items()])
 
 
 def report_term_coverage(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -33,9 +33,7 @@ MOVED_TOPICS = query(f"SELECT origin_id AS topic_id, {_CONTENT}, coded_on FROM m
 
 RECODED_TOPICS = query(
     f"SELECT {_TOPIC} FROM coded",
-    moved=moved_topics(
-        "topics", "r.data_source_id IN (SELECT id FROM source_parameters WHERE has_study_conditions)"
-    ),
+    moved=moved_topics("topics", "r.data_source_id IN (SELECT id FROM source_parameters WHERE has_study_conditions)"),
     remaining=_REMAINING,
     coded=coded_topics("remaining", ALL_ROWS),
 )

@@ -2,7 +2,8 @@
 
 Chapters route work to the curator who knows the field. Both jobs hold out a fixed part of their labelled
 rows and return its predictions beside the true chapter, so each run shows how far it can be trusted.
-Naive Bayes needs only counts: it trains in one pass, and gives the same model under any partitioning.
+Naive Bayes needs only counts: it trains in one pass, and gives the same model under any partitioning. Its
+confidence serves to rank predictions; it is no calibrated probability.
 """
 
 from pyspark.ml import Pipeline, PipelineModel

@@ -103,29 +103,41 @@ def _describe_aliases(vocabulary: Vocabulary, uses: DataFrame) -> DataFrame:
 
 
 def _candidate_pairs(names: DataFrame, aliases: DataFrame) -> DataFrame:
-    """The pairs that blocking finds: the name's columns, the alias's ``org_id`` and the pair's features.
-
-    A name's words are looked up as they are or, if no alias has them, with typos. All its words run together
-    are a key too, which catches lost and stray spaces.
-    """
+    """The pairs that share a blocking key: the name's columns, the alias's ``org_id`` and the pair's features."""
     alias_words = aliases.withColumn("word", F.explode(F.array_distinct(_words("alias"))))
     known_words = Lookup(alias_words.groupBy("word").agg(F.count("*").alias("n_aliases")), "word")
-    filed = (
+    return (
+        Lookup(_alias_keys(alias_words, known_words), "key")
+        .attach(_name_keys(names, known_words), "key", name="found", how="inner")
+        .groupBy(*names.columns, "name_words", "found")
+        .agg(F.min("position").alias("position"))
+        .select("*", "found.*")
+        .withColumn("alias_words", _words("alias"))
+        .select(*names.columns, "org_id", *(value.cast("double").alias(name) for name, value in _features().items()))
+    )
+
+
+def _alias_keys(alias_words: DataFrame, known_words: Lookup) -> DataFrame:
+    """File each alias under its rarest ``word``, with typos, and under all its words run together."""
+    alias = alias_words.drop("word").columns
+    keys = F.array_append(_with_typos(F.col("rarest.word")), F.array_join(_words("alias"), ""))
+    return (
         known_words.attach(alias_words, "word", name="known")
-        .groupBy(*aliases.columns)
+        .groupBy(alias)
         .agg(F.min(F.struct("known.n_aliases", "word")).alias("rarest"))
         .transform(spread)
-        .select(
-            *aliases.columns,
-            "rarest.*",
-            F.explode(F.array_append(_with_typos(F.col("rarest.word")), F.array_join(_words("alias"), ""))).alias(
-                "key"
-            ),
-        )
+        .select(*alias, "rarest.*", F.explode(keys).alias("key"))
     )
+
+
+def _name_keys(names: DataFrame, known_words: Lookup) -> DataFrame:
+    """Each word of a name by ``position``, with typos if no alias has it.
+
+    Position 0 is all the words run together, which catches lost and stray spaces.
+    """
     tokens = F.array_prepend("name_words", F.array_join("name_words", ""))
     is_misspelt = F.isnull("known") & (F.col("position") > 0)
-    sought = (
+    return (
         spread(names)
         .withColumn("name_words", _words("match_name"))
         .select("*", F.posexplode(tokens).alias("position", "token"))
@@ -133,16 +145,6 @@ def _candidate_pairs(names: DataFrame, aliases: DataFrame) -> DataFrame:
         .withColumn("key", F.explode(F.when(is_misspelt, _with_typos(F.col("token"))).otherwise(F.array("token"))))
         .drop("token", "known")
     )
-    pairs = (
-        Lookup(filed, "key")
-        .attach(sought, "key", name="found", how="inner")
-        .groupBy(*names.columns, "name_words", "found")
-        .agg(F.min("position").alias("position"))
-        .select("*", "found.*")
-        .withColumn("alias_words", _words("alias"))
-    )
-    features = [value.cast("double").alias(name) for name, value in _features().items()]
-    return pairs.select(*names.columns, "org_id", *features)
 
 
 def _features() -> dict[str, Column]:

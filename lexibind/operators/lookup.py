@@ -36,7 +36,7 @@ class Lookup:
     """Rows to be found by ``keys``; their other columns are the payload. A null key never matches.
 
     The methods take the rows to match, then one SQL expression over those rows for each key. For salting
-    to spread them, those rows should have an ``id`` or be distinct.
+    to spread them, those rows should have an ``id`` or ``origin_id``, or be distinct.
     """
 
     def __init__(self, rows: DataFrame, *keys: str):
@@ -117,7 +117,7 @@ def _salt(
         hot = _frequent_hashes(rows, row_key, min_share=0.5 / salts)
         row_is_hot, entry_is_hot = F.expr(_hash_of(row_key)).isin(hot), F.expr(_hash_of(entry_key)).isin(hot)
     # The salt comes from the row's content, so a retried task sends each row where its first attempt did.
-    identity = ["id"] if "id" in rows.columns else rows.columns
+    identity = [column for column in ("id", "origin_id") if column in rows.columns] or rows.columns
     salt = F.when(row_is_hot, F.pmod(F.xxhash64(*identity), salts)).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(entry_is_hot, salts - 1).otherwise(0))
     return rows.withColumn("_salt", salt), entries.withColumn("_lookup_salt", F.explode(all_salts))

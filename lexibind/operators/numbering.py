@@ -39,18 +39,15 @@ def fill_missing_ids(rows: DataFrame, above: Column) -> DataFrame:
     return rows.where("id is not null").unionByName(with_new_ids(rows.where("id is null"), above))
 
 
-def running_totals(
-    rows: DataFrame, within: list[str], order: list[Column], totals: Mapping[str, Column]
-) -> DataFrame:
+def running_totals(rows: DataFrame, within: list[str], order: list[Column], totals: Mapping[str, Column]) -> DataFrame:
     """Add, under each name in ``totals``, the sum of its value over the group's rows up to this one.
 
     Groups are given by ``within``, which may be empty, and ``order`` must have no ties in a group. The
     sorted rows are cut into even ranges, so a large group spans many. Each range is summed on its own, and
     a group that carries on from earlier ranges gets their totals added: at most one such group per range.
     """
-    n_ranges = shuffle_partitions(rows.sparkSession)
     ranges = stage(
-        rows.repartitionByRange(n_ranges, *within, *order).withColumns(
+        rows.repartitionByRange(*within, *order).withColumns(
             {"_range": F.spark_partition_id(), "_group": F.struct(F.lit(0).alias("_all"), *within), **totals}
         )
     )
@@ -62,7 +59,7 @@ def running_totals(
         .dropna(how="all", subset=list(totals))
     )
     so_far = Window.partitionBy("_group", "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    one_range_per_task = ranges.repartitionById(n_ranges, "_range")
+    one_range_per_task = ranges.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
     summed = one_range_per_task.withColumns({name: F.sum(name).over(so_far) for name in totals})
     return (
         Lookup(carried, "_group", "_range")

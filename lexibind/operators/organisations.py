@@ -48,6 +48,4 @@ def code_mentions(mentions: DataFrame, coding: Coding) -> DataFrame:
 def unmatched_mentions(mentions: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The rows without an id whose name is no usable alias, with the lower-cased name as ``match_name``."""
     named = mentions.where("org_id is null and org_name is not null")
-    return vocabulary.organisation_by_alias.unmatched(
-        named.withColumn("match_name", F.lower("org_name")), "match_name"
-    )
+    return vocabulary.organisation_by_alias.unmatched(named.withColumn("match_name", F.lower("org_name")), "match_name")

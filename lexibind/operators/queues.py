@@ -25,9 +25,7 @@ class QueueRule:
 HAS_QUEUED_ROLE = f"(source_table <> 'study_organisations' or contrib_type_id <> {UNQUEUED_ROLE})"
 
 QUEUE_RULES = {
-    "org_mentions": [
-        QueueRule("orgs", "org_name", f"org_id is null and org_name is not null and {HAS_QUEUED_ROLE}")
-    ],
+    "org_mentions": [QueueRule("orgs", "org_name", f"org_id is null and org_name is not null and {HAS_QUEUED_ROLE}")],
     "journal_details": [QueueRule("orgs", "publisher", "publisher_id is null")],
     "study_places": [
         QueueRule(

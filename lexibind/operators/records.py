@@ -39,9 +39,7 @@ def stored_records(studies: DataFrame, mentions: DataFrame) -> Lookup:
     return Lookup.of_keys(_records(studies, data_objects(mentions)), *RECORD)
 
 
-def cohort_members(
-    tracking: DataFrame, registry: DataFrame, studies: DataFrame, mentions: DataFrame
-) -> DataFrame:
+def cohort_members(tracking: DataFrame, registry: DataFrame, studies: DataFrame, mentions: DataFrame) -> DataFrame:
     """The records that a test run may recode.
 
     In a study source these are the stored studies flagged for testing, and their objects. In any other

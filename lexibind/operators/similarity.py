@@ -59,27 +59,30 @@ def one_edit_links(nodes: DataFrame, text: str, within: list[str]) -> DataFrame:
     return star_edges(members, [*within, "position", "rest"], "id")
 
 
-def similar_by_trigrams(
-    texts: DataFrame, text: str, entries: DataFrame, entry: str, threshold: float
-) -> DataFrame:
+def similar_by_trigrams(texts: DataFrame, text: str, entries: DataFrame, entry: str, threshold: float) -> DataFrame:
     """Join distinct ``texts`` to the distinct ``entries`` whose trigram ``similarity`` reaches ``threshold``.
 
     Similarity is the Jaccard index. With all trigrams ordered rarest first, the first one that two similar
     texts share must lie near the start of both (Xiao et al., "Efficient Similarity Joins for Near Duplicate
-    Detection", 2008). Only those rare trigrams are joined on, so common ones pair nothing up.
+    Detection", 2008). Only those rare trigrams are joined on, so common ones pair nothing up. Each text also
+    hashes its trigrams into 64 ``bits``; a bit that only one text sets is a trigram that the other lacks.
     """
     entry_counts = entries.select(F.explode(grams(entry, 3)).alias("gram")).groupBy("gram").count()
     rarity = Lookup(entry_counts, "gram")
 
     def leading_grams(rows: DataFrame, column: str) -> DataFrame:
         """The trigrams that could be the first shared one, with ``rest``, the number from there on."""
-        exploded = rows.withColumn("gram", grams(column, 3)).select(
-            *rows.columns, F.size("gram").alias("size"), F.explode("gram").alias("gram")
-        )
         rarest_first = Window.partitionBy(column).orderBy(F.asc_nulls_first("used.count"), "gram")
+        whole_text = rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return (
-            rarity.attach(exploded, "gram", name="used")
-            .withColumn("rest", F.col("size") - F.row_number().over(rarest_first) + 1)
+            rarity.attach(spread(rows).withColumn("gram", F.explode(grams(column, 3))), "gram", name="used")
+            .withColumns(
+                {
+                    "size": F.count("*").over(whole_text),
+                    "rest": F.count("*").over(whole_text) - F.row_number().over(rarest_first) + 1,
+                    "bits": F.expr("bit_or(shiftleft(1L, pmod(hash(gram), 64)))").over(whole_text),
+                }
+            )
             .where(F.isnotnull("used") & (F.col("rest") / F.col("size") >= threshold))
             .drop("used")
         )
@@ -87,11 +90,12 @@ def similar_by_trigrams(
     def jaccard(shared: Column) -> Column:
         return shared / (F.col("sizes") - shared)
 
+    shared_at_most = F.expr("least(rest, other.rest, (sizes - bit_count(bits ^ other.bits)) div 2)")
     return (
         Lookup(leading_grams(entries, entry), "gram")
         .attach(spread(leading_grams(texts, text)), "gram", name="other", how="inner")
         .withColumn("sizes", F.col("size") + F.col("other.size"))
-        .where(jaccard(F.least("rest", "other.rest")) >= threshold)
+        .where(jaccard(shared_at_most) >= threshold)
         .select(*texts.columns, *(f"other.{column}" for column in entries.columns), "sizes")
         .distinct()
         .withColumn("similarity", jaccard(F.size(F.array_intersect(grams(text, 3), grams(entry, 3)))))

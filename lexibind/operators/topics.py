@@ -61,9 +61,7 @@ def code_keywords(topics: DataFrame, coding: Coding) -> DataFrame:
     return assign_headings(tag_countries(topics, coding), coding)
 
 
-def move_and_code_diseases(
-    topics: DataFrame, conditions: DataFrame, coding: Coding
-) -> tuple[DataFrame, DataFrame]:
+def move_and_code_diseases(topics: DataFrame, conditions: DataFrame, coding: Coding) -> tuple[DataFrame, DataFrame]:
     """Move diseases to the conditions, then match and split those. Returns both tables; new rows lack ids."""
     remaining, moved = extract_diseases(topics, coding)
     enlarged = stack([with_origin(conditions, "study_conditions"), moved])

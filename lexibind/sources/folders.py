@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lexibind.session import concurrently, shuffle_partitions
+from lexibind.session import concurrently
 from lexibind.sources import files
 from lexibind.sources.schemas import CODED_TABLES, SCHEMAS, with_source_table
 from lexibind.sources.tables import check_schema, empty_table, read_parquet, table_path
@@ -29,9 +29,7 @@ def write_source_folders(spark: SparkSession, tables: Mapping[str, DataFrame], r
     """
 
     def write(table: str, rows: DataFrame) -> None:
-        ranges = with_source_table(rows, table).repartitionByRange(
-            shuffle_partitions(spark), *FOLDER_COLUMNS, "id"
-        )
+        ranges = with_source_table(rows, table).repartitionByRange(*FOLDER_COLUMNS, "id")
         ranges.write.parquet(table_path(root, table), partitionBy=FOLDER_COLUMNS)
 
     concurrently(spark, [partial(write, table, rows) for table, rows in tables.items()])

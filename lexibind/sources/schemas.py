@@ -119,9 +119,7 @@ IMPORTED_SCHEMAS = {
         country_id=BIGINT,
         country_name=TEXT,
     ),
-    "term_lookup": _columns(
-        vocabulary=TEXT, entry=TEXT, entry_type_id=INT, code=TEXT, term=TEXT, org_id=BIGINT
-    ),
+    "term_lookup": _columns(vocabulary=TEXT, entry=TEXT, entry_type_id=INT, code=TEXT, term=TEXT, org_id=BIGINT),
 }
 
 # Written beside a condition: the stored row that it stems from, and its place in a split compound.
@@ -176,9 +174,7 @@ DERIVED_SCHEMAS = {
     "live_topic_queue": _columns(
         data_source_id=BIGINT, topic_value=TEXT, number_of=BIGINT, first_seen=TIME, last_seen=TIME
     ),
-    "weekly_coverage": _columns(
-        data_source_id=BIGINT, week_start=TIME, n_rows=BIGINT, n_coded=BIGINT, pct=DOUBLE
-    ),
+    "weekly_coverage": _columns(data_source_id=BIGINT, week_start=TIME, n_rows=BIGINT, n_coded=BIGINT, pct=DOUBLE),
     "role_merges": _columns(
         data_source_id=BIGINT,
         sd_sid=TEXT,

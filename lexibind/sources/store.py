@@ -159,13 +159,13 @@ class Release:
         return self._write(table, rows, earlier, replaces=where)
 
     def merge(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Upsert ``rows`` by ``key``, in which null equals null. A row whose ``deleted`` is true deletes.
+        """Upsert ``rows`` by ``key``, in which null equals null. A row whose ``deleted`` is true deletes."""
+        return self._write(table, rows, self._writes(table), key=list(key))
 
-        The first merge into an imported table copies that table into the store.
-        """
-        if self._writes(table) == [self._store.imported(table)]:
+    def keep_copy(self, table: str) -> None:
+        """Copy an imported table into the store, unless the store has taken it over already."""
+        if self._store.imported(table) in self._writes(table):
             self.overwrite(table, self.read(table))
-        return self._write(table, rows, self._writes(table), key=list(key))
 
     def _writes(self, table: str) -> list[Write]:
         return self.tables.get(table) or self._store.writes(table)

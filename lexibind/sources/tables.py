@@ -23,7 +23,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def check_schema(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Raise unless the files at ``path`` hold every column of ``schema``.
+    """Raise unless the table at ``path``, going by one of its files, holds every column of ``schema``.
 
     Spark reads a missing column as nulls, which here would pass for rows that were never coded.
     """

@@ -28,9 +28,7 @@ def test_held_out_accuracy(spark, large_sample_dir, tmp_path, job, target, min_a
     assert Path(tmp_path, "model", "stages").is_dir()
 
 
-@pytest.mark.parametrize(
-    "job", [learn_condition_chapters, learn_study_chapter_from_topics, learn_organisation_matches]
-)
+@pytest.mark.parametrize("job", [learn_condition_chapters, learn_study_chapter_from_topics, learn_organisation_matches])
 def test_predictions_do_not_depend_on_partitioning(spark, odd_dir, job):
     first = bag(job(spark, odd_dir))
     with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "3"}):
