@@ -5,7 +5,6 @@ is broadcast, so the rows never move. Any other is joined by shuffle, with the f
 partitions.
 """
 
-import math
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from lexibind.functions.measures import smallest_row
 from lexibind.session import shuffle_partitions
 from lexibind.sources.scratch import stage
+from lexibind.sources.tables import estimated_bytes
 
 BROADCAST_LIMIT_SETTING = "spark.lexibind.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20
@@ -89,19 +89,13 @@ class Lookup:
         measured row by row unless the size of those files settles it.
         """
         limit = int(self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        if _estimated_bytes(self.rows) * EXPANSION_IN_MEMORY < limit:
+        if estimated_bytes(self.rows) * EXPANSION_IN_MEMORY < limit:
             return self.rows, True
         staged = stage(self.rows)
-        on_disk = _estimated_bytes(staged)
+        on_disk = estimated_bytes(staged)
         return staged, on_disk * EXPANSION_IN_MEMORY < limit or (on_disk < limit and _measured_bytes(staged) < limit)
 
 
-def _estimated_bytes(rows: DataFrame) -> float:
-    """Spark's estimate from file sizes. It errs on the high side for joins, but is blind to ``explode``."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    return math.inf if "Generate " in plan.toString() else int(plan.stats().sizeInBytes())
-
-
 def _measured_bytes(rows: DataFrame) -> int:
     return rows.selectExpr(f"sum(octet_length(string(struct(*))) + {BYTES_PER_ROW})").first()[0] or 0
 

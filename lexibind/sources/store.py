@@ -23,18 +23,15 @@ from pyspark.sql.types import StructField, StructType
 
 from lexibind.session import concurrently
 from lexibind.sources import files
-from lexibind.sources.schemas import BOOLEAN, CODED_TABLES, IMPORTED_SCHEMAS, LINEAGE, SCHEMAS
+from lexibind.sources.schemas import BOOLEAN, IMPORTED_SCHEMAS, LINEAGE, SCHEMAS
 from lexibind.sources.scratch import new_folder
-from lexibind.sources.tables import check_columns, check_schema, empty_table, read_parquet, table_path
+from lexibind.sources.tables import check_columns, check_schema, empty_table, estimated_bytes, read_parquet, table_path
 
 # So many writes are folded into one, which keeps the plan for reading a table short.
 WRITES_PER_FOLD = 8
 
-PARTITION_COLUMNS = {
-    **dict.fromkeys([*CODED_TABLES, "source_data"], "data_source_id"),
-    "review_queue": "queue_name",
-    "alias_lookups": "vocabulary",
-}
+# From this size on a table gets one folder per source. Below it, that would only scatter tiny files.
+MIN_BYTES_TO_PARTITION = 64 * 2**20
 
 
 class Write(TypedDict):
@@ -173,10 +170,10 @@ class Release:
     def _write(self, table: str, rows: DataFrame, earlier: list[Write], **relation) -> DataFrame:
         path = f"{self._folder}/tables/{table}/{uuid.uuid4().hex}"
         check_columns(rows, SCHEMAS[table], table)
-        if table in CODED_TABLES and "source_table" in rows.columns:
-            # Many steps want one source table only, and can then skip the pages of the others.
-            rows = rows.sortWithinPartitions("data_source_id", "source_table")
-        rows.write.parquet(path, partitionBy=PARTITION_COLUMNS.get(table))
+        if "data_source_id" in rows.columns and estimated_bytes(self.read(table)) >= MIN_BYTES_TO_PARTITION:
+            _write_by_source(rows, path)
+        else:
+            rows.write.parquet(path)
         self.tables[table] = [*earlier, Write(path=path, **relation)]
         self._fold(table)
         return read_parquet(self._store.spark, path, rows.schema)
@@ -193,6 +190,12 @@ class Release:
             self.overwrite(table, combine(writes))
 
 
+def _write_by_source(rows: DataFrame, path: str) -> None:
+    """A step that wants some sources skips the folders of the others, and the pages of other source tables."""
+    order = [column for column in ("data_source_id", "source_table") if column in rows.columns]
+    rows.sortWithinPartitions(order).write.parquet(path, partitionBy="data_source_id")
+
+
 def _with_lineage(table: str) -> StructType:
     return StructType([*SCHEMAS[table], *LINEAGE]) if table == "study_conditions" else SCHEMAS[table]
 

@@ -1,5 +1,6 @@
 """Parquet tables read under their declared schemas."""
 
+import math
 from collections.abc import Iterable
 from functools import reduce
 
@@ -42,6 +43,15 @@ def check_columns(rows: DataFrame, schema: StructType, origin: str) -> None:
         raise SchemaError(f"{origin}: {'; '.join(faults)}")
 
 
+def estimated_bytes(rows: DataFrame) -> float:
+    """Spark's estimate of the size of ``rows``, from the size of the files behind them. It starts no job.
+
+    It errs on the high side for joins. It is blind to ``explode``, so exploded rows count as boundless.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return math.inf if "Generate " in plan.toString() else int(plan.stats().sizeInBytes())
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimiser knows to be empty."""
     return spark.range(0).select().to(schema).limit(0)

@@ -35,7 +35,9 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
         if given or not path.exists():
             rows = [{"id": number, "data_source_id": 1, **row} for number, row in enumerate(given, 1)]
             path.mkdir(parents=True, exist_ok=True)
-            pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), path / f"{uuid.uuid4()}.parquet")
+            # A running stream must not see the file before it is whole.
+            pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), path / "_unfinished")
+            (path / "_unfinished").rename(path / f"{uuid.uuid4()}.parquet")
     return str(folder)
 
 

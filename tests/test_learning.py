@@ -79,3 +79,16 @@ def test_a_held_out_name_does_not_teach_its_own_id(spark, tables, held_out_id):
     assert found.keys() == {"unit 77, brolvan", "zinter trust", "?"}
     assert found["unit 77, brolvan"] == ("holdout", held_out_id, 1)
     assert found["?"] == ("unmatched", None, None)
+
+
+def test_training_rows_of_one_kind_only_still_give_a_model(spark, tables):
+    data_dir = tables(
+        term_lookup=records("entry code", ("itch", "L1"), vocabulary="icd_terms"),
+        study_conditions=records("sd_sid original_value icd_code", ("S1", "itch", "L1"), (None, "rash", None)),
+        topics=records("sd_sid original_value", ("S1", "?"), ("S2", "cream"), source_table="study_topics"),
+        org_names=records("org_id name", (1, "Zintar"), qualifier_id=1),
+        org_mentions=records("org_name org_id", ("Zintar.", 1), ("Zintar!", None), source_table="study_people"),
+    )
+    for job in (learn_condition_chapters, learn_study_chapter_from_topics):
+        assert bag(job(spark, data_dir), "predicted_chapter confidence") == bag([("L", 1.0)])
+    assert bag(learn_organisation_matches(spark, data_dir), "predicted_org_id confidence") == bag([(1, 1.0)])

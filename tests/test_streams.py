@@ -1,6 +1,8 @@
 """Streams end in the same state whatever the order of arrival, and however they are stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
@@ -8,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from lexibind.sources.schemas import CODED_TABLES
 from lexibind.sources.store import Store
+from lexibind.streaming.counts import stream_review_queue
 from lexibind.streaming.feed import Pace
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, bag
@@ -51,3 +54,24 @@ def test_shuffled_deliveries_with_stops_before_and_after_publishing(job, spark,
     assert_matches_sql(job(spark, data_dir, store_dir, pace=Pace(files_per_batch=1)), STATED[job], data_dir)
     condition_ids = bag(Store(spark, store_dir=store_dir).read("study_conditions"), "id")
     assert set(condition_ids.values()) <= {1}
+
+
+def test_a_stream_with_an_interval_takes_files_until_it_is_stopped(spark, tables, store_dir):
+    def deliver_keyword():
+        return tables(topics=[{"source_table": "study_topics", "original_value": "unheard of"}])
+
+    def await_count(count):
+        deadline = time.monotonic() + 120
+        while bag(Store(spark, store_dir=store_dir).read("live_topic_queue"), "number_of") != bag([(count,)]):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_review_queue, spark, deliver_keyword(), store_dir, Pace(every="1 second"))
+        try:
+            await_count(1)
+            deliver_keyword()
+            await_count(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
