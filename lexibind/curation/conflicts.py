@@ -23,10 +23,11 @@ def find_stale_codes(spark: SparkSession, data_dir: str, store_dir: str | None =
     """Find stamped rows whose code has since been retired or renamed. Incremental runs never revisit them."""
     store = Store(spark, data_dir, store_dir)
     vocabulary = Vocabulary(store.read)
-    return stack(
+    stale = stack(
         stale_codes(store.read(table), table, vocabulary).selectExpr(f"'{table}' as table_name", "*")
         for table in CHECKED_FIELDS
     )
+    return stale.select("table_name", "id", "field_name", "held_name", "problem")
 
 
 def find_condition_conflicts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from lexibind.operators.roles import (
     merge_roles,
     successive_pairs,
 )
+from lexibind.operators.staleness import stale_codes
 from lexibind.operators.vocabulary import Vocabulary
 from lexibind.session import concurrently
 from lexibind.sources.scratch import stage
@@ -73,6 +74,29 @@ def recode_cohort_organisations(
     return written.where("in_cohort").select(*MENTION_COLUMNS)
 
 
+def recode_stale_organisations(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Recode just the rows whose organisation was renamed or retired, and return them with that ``problem``.
+
+    After a small change to the authority list, this writes a few rows where a full recode writes them all.
+    A retired id is dropped, so the row either matches anew by name or goes back to the review queue.
+    """
+    store = Store(spark, data_dir, store_dir)
+    coding = Coding(Vocabulary(store.read), run_time)
+    still_listed = F.col("problem") == "renamed"
+    reopened = stale_codes(store.read("org_mentions"), "org_mentions", coding.vocabulary).withColumns(
+        {
+            "org_id": F.when(still_listed, F.col("org_id")),
+            "ror_id": F.when(still_listed, F.col("ror_id")),
+            "coded_on": F.lit(None).cast("timestamp_ntz"),
+        }
+    )
+    with store.release() as release:
+        written = release.merge("org_mentions", code_mentions(reopened, coding), key=["id"])
+    return written.select(*MENTION_COLUMNS, "problem")
+
+
 def merge_sponsor_funder_roles(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Show the study contributors as one merge of sponsor and funder rows leaves them. Nothing is written."""
     store = Store(spark, data_dir, store_dir)

@@ -23,6 +23,17 @@ RECODED_COHORT_MENTIONS = query(
     coded=coded_mentions(with_cohort_flag("org_mentions"), ALL_ROWS),
 )
 
+RECODED_STALE_MENTIONS = query(
+    f"SELECT {_MENTION}, problem FROM coded",
+    reopened="""
+        SELECT r.* REPLACE (o.id AS org_id, if(o.id IS NULL, NULL, r.ror_id) AS ror_id, NULL::TIMESTAMP AS coded_on),
+            if(o.id IS NULL, 'retired', 'renamed') AS problem
+        FROM org_mentions r LEFT JOIN organisations o ON o.id = r.org_id
+        WHERE r.coded_on IS NOT NULL AND r.org_id IS NOT NULL
+            AND (o.id IS NULL OR o.default_name IS DISTINCT FROM r.org_name)""",
+    coded=coded_mentions("reopened"),
+)
+
 MERGED_CONTRIBUTORS = query(f"SELECT {_CONTRIBUTOR} FROM merged", merged=merged_roles("contributors"))
 
 CODED_CONTRIBUTORS = query(

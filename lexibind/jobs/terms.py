@@ -138,7 +138,7 @@ def code_topics_then_conditions(
 def merge_coded_changes(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Code pending keywords and conditions, writing only the rows that change.
+    """Code pending keywords and conditions, and merge only the rows that change into the store's copies.
 
     Returns each stored row that was updated or deleted, with the number of new conditions made from it.
     """

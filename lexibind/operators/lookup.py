@@ -86,14 +86,13 @@ class Lookup:
         """The rows to join, and whether they fit the broadcast limit.
 
         The size of the input files settles that for most vocabularies. Other lookups are written once, and
-        measured row by row unless the size of those files settles it.
+        measured row by row unless even their files are too large.
         """
         limit = int(self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
         if estimated_bytes(self.rows) * EXPANSION_IN_MEMORY < limit:
             return self.rows, True
         staged = stage(self.rows)
-        on_disk = estimated_bytes(staged)
-        return staged, on_disk * EXPANSION_IN_MEMORY < limit or (on_disk < limit and _measured_bytes(staged) < limit)
+        return staged, estimated_bytes(staged) < limit and _measured_bytes(staged) < limit
 
 
 def _measured_bytes(rows: DataFrame) -> int:
@@ -122,7 +121,7 @@ def _frequent_hashes(rows: DataFrame, key: Sequence[str], min_share: float) -> l
     counts = sample.rollup("key_hash").count()
     top = dict(counts.orderBy(F.desc("count"), "key_hash").take(MAX_SALTED_KEYS + 1))
     total = top.pop(None, 0)
-    return [key_hash for key_hash, count in top.items() if count > total * min_share]
+    return [key_hash for key_hash, count in top.items() if count > max(total * min_share, 1)]
 
 
 def _hash_of(key: Sequence[str]) -> str:

@@ -17,7 +17,7 @@ CHECKED_FIELDS = {
 
 
 def stale_codes(rows: DataFrame, table: str, vocabulary: Vocabulary) -> DataFrame:
-    """One row per ``id`` and ``field_name`` whose code and ``held_name`` are no pair in today's vocabulary.
+    """Each row once per ``field_name`` whose code and ``held_name`` are no pair in today's vocabulary.
 
     The ``problem`` is 'retired' if the code is gone, else 'renamed'. Unsplit compounds are not judged.
     """
@@ -32,7 +32,7 @@ def stale_codes(rows: DataFrame, table: str, vocabulary: Vocabulary) -> DataFram
             held.transform(Lookup.of_keys(valid, "code", "name").unmatched, code, f"array({name})")
             .transform(Lookup.of_keys(valid, "code").attach, code, name="known")
             .selectExpr(
-                "id",
+                *rows.columns,
                 f"'{code}' as field_name",
                 f"{name} as held_name",
                 "if(known is null, 'retired', 'renamed') as problem",

@@ -11,10 +11,16 @@ from lexibind.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import settings, write_tables
 
+TEST_SETTINGS = {
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.log.level": "OFF",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    session = build_session(local_cores=4, settings={"spark.driver.memory": "4g", "spark.log.level": "OFF"})
+    session = build_session(local_cores=4, settings=TEST_SETTINGS)
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     return session

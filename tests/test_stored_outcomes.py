@@ -2,6 +2,7 @@
 
 import pytest
 
+from lexibind.curation.conflicts import find_stale_codes
 from lexibind.jobs import organisations, places, publishers, review, terms
 from lexibind.plans.planning import Plan
 from lexibind.sources.store import Store
@@ -64,6 +65,12 @@ def test_coding_journals_again_changes_nothing(spark, odd_dir, store_dir):
     assert bag(publishers.code_journal_publishers(spark, odd_dir, store_dir, NOW.replace(year=2026))) == first
 
 
+def test_recoding_stale_organisations_leaves_none_stale(spark, odd_dir, store_dir):
+    assert not organisations.recode_stale_organisations(spark, odd_dir, store_dir).isEmpty()
+    assert find_stale_codes(spark, odd_dir, store_dir).where("table_name = 'org_mentions'").isEmpty()
+    assert Store(spark, odd_dir, store_dir).read("org_mentions").count() == len(read_table(odd_dir, "org_mentions"))
+
+
 def test_contributor_coverage_is_taken_before_the_merge_and_the_queue_after(spark, tables, store_dir):
     rows = records(
         "org_name contrib_type_id",
