@@ -179,15 +179,16 @@ class Release:
         return read_parquet(self._store.spark, path, rows.schema)
 
     def _fold(self, table: str) -> None:
-        """Fold appends of like size into one, and rewrite the table only if many writes supersede rows."""
+        """Rewrite a table made of many writes. After an append, fold only the latest appends of like size."""
         writes = self.tables[table]
-        earlier, latest = writes[:-WRITES_PER_FOLD], writes[-WRITES_PER_FOLD:]
+        if len(writes) < WRITES_PER_FOLD:
+            return
         combine = partial(_combine, self._store.spark, _with_lineage(table))
-        size = writes[-1].get("appends")
-        if size and [write.get("appends") for write in latest] == [size] * WRITES_PER_FOLD:
-            self._write(table, combine(latest), earlier, appends=size * WRITES_PER_FOLD)
-        elif sum("appends" not in write for write in writes) >= WRITES_PER_FOLD:
+        earlier, latest, size = writes[:-WRITES_PER_FOLD], writes[-WRITES_PER_FOLD:], writes[-1].get("appends")
+        if size is None:
             self.overwrite(table, combine(writes))
+        elif all(write.get("appends") == size for write in latest):
+            self._write(table, combine(latest), earlier, appends=size * WRITES_PER_FOLD)
 
 
 def _write_by_source(rows: DataFrame, path: str) -> None:

@@ -88,6 +88,17 @@ def test_many_appends_are_folded_with_their_lineage_and_without_the_rest(spark,
     assert origins == bag((number,) for number in [None, *numbers])
 
 
+def test_appends_that_later_writes_replace_do_not_pile_up(spark, store_dir, objects):
+    store = Store(spark, store_dir=store_dir)
+    days = range(WRITES_PER_FOLD + 2)
+    with store.release() as release:
+        for day in days:
+            release.append(TABLE, objects((day, 1, "new")))
+            release.replace(TABLE, release.read(TABLE).replace("new", "seen"), "data_source_id = 1")
+    assert len(store.writes(TABLE)) < WRITES_PER_FOLD
+    assert bag(store.read(TABLE)) == bag((day, 1, "seen") for day in days)
+
+
 def test_the_slower_of_two_writers_is_refused(spark, store_dir, objects):
     faster, slower = Store(spark, store_dir=store_dir), Store(spark, store_dir=store_dir)
     with faster.release() as release:
