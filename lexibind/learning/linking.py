@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lexibind.functions.measures import most_frequent
 from lexibind.functions.text import words
 from lexibind.operators.lookup import Lookup
+from lexibind.operators.numbering import with_new_ids
 from lexibind.operators.similarity import spread
 from lexibind.operators.vocabulary import Vocabulary
 from lexibind.sources.scratch import new_folder, stage
@@ -25,6 +26,9 @@ MIN_CONFIDENCE = 0.2
 # Scores are cut to this many decimals, so that the order of a distributed sum cannot tip a prediction.
 CONFIDENCE_DECIMALS = 4
 
+# Every word of a name is looked up. An alias that it finds is compared with this many words on either side.
+NEARBY_WORDS = 6
+
 
 def learn_organisation_matches(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, model_dir: str | None = None
@@ -51,24 +55,25 @@ def learn_organisation_matches(
     names = vocabulary.organisation_by_alias.unmatched(uses, "match_name").select(
         "match_name", subset.alias("subset"), "true_org_id"
     )
+    names = stage(with_new_ids(names, above=F.lit(0)))
     pairs = stage(_candidate_pairs(names, stage(_describe_aliases(vocabulary, uses))))
     best = (
         _score(pairs, model_dir)
-        .groupBy("match_name")
+        .groupBy("id")
         .agg(most_frequent("org_id", "confidence").alias("org_id"), F.max("confidence").alias("confidence"))
     )
     return (
         names.where("subset <> 'training'")
-        .join(best, "match_name", "left")
+        .join(best, "id", "left")
         .select(
-            *names.columns,
+            *names.drop("id").columns,
             F.when(F.col("confidence") >= MIN_CONFIDENCE, F.col("org_id")).alias("predicted_org_id"),
             F.coalesce("confidence", F.lit(0.0)).alias("confidence"),
         )
     )
 
 
-def _words(text: str) -> Column:
+def _words(text: Column | str) -> Column:
     """Words, with the combining accents dropped that would otherwise cut them in two."""
     return words(F.regexp_replace(text, r"\p{M}", ""))
 
@@ -103,17 +108,18 @@ def _describe_aliases(vocabulary: Vocabulary, uses: DataFrame) -> DataFrame:
 
 
 def _candidate_pairs(names: DataFrame, aliases: DataFrame) -> DataFrame:
-    """The pairs that share a blocking key: the name's columns, the alias's ``org_id`` and the pair's features."""
+    """The pairs that share a blocking key: the name's id and label, the alias's ``org_id`` and the pair's features."""
+    name = ["id", "subset", "true_org_id"]
     alias_words = aliases.withColumn("word", F.explode(F.array_distinct(_words("alias"))))
     known_words = Lookup(alias_words.groupBy("word").agg(F.count("*").alias("n_aliases")), "word")
     return (
         Lookup(_alias_keys(alias_words, known_words), "key")
         .attach(_name_keys(names, known_words), "key", name="found", how="inner")
-        .groupBy(*names.columns, "name_words", "found")
-        .agg(F.min("position").alias("position"))
-        .select("*", "found.*")
+        .groupBy(*name, "found")
+        .agg(F.min("place").alias("place"))
+        .select(*name, "found.*", "place.*")
         .withColumn("alias_words", _words("alias"))
-        .select(*names.columns, "org_id", *(value.cast("double").alias(name) for name, value in _features().items()))
+        .select(*name, "org_id", *(value.cast("double").alias(feature) for feature, value in _features().items()))
     )
 
 
@@ -131,26 +137,33 @@ def _alias_keys(alias_words: DataFrame, known_words: Lookup) -> DataFrame:
 
 
 def _name_keys(names: DataFrame, known_words: Lookup) -> DataFrame:
-    """Each word of a name by ``position``, with typos if no alias has it.
+    """Each word of a name, with typos if no alias has it, and the ``place`` where it stands.
 
     Position 0 is all the words run together, which catches lost and stray spaces.
     """
-    tokens = F.array_prepend("name_words", F.array_join("name_words", ""))
-    is_misspelt = F.isnull("known") & (F.col("position") > 0)
+    position = F.col("position")
+    tokens = F.array_prepend("words", F.array_join("words", ""))
+    is_misspelt = F.isnull("known") & (position > 0)
+    place = F.struct(
+        position,
+        F.slice("words", F.greatest(position - NEARBY_WORDS, F.lit(1)), 2 * NEARBY_WORDS + 1).alias("name_words"),
+        (position > F.col("words_in_first_affiliation")).alias("in_later_affiliation"),
+    )
     return (
         spread(names)
-        .withColumn("name_words", _words("match_name"))
+        .withColumn("words", _words("match_name"))
+        .withColumn("words_in_first_affiliation", F.size(_words(F.substring_index("match_name", ";", 1))))
         .select("*", F.posexplode(tokens).alias("position", "token"))
+        .select("id", "subset", "true_org_id", "position", "token", place.alias("place"))
         .transform(known_words.attach, "token", name="known")
         .withColumn("key", F.explode(F.when(is_misspelt, _with_typos(F.col("token"))).otherwise(F.array("token"))))
-        .drop("token", "known")
+        .drop("position", "token", "known")
     )
 
 
 def _features() -> dict[str, Column]:
     name, alias = F.array_join("name_words", ""), F.array_join("alias_words", "")
     shared_words = F.size(F.array_intersect("alias_words", "name_words"))
-    first_affiliation = F.substring_index("match_name", ";", 1)
     return {
         "has_rarest_word": F.array_contains("name_words", F.col("word")),
         "contains_alias": F.contains(name, alias),
@@ -159,7 +172,7 @@ def _features() -> dict[str, Column]:
         "is_same_but_for_spacing": name == alias,
         "is_within_one_edit": F.levenshtein(name, alias, 1) >= 0,
         "is_within_two_edits": F.levenshtein(name, alias, 2) >= 0,
-        "in_later_affiliation": F.contains("match_name", "word") & ~F.contains(first_affiliation, "word"),
+        "in_later_affiliation": F.col("in_later_affiliation"),
         "is_one_word_alias": F.size("alias_words") == 1,
         "is_one_word_name": F.size("name_words") == 1,
         "word_position": F.log1p("position"),

@@ -47,16 +47,29 @@ def one_edit_links(nodes: DataFrame, text: str, within: list[str]) -> DataFrame:
 
     Texts that differ only in one place, by a character or by its absence, share a bucket and are all one
     edit from each other, so a star over the bucket connects as much as all its pairs would.
+
+    A bucket is a 128-bit hash of what stands before and after the place. It is built as a running XOR of the
+    hashes of single characters, numbered from either end, so the work is linear in a text's length.
     """
-    position, width = F.col("position"), F.col("width")
-    rest = F.concat(F.left(text, position), F.substr(text, position + width + 1))
+    before = Window.partitionBy("id").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    from_here = Window.partitionBy("id").orderBy(F.desc("position")).rowsBetween(Window.unboundedPreceding, 0)
+    around_gap, around_character = {}, {}
+    for name in ("hash1", "hash2"):
+        from_start = F.xxhash64(F.lit(name), "position", "character")
+        from_end = F.xxhash64(F.lit(name), F.col("position") - F.col("length"), "character")
+        head = F.coalesce(F.bit_xor(from_start).over(before), F.lit(0))
+        around_gap[name] = head.bitwiseXOR(F.bit_xor(from_end).over(from_here))
+        around_character[name] = F.col(name).bitwiseXOR(from_end).alias(name)
+    # A closing character makes the gap at the end of the text one like any other.
+    characters = F.split(F.concat(text, F.lit("$")), "")
     members = (
-        spread(nodes)
-        .withColumn("width", F.explode(F.array(F.lit(0), F.lit(1))))
-        .withColumn("position", F.explode(F.sequence(F.lit(0), F.greatest(F.length(text) - width, F.lit(0)))))
-        .select("id", *within, "position", F.unhex(F.md5(rest)).alias("rest"))
+        nodes.repartition(shuffle_partitions(nodes.sparkSession), "id")
+        .withColumn("length", F.length(text) + 1)
+        .select("id", *within, "length", F.posexplode(characters).alias("position", "character"))
+        .withColumns(around_gap)
+        .select("id", *within, F.inline(F.array(F.struct(*around_gap), F.struct(*around_character.values()))))
     )
-    return star_edges(members, [*within, "position", "rest"], "id")
+    return star_edges(members, [*within, *around_gap], "id")
 
 
 def similar_by_trigrams(texts: DataFrame, text: str, entries: DataFrame, entry: str, threshold: float) -> DataFrame:

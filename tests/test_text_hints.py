@@ -101,6 +101,14 @@ def test_city_spellings_group_along_chains_within_a_country(spark, tables, draw)
     assert bag(group_unmatched_city_spellings(spark, data_dir)) == bag(expected)
 
 
+def test_very_long_spellings_are_compared_whole(spark, tables):
+    (text,) = random_texts(random.Random(0), 1, [30_000])
+    linked = [text, text + "$", text[1:], text[:20_000] + "x" + text[20_001:]]
+    sites = [(100, spelling) for spelling in [*linked, text[:-2] + "xx"]]
+    data_dir = tables(study_places=records("country_id city_name", *sites, source_table="study_locations"))
+    assert bag(group_unmatched_city_spellings(spark, data_dir), "group_size") == bag([(4,)] * 4 + [(1,)])
+
+
 def test_terms_are_found_leftmost_and_longest(spark, tables, draw):
     def phrases(count, lengths):
         def word():
