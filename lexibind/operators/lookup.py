@@ -95,6 +95,14 @@ class Lookup:
         return staged, estimated_bytes(staged) < limit and _measured_bytes(staged) < limit
 
 
+class LargeLookup(Lookup):
+    """A lookup that grows in step with the rows it is matched against, so that measuring it would be in vain."""
+
+    @cached_property
+    def _sized(self) -> tuple[DataFrame, bool]:
+        return self.rows, False
+
+
 def _measured_bytes(rows: DataFrame) -> int:
     return rows.selectExpr(f"sum(octet_length(string(struct(*))) + {BYTES_PER_ROW})").first()[0] or 0
 
