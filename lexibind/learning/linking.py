@@ -1,7 +1,7 @@
 """Linking messy organisation names to organisations, learned from the names that came with an id.
 
 Blocking pairs each name with the aliases whose rarest word it contains, give or take a typing error. A
-logistic regression then scores those pairs, and each name takes its best.
+logistic regression then scores each alias against the whole name, and each name takes its best.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -15,7 +15,7 @@ from lexibind.functions.measures import most_frequent
 from lexibind.functions.text import words
 from lexibind.operators.lookup import Lookup
 from lexibind.operators.numbering import with_new_ids
-from lexibind.operators.similarity import spread
+from lexibind.operators.similarity import spelling_key, spread, typo_keys
 from lexibind.operators.vocabulary import Vocabulary
 from lexibind.sources.scratch import new_folder, stage
 from lexibind.sources.store import Store
@@ -26,9 +26,6 @@ MIN_CONFIDENCE = 0.2
 # Scores are cut to this many decimals, so that the order of a distributed sum cannot tip a prediction.
 CONFIDENCE_DECIMALS = 4
 
-# Every word of a name is looked up. An alias that it finds is compared with this many words on either side.
-NEARBY_WORDS = 6
-
 
 def learn_organisation_matches(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, model_dir: str | None = None
@@ -78,13 +75,6 @@ def _words(text: Column | str) -> Column:
     return words(F.regexp_replace(text, r"\p{M}", ""))
 
 
-def _with_typos(word: Column) -> Column:
-    """The word, and the word less any one character. Words one typing error apart share one of these."""
-    return F.array_distinct(
-        F.transform(F.sequence(F.lit(1), F.length(word) + 1), lambda at: F.overlay(word, F.lit(""), at, 1))
-    )
-
-
 def _describe_aliases(vocabulary: Vocabulary, uses: DataFrame) -> DataFrame:
     """One row per ``alias``: the most mentioned of the ``n_sharing`` organisations that bear it.
 
@@ -109,61 +99,60 @@ def _describe_aliases(vocabulary: Vocabulary, uses: DataFrame) -> DataFrame:
 
 def _candidate_pairs(names: DataFrame, aliases: DataFrame) -> DataFrame:
     """The pairs that share a blocking key: the name's id and label, the alias's ``org_id`` and the pair's features."""
-    name = ["id", "subset", "true_org_id"]
     alias_words = aliases.withColumn("word", F.explode(F.array_distinct(_words("alias"))))
     known_words = Lookup(alias_words.groupBy("word").agg(F.count("*").alias("n_aliases")), "word")
-    return (
-        Lookup(_alias_keys(alias_words, known_words), "key")
+    filed = stage(
+        known_words.attach(alias_words, "word", name="known")
+        .groupBy(aliases.columns)
+        .agg(F.min(F.struct("known.n_aliases", "word")).alias("rarest"))
+        .select(*aliases.columns, "rarest.*", _words("alias").alias("alias_words"), F.md5("alias").alias("alias_id"))
+    )
+    pairs = (
+        Lookup(_alias_keys(filed), "key")
         .attach(_name_keys(names, known_words), "key", name="found", how="inner")
-        .groupBy(*name, "found")
-        .agg(F.min("place").alias("place"))
-        .select(*name, "found.*", "place.*")
-        .withColumn("alias_words", _words("alias"))
-        .select(*name, "org_id", *(value.cast("double").alias(feature) for feature, value in _features().items()))
+        .groupBy("id", "found.alias_id")
+        .agg(F.min("position").alias("position"))
+    )
+    described = names.withColumns(
+        {
+            "name_words": _words("match_name"),
+            "name_letters": F.array_join(_words("match_name"), ""),
+            "words_in_first_affiliation": F.size(_words(F.substring_index("match_name", ";", 1))),
+        }
+    )
+    # The name comes last, so that its text is shuffled once and not with every candidate.
+    return (
+        described.join(Lookup(filed, "alias_id").attach(pairs, "alias_id", name="found").hint("merge"), "id")
+        .select("*", "found.*")
+        .withColumns({feature: value.cast("double") for feature, value in _features().items()})
+        .select("id", "subset", "true_org_id", "org_id", *_features())
     )
 
 
-def _alias_keys(alias_words: DataFrame, known_words: Lookup) -> DataFrame:
+def _alias_keys(aliases: DataFrame) -> DataFrame:
     """File each alias under its rarest ``word``, with typos, and under all its words run together."""
-    alias = alias_words.drop("word").columns
-    keys = F.array_append(_with_typos(F.col("rarest.word")), F.array_join(_words("alias"), ""))
-    return (
-        known_words.attach(alias_words, "word", name="known")
-        .groupBy(alias)
-        .agg(F.min(F.struct("known.n_aliases", "word")).alias("rarest"))
-        .transform(spread)
-        .select(*alias, "rarest.*", F.explode(keys).alias("key"))
-    )
+    run_together = spelling_key(F.array_join("alias_words", "")).alias("key")
+    return typo_keys(aliases, "word", "alias_id").union(aliases.select("alias_id", run_together))
 
 
 def _name_keys(names: DataFrame, known_words: Lookup) -> DataFrame:
-    """Each word of a name, with typos if no alias has it, and the ``place`` where it stands.
+    """The key of each word of a name, with those of its typos if no alias has it, and its ``position``.
 
     Position 0 is all the words run together, which catches lost and stray spaces.
     """
-    position = F.col("position")
-    tokens = F.array_prepend("words", F.array_join("words", ""))
-    is_misspelt = F.isnull("known") & (position > 0)
-    place = F.struct(
-        position,
-        F.slice("words", F.greatest(position - NEARBY_WORDS, F.lit(1)), 2 * NEARBY_WORDS + 1).alias("name_words"),
-        (position > F.col("words_in_first_affiliation")).alias("in_later_affiliation"),
-    )
-    return (
+    tokens = (
         spread(names)
         .withColumn("words", _words("match_name"))
-        .withColumn("words_in_first_affiliation", F.size(_words(F.substring_index("match_name", ";", 1))))
-        .select("*", F.posexplode(tokens).alias("position", "token"))
-        .select("id", "subset", "true_org_id", "position", "token", place.alias("place"))
-        .transform(known_words.attach, "token", name="known")
-        .withColumn("key", F.explode(F.when(is_misspelt, _with_typos(F.col("token"))).otherwise(F.array("token"))))
-        .drop("position", "token", "known")
+        .select("id", F.posexplode(F.array_prepend("words", F.array_join("words", ""))).alias("position", "token"))
     )
+    misspelt = known_words.unmatched(tokens.where("position > 0"), "token")
+    as_written = tokens.select("id", "position", spelling_key("token").alias("key"))
+    return as_written.union(typo_keys(misspelt, "token", "id", "position"))
 
 
 def _features() -> dict[str, Column]:
-    name, alias = F.array_join("name_words", ""), F.array_join("alias_words", "")
-    shared_words = F.size(F.array_intersect("alias_words", "name_words"))
+    name, alias = F.col("name_letters"), F.array_join("alias_words", "")
+    shared_words = F.size(F.array_intersect("name_words", "alias_words"))
     return {
         "has_rarest_word": F.array_contains("name_words", F.col("word")),
         "contains_alias": F.contains(name, alias),
@@ -172,7 +161,7 @@ def _features() -> dict[str, Column]:
         "is_same_but_for_spacing": name == alias,
         "is_within_one_edit": F.levenshtein(name, alias, 1) >= 0,
         "is_within_two_edits": F.levenshtein(name, alias, 2) >= 0,
-        "in_later_affiliation": F.col("in_later_affiliation"),
+        "in_later_affiliation": F.col("position") > F.col("words_in_first_affiliation"),
         "is_one_word_alias": F.size("alias_words") == 1,
         "is_one_word_name": F.size("name_words") == 1,
         "word_position": F.log1p("position"),

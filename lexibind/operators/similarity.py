@@ -11,6 +11,7 @@ from lexibind.functions.text import grams
 from lexibind.operators.components import star_edges
 from lexibind.operators.lookup import Lookup
 from lexibind.session import shuffle_partitions
+from lexibind.sources.scratch import stage
 
 # More segments give more keys per text, and fewer entries per key.
 SEGMENTS = 7
@@ -72,6 +73,32 @@ def one_edit_links(nodes: DataFrame, text: str, within: list[str]) -> DataFrame:
     return star_edges(members, [*within, *around_gap], "id")
 
 
+def spelling_key(text: Column | str) -> Column:
+    """A hash of the text: the XOR of the hashes of its characters, each with its position."""
+    hashes = F.transform(F.split(text, ""), lambda character, position: F.xxhash64(position, character))
+    return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda key, part: key.bitwiseXOR(part))
+
+
+def typo_keys(rows: DataFrame, text: str, *identity: str) -> DataFrame:
+    """``identity`` with the ``spelling_key`` of the text, and of the text less each one of its characters.
+
+    Texts one typing error apart share one of these. Each ``key`` is a running XOR up to the gap, and another of
+    the characters after it, moved up by one place. No shortened text is built, so the work is linear.
+    """
+    before = Window.partitionBy(*identity).orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    whole = before.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_place, moved_up = (F.xxhash64(F.col("_place") - shift, "_character") for shift in (0, 1))
+    # With a closing null, leaving out the last element gives the key of the whole text.
+    moved_up = F.when(F.isnotnull("_character"), moved_up).otherwise(0)
+    characters = F.array_append(F.split(text, ""), F.lit(None).cast("string"))
+    put_back = F.coalesce(F.bit_xor(in_place.bitwiseXOR(moved_up)).over(before), F.lit(0))
+    return (
+        rows.repartition(shuffle_partitions(rows.sparkSession), *identity)
+        .select(*identity, F.posexplode(characters).alias("_place", "_character"))
+        .select(*identity, F.bit_xor(moved_up).over(whole).bitwiseXOR(moved_up).bitwiseXOR(put_back).alias("key"))
+    )
+
+
 def similar_by_trigrams(texts: DataFrame, text: str, entries: DataFrame, entry: str, threshold: float) -> DataFrame:
     """Join distinct ``texts`` to the distinct ``entries`` whose trigram ``similarity`` reaches ``threshold``.
 
@@ -80,15 +107,18 @@ def similar_by_trigrams(texts: DataFrame, text: str, entries: DataFrame, entry:
     Detection", 2008). Only those rare trigrams are joined on, so common ones pair nothing up. Each text also
     hashes its trigrams into 64 ``bits``; a bit that only one text sets is a trigram that the other lacks.
     """
+    # A trigram's row carries only a digest of its text, which is fetched again for the pairs to verify.
+    texts = stage(spread(texts).withColumn("digest", F.unhex(F.md5(text))))
+    entries = spread(entries).withColumn("digest", F.unhex(F.md5(entry)))
     entry_counts = entries.select(F.explode(grams(entry, 3)).alias("gram")).groupBy("gram").count()
     rarity = Lookup(entry_counts, "gram")
 
     def leading_grams(rows: DataFrame, column: str) -> DataFrame:
         """The trigrams that could be the first shared one, with ``rest``, the number from there on."""
-        rarest_first = Window.partitionBy(column).orderBy(F.asc_nulls_first("used.count"), "gram")
+        rarest_first = Window.partitionBy("digest").orderBy(F.asc_nulls_first("used.count"), "gram")
         whole_text = rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return (
-            rarity.attach(spread(rows).withColumn("gram", F.explode(grams(column, 3))), "gram", name="used")
+            rarity.attach(rows.select("digest", F.explode(grams(column, 3)).alias("gram")), "gram", name="used")
             .withColumns(
                 {
                     "size": F.count("*").over(whole_text),
@@ -109,8 +139,11 @@ def similar_by_trigrams(texts: DataFrame, text: str, entries: DataFrame, entry:
         .attach(spread(leading_grams(texts, text)), "gram", name="other", how="inner")
         .withColumn("sizes", F.col("size") + F.col("other.size"))
         .where(jaccard(shared_at_most) >= threshold)
-        .select(*texts.columns, *(f"other.{column}" for column in entries.columns), "sizes")
+        .selectExpr("digest", "other.digest as entry_digest", "sizes")
         .distinct()
+        .transform(Lookup(entries, "digest").attach, "entry_digest", name="other")
+        .join(texts, "digest")
+        .select(*texts.drop("digest").columns, "other.*", "sizes")
         .withColumn("similarity", jaccard(F.size(F.array_intersect(grams(text, 3), grams(entry, 3)))))
         .where(F.col("similarity") >= threshold)
         .drop("sizes")

@@ -6,7 +6,8 @@ import pytest
 
 from lexibind.learning.chapters import learn_condition_chapters, learn_study_chapter_from_topics
 from lexibind.learning.linking import learn_organisation_matches
-from tests.support import bag, records, settings
+from lexibind.operators.similarity import spelling_key, typo_keys
+from tests.support import bag, frame, records, settings
 
 PREDICTION = "subset true_chapter predicted_chapter"
 
@@ -81,6 +82,30 @@ def test_a_held_out_name_does_not_teach_its_own_id(spark, tables, held_out_id):
     assert found["?"] == ("unmatched", None, None)
 
 
+def test_an_alias_is_found_wherever_it_stands_in_a_name_of_any_length(spark, tables):
+    # The names are made up. Each long alias has a rival that shares its rarest word and half of the others.
+    def alias(number: int, ending: str = "f g h i j") -> str:
+        return f"zintar{number:04} a b c d {ending}"
+
+    aliases = [(number, alias(number)) for number in range(1, 41)]
+    aliases += [(-number, alias(number, "p q r s t")) for number in range(1, 41)]
+    training = [(f"unit {'x ' * (number % 9)}{text}.", number) for number, text in aliases if abs(number) > 3]
+    unmatched = {f"{'unit ' * 30}{alias(1)}": 1, f"{'x' * 200_000} {alias(2)}": 2, f"{'ward, ' * 10_000}{alias(3)}": 3}
+    data_dir = tables(
+        org_names=records("org_id name", *aliases, qualifier_id=1),
+        org_mentions=records("org_name org_id", *training, *((name, None) for name in unmatched), source_table="any"),
+    )
+    found = learn_organisation_matches(spark, data_dir).where("subset = 'unmatched'")
+    assert bag(found, "match_name predicted_org_id") == bag(unmatched.items())
+
+
+def test_typo_keys_are_those_of_the_shortened_texts(spark):
+    word = "añna😀"
+    forms = frame(spark, "text string", [(word[:at] + word[at + 1 :],) for at in range(len(word) + 1)])
+    keys = typo_keys(frame(spark, "id int, text string", [(1, word)]), "text", "id")
+    assert bag(keys, "key") == bag(forms.select(spelling_key("text"))) and len(bag(keys)) == len(word) + 1
+
+
 def test_training_rows_of_one_kind_only_still_give_a_model(spark, tables):
     data_dir = tables(
         term_lookup=records("entry code", ("itch", "L1"), vocabulary="icd_terms"),
