@@ -1,12 +1,16 @@
 """Hints for keywords and conditions that failed to match."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexibind.functions.text import words
 from lexibind.operators.lookup import Lookup
 from lexibind.operators.similarity import similar_by_trigrams
 from lexibind.operators.vocabulary import Vocabulary
+from lexibind.sources.scratch import stage
 from lexibind.sources.store import Store
 
 MIN_HEADING_SIMILARITY = 0.7
@@ -20,26 +24,21 @@ def find_terms_in_conditions(spark: SparkSession, data_dir: str, store_dir: str
     store = Store(spark, data_dir, store_dir)
     entries = _codes_by_text(Vocabulary(store.read), "icd_terms")
     terms = entries.rows.select("code", words("match_name").alias("words")).where(F.size("words") > 0)
-    lengths = terms.groupBy(F.get("words", 0).alias("word")).agg(F.collect_set(F.size("words")).alias("lengths"))
-    code_by_words = Lookup.smallest(terms, "words", payload=["code"])
+    lengths = F.lit(terms.agg(F.collect_set(F.size("words"))).first()[0]).cast("array<int>")
+    uncoded = store.read("study_conditions").where("icd_code is null")
+    phrases = stage(_unmatched_texts(uncoded, "phrase", entries).withColumn("phrase_id", F.md5("phrase")))
+    # Runs of words are cut out before they become rows, so that no row carries its whole phrase.
+    runs = "transform(sequence(1, size(words) - n_words + 1), start -> (start, slice(words, start, n_words)))"
     finds = (
-        _unmatched_texts(store.read("study_conditions").where("icd_code is null"), "phrase", entries)
-        .withColumn("words", words("phrase"))
-        .select("*", F.posexplode("words").alias("position", "word"))
-        .transform(Lookup(lengths, "word").attach, "word", name="starting", how="inner")
-        .select("phrase", "n_rows", "words", "position", F.explode("starting.lengths").alias("n_words"))
-        .where(F.col("position") + F.col("n_words") <= F.size("words"))
-        .withColumn("word_no", F.col("position") + 1)
-        .withColumn("words", F.slice("words", F.col("word_no"), F.col("n_words")))
-        .transform(code_by_words.attach, "words", name="term", how="inner")
-    )
-    find = F.struct("word_no", (-F.col("n_words")).alias("longest_first"), "n_words", "term.code")
-    return (
-        finds.groupBy("phrase", "n_rows")
-        .agg(F.sort_array(F.collect_list(find)).alias("finds"))
-        .select("phrase", "n_rows", F.inline(_without_overlaps(F.col("finds"))))
-        .select("phrase", "word_no", "n_words", F.col("code").alias("icd_code"), "n_rows")
+        phrases.select("phrase_id", words("phrase").alias("words"))
+        .withColumn("n_words", F.explode(lengths))
+        .where("n_words <= size(words)")
+        .selectExpr("phrase_id", "n_words", f"inline({runs}) as (word_no, run)")
+        .transform(Lookup.smallest(terms, "words", payload=["code"]).attach, "run", name="term", how="inner")
+        .selectExpr("phrase_id", "word_no", "n_words", "term.code as icd_code")
     )
+    kept = phrases.join(_without_overlaps(finds), "phrase_id")
+    return kept.select("phrase", "word_no", "n_words", "icd_code", "n_rows")
 
 
 def suggest_topic_headings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -65,11 +64,18 @@ def _unmatched_texts(rows: DataFrame, name: str, entries: Lookup) -> DataFrame:
     return entries.unmatched(texts, name).groupBy(name).agg(F.count("*").alias("n_rows"))
 
 
-def _without_overlaps(finds: Column) -> Column:
-    """Of one phrase's sorted finds, those that begin after the last one kept has ended."""
+def _without_overlaps(finds: DataFrame) -> DataFrame:
+    """The finds that begin after the last one kept has ended. One walk needs to remember only that end."""
 
-    def keep_if_clear(kept: Column, find: Column) -> Column:
-        last = F.element_at(kept, -1)
-        return F.when(find.word_no >= last.word_no + last.n_words, F.array_append(kept, find)).otherwise(kept)
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_phrase, free_from = None, 0
+        for batch in batches:
+            is_kept = []
+            for phrase, start, length in zip(*batch.select(["phrase_id", "word_no", "n_words"]).to_pydict().values()):
+                is_kept.append(phrase != last_phrase or start >= free_from)
+                if is_kept[-1]:
+                    last_phrase, free_from = phrase, start + length
+            yield batch.filter(pa.array(is_kept, pa.bool_()))
 
-    return F.aggregate(finds, F.array(F.get(finds, 0)), keep_if_clear)
+    leftmost_longest = finds.repartition("phrase_id").sortWithinPartitions("phrase_id", "word_no", F.desc("n_words"))
+    return leftmost_longest.mapInArrow(walk, finds.schema)

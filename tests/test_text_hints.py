@@ -5,6 +5,7 @@ pairs fall just inside and just outside each threshold.
 """
 
 import random
+import string
 from collections import Counter
 from itertools import combinations
 
@@ -136,6 +137,18 @@ def test_terms_are_found_leftmost_and_longest(spark, tables, draw):
     assert bag(find_terms_in_conditions(spark, data_dir)) == bag(expected)
 
 
+def test_a_phrase_with_very_many_finds_and_a_very_long_keyword(spark, tables):
+    keyword = "".join(random.Random(0).choices(string.ascii_lowercase + string.digits, k=200_000))
+    data_dir = tables(
+        term_lookup=records("entry code", ("dry", "A"), ("dry dry", "B"), vocabulary="icd_terms")
+        + records("entry code", (f"{keyword}!", "M"), vocabulary="mesh"),
+        study_conditions=[{"original_value": "dry " * 200_001}],
+        topics=[{"source_table": "study_topics", "original_value": keyword}],
+    )
+    assert bag(find_terms_in_conditions(spark, data_dir).groupBy("icd_code").count()) == bag([("A", 1), ("B", 100_000)])
+    assert bag(suggest_topic_headings(spark, data_dir), "mesh_code") == bag([("M",)])
+
+
 def test_unmatched_names_get_the_first_reason_that_applies(spark, tables):
     aliases = [(5, "École Verte", 1), (4, "ecole-verte", 2), (3, "Hidden", 10), (2, "HIDDEN", None)]
     aliases += [(1, "Hidden!", 1), (None, "Orphan", 1), (6, "--", 10), (7, "...", 1), (8, "한국", 1), (9, "Søn", 1)]
