@@ -13,9 +13,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from lexibind import curation, jobs, learning, streaming
-from lexibind.jobs.exchange import add_delivery
 from lexibind.jobs.review import apply_approved_aliases
 from lexibind.jobs.runs import plan_source_tables, run_selected_families
+from lexibind.plans.deliveries import Delivery
 from lexibind.plans.levels import FAMILY_TABLES, Levels
 from lexibind.plans.sync import sync_databases
 from lexibind.session import build_session
@@ -75,11 +75,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _sync(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     databases = Databases(**json.loads(options.databases.read_text()))
-    return sync_databases(spark, databases, options.sources, _levels(options), options.run_time)
+    return sync_databases(spark, databases, options.sources, _levels(options), options.run_time, options.work)
 
 
 def _deliver(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    add_delivery(Store(spark, options.data, options.store), options.delivery)
+    Delivery.from_folder(spark, options.delivery).add_to(Store(spark, options.data, options.store))
     return plan_source_tables(spark, options.data, options.store)
 
 
@@ -132,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sync = commands.add_parser("sync", parents=[selection, common], help="code sources in their databases")
     sync.add_argument("--databases", type=Path, required=True, help="a JSON file of connection settings")
+    sync.add_argument("--work", help="a folder that keeps the outcome, so that a stopped sync can be resumed")
     sync.set_defaults(action=_sync)
 
     deliver = commands.add_parser("deliver", parents=[folders], help="add newly imported tables to the store")

@@ -5,19 +5,26 @@ from pyspark.sql import functions as F
 
 from lexibind.functions.text import list_items
 from lexibind.operators.changes import remember_stored
-from lexibind.operators.coding import Coding, Scope
-from lexibind.operators.conditions import match_diseases
+from lexibind.operators.coding import DEFAULT_RUN_TIME, Scope
 from lexibind.operators.coverage import measure_codes
 from lexibind.operators.lookup import Lookup
-from lexibind.operators.organisations import code_mentions
-from lexibind.operators.places import SITES, code_places, with_stated_country
-from lexibind.operators.publishers import code_journals
+from lexibind.operators.places import SITES, with_stated_country
 from lexibind.operators.staleness import CHECKED_FIELDS, stale_codes
-from lexibind.operators.topics import assign_headings
 from lexibind.operators.vocabulary import Vocabulary
+from lexibind.plans.levels import FULL_RECODE
+from lexibind.plans.planning import Plan
+from lexibind.plans.steps import JOINED_MENTIONS, Steps
 from lexibind.sources.store import Store
 from lexibind.sources.tables import stack
 
+_EFFECTS = {
+    "n_gained": "count_if(not deleted and stored.id is not null and stored.{0} is null and {0} is not null)",
+    "n_changed": "count_if(not deleted and stored.{0} <> {0})",
+    "n_lost": "count_if(not deleted and stored.{0} is not null and {0} is null)",
+    "n_removed": "count_if(deleted)",
+    "n_added": "count_if(stored.id is null)",
+}
+
 
 def find_stale_codes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Find stamped rows whose code has since been retired or renamed. Incremental runs never revisit them."""
@@ -88,26 +95,37 @@ def find_facility_place_conflicts(spark: SparkSession, data_dir: str, store_dir:
 
 
 def preview_full_recode(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Count, without writing, the codes that matching all rows anew would gain, change and lose.
+    """Count, without writing, what ``run_full_recode`` would do to each code column of each planned table.
 
     A full recode is costly and overwrites codes, so this shows beforehand whether a new vocabulary warrants
-    one. Each table is matched on its own: nothing moves, merges or splits.
+    one. Of the ``n_rows`` stored, ``n_removed`` would move, merge or split away, and others would gain, change
+    or lose their code. ``n_added`` conditions would come of moves and splits.
     """
     store = Store(spark, data_dir, store_dir)
-    coding = Coding(Vocabulary(store.read), scope=Scope.ALL)
-    matchers = {
-        "org_mentions": code_mentions,
-        "journal_details": code_journals,
-        "study_places": code_places,
-        "topics": assign_headings,
-        "study_conditions": match_diseases,
-    }
-    effects = {
-        "n_gained": "count_if(stored.{0} is null and {0} is not null)",
-        "n_changed": "count_if(stored.{0} <> {0})",
-        "n_lost": "count_if(stored.{0} is not null and {0} is null)",
-    }
+    plan, vocabulary = Plan.from_registry(store.read("source_parameters")), Vocabulary(store.read)
     return stack(
-        measure_codes(match(remember_stored(store.read(table)), coding), table, effects)
-        for table, match in matchers.items()
+        measure_codes(rows, table, _EFFECTS).withColumn("n_rows", F.col("n_rows") - F.col("n_added"))
+        for page in plan.pages()
+        for table, rows in _recoded(store, Steps(page, FULL_RECODE, vocabulary, DEFAULT_RUN_TIME)).items()
     )
+
+
+def _recoded(store: Store, steps: Steps) -> dict[str, DataFrame]:
+    """The planned rows after the run's own steps, each with ``deleted``, and with what was ``stored`` unless new."""
+
+    def stored(table: str) -> DataFrame:
+        return remember_stored(store.read_slice(table, steps.plan.rows_of(table)))
+
+    journals, topics = steps.journals(stored("journal_details")), steps.topics(stored("topics"))
+    joined, others = (stored("org_mentions").where(part) for part in (JOINED_MENTIONS, f"not ({JOINED_MENTIONS})"))
+    conditions = steps.conditions(stored("study_conditions"), steps.moved(topics))
+    # The first piece of a stored compound also stands for the row that it replaces.
+    fates = "explode(if(piece = 1 and stored is not null, array(false, true), array(false))) as deleted"
+    was_stored = F.expr("if(id is not null or deleted, stored, null)")
+    return {
+        "org_mentions": steps.mentions(joined, others, journals, stored("studies")).fillna({"deleted": False}),
+        "journal_details": journals.withColumn("deleted", F.lit(False)),
+        "study_places": steps.places(stored("study_places")).withColumn("deleted", F.lit(False)),
+        "topics": topics,
+        "study_conditions": conditions.selectExpr("*", fates).withColumn("stored", was_stored),
+    }

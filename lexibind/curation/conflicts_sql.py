@@ -1,6 +1,6 @@
 """What the reports in ``conflicts`` return, in DuckDB SQL."""
 
-from lexibind.operators import steps_sql as steps
+from lexibind.jobs.runs_sql import after_run
 from lexibind.operators.steps_sql import ALL_ROWS, AS_STORED, query, stacked
 
 
@@ -70,24 +70,22 @@ _HAS_FIELD = {
     "icd_code": "table_name = 'study_conditions'",
 }
 
-RECODE_EFFECTS = query(
+# Split conditions still bear the id of their compound here, and moved ones a stand-in.
+_BEFORE_AND_AFTER = f"""
+    (FROM {stacked("*", **AS_STORED)} SEMI JOIN planned USING (data_source_id, source_table)) o
+    FULL JOIN (SELECT * REPLACE (if(piece > 0 OR origin_table = 'study_topics', NULL, id) AS id) FROM written) n
+    USING (table_name, id, data_source_id, source_table)"""
+
+RECODE_EFFECTS = after_run(
     " UNION ALL ".join(
         f"""
-        SELECT data_source_id, source_table, '{field}' AS field_name, count(*) AS n_rows,
-            count(n.{field}) FILTER (o.{field} IS NULL) AS n_gained,
+        SELECT data_source_id, source_table, '{field}' AS field_name, count(o.id) AS n_rows,
+            count(n.{field}) FILTER (o.id = n.id AND o.{field} IS NULL) AS n_gained,
             count(*) FILTER (o.{field} <> n.{field}) AS n_changed,
-            count(o.{field}) FILTER (n.{field} IS NULL) AS n_lost
-        FROM old_rows o JOIN new_rows n USING (table_name, id, data_source_id, source_table)
-        WHERE {where} GROUP BY ALL"""
+            count(o.{field}) FILTER (o.id = n.id AND n.{field} IS NULL) AS n_lost,
+            count(o.id) - count(n.id) AS n_removed, count(*) - count(o.id) AS n_added
+        FROM {_BEFORE_AND_AFTER} WHERE {where} GROUP BY ALL"""
         for field, where in _HAS_FIELD.items()
     ),
-    old_rows=stacked("*", **AS_STORED),
-    new_rows=stacked(
-        "*",
-        org_mentions=steps.coded_mentions("org_mentions", ALL_ROWS),
-        journal_details=steps.coded_journals("journal_details", ALL_ROWS),
-        study_places=steps.coded_places("study_places", ALL_ROWS),
-        topics=steps.coded_topics("topics", ALL_ROWS),
-        study_conditions=steps.matched_conditions("study_conditions", ALL_ROWS),
-    ),
+    ALL_ROWS,
 )

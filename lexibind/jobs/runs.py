@@ -1,7 +1,7 @@
 """Entry points for whole runs. ``lexibind.plans.run`` describes what a run does."""
 
 from collections.abc import Collection
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +10,12 @@ from lexibind.functions.measures import timestamp
 from lexibind.operators.coding import DEFAULT_RUN_TIME
 from lexibind.operators.lookup import Lookup
 from lexibind.operators.records import cohort_members
+from lexibind.plans.deliveries import Delivery, count_deliveries
 from lexibind.plans.levels import ALL, AUDIT_ONLY, FULL_RECODE, INCREMENTAL, PENDING, TEST_COHORT, Levels
 from lexibind.plans.planning import Plan
 from lexibind.plans.run import run_plan
-from lexibind.plans.summary import profile_tables, summarise_run
+from lexibind.plans.summary import SLICE, profile_tables, summarise_run, summarise_store
+from lexibind.sources.schemas import CODED_TABLES
 from lexibind.sources.store import Store
 
 # What to run after the organisation vocabulary has changed, while keeping up with new keywords.
@@ -35,8 +37,34 @@ def run_all_sources(
     """
     store = Store(spark, data_dir, store_dir)
     plan = Plan.from_registry(store.read("source_parameters"), source_ids)
-    run_plan(store, plan, levels, run_time, sources_per_release)
-    return _events_of(store, run_time).where(plan.sources_with())
+    event_ids = run_plan(store, plan, levels, run_time, sources_per_release)
+    return store.read("coding_events").where(f"event_id in ({', '.join(map(str, event_ids)) or 'null'})")
+
+
+def add_delivery(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Take in the delivered rows and revised vocabularies of the data folder, and code them in the next day's run.
+
+    The incremental run at ``run_time`` is completed first, so that stored rows meet the vocabularies of their
+    day. Returns counts per source and table: the rows that each of the two runs stamped, and ``n_with_ref``,
+    those that still name the file and line they were delivered in. A second call changes nothing.
+    """
+    store = Store(spark, data_dir, store_dir)
+    plan = Plan.from_registry(store.read("source_parameters"))
+    delivery, next_day = Delivery.from_stacked(spark, data_dir), run_time + timedelta(days=1)
+    if delivery.is_new_to(store) or not count_deliveries(store):
+        run_plan(store, plan, INCREMENTAL, run_time)
+        delivery.add_to(store)
+    run_plan(store, plan, INCREMENTAL, next_day)
+    has_references = any("import_ref" in store.schema(table).names for table in CODED_TABLES)
+    counted = {
+        "n_stamped_first": f"coded_on = {timestamp(run_time)}",
+        "n_stamped_second": f"coded_on = {timestamp(next_day)}",
+        "n_with_ref": "import_ref is not null" if has_references else "false",
+    }
+    summary = summarise_store(store, plan, INCREMENTAL, **counted)
+    return summary.select(*SLICE, "n_rows", "n_coded", "n_queued", *counted)
 
 
 def run_study_sources(
@@ -118,7 +146,7 @@ def report_run_status(
     """Show per source how far the incremental run at ``run_time`` has got. A finished source has one event."""
     store = Store(spark, data_dir, store_dir)
     plan = Plan.from_registry(store.read("source_parameters"))
-    events = _events_of(store, run_time)
+    events = store.read("coding_events").where(f"time_started = {timestamp(run_time)}")
     tracked = Lookup.of_keys(events, "data_source_id", "event_id").matched(
         store.read("source_data"), "data_source_id", "last_coding_id"
     )
@@ -144,7 +172,3 @@ def select_test_cohort(spark: SparkSession, data_dir: str, store_dir: str | None
     store = Store(spark, data_dir, store_dir)
     members = cohort_members(*map(store.read, ["source_data", "source_parameters", "studies", "org_mentions"]))
     return members.withColumnsRenamed({"record_type": "member_type", "record_key": "member_key"})
-
-
-def _events_of(store: Store, run_time: datetime) -> DataFrame:
-    return store.read("coding_events").where(f"time_started = {timestamp(run_time)}")

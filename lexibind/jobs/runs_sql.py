@@ -69,7 +69,7 @@ def _planned_rows(table: str, source_table: str = "r.source_table") -> str:
         SEMI JOIN planned p ON p.data_source_id = r.data_source_id AND p.source_table = {source_table})"""
 
 
-def _after_run(result: str, scope: str, sources: str = "true", **family_scopes: str) -> str:
+def after_run(result: str, scope: str, sources: str = "true", **family_scopes: str) -> str:
     """``result`` over the tables as a run leaves them. ``scope`` holds for each family not named."""
     publishers, organisations, locations, topics, conditions = (
         family_scopes.get(family, scope)
@@ -120,14 +120,14 @@ _SUMMARY = f"""
         USING (data_source_id, source_table)
     GROUP BY ALL"""
 
-STUDY_SOURCE_COUNTS = _after_run(_SUMMARY, PENDING, sources="has_study_tables")
-OBJECT_SOURCE_COUNTS = _after_run(_SUMMARY, ALL_ROWS, sources="has_study_tables IS NOT TRUE")
-SELECTED_FAMILY_COUNTS = _after_run(_SUMMARY, _SKIPPED, organisations=ALL_ROWS, topics=PENDING)
-COHORT_RUN_COUNTS = _after_run(_SUMMARY, _IN_COHORT)
-REBUILT_QUEUES = _after_run("SELECT * FROM queue", ALL_ROWS)
+STUDY_SOURCE_COUNTS = after_run(_SUMMARY, PENDING, sources="has_study_tables")
+OBJECT_SOURCE_COUNTS = after_run(_SUMMARY, ALL_ROWS, sources="has_study_tables IS NOT TRUE")
+SELECTED_FAMILY_COUNTS = after_run(_SUMMARY, _SKIPPED, organisations=ALL_ROWS, topics=PENDING)
+COHORT_RUN_COUNTS = after_run(_SUMMARY, _IN_COHORT)
+REBUILT_QUEUES = after_run("SELECT * FROM queue", ALL_ROWS)
 
 # Leaves out time_ended, which depends on the clock.
-LOGGED_EVENTS = _after_run(
+LOGGED_EVENTS = after_run(
     f"""
     SELECT data_source_id, event_id, {STAMP} AS time_started,
         count(*) FILTER (queue_name = 'orgs' AND source_table <> 'journal_details') AS num_orgs_to_match,
@@ -140,7 +140,7 @@ LOGGED_EVENTS = _after_run(
     PENDING,
 )
 
-FINISHED_RUN_STATUS = _after_run(
+FINISHED_RUN_STATUS = after_run(
     f"""
     SELECT data_source_id, 1::BIGINT AS n_events, sum(n_rows)::BIGINT AS n_rows,
         sum(n_stamped)::BIGINT AS n_stamped, sum(n_queued)::BIGINT AS n_queued,
@@ -149,7 +149,7 @@ FINISHED_RUN_STATUS = _after_run(
     PENDING,
 )
 
-RUN_COVERAGE = _after_run(
+RUN_COVERAGE = after_run(
     f"""
     SELECT data_source_id, source_table, field.key AS field_name, count(*) AS n_rows,
         count(field.value) AS n_coded, {PERCENT} AS pct

@@ -21,10 +21,10 @@ from lexibind.operators.conditions import (
     split_compounds,
     with_origin,
 )
+from lexibind.operators.lookup import Lookup
 from lexibind.operators.numbering import fill_missing_ids, greatest_id, with_new_ids
 from lexibind.operators.topics import assign_headings, code_keywords, extract_diseases, move_and_code_diseases
 from lexibind.operators.vocabulary import Vocabulary
-from lexibind.plans.planning import Plan
 from lexibind.session import concurrently
 from lexibind.sources.scratch import stage
 from lexibind.sources.store import Release, Store
@@ -72,9 +72,10 @@ def recode_topics(
     """Recode all keywords, moving out diseases where the source keeps conditions. Returns those that stay."""
     store = Store(spark, data_dir, store_dir)
     coding = Coding(Vocabulary(store.read), run_time, Scope.ALL)
-    keeps_conditions = Plan.from_registry(store.read("source_parameters")).sources_with("study_conditions")
-    remaining, diseases = extract_diseases(store.read("topics"), coding, keeps_conditions)
-    _publish_move(store, code_keywords(remaining, coding), diseases)
+    keepers = Lookup(store.read("source_parameters").where("has_study_conditions").select("id"), "id")
+    topics = keepers.attach(store.read("topics"), "data_source_id", name="_keeper")
+    remaining, diseases = extract_diseases(topics, coding, "_keeper is not null")
+    _publish_move(store, code_keywords(remaining.drop("_keeper"), coding), diseases)
     return store.read("topics").select(*TOPIC_COLUMNS)
 
 
@@ -187,6 +188,8 @@ def write_change_sets(store: Store, coding: Coding) -> None:
         "condition_changes": stack([numbered, deletes_from("study_conditions")]),
     }
     with store.release() as release:
+        for table, change_set in CHANGE_SETS.items():
+            release.keep_columns(change_set, store.schema(table))
         concurrently(store.spark, [partial(release.overwrite, *change_set) for change_set in change_sets.items()])
 
 

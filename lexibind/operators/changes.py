@@ -1,6 +1,4 @@
-"""Change sets: the inserts, updates and deletes that turn a stored table into its coded form."""
-
-from collections.abc import Sequence
+"""Telling which rows coding has changed."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,26 +6,9 @@ from pyspark.sql import functions as F
 
 def remember_stored(rows: DataFrame) -> DataFrame:
     """Copy each row into its own ``stored`` column, so that before and after compare without a join."""
-    return rows.withColumn("stored", F.struct(*rows.columns))
+    return rows.withColumn("stored", F.struct("*"))
 
 
 def differs_from_stored(*columns: str) -> Column:
     """Whether any of ``columns`` has changed since ``remember_stored``. Null equals null."""
     return ~F.struct(*columns).eqNullSafe(F.struct(*(f"stored.{name}" for name in columns)))
-
-
-def changes_between(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows that differ between two versions of a table, in which ``key`` is unique and never null.
-
-    ``change_type`` is insert, update or delete. Inserts and updates hold the new values, deletes the old.
-    """
-    values = [name for name in before.columns if name not in key]
-    old = before.select(*key, F.struct(*values).alias("old"))
-    new = after.select(*key, F.struct(*values).alias("new"))
-    change_type = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
-    return (
-        old.join(new, list(key), "full")
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(*key, F.coalesce("new", "old").alias("row"), change_type.alias("change_type"))
-        .select(*key, "row.*", "change_type")
-    )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lexibind.functions.text import is_list, list_items
 from lexibind.operators.coding import Coding
+from lexibind.sources.schemas import SCHEMAS, WORKING_COLUMNS
 
 # Rows that agree in all of these say the same thing about the same study.
 CONTENT_COLUMNS = (
@@ -42,8 +43,9 @@ def split_compounds(conditions: DataFrame) -> DataFrame:
     """Replace each row whose code is a list by one row per code and name, as yet without an ``id``.
 
     Codes and names pair by position, and the shorter list is padded with nulls. ``piece`` counts from 1 in
-    a split row and is 0 in any other.
+    a split row and is 0 in any other. Pieces are new rows, so columns that coding does not know are null in them.
     """
+    unknown = set(conditions.columns) - set(SCHEMAS["study_conditions"].names) - WORKING_COLUMNS
     compound = F.col("_compound")
     no_names = F.array().cast("array<string>")
     names = F.when(F.col("icd_name") != "", list_items("icd_name")).otherwise(no_names)
@@ -57,7 +59,7 @@ def split_compounds(conditions: DataFrame) -> DataFrame:
         .select("*", F.posexplode_outer(F.when(compound, pairs)).alias("_position", "_pair"))
         .withColumns(
             {
-                "id": F.when(compound, None).otherwise(F.col("id")),
+                **{name: F.when(compound, None).otherwise(F.col(f"`{name}`")) for name in ("id", *unknown)},
                 "piece": F.coalesce(F.col("_position") + 1, F.lit(0)),
                 "icd_code": piece_or_whole("icd_code"),
                 "icd_name": piece_or_whole("icd_name"),

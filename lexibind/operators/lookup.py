@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lexibind.functions.measures import smallest_row
 from lexibind.session import shuffle_partitions
 from lexibind.sources.scratch import stage
-from lexibind.sources.tables import estimated_bytes
+from lexibind.sources.tables import estimated_bytes, plan_text
 
 BROADCAST_LIMIT_SETTING = "spark.lexibind.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20
@@ -114,6 +114,8 @@ def _salt(
     if rows.isStreaming:
         salts, row_is_hot, entry_is_hot = STREAM_SALTS, F.lit(True), F.lit(True)
     else:
+        # Sampling runs the plan of ``rows`` once more. In a chain of such joins, each would redo all before it.
+        rows = stage(rows) if "_lookup_salt" in plan_text(rows) else rows
         salts = shuffle_partitions(rows.sparkSession)
         hot = _frequent_hashes(rows, row_key, min_share=0.5 / salts)
         row_is_hot, entry_is_hot = F.expr(_hash_of(row_key)).isin(hot), F.expr(_hash_of(entry_key)).isin(hot)

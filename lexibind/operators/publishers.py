@@ -36,14 +36,15 @@ def copy_publishers(mentions: DataFrame, publishers: Lookup, coding: Coding) ->
 
     Journals grow with the data, so this join may shuffle; the other rows are kept out of it.
     """
-    updated = coding.update(
-        mentions.where(NAMES_PUBLISHER),
-        publishers,
-        on=list(OBJECT),
-        values={"org_id": "hit.publisher_id", "org_name": "hit.publisher", "coded_on": coding.stamp},
-    )
+    updated = take_publishers(mentions.where(NAMES_PUBLISHER), publishers, coding)
     return mentions.where(f"not ({NAMES_PUBLISHER})").unionByName(updated)
 
 
+def take_publishers(articles: DataFrame, publishers: Lookup, coding: Coding) -> DataFrame:
+    """``copy_publishers`` for rows that all name a publisher."""
+    values = {"org_id": "hit.publisher_id", "org_name": "hit.publisher", "coded_on": coding.stamp}
+    return coding.update(articles, publishers, list(OBJECT), values)
+
+
 def _null_like(rows: DataFrame, column: str) -> Column:
     return F.lit(None).cast(rows.schema[column].dataType)

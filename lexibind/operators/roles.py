@@ -43,20 +43,20 @@ def in_stored_studies(rows: DataFrame, studies: DataFrame) -> DataFrame:
     return Lookup.of_keys(studies, *STUDY).matched(rows, *STUDY)
 
 
-def apply_pairs(mentions: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Give each pair's sponsor row the joint role and remove its funder row.
+def mark_pairs(backers: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Give each pair's sponsor row the joint role. ``deleted`` is false in it, true in the funder row, else null.
 
-    Only sponsor and funder rows are joined, and by row id, so no study can overload a task.
+    Rows are joined by their id, so no study can overload a task.
     """
     verdicts = pairs.unpivot("data_source_id", ["sponsor_row_id", "funder_row_id"], "paired_as", "id")
-    joint_role = F.when(F.col("paired_as") == "sponsor_row_id", SPONSOR_AND_FUNDER)
-    merged = (
-        mentions.where(SPONSORS_AND_FUNDERS)
-        .join(verdicts, ["data_source_id", "id"], "left")
-        .where(~F.col("paired_as").eqNullSafe("funder_row_id"))
-        .withColumn("contrib_type_id", joint_role.otherwise(F.col("contrib_type_id")))
-        .drop("paired_as")
-    )
+    verdicts = verdicts.selectExpr("data_source_id", "id", "paired_as = 'funder_row_id' as deleted")
+    role = F.when(~F.col("deleted"), SPONSOR_AND_FUNDER).otherwise(F.col("contrib_type_id"))
+    return backers.join(verdicts, ["data_source_id", "id"], "left").withColumn("contrib_type_id", role)
+
+
+def apply_pairs(mentions: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Give each pair's sponsor row the joint role and remove its funder row. No other rows are joined."""
+    merged = mark_pairs(mentions.where(SPONSORS_AND_FUNDERS), pairs).where("deleted is not true").drop("deleted")
     return mentions.where(f"({SPONSORS_AND_FUNDERS}) is not true").unionByName(merged)
 
 

@@ -32,11 +32,12 @@ def stale_codes(rows: DataFrame, table: str, vocabulary: Vocabulary) -> DataFram
             held.transform(Lookup.of_keys(valid, "code", "name").unmatched, code, f"array({name})")
             .transform(Lookup.of_keys(valid, "code").attach, code, name="known")
             .selectExpr(
-                *rows.columns,
+                "*",
                 f"'{code}' as field_name",
                 f"{name} as held_name",
                 "if(known is null, 'retired', 'renamed') as problem",
             )
+            .drop("known")
         )
 
     return stack(stale(code, name) for code, name in CHECKED_FIELDS[table].items())

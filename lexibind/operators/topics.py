@@ -3,25 +3,36 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexibind.operators.coding import Coding
+from lexibind.operators.coding import Coding, Scope
 from lexibind.operators.conditions import match_diseases, split_compounds, with_origin
-from lexibind.sources.schemas import GEOGRAPHIC_TOPIC
+from lexibind.sources.schemas import GEOGRAPHIC_TOPIC, LINEAGE, SCHEMAS
 from lexibind.sources.tables import stack
 
-_TOPIC_ONLY_COLUMNS = ("source_table", "sd_oid", "topic_type_id", "mesh_code", "mesh_value")
+# All that a keyword hands on to a condition made from it.
+_INHERITED_COLUMNS = (*SCHEMAS["study_conditions"].names, *LINEAGE.names, Scope.COHORT)
 
 
 def extract_diseases(topics: DataFrame, coding: Coding, where: str = "true") -> tuple[DataFrame, DataFrame]:
     """Separate study keywords that name a disease: returns the remaining topics and the new conditions.
 
-    A keyword gives one coded condition, as yet without an ``id``, for every vocabulary row that it matches.
     Only keywords in scope that satisfy the SQL condition ``where`` can move.
     """
-    movable = f"{coding.scope} and source_table = 'study_topics' and ({where})"
-    diseases = coding.vocabulary.all_diseases_by_text
+    remaining = mark_diseases(topics, coding, where).where("not deleted").drop("deleted")
+    return remaining, conditions_from(topics.where(_movable(coding, where)), coding)
+
+
+def mark_diseases(topics: DataFrame, coding: Coding, where: str = "true") -> DataFrame:
+    """Add ``deleted``: whether ``extract_diseases`` would move the keyword."""
+    name = f"if({_movable(coding, where)}, lower(original_value), null)"
+    found = coding.vocabulary.disease_by_text.attach(topics, name, name="deleted")
+    return found.withColumn("deleted", F.isnotnull("deleted"))
+
+
+def conditions_from(topics: DataFrame, coding: Coding) -> DataFrame:
+    """One coded condition, as yet without an ``id``, for each keyword and each vocabulary row that it matches."""
     conditions = (
-        with_origin(topics.where(movable), "study_topics")
-        .transform(diseases.attach, "lower(original_value)", name="hit", how="inner")
+        with_origin(topics, "study_topics")
+        .transform(coding.vocabulary.all_diseases_by_text.attach, "lower(original_value)", name="hit", how="inner")
         .withColumns(
             {
                 "id": F.lit(None).cast("bigint"),
@@ -31,9 +42,8 @@ def extract_diseases(topics: DataFrame, coding: Coding, where: str = "true") ->
                 "coded_on": F.expr(coding.stamp),
             }
         )
-        .drop("hit", *_TOPIC_ONLY_COLUMNS)
     )
-    return diseases.unmatched(topics, f"if({movable}, lower(original_value), null)"), conditions
+    return conditions.select(*(name for name in conditions.columns if name in _INHERITED_COLUMNS))
 
 
 def tag_countries(topics: DataFrame, coding: Coding) -> DataFrame:
@@ -66,3 +76,7 @@ def move_and_code_diseases(topics: DataFrame, conditions: DataFrame, coding: Cod
     remaining, moved = extract_diseases(topics, coding)
     enlarged = stack([with_origin(conditions, "study_conditions"), moved])
     return remaining, split_compounds(match_diseases(enlarged, coding))
+
+
+def _movable(coding: Coding, where: str) -> str:
+    return f"{coding.scope} and source_table = 'study_topics' and ({where})"

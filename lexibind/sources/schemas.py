@@ -122,9 +122,20 @@ IMPORTED_SCHEMAS = {
     "term_lookup": _columns(vocabulary=TEXT, entry=TEXT, entry_type_id=INT, code=TEXT, term=TEXT, org_id=BIGINT),
 }
 
+# Where the next release of each vocabulary table lies. Places and terms come stacked in one table.
+REVISED_TABLES = {
+    "organisations": "revised_organisations",
+    "org_names": "revised_org_names",
+    "place_lookup": "revised_lookups",
+    "term_lookup": "revised_lookups",
+}
+
 # Written beside a condition: the stored row that it stems from, and its place in a split compound.
 LINEAGE = _columns(origin_table=TEXT, origin_id=BIGINT, piece=INT)
 
+# Columns that coding adds to rows while it works, and which imported rows therefore cannot bring along.
+WORKING_COLUMNS = {*LINEAGE.names, "change_type", "deleted", "hit", "in_cohort", "is_settled", "stored"}
+
 _CHANGE_TYPE = T.StructField("change_type", TEXT)
 
 DERIVED_SCHEMAS = {
@@ -230,6 +241,19 @@ CODED_TABLES = {
     "study_conditions": CodedTable("original_value", "icd_code", ("study_conditions",)),
 }
 
+# The columns that a run may change in a stored row.
+CHANGING_COLUMNS = {
+    "org_mentions": ("contrib_type_id", "org_name", "org_id", "ror_id", "coded_on"),
+    "journal_details": ("publisher", "publisher_id", "coded_on"),
+    "study_places": (
+        *("facility", "facility_org_id", "facility_ror_id"),
+        *("city_name", "city_id", "country_name", "country_id", "coded_on"),
+    ),
+    "topics": ("topic_type_id", "mesh_code", "mesh_value", "coded_on"),
+    "study_conditions": ("icd_code", "icd_name", "coded_on"),
+    "source_data": ("last_coding_id", "last_coded"),
+}
+
 
 def with_source_table(rows: DataFrame, table: str) -> DataFrame:
     """``rows`` of ``table`` with a ``source_table``: the table's own name, unless it stacks several."""

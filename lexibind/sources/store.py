@@ -14,8 +14,8 @@ import json
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import cached_property, partial
-from typing import NotRequired, TypedDict
+from functools import cache, cached_property, partial
+from typing import Any, NotRequired, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,28 +23,38 @@ from pyspark.sql.types import StructField, StructType
 
 from lexibind.session import concurrently
 from lexibind.sources import files
-from lexibind.sources.schemas import BOOLEAN, IMPORTED_SCHEMAS, LINEAGE, SCHEMAS
+from lexibind.sources.schemas import BOOLEAN, CODED_TABLES, IMPORTED_SCHEMAS, LINEAGE, SCHEMAS, WORKING_COLUMNS
 from lexibind.sources.scratch import new_folder
-from lexibind.sources.tables import check_columns, check_schema, empty_table, estimated_bytes, read_parquet, table_path
-
-# So many writes are folded into one, which keeps the plan for reading a table short.
+from lexibind.sources.tables import (
+    SchemaError,
+    check_columns,
+    empty_table,
+    estimated_bytes,
+    read_parquet,
+    stack,
+    stored_schema,
+    table_path,
+)
+
+# When a table has so many writes, the latest are folded into one, which keeps the plan for reading it short.
 WRITES_PER_FOLD = 8
 
 # From this size on a table gets one folder per source. Below it, that would only scatter tiny files.
 MIN_BYTES_TO_PARTITION = 64 * 2**20
 
+# The tables in which streams look up a few keys at a time, and which are therefore sorted by that key.
+SOUGHT_BY = {"pending_objects": "sd_oid", "journal_publishers": "sd_oid"}
 
-class Write(TypedDict):
-    """A folder of rows, and how it relates to the earlier ones.
+_DELETED = StructField("deleted", BOOLEAN)
 
-    It supersedes the rows that satisfy ``replaces``, or those that share its ``key``, or it adds the rows
-    of so many ``appends``.
-    """
+
+class Write(TypedDict):
+    """A folder of rows. They supersede earlier rows that satisfy ``replaces`` or ``revises``, or share a ``key``."""
 
     path: str
     replaces: NotRequired[str]
+    revises: NotRequired[str]
     key: NotRequired[list[str]]
-    appends: NotRequired[int]
 
 
 class Store:
@@ -58,9 +68,10 @@ class Store:
         self.spark = spark
         self._data_dir = data_dir and files.absolute(spark, str(data_dir))
         self._store_dir = store_dir and files.absolute(spark, str(store_dir))
-        self._published = {"number": 0, "tables": {}, "marks": {}}
+        self._stored_schema = cache(partial(stored_schema, spark))
+        self._published = {"number": 0, "tables": {}, "undeclared": {}, "marks": {}}
         if store_dir and (releases := files.matching(spark, f"{store_dir}/releases/*.json")):
-            self._published = json.loads(files.read_text(spark, releases[-1]))
+            self._published |= json.loads(files.read_text(spark, releases[-1]))
 
     @cached_property
     def folder(self) -> str:
@@ -68,7 +79,7 @@ class Store:
         return self._store_dir or new_folder(self.spark, "store")
 
     @property
-    def marks(self) -> Mapping[str, str | int]:
+    def marks(self) -> Mapping[str, Any]:
         """What earlier releases noted about their progress, so that a restarted job can skip it."""
         return self._published["marks"]
 
@@ -84,28 +95,39 @@ class Store:
             return Write(path=table_path(self._data_dir, table))
         return None
 
+    def schema(self, table: str) -> StructType:
+        """The declared columns of ``table`` and, in a coded table, any others that came with its rows."""
+        if table in self._published["undeclared"]:
+            return _widened(SCHEMAS[table], StructType.fromJson(self._published["undeclared"][table]))
+        if table in CODED_TABLES and (imported := self.imported(table)):
+            return _widened(SCHEMAS[table], self._stored_schema(imported["path"]))
+        return SCHEMAS[table]
+
     def read(self, table: str, with_lineage: bool = False) -> DataFrame:
-        """The declared columns of ``table``. Later releases do not change the returned rows.
+        """The rows of ``table``. Later releases do not change them.
 
         ``with_lineage`` adds the columns that trace moved and split conditions, null where not written.
         """
-        schema = _with_lineage(table) if with_lineage else SCHEMAS[table]
+        schema = _with_lineage(table, self.schema(table)) if with_lineage else self.schema(table)
         return _combine(self.spark, schema, self.writes(table))
 
     def read_slice(self, table: str, where: str) -> DataFrame:
         """The rows that satisfy ``where``. Folders from before that very slice was replaced are not read."""
-        writes = self.writes(table)
-        since = max((at for at, write in enumerate(writes) if write.get("replaces") == where), default=0)
-        return _combine(self.spark, SCHEMAS[table], writes[since:]).where(where)
+        return _slice(self.spark, self.schema(table), self.writes(table), where)
+
+    def read_last_write(self, table: str) -> DataFrame:
+        """What was last written to ``table``, with its lineage and with the rows marked ``deleted``."""
+        return _read(self.spark, _with_lineage(table, self.schema(table)), self.writes(table)[-1])
 
     def check_imports(self, tables: Iterable[str]) -> None:
         """Raise a ``SchemaError`` if one of ``tables`` is read from ``data_dir`` and departs from its schema."""
-        checks = [
-            partial(check_schema, self.spark, imported["path"], SCHEMAS[table])
-            for table in tables
-            if (imported := self.imported(table)) in self.writes(table)
-        ]
-        concurrently(self.spark, checks)
+
+        def check(table: str) -> None:
+            path = self.imported(table)["path"]
+            check_columns(self._stored_schema(path), SCHEMAS[table], path)
+
+        in_use = [table for table in tables if self.imported(table) in self.writes(table)]
+        concurrently(self.spark, [partial(check, table) for table in in_use])
 
     def unused_folders(self) -> list[str]:
         """The folders that only earlier or failed releases refer to. They can go once no job is running."""
@@ -113,34 +135,52 @@ class Store:
         return [path for path in files.matching(self.spark, f"{self.folder}/tables/*/*") if path not in used]
 
     @contextmanager
-    def release(self, marks: Mapping[str, str | int] | None = None) -> Iterator["Release"]:
+    def release(self, marks: Mapping[str, Any] | None = None) -> Iterator["Release"]:
         """Publish the writes of a ``with`` block together with ``marks``, or nothing if the block fails."""
-        release = Release(self)
+        release = Release(self, marks or {})
         yield release
         number = self._published["number"] + 1
+        undeclared = {table: release.schema(table)[len(SCHEMAS[table]) :].jsonValue() for table in release.tables}
         published = {
             "number": number,
             "tables": self._published["tables"] | release.tables,
-            "marks": {**self.marks, **(marks or {})},
+            "undeclared": self._published["undeclared"] | undeclared,
+            "marks": release.marks,
         }
         files.create_text(self.spark, f"{self.folder}/releases/{number:010d}.json", json.dumps(published))
         self._published = published
 
 
 class Release:
-    """Writes that are not yet published. Different tables may be written from different threads.
+    """Writes and ``marks`` that are not yet published. Different tables may be written from different threads.
 
-    Each method writes at once and returns its rows as read back, undeclared columns included.
+    Each method writes at once and returns its rows as read back, working columns included. A row whose
+    ``deleted`` is true is written and returned, but is no part of the table.
     """
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, marks: Mapping[str, Any]):
         self._store = store
+        self._spark = store.spark
         self._folder = store.folder
+        self._schemas: dict[str, StructType] = {}
         self.tables: dict[str, list[Write]] = {}
+        self.marks = {**store.marks, **marks}
+
+    def schema(self, table: str) -> StructType:
+        """The columns that ``table`` will be published with."""
+        return self._schemas.get(table) or self._store.schema(table)
+
+    def keep_columns(self, table: str, schema: StructType) -> None:
+        """Make all columns of ``schema`` part of the table when it is written. They are null in earlier rows."""
+        self._schemas[table] = _widened(self.schema(table), schema)
 
     def read(self, table: str) -> DataFrame:
         """``table`` as it will be published."""
-        return _combine(self._store.spark, SCHEMAS[table], self._writes(table))
+        return _combine(self._spark, self.schema(table), self._writes(table))
+
+    def read_slice(self, table: str, where: str) -> DataFrame:
+        """What ``Store.read_slice`` will return."""
+        return _slice(self._spark, self.schema(table), self._writes(table), where)
 
     def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
@@ -148,13 +188,17 @@ class Release:
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table."""
-        return self._write(table, rows, self._writes(table), appends=1)
+        return self._write(table, rows, self._writes(table))
 
     def replace(self, table: str, rows: DataFrame, where: str) -> DataFrame:
         """Swap the slice that satisfies the SQL condition ``where`` for ``rows``, which must lie in it."""
         earlier = [write for write in self._writes(table) if write.get("replaces") != where]
         return self._write(table, rows, earlier, replaces=where)
 
+    def revise(self, table: str, rows: DataFrame, where: str) -> DataFrame:
+        """As ``replace``, for ``rows`` that may have left the slice, as pending rows do when they are stamped."""
+        return self._write(table, rows, self._writes(table), revises=where)
+
     def merge(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Upsert ``rows`` by ``key``, in which null equals null. A row whose ``deleted`` is true deletes."""
         return self._write(table, rows, self._writes(table), key=list(key))
@@ -168,50 +212,86 @@ class Release:
         return self.tables.get(table) or self._store.writes(table)
 
     def _write(self, table: str, rows: DataFrame, earlier: list[Write], **relation) -> DataFrame:
-        path = f"{self._folder}/tables/{table}/{uuid.uuid4().hex}"
-        check_columns(rows, SCHEMAS[table], table)
-        if "data_source_id" in rows.columns and estimated_bytes(self.read(table)) >= MIN_BYTES_TO_PARTITION:
-            _write_by_source(rows, path)
-        else:
-            rows.write.parquet(path)
+        def new_path() -> str:
+            return f"{self._folder}/tables/{table}/{uuid.uuid4().hex}"
+
+        def needs_partitions(version: DataFrame) -> bool:
+            return "data_source_id" in rows.columns and estimated_bytes(version) >= MIN_BYTES_TO_PARTITION
+
+        check_columns(rows.schema, SCHEMAS[table], table)
+        # A table's size so far foretells that of the write. One that turns out large is laid out anew.
+        if not (is_large := needs_partitions(self.read(table))):
+            rows.write.parquet(path := new_path())
+            rows = read_parquet(self._spark, path, rows.schema)
+        if is_large or needs_partitions(rows):
+            _in_reading_order(table, rows).write.parquet(path := new_path(), partitionBy="data_source_id")
+            rows = read_parquet(self._spark, path, rows.schema)
         self.tables[table] = [*earlier, Write(path=path, **relation)]
-        self._fold(table)
-        return read_parquet(self._store.spark, path, rows.schema)
+        if len(self.tables[table]) >= WRITES_PER_FOLD:
+            self._fold(table)
+        return rows
 
     def _fold(self, table: str) -> None:
-        """Rewrite a table made of many writes. After an append, fold only the latest appends of like size."""
-        writes = self.tables[table]
-        if len(writes) < WRITES_PER_FOLD:
+        """Rewrite the latest writes as one. Those that dwarf all later ones stay, so small changes cost little."""
+        writes, schema = self.tables[table], _with_lineage(table, self.schema(table))
+        sizes = [estimated_bytes(_read(self._spark, schema, write)) for write in writes]
+        n_kept = len(writes) // 2
+        while n_kept and sizes[n_kept - 1] <= 2 * sum(sizes[n_kept:]):
+            n_kept -= 1
+        latest = writes[n_kept:]
+        merges = [write for write in latest if "key" in write]
+        if not n_kept or any(write["key"] != merges[0]["key"] for write in merges):
+            self.overwrite(table, _combine(self._spark, schema, writes))
             return
-        combine = partial(_combine, self._store.spark, _with_lineage(table))
-        earlier, latest, size = writes[:-WRITES_PER_FOLD], writes[-WRITES_PER_FOLD:], writes[-1].get("appends")
-        if size is None:
-            self.overwrite(table, combine(writes))
-        elif all(write.get("appends") == size for write in latest):
-            self._write(table, combine(latest), earlier, appends=size * WRITES_PER_FOLD)
+        conditions = dict.fromkeys(part for write in latest for part in _superseded(write).split("\nor "))
+        relation = {"revises": "\nor ".join(conditions)} | ({"key": merges[0]["key"]} if merges else {})
+        merged_keys = [_read(self._spark, schema, write).withColumn("deleted", F.lit(True)) for write in merges]
+        deletes = [stack(merged_keys).dropDuplicates(relation["key"])] if merges else []
+        self._write(table, stack([_combine(self._spark, schema, latest), *deletes]), writes[:n_kept], **relation)
+
+
+def _in_reading_order(table: str, rows: DataFrame) -> DataFrame:
+    """Sorted so that a step which wants some keys, some source tables or the pending rows can skip pages."""
+    order = [F.col(name) for name in ("data_source_id", "source_table", SOUGHT_BY.get(table)) if name in rows.columns]
+    return rows.sortWithinPartitions(*order, *([F.isnull("coded_on")] if table in CODED_TABLES else []))
+
+
+def _widened(schema: StructType, more: StructType) -> StructType:
+    known = {field.name: field for field in schema}
+    added = [field for field in more if field.name not in known]
+    if taken := [field.name for field in added if field.name.lower() in WORKING_COLUMNS]:
+        raise SchemaError(f"Coding needs these column names for itself: {', '.join(taken)}")
+    check_columns(more, StructType([known[name] for name in more.names if name in known]), "New rows")
+    return StructType([*schema, *added])
+
+
+def _with_lineage(table: str, schema: StructType) -> StructType:
+    return StructType([*schema, *LINEAGE]) if table == "study_conditions" else schema
 
 
-def _write_by_source(rows: DataFrame, path: str) -> None:
-    """A step that wants some sources skips the folders of the others, and the pages of other source tables."""
-    order = [column for column in ("data_source_id", "source_table") if column in rows.columns]
-    rows.sortWithinPartitions(order).write.parquet(path, partitionBy="data_source_id")
+def _superseded(write: Write) -> str:
+    return write.get("replaces") or write.get("revises", "false")
 
 
-def _with_lineage(table: str) -> StructType:
-    return StructType([*SCHEMAS[table], *LINEAGE]) if table == "study_conditions" else SCHEMAS[table]
+def _read(spark: SparkSession, schema: StructType, write: Write) -> DataFrame:
+    return read_parquet(spark, write["path"], StructType([*schema, _DELETED]))
+
+
+def _slice(spark: SparkSession, schema: StructType, writes: list[Write], where: str) -> DataFrame:
+    since = max((at for at, write in enumerate(writes) if write.get("replaces") == where), default=0)
+    return _combine(spark, schema, writes[since:]).where(where)
 
 
 def _combine(spark: SparkSession, schema: StructType, writes: list[Write]) -> DataFrame:
     if not writes:
         return empty_table(spark, schema)
     *earlier, last = writes
-    if key := last.get("key"):
-        changes = read_parquet(spark, last["path"], StructType([*schema, StructField("deleted", BOOLEAN)]))
-        same_key = [F.col(f"old.{column}").eqNullSafe(F.col(f"new.{column}")) for column in key]
-        kept = _combine(spark, schema, earlier).alias("old").join(changes.alias("new"), same_key, "left_anti")
-        return kept.unionByName(changes.where("deleted is not true").drop("deleted"))
-    rows = read_parquet(spark, last["path"], schema)
+    changes = _read(spark, schema, last)
+    rows = changes.where("deleted is not true").drop("deleted")
     if not earlier:
         return rows
-    kept = _combine(spark, schema, earlier).where(f"({last.get('replaces', 'false')}) is not true")
+    kept = _combine(spark, schema, earlier).where(f"({_superseded(last)}) is not true")
+    if key := last.get("key"):
+        same_key = [F.col(f"old.{column}").eqNullSafe(F.col(f"new.{column}")) for column in key]
+        kept = kept.alias("old").join(changes.alias("new"), same_key, "left_anti")
     return kept.unionByName(rows)

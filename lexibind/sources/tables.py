@@ -4,7 +4,9 @@ import math
 from collections.abc import Iterable
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -20,7 +22,17 @@ def table_path(data_dir: str, table: str) -> str:
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows at ``path``, with the columns in declared order even where some are partition folders."""
     rows = spark.read.schema(schema).parquet(path)
-    return rows if rows.columns == schema.names else rows.selectExpr(*schema.names)
+    return rows if rows.columns == schema.names else rows.select(*(f"`{name}`" for name in schema.names))
+
+
+def stored_schema(spark: SparkSession, path: str) -> StructType:
+    """The columns of the table at ``path``, going by one of its files; none while it has no file."""
+    try:
+        return spark.read.parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return StructType()
 
 
 def check_schema(spark: SparkSession, path: str, schema: StructType) -> None:
@@ -28,12 +40,12 @@ def check_schema(spark: SparkSession, path: str, schema: StructType) -> None:
 
     Spark reads a missing column as nulls, which here would pass for rows that were never coded.
     """
-    check_columns(spark.read.parquet(path), schema, path)
+    check_columns(stored_schema(spark, path), schema, path)
 
 
-def check_columns(rows: DataFrame, schema: StructType, origin: str) -> None:
-    """Raise unless ``rows`` have every column of ``schema`` under its declared type."""
-    found = dict(rows.dtypes)
+def check_columns(actual: StructType, schema: StructType, origin: str) -> None:
+    """Raise unless ``actual`` has every column of ``schema`` under its declared type."""
+    found = {field.name: field.dataType.simpleString() for field in actual}
     faults = [
         f"{field.name} should be {field.dataType.simpleString()} but is {found.get(field.name, 'missing')}"
         for field in schema
@@ -48,13 +60,20 @@ def estimated_bytes(rows: DataFrame) -> float:
 
     It errs on the high side for joins. It is blind to ``explode``, so exploded rows count as boundless.
     """
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    return math.inf if "Generate " in plan.toString() else int(plan.stats().sizeInBytes())
+    if "Generate " in plan_text(rows):
+        return math.inf
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def plan_text(rows: DataFrame) -> str:
+    """The optimised logical plan of ``rows``."""
+    return rows._jdf.queryExecution().optimizedPlan().toString()
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimiser knows to be empty."""
-    return spark.range(0).select().to(schema).limit(0)
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*nulls).limit(0)
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import SparkSession
 from lexibind.operators.lookup import BROADCAST_LIMIT_SETTING
 from lexibind.session import build_session
 from tests.odd_tables import odd_tables
-from tests.support import settings, write_tables
+from tests.support import settings, write_revised, write_tables
 
 TEST_SETTINGS = {
     "spark.driver.memory": "3g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    # Tests run many small plans once each, so optimising their generated code would cost more than it saves.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1",
     "spark.log.level": "OFF",
 }
 
@@ -26,19 +27,27 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
+def _samples(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+    data_dir = write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+    write_revised(data_dir, odd_tables(seed=6))
+    return data_dir
 
 
 @pytest.fixture

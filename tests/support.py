@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import re
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lexibind.sources.schemas import IMPORTED_SCHEMAS
+from lexibind.plans.deliveries import GROWING_TABLES
+from lexibind.sources.schemas import IMPORTED_SCHEMAS, REVISED_TABLES
 
 NOW = datetime(2025, 1, 1)
 EARLIER = datetime(2024, 6, 1)
@@ -41,6 +43,24 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_revised(data_dir: str, tables: dict[str, list[dict]]) -> None:
+    """Write the vocabularies among ``tables`` as the next release."""
+    for name in set(REVISED_TABLES.values()):
+        parts = [
+            pa.Table.from_pylist(tables[table], to_arrow_schema(IMPORTED_SCHEMAS[table]))
+            for table in REVISED_TABLES
+            if REVISED_TABLES[table] == name
+        ]
+        pq.write_table(pa.concat_tables(parts, promote_options="default"), f"{data_dir}/{name}.parquet")
+
+
+def write_delivered(data_dir: str, rows: list[dict]) -> None:
+    """Write ``rows`` as the stacked delivery, which also has the column ``import_ref``."""
+    labels = pa.schema({"target_table": "string", "import_ref": "string"})
+    schema = pa.unify_schemas([*(to_arrow_schema(IMPORTED_SCHEMAS[table]) for table in GROWING_TABLES), labels])
+    pq.write_table(pa.Table.from_pylist(rows, schema), f"{data_dir}/delivered_rows.parquet")
+
+
 def read_table(data_dir: str, table: str) -> list[dict]:
     """An imported table as Python rows."""
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
@@ -68,7 +88,7 @@ def bag(rows: DataFrame | Iterable[tuple], columns: str | None = None) -> Counte
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the imported tables."""
     with duckdb.connect() as connection:
-        for table in IMPORTED_SCHEMAS:
+        for table in {*IMPORTED_SCHEMAS, *(name for name in REVISED_TABLES.values() if name in sql)}:
             path = Path(f"{data_dir}/{table}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         return connection.sql(sql).to_arrow_table()
@@ -98,6 +118,26 @@ def largest_partition_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+@contextmanager
+def scans_in(spark: SparkSession, data_dir: str) -> Iterator[Counter]:
+    """Once the block has ended, how often its plans, as first made, scan each table of ``data_dir``."""
+
+    def plans() -> dict:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return {run.executionId(): run for run in map(executions.apply, range(executions.size()))}
+
+    earlier, scans = plans(), Counter()
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield scans
+    for number, run in plans().items():
+        if number not in earlier:
+            text = run.physicalPlanDescription()
+            first_made = re.sub(r"(?s)== (Final|Current) Plan ==.*?== Initial Plan ==", "", text)
+            for node, table in re.findall(rf"\((\d+)\) Scan parquet.*\n.*\n.*\n.*{data_dir}/(\w+)", text):
+                scans[table] += bool(re.search(rf"Scan parquet +\({node}\)", first_made))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Session settings for the length of a block."""

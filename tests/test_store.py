@@ -1,5 +1,6 @@
 """Releases are whole, durable and never destructive."""
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,6 +13,9 @@ from tests.support import bag, frame
 
 TABLE = "pending_objects"
 
+# So many rows outweigh the footers of many small files.
+LARGE = 60_000
+
 
 @pytest.fixture
 def objects(spark):
@@ -78,14 +82,41 @@ def test_many_merges_are_folded(spark, store_dir, objects):
 
 
 def test_many_appends_are_folded_with_their_lineage_and_without_the_rest(spark, tables, store_dir):
-    store = Store(spark, tables(study_conditions=[{"id": 0}]), store_dir)
-    imported, numbers = store.read("study_conditions"), range(1, WRITES_PER_FOLD + 2)
+    store = Store(spark, tables(study_conditions=[{}] * LARGE), store_dir)
+    imported, numbers = store.read("study_conditions").where("id = 1"), range(1, WRITES_PER_FOLD + 2)
     with store.release() as release:
         for number in numbers:
             release.append("study_conditions", imported.selectExpr("*", f"{number}L as origin_id"))
-    assert [write.get("appends") for write in store.writes("study_conditions")] == [None, WRITES_PER_FOLD, 1]
+    first, *later = store.writes("study_conditions")
+    assert first == store.imported("study_conditions") and len(later) < WRITES_PER_FOLD - 1
     origins = bag(store.read("study_conditions", with_lineage=True), "origin_id")
-    assert origins == bag((number,) for number in [None, *numbers])
+    assert origins == bag((number,) for number in [*[None] * LARGE, *numbers])
+
+
+def test_small_changes_of_all_kinds_never_rewrite_a_large_table(spark, store_dir, objects):
+    store, draw = Store(spark, store_dir=store_dir), random.Random(0)
+    expected = {row_id: "abc"[row_id] if row_id < 3 else "rest" for row_id in range(LARGE)}
+    with store.release() as release:
+        release.append(TABLE, objects(*((row_id, 1, key) for row_id, key in expected.items())))
+        (large_write,) = release.tables[TABLE]
+        for new_id in range(LARGE, LARGE + WRITES_PER_FOLD):
+            changed, deleted = draw.sample(range(12), 2)
+            key, revised = draw.choices("abc", k=2)
+            changes = objects((changed, 1, key), (deleted, 1, None)).selectExpr("*", "sd_oid is null as deleted")
+            release.merge(TABLE, changes, key=["id"])
+            release.revise(TABLE, objects((new_id, 1, "a")), f"sd_oid = '{revised}'")
+            merged = expected | {changed: key, deleted: revised}
+            expected = {row_id: held for row_id, held in merged.items() if held != revised} | {new_id: "a"}
+    assert store.writes(TABLE)[0] == large_write and len(store.writes(TABLE)) < WRITES_PER_FOLD
+    assert bag(store.read(TABLE), "id sd_oid") == bag(expected.items())
+
+
+def test_a_first_write_that_turns_out_large_is_partitioned(spark, store_dir, objects, monkeypatch):
+    monkeypatch.setattr("lexibind.sources.store.MIN_BYTES_TO_PARTITION", 100)
+    store = Store(spark, store_dir=store_dir)
+    with store.release() as release:
+        release.append(TABLE, objects((1, 7, "a")))
+    assert [Path(file).parent.name for file in store.read(TABLE).inputFiles()] == ["data_source_id=7"]
 
 
 def test_appends_that_later_writes_replace_do_not_pile_up(spark, store_dir, objects):
