@@ -13,6 +13,9 @@ from lexibind.operators.topics import assign_headings, extract_diseases
 from lexibind.sources.store import Release
 from lexibind.streaming.feed import CATCH_UP, Feed, Pace
 
+# The mark that saves each batch a scan of all conditions so far.
+LAST_CONDITION_ID = "last condition id"
+
 
 def stream_code_organisations(
     spark: SparkSession,
@@ -26,9 +29,10 @@ def stream_code_organisations(
     coding = Coding(feed.vocabulary, run_time)
 
     def append_coded(release: Release, mentions: DataFrame) -> None:
+        release.keep_columns("org_mentions", mentions.schema)
         release.append("org_mentions", code_mentions(mentions, coding))
 
-    feed.publish("code_organisations", feed.arrivals("org_mentions"), append_coded)
+    feed.publish("code_organisations", feed.arrivals("org_mentions"), append_coded, fills=["org_mentions"])
     return feed.store.read("org_mentions").select(*MENTION_COLUMNS)
 
 
@@ -48,7 +52,11 @@ def stream_route_topics(
 
     def route(release: Release, topics: DataFrame) -> None:
         remaining, diseases = extract_diseases(topics, coding)
-        release.append("study_conditions", with_new_ids(diseases, greatest_id(release.read("study_conditions"))))
+        last_id = release.marks.get(LAST_CONDITION_ID)
+        above = greatest_id(release.read("study_conditions")) if last_id is None else F.lit(last_id)
+        added = release.append("study_conditions", with_new_ids(diseases, above))
+        release.marks[LAST_CONDITION_ID] = added.agg(F.max("id")).first()[0] or last_id
+        release.keep_columns("topics", topics.schema)
         release.append("topics", assign_headings(remaining, coding))
 
     def routed(table: str, topic_id: str, code: str, term: str) -> DataFrame:
@@ -62,6 +70,6 @@ def stream_route_topics(
             "coded_on",
         )
 
-    feed.publish("route_topics", feed.arrivals("topics"), route)
+    feed.publish("route_topics", feed.arrivals("topics"), route, fills=["topics", "study_conditions"])
     conditions = routed("study_conditions", "origin_id", "icd_code", "icd_name")
     return conditions.union(routed("topics", "id", "mesh_code", "mesh_value"))

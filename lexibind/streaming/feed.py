@@ -1,16 +1,27 @@
 """From arriving files to the store, exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexibind.operators.vocabulary import Vocabulary
 from lexibind.sources import files
-from lexibind.sources.schemas import SCHEMAS
 from lexibind.sources.store import Release, Store
 from lexibind.sources.tables import table_path
 
+# State has a row for every key ever seen, so unless the session says otherwise it is kept on disk, off the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+MAX_KEYS_IN_FILTER = 1000
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -39,22 +50,27 @@ class Feed:
         self.vocabulary = Vocabulary(self.static.read)
 
     def arrivals(self, table: str) -> DataFrame:
-        """The rows of ``table`` as a stream, under the declared schema."""
+        """The rows of ``table`` as a stream, under the declared schema and with any further columns."""
         path = table_path(self._data_dir, table)
         if not files.is_folder(self._spark, path):
             # A file stream takes no single file, but it takes a pattern that matches just that file.
             folder, name = path.rsplit("/", 1)
             path = f"{folder}/{{{name}}}"
-        reader = self._spark.readStream.schema(SCHEMAS[table])
+        reader = self._spark.readStream.schema(self.static.schema(table))
         return reader.option("maxFilesPerTrigger", self._pace.files_per_batch).parquet(path)
 
-    def publish(self, name: str, stream: DataFrame, write: Callable[[Release, DataFrame], object]) -> None:
+    def publish(
+        self, name: str, stream: DataFrame, write: Callable[[Release, DataFrame], object], fills: Sequence[str] = ()
+    ) -> None:
         """Run ``stream``, and publish what ``write`` makes of each batch's new or changed rows.
 
         The batch number is published with the rows, so a batch that Spark replays after a stop is not
-        written twice.
+        written twice. A store in which another job has written a table that the stream ``fills`` is refused,
+        because that table holds the imported rows already.
         """
         mark = f"last batch of {name}"
+        if mark not in self.store.marks and (filled := [table for table in fills if self.store.writes(table)]):
+            raise ValueError(f"Another job has written {', '.join(filled)} here. Give the stream a store of its own.")
 
         def publish_batch(batch: DataFrame, batch_id: int) -> None:
             if batch_id <= self.store.marks.get(mark, -1):
@@ -65,14 +81,32 @@ class Feed:
                 write(release, batch)
 
         trigger = {"processingTime": self._pace.every} if self._pace.every else {"availableNow": True}
-        query = (
-            stream.writeStream.outputMode("update")
-            .foreachBatch(publish_batch)
-            .option("checkpointLocation", f"{self.store.folder}/streams/{name}")
-            .trigger(**trigger)
-            .start()
-        )
+        writer = stream.writeStream.outputMode("update").foreachBatch(publish_batch).trigger(**trigger)
+        with _unless_set(self._spark, STATE_SETTINGS):
+            query = writer.option("checkpointLocation", f"{self.store.folder}/streams/{name}").start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+
+def near_keys_of(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """At least the rows of ``table`` whose ``key`` occurs in ``batch``.
+
+    The keys of a small batch become a filter, by which Parquet skips most pages of a table sorted by that key.
+    A large batch would touch most pages anyway.
+    """
+    keys = [value for (value,) in batch.select(key).distinct().take(MAX_KEYS_IN_FILTER + 1)]
+    return table.where(F.col(key).isin(keys)) if len(keys) <= MAX_KEYS_IN_FILTER else table
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -15,12 +15,12 @@ from lexibind.operators.lookup import Lookup
 from lexibind.operators.organisations import resolve_aliases
 from lexibind.operators.publishers import code_journals
 from lexibind.operators.records import OBJECT, STUDY, data_objects
-from lexibind.operators.roles import ORGANISATION_IN_STUDY, first_pairs
+from lexibind.operators.roles import ORGANISATION_IN_STUDY, first_pairs, in_stored_studies
 from lexibind.session import concurrently
 from lexibind.sources.scratch import stage
 from lexibind.sources.store import Release
 from lexibind.sources.tables import stack
-from lexibind.streaming.feed import CATCH_UP, Feed, Pace
+from lexibind.streaming.feed import CATCH_UP, Feed, Pace, near_keys_of
 
 
 def stream_merge_roles(
@@ -31,10 +31,12 @@ def stream_merge_roles(
     The state remembers the smallest row id of each role, and a smaller one that comes late revises the pair.
     """
     feed = Feed(spark, data_dir, store_dir, pace)
-    studies = Lookup.of_keys(feed.static.read("studies"), *STUDY)
+    studies = stage(feed.static.read("studies").select(*STUDY).orderBy("sd_sid"))
 
     def upsert_decisions(release: Release, pairs: DataFrame) -> None:
-        release.merge("role_merges", studies.matched(stage(pairs), *STUDY), key=ORGANISATION_IN_STUDY)
+        pairs = stage(pairs)
+        decided = in_stored_studies(pairs, near_keys_of(pairs, studies, "sd_sid"))
+        release.merge("role_merges", decided, key=ORGANISATION_IN_STUDY)
 
     mentions = resolve_aliases(feed.arrivals("org_mentions"), Coding(feed.vocabulary))
     feed.publish("merge_roles", first_pairs(mentions), upsert_decisions)
@@ -69,10 +71,10 @@ def _revise_objects(release: Release, batch: DataFrame) -> None:
     changed = batch.where("id is null").drop("id")
     unchanged = (
         Lookup.of_keys(new_objects, *OBJECT)
-        .matched(release.read("journal_publishers"), *OBJECT)
+        .matched(near_keys_of(new_objects, release.read("journal_publishers"), "sd_oid"), *OBJECT)
         .join(changed, list(OBJECT), "left_anti")
     )
-    all_objects = release.read("pending_objects").union(new_objects)
+    all_objects = near_keys_of(changed, release.read("pending_objects"), "sd_oid").union(new_objects)
     revised = with_publisher(all_objects, changed).union(with_publisher(new_objects, unchanged))
     concurrently(
         batch.sparkSession,
