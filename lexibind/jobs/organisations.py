@@ -10,8 +10,8 @@ from lexibind.operators.changes import differs_from_stored, remember_stored
 from lexibind.operators.coding import DEFAULT_RUN_TIME, Coding, Scope
 from lexibind.operators.coverage import coverage
 from lexibind.operators.lookup import Lookup
-from lexibind.operators.organisations import code_mentions
-from lexibind.operators.queues import unmatched_values
+from lexibind.operators.organisations import code_mentions, resolve_aliases
+from lexibind.operators.queues import QUEUE_ROWS_OF, unmatched_values
 from lexibind.operators.records import RECORD, cohort_members, flag_cohort
 from lexibind.operators.roles import (
     CONTRIBUTORS,
@@ -25,6 +25,7 @@ from lexibind.operators.vocabulary import Vocabulary
 from lexibind.session import concurrently
 from lexibind.sources.scratch import stage
 from lexibind.sources.store import Store
+from lexibind.sources.tables import stack
 
 MENTION_COLUMNS = ("id", "data_source_id", "source_table", "org_name", "org_id", "ror_id", "coded_on")
 CONTRIBUTOR_COLUMNS = ("id", "data_source_id", "sd_sid", "contrib_type_id", "org_name", "org_id")
@@ -80,10 +81,14 @@ def recode_stale_organisations(
     """Recode just the rows whose organisation was renamed or retired, and return them with that ``problem``.
 
     After a small change to the authority list, this writes a few rows where a full recode writes them all.
-    A retired id is dropped, so the row either matches anew by name or goes back to the review queue.
+    A retired id is dropped, and the row matches anew among the aliases of listed organisations, or else goes
+    back to the review queue. If an alias would hand a retired id back to it, it is stamped, so that runs leave
+    it in the queue.
     """
     store = Store(spark, data_dir, store_dir)
     coding = Coding(Vocabulary(store.read), run_time)
+    live_aliases = coding.vocabulary.organisation_by_id.matched(store.read("org_names"), "org_id")
+    listed_only = Vocabulary({"organisations": store.read("organisations"), "org_names": live_aliases}.get)
     still_listed = F.col("problem") == "renamed"
     reopened = stale_codes(store.read("org_mentions"), "org_mentions", coding.vocabulary).withColumns(
         {
@@ -92,8 +97,17 @@ def recode_stale_organisations(
             "coded_on": F.lit(None).cast("timestamp_ntz"),
         }
     )
+    recoded = coding.update(
+        code_mentions(reopened, Coding(listed_only, run_time)),
+        coding.vocabulary.organisation_by_alias,
+        on=["lower(org_name)"],
+        values={"coded_on": coding.stamp},
+    )
     with store.release() as release:
-        written = release.merge("org_mentions", code_mentions(reopened, coding), key=["id"])
+        written = release.merge("org_mentions", recoded, key=["id"])
+        # Every recoded row was stored with an id, so none is counted twice.
+        mentions = stack([resolve_aliases(store.read("org_mentions"), coding), written])
+        release.replace("review_queue", unmatched_values(mentions, "org_mentions"), QUEUE_ROWS_OF["org_mentions"])
     return written.select(*MENTION_COLUMNS, "problem")
 
 

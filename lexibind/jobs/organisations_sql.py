@@ -1,7 +1,7 @@
 """What the jobs in ``organisations`` return, in DuckDB SQL."""
 
 from lexibind.jobs.runs_sql import COHORT, with_cohort_flag
-from lexibind.operators.steps_sql import ALL_ROWS, PERCENT, coded_mentions, merged_roles, query, role_pairs
+from lexibind.operators.steps_sql import ALL_ROWS, PERCENT, STAMP, coded_mentions, merged_roles, query, role_pairs
 
 _MENTION = "id, data_source_id, source_table, org_name, org_id, ror_id, coded_on"
 _CONTRIBUTOR = "id, data_source_id, sd_sid, contrib_type_id, org_name, org_id"
@@ -24,7 +24,10 @@ RECODED_COHORT_MENTIONS = query(
 )
 
 RECODED_STALE_MENTIONS = query(
-    f"SELECT {_MENTION}, problem FROM coded",
+    f"SELECT {_MENTION}, problem FROM held",
+    usable="""
+        SELECT DISTINCT lower(name) AS name, org_id FROM org_names
+        WHERE qualifier_id <> 10 AND org_id IN (SELECT id FROM organisations)""",
     reopened="""
         SELECT r.* REPLACE (o.id AS org_id, if(o.id IS NULL, NULL, r.ror_id) AS ror_id, NULL::TIMESTAMP AS coded_on),
             if(o.id IS NULL, 'retired', 'renamed') AS problem
@@ -32,6 +35,10 @@ RECODED_STALE_MENTIONS = query(
         WHERE r.coded_on IS NOT NULL AND r.org_id IS NOT NULL
             AND (o.id IS NULL OR o.default_name IS DISTINCT FROM r.org_name)""",
     coded=coded_mentions("reopened"),
+    held=f"""
+        SELECT * REPLACE (if(lower(org_name) IN (
+            SELECT lower(name) FROM org_names WHERE qualifier_id <> 10 AND org_id IS NOT NULL
+        ), {STAMP}, coded_on) AS coded_on) FROM coded""",
 )
 
 MERGED_CONTRIBUTORS = query(f"SELECT {_CONTRIBUTOR} FROM merged", merged=merged_roles("contributors"))

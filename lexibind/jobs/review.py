@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lexibind.operators.coding import DEFAULT_RUN_TIME, Coding
 from lexibind.operators.lookup import Lookup
-from lexibind.operators.organisations import apply_authority_list, resolve_aliases
+from lexibind.operators.organisations import code_mentions, resolve_aliases
 from lexibind.operators.places import code_places
 from lexibind.operators.publishers import code_journals
 from lexibind.operators.queues import QUEUE_ROWS_OF, unmatched_values
@@ -72,8 +72,8 @@ def refresh_organisation_queue(store: Store, plan: Plan) -> DataFrame:
 def apply_approved_aliases(store: Store, approvals: DataFrame, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Add ``approvals`` (``name``, ``org_id``) to the aliases, and code the waiting rows that bear them.
 
-    Returns the newly coded rows, each with the ``new_alias`` that unlocked it and, whatever its table, the
-    registry id. Applying the same approvals again adds no alias and finds no row left to code.
+    Returns the newly coded rows, each with the ``new_alias`` that unlocked it. Applying the same approvals
+    again adds no alias and finds no row left to code.
     """
     aliases = approvals.select("org_id", "name", F.lit(APPROVED_ALIAS).alias("qualifier_id")).dropna().distinct()
     waiting = store.read("org_mentions").where(WAITING).withColumn("new_alias", F.lower("org_name"))
@@ -82,8 +82,7 @@ def apply_approved_aliases(store: Store, approvals: DataFrame, run_time: datetim
         added = release.merge("org_names", aliases, key=["org_id", "name"])
         approved_names = Lookup.of_keys(added.withColumn("name", F.lower("name")), "name")
         coding = Coding(Vocabulary(release.read), run_time)
-        unlocked = resolve_aliases(approved_names.matched(waiting, "new_alias"), coding)
-        coded = apply_authority_list(unlocked, coding, without_registry_id="false")
+        coded = code_mentions(approved_names.matched(waiting, "new_alias"), coding)
         written = release.merge("org_mentions", coded, key=["id"])
     return written.select("id", "new_alias", "org_id", "org_name", "ror_id", "coded_on")
 

@@ -21,20 +21,15 @@ def resolve_aliases(mentions: DataFrame, coding: Coding) -> DataFrame:
     )
 
 
-def apply_authority_list(
-    mentions: DataFrame, coding: Coding, without_registry_id: str = "source_table = 'object_instances'"
-) -> DataFrame:
-    """Give rows with a listed ``org_id`` the preferred name, the registry id and a stamp.
-
-    Rows that satisfy ``without_registry_id``, by default those of hosting systems, get no registry id.
-    """
+def apply_authority_list(mentions: DataFrame, coding: Coding) -> DataFrame:
+    """Give rows with a listed ``org_id`` the preferred name, a stamp and, except hosting systems, the registry id."""
     return coding.update(
         mentions,
         coding.vocabulary.organisation_by_id,
         on=["org_id"],
         values={
             "org_name": "hit.default_name",
-            "ror_id": f"if({without_registry_id}, ror_id, hit.ror_id)",
+            "ror_id": "if(source_table = 'object_instances', ror_id, hit.ror_id)",
             "coded_on": coding.stamp,
         },
     )

@@ -1,10 +1,15 @@
 """What the single jobs leave in the store, beyond the rows that they return."""
 
+from collections import Counter
+from itertools import product
+
 import pytest
 
-from lexibind.curation.conflicts import find_stale_codes
-from lexibind.jobs import organisations, places, publishers, review, terms
+from lexibind.curation.conflicts import find_stale_codes, preview_full_recode
+from lexibind.jobs import organisations, places, publishers, review, runs, terms
+from lexibind.operators.coverage import CODE_FIELDS
 from lexibind.plans.planning import Plan
+from lexibind.sources.schemas import with_source_table
 from lexibind.sources.store import Store
 from tests.support import NOW, bag, frame, read_table, records
 from tests.vocabularies import VOCABULARIES
@@ -66,11 +71,30 @@ def test_coding_journals_again_changes_nothing(spark, odd_dir, store_dir):
 
 
 def test_recoding_stale_organisations_leaves_none_stale(spark, odd_dir, store_dir):
-    assert not organisations.recode_stale_organisations(spark, odd_dir, store_dir).isEmpty()
+    held_ids = {row.org_id for row in organisations.recode_stale_organisations(spark, odd_dir, store_dir).collect()}
+    assert {None} < held_ids <= {None, *(row["id"] for row in read_table(odd_dir, "organisations"))}
     assert find_stale_codes(spark, odd_dir, store_dir).where("table_name = 'org_mentions'").isEmpty()
     assert Store(spark, odd_dir, store_dir).read("org_mentions").count() == len(read_table(odd_dir, "org_mentions"))
 
 
+def test_the_preview_equals_the_difference_that_a_full_recode_makes(spark, odd_dir, store_dir):
+    preview = preview_full_recode(spark, odd_dir).collect()
+    runs.run_full_recode(spark, odd_dir, store_dir)
+    effects = Counter()
+    for table, fields in CODE_FIELDS.items():
+        versions = (with_source_table(Store(spark, odd_dir, folder).read(table), table) for folder in (None, store_dir))
+        before, after = ({row.id: row for row in rows.collect()} for rows in versions)
+        for (row_id, row), field in product((before | after).items(), fields):
+            old, new = before.get(row_id), after.get(row_id)
+            if old and new:
+                effect = "n_gained" if old[field] is None else "n_lost" if new[field] is None else "n_changed"
+                effects[row.data_source_id, row.source_table, field, effect] += old[field] != new[field]
+            else:
+                effects[row.data_source_id, row.source_table, field, "n_removed" if old else "n_added"] += 1
+    predicted = Counter({(*row[:3], effect): row[effect] for row in preview for effect in row.__fields__[4:]})
+    assert predicted == effects and len({effect for *_, effect in +effects}) == 5
+
+
 def test_contributor_coverage_is_taken_before_the_merge_and_the_queue_after(spark, tables, store_dir):
     rows = records(
         "org_name contrib_type_id",
