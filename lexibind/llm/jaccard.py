@@ -5,19 +5,21 @@ from the sizes of the sets show most of that product to be too small for a link,
 
 1. Equal rows are merged.
 2. A row is dropped if more of its shingles occur nowhere else than its size allows for.
-3. Two similar rows must share one of their rarest shingles, how many again by size. Rows go to a bucket for
+3. Rows of one size that differ only in such shingles, like pages from one template, are twins. They overlap
+   every other row alike, so one stands for all.
+4. Two similar rows must share one of their rarest shingles, how many again by size. Rows go to a bucket for
    each of those, so frequent shingles such as those of boilerplate bring no rows together.
-4. A bucket is cut into row blocks, and each pair of blocks is one tile of the product, multiplied in one task.
+5. A bucket is cut into row blocks, and each pair of blocks is one tile of the product, multiplied in one task.
 
-No bound loses a link. The work is linear except within a group of near copies that all differ, where counting
-links takes every pair; those tiles are of bounded size and spread over the whole cluster.
+No bound loses a link. The work is linear except among near copies that are not twins, where counting links
+takes every pair; those tiles are of bounded size and spread over the whole cluster.
 """
 
 import math
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexibind.llm.batches import by_batch
@@ -59,8 +61,11 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80)
     their_texts = hopeful.attach(texts, "doc_id", "digest", name="class", how="inner")
     distinct_texts = their_texts.select("doc_id", "text", "class.*").distinct()
     rows = stage(distinct_texts.select("doc_id", "n_shingles", "min_overlap", "copies", shingles))
-    links = stage(_multiply(_tiles(rows, _buckets(rows)), min_percent))
-    return _report(members, classes, links)
+    rarest = stage(_rarest_shingles(rows))
+    twins = stage(_twins(rows, rarest, min_percent))
+    leads = twins.where("doc_id = lead_id").selectExpr("doc_id", "n_shingles", "all_copies as copies")
+    links = stage(_multiply(_tiles(rows, stage(_buckets(leads, rarest))), min_percent))
+    return _report(members, classes, twins, links)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
@@ -114,19 +119,42 @@ def _without_loners(classes: DataFrame, matrix: DataFrame, min_percent: int) ->
     return hopeful.select("doc_id", "digest", "n_shingles", "min_overlap", "copies")
 
 
-def _buckets(rows: DataFrame) -> DataFrame:
-    """``doc_id`` and ``bucket``, such that any two linked rows have a bucket in common.
+def _rarest_shingles(rows: DataFrame) -> DataFrame:
+    """Each row's shared shingles but the ``min_overlap - 1`` most frequent. Linked rows still have one in common.
 
-    Leave out the ``min_overlap - 1`` most frequent shingles of each row, and linked rows still share one.
-    Shingles with the same first holder make one bucket, so a row goes to few however long it is.
+    The first of a row's also has ``shared``: the number, and a 128-bit hash, of all its shared shingles.
     """
     entries = rows.select("doc_id", "min_overlap", F.explode("shingles").alias("shingle"))
     frequencies = LargeLookup(entries.groupBy("shingle").count().where("count > 1"), "shingle")
-    shared = frequencies.attach(entries, "shingle", name="frequency", how="inner")
     most_frequent_first = Window.partitionBy("doc_id").orderBy(F.desc("frequency.count"), "shingle")
-    ranked = shared.withColumn("rank", F.row_number().over(most_frequent_first))
-    rarest = stage(ranked.where("rank >= min_overlap").select("doc_id", "shingle"))
-    return stage(star_edges(rarest, ["shingle"], "doc_id").toDF("doc_id", "bucket").distinct())
+    whole_row = most_frequent_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {"size": F.count("*"), "high": F.bit_xor("shingle"), "low": F.bit_xor(F.xxhash64("shingle"))}
+    shared = F.struct(*(total.over(whole_row).alias(name) for name, total in sums.items()))
+    return (
+        frequencies.attach(entries, "shingle", name="frequency", how="inner")
+        .withColumns({"rank": F.row_number().over(most_frequent_first), "shared": shared})
+        .where("rank >= min_overlap")
+        .selectExpr("doc_id", "shingle", "if(rank = min_overlap, shared, null) as shared")
+    )
+
+
+def _twins(rows: DataFrame, rarest: DataFrame, min_percent: int) -> DataFrame:
+    """Per row: the first of its twins, the documents that they all stand for, and whether they link to each other."""
+    likeness = ["shared", "n_shingles"]
+    described = rarest.where("shared is not null").join(rows.select("doc_id", "n_shingles", "copies"), "doc_id")
+    families = described.groupBy(*likeness).agg(F.min("doc_id").alias("lead_id"), F.sum("copies").alias("all_copies"))
+    are_linked = f"{100 + min_percent} * shared.size >= {2 * min_percent} * n_shingles as are_linked"
+    grouped = Lookup(families, *likeness).attach(described, *likeness, name="family")
+    return grouped.selectExpr("doc_id", "n_shingles", "family.*", are_linked)
+
+
+def _buckets(leads: DataFrame, rarest: DataFrame) -> DataFrame:
+    """Each of ``leads`` once for every ``bucket`` that it is in. Any two that are linked have one in common.
+
+    Shingles with the same first holder make one bucket, so a row goes to few however long it is.
+    """
+    holders = star_edges(stage(rarest.drop("shared").join(leads, "doc_id", "semi")), ["shingle"], "doc_id")
+    return holders.toDF("doc_id", "bucket").distinct().join(leads, "doc_id")
 
 
 def _tiles(rows: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -137,12 +165,13 @@ def _tiles(rows: DataFrame, buckets: DataFrame) -> DataFrame:
         F.least(F.ceil(F.sum("n_shingles") / MAX_BLOCK_SHINGLES), F.count("*")),
         F.least(F.ceil(F.count("*") / MIN_BLOCK_ROWS), F.lit(blocks_to_fill_tasks)),
     )
-    sized = buckets.join(rows.select("doc_id", "n_shingles"), "doc_id").groupBy("bucket").agg(n_blocks.alias("n"))
+    sized = buckets.groupBy("bucket").agg(n_blocks.alias("n"))
     cut = Lookup(sized.where("n > 1"), "bucket").attach(buckets, "bucket", name="blocks")
     seat = F.struct("bucket", F.coalesce("blocks.n", F.lit(1)).alias("n_blocks"))
-    seats = cut.groupBy("doc_id").agg(F.sort_array(F.collect_list(seat)).alias("seats"))
+    seats = cut.groupBy("doc_id", "copies").agg(F.sort_array(F.collect_list(seat)).alias("seats"))
     return (
-        rows.join(seats.hint("merge"), "doc_id")
+        rows.drop("copies")
+        .join(seats.hint("merge"), "doc_id")
         .selectExpr("*", "posexplode(seats) as (turn, seat)")
         .selectExpr("*", "pmod(xxhash64(doc_id), seat.n_blocks) as own")
         .selectExpr("*", "explode(sequence(0, seat.n_blocks - 1)) as other")
@@ -165,14 +194,17 @@ def _multiply(tiles: DataFrame, min_percent: int) -> DataFrame:
     return tiles.groupBy("bucket", "left_block", "right_block").applyInArrow(link, TILE_LINKS)
 
 
-def _report(members: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
-    """Join the tiles' components, and hand each class's outcome to all its copies."""
-    totals = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
-    counted = classes.join(totals, "doc_id", "left").selectExpr(
-        "doc_id", "fingerprint", "copies - 1 + coalesce(n_links, 0) as n_links"
+def _report(members: DataFrame, classes: DataFrame, twins: DataFrame, links: DataFrame) -> DataFrame:
+    """Join the tiles' components, and hand each outcome on to the row's twins and to all their copies."""
+    totals = Lookup(links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links")), "doc_id")
+    linked = totals.attach(twins, "lead_id", name="outside").where("are_linked or outside is not null")
+    counted = classes.join(linked, "doc_id", "left").selectExpr(
+        "fingerprint",
+        "coalesce(lead_id, doc_id) as node",
+        "if(are_linked, all_copies, copies) - 1 + coalesce(outside.n_links, 0) as n_links",
     )
-    connected = with_component(counted.where("n_links > 0"), "doc_id", links.select("doc_id", "root_id"))
-    outcomes = Lookup(connected.drop("doc_id"), "fingerprint")
+    connected = with_component(counted.where("n_links > 0"), "node", links.select("doc_id", "root_id"))
+    outcomes = Lookup(connected.drop("node"), "fingerprint")
     return outcomes.attach(members, "fingerprint", name="outcome").selectExpr(
         "doc_id",
         "n_shingles",

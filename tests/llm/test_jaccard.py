@@ -34,7 +34,7 @@ def brute_force(texts: list[str | None], width: int, percent: int) -> list[tuple
 
 
 def edited_families() -> list[str | None]:
-    """Near copies on both sides of any threshold, a chain, boilerplate, exact ties and very short texts."""
+    """Near copies on both sides of any threshold, twins, a chain, boilerplate, exact ties and very short texts."""
     draw, boilerplate, texts = random.Random(7), prose(30, 100), []
     for family, (n_words, n_members) in enumerate([(12, 10), (60, 90), (200, 25), (700, 6)]):
         for _ in range(n_members):
@@ -43,6 +43,9 @@ def edited_families() -> list[str | None]:
                 place = draw.randrange(len(words))
                 words[place : place + draw.randrange(3)] = draw.choices(["x", "y", "z"], k=draw.randrange(3))
             texts.append(" ".join(words))
+    for n_words, with_original in ((5, False), (12, False), (11, True), (90, False)):
+        template = prose(n_words, 300 + n_words)
+        texts += [f"{template} stamp{n_words}-{number % 4}" for number in range(5)] + [template] * with_original
     chain = prose(200, 50).split()
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 100, 4)]
     texts += [f"{boilerplate} {prose(n_words, n_words + 200)}" for n_words in range(20)]
@@ -65,6 +68,12 @@ def test_equals_brute_force_in_small_blocks_without_broadcasts(spark, no_broadca
     assert bag(jaccard_join(documents(spark, texts))) == bag(brute_force(texts, 5, 80))
 
 
+def test_a_vast_group_from_one_template_is_not_compared_pair_by_pair(spark):
+    docs = spark.range(60_000).selectExpr("id as doc_id", f"'{prose(20)} ' || id as text")
+    outcomes = jaccard_join(docs).groupBy("component_id", "n_links").count()
+    assert bag(outcomes) == bag([(0, 59_999, 60_000)])
+
+
 def test_sample_corpus_equals_sql(spark, sample_dir):
     columns, expected = sql_rows(SIMILAR_DOCUMENT_GROUPS, sample_dir)
     assert bag(link_similar_documents(spark, sample_dir), columns) == bag(expected)
