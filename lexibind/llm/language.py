@@ -22,6 +22,10 @@ from lexibind.sources.scratch import stage
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
 
+MIN_UNITS = 8
+UNITS_PER_LANGUAGE = 2
+STEPS_PER_UNIT = 25
+
 # So many windows go through the network together, which bounds its memory for a text of any length.
 WINDOWS_AT_ONCE = 2048
 
@@ -35,14 +39,19 @@ class LanguageIdentifier:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, max_windows: int = 32_768, units: int = 8, steps: int = 200, seed: int = 0
+        cls,
+        labelled: DataFrame,
+        max_windows: int = 32_768,
+        units: int | None = None,
+        steps: int | None = None,
+        seed: int = 0,
     ) -> "LanguageIdentifier":
         """Learn from the columns ``text`` and ``lang``; no others are read.
 
         Training sees at most ``max_windows`` windows, drawn from all places of all texts and about equally
         from each language. Rows with a null ``lang`` or without a letter are passed over, and repeated rows
-        count each time. With nothing to learn from, every text is undetermined. Raise ``units`` and ``steps``
-        for more than a handful of languages.
+        give each window once. With nothing to learn from, every text is undetermined. The ``units`` in each
+        direction and the training ``steps`` grow with the number of languages unless they are given.
         """
         usable = labelled.select("text", "lang").where(_has_letter("text") & F.isnotnull("lang"))
         sample = _draw_windows(usable, max_windows, seed).toArrow()
@@ -50,7 +59,8 @@ class LanguageIdentifier:
             return cls((UNDETERMINED,), Network.untrained(1, 1, np.random.default_rng(seed)))
         languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
         windows, _ = _cut(sample["window"].to_pylist())
-        return cls(tuple(languages), train(windows, labels, units, steps, seed))
+        units = units or max(MIN_UNITS, UNITS_PER_LANGUAGE * len(languages))
+        return cls(tuple(languages), train(windows, labels, units, steps or STEPS_PER_UNIT * units, seed))
 
     def predict(self, text: str) -> Column:
         """A struct of ``lang_pred``, the likeliest language of the whole text, and ``score``, its probability.
@@ -129,7 +139,7 @@ def _draw_windows(labelled: DataFrame, max_windows: int, seed: int) -> DataFrame
     starts = F.sequence(F.lit(1), F.length("bytes"), F.lit(WINDOW_BYTES))
     drawn = F.transform(F.filter(starts, lambda start: place(start) < quota), cut_out)
     windows = Lookup(supply, "lang").attach(texts, "lang", name="supply").select(F.inline(drawn))
-    return windows.orderBy(*windows.columns).limit(max_windows)
+    return windows.distinct().orderBy(*windows.columns).limit(max_windows)
 
 
 def _utf8(texts: pa.Array) -> list[bytes]:
