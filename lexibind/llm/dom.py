@@ -69,9 +69,11 @@ class Node:
     parent: int
     tag: str
     hint: int = NO_HINT
-    has_title: bool = False
+    label: int = 0  # A hash of its tag and class.
     chars: int = 0  # Of its own blocks, not of those in elements below it.
     link_chars: int = 0
+    title_chars: int = 0
+    precedes_headings: bool = False
     children: Counter = field(default_factory=Counter)
 
     @property
@@ -99,7 +101,8 @@ class Page:
     """``nodes`` in document order, the root first, and ``blocks`` as pairs of a node's number and a text.
 
     Plain paragraphs, headings and list items are blocks of the element around them, as judging each on its own
-    would take sentences out of articles. With a class, an id or a hint they are elements themselves.
+    would take sentences out of articles. With a class, an id or a hint they are elements themselves. So are the
+    cells of a table that opens before any heading, because such a table lays out the page.
     """
 
     def __init__(self, markup: str, site: object):
@@ -108,6 +111,7 @@ class Page:
         self._stack = [_Open("", 0, "", is_link=False, is_mute=False)]
         self._open_tags = Counter()
         self._pending: list[str] = []
+        self._has_heading = False
         position = int(markup.startswith("\N{ZERO WIDTH NO-BREAK SPACE}"))
         for token in _MARKUP.finditer(markup):
             self._add_text(markup[position : token.start()])
@@ -126,7 +130,7 @@ class Page:
         is_block = tag in TEXT_TAGS or tag in LAYOUT_TAGS
         if is_block:
             self._end_block()
-        if tag in VOID_TAGS or (not is_block and attributes.endswith("/")):
+        if tag in VOID_TAGS or (not is_block and tag != "a" and attributes.endswith("/")):
             return
         while is_block and (open_block := self._stack[-1].block_tag) in ("p", *IMPLIED_ENDS.get(tag, ())):
             self._end(open_block)
@@ -134,9 +138,10 @@ class Page:
         in_content = bool(self._open_tags["article"] or self._open_tags["main"])
         kind, name, hint = _describe(tag, attributes, in_content)
         node = around.node
-        if tag in LAYOUT_TAGS or (is_block and (name or hint)):
+        is_layout_cell = tag == "td" and self.nodes[node].precedes_headings and not in_content
+        if tag in LAYOUT_TAGS or is_layout_cell or (is_block and (name or hint)):
             node = self._add_node(around.node, kind, name, hint)
-        self.nodes[node].has_title |= tag == "h1"
+        self._has_heading |= tag in ("h1", "h2")
         is_link = around.is_link or (tag == "a" and "href" in attributes.lower())
         is_mute = around.is_mute or (not is_block and hint == TAG_HINT)
         self._stack.append(_Open(tag, node, tag if is_block else around.block_tag, is_link, is_mute))
@@ -152,7 +157,8 @@ class Page:
     def _add_node(self, parent: int, tag: str, name: str, hint: int) -> int:
         above, label = self.nodes[parent], (tag, _DIGITS.sub("", name))
         above.children[label] += 1
-        self.nodes.append(Node(digest(above.key, label, above.children[label]), parent, tag, hint))
+        key = digest(above.key, label, above.children[label])
+        self.nodes.append(Node(key, parent, tag, hint, digest(tag, name), precedes_headings=not self._has_heading))
         return len(self.nodes) - 1
 
     def _add_text(self, raw: str) -> None:
@@ -163,6 +169,7 @@ class Page:
             node, chars = self.nodes[around.node], len(text.strip())
             node.chars += chars
             node.link_chars += chars * around.is_link
+            node.title_chars += chars * (around.block_tag == "h1")
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pending).split()):

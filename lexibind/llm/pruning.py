@@ -17,6 +17,9 @@ WRAPPER_SHARE_WITH_TITLE = 0.5
 WRAPPER_SHARE = 0.9
 LANDMARK_SHARE = 1 / 3
 
+# Without landmarks, the content is the smallest branch with the title and this share of the page's weight.
+TITLED_BRANCH_SHARE = 0.5
+
 
 class Element(NamedTuple):
     """A node of one page, with what the site's tree knows of its place. A place seen only once is important."""
@@ -24,9 +27,10 @@ class Element(NamedTuple):
     parent: int
     tag: str
     hint: int
-    has_title: bool
+    label: int
     chars: int
     link_chars: int
+    title_chars: int
     n_styles: int = 1
     presentation: float = 1.0
     content: float = 1.0
@@ -85,7 +89,7 @@ def _furniture(elements: Sequence[Element]) -> list[bool]:
         return _totals(elements, [0 if hinted else value for hinted, value in zip(by_tag, values, strict=True)])
 
     chars = totals([element.plain_chars for element in elements])
-    titles = totals([element.has_title for element in elements])
+    titles = totals([element.title_chars for element in elements])
     landmarks = totals([element.tag in ("article", "main") for element in elements])
 
     def wraps_content(number: int) -> bool:
@@ -100,15 +104,22 @@ def _furniture(elements: Sequence[Element]) -> list[bool]:
 
 
 def _content_region(elements: Sequence[Element], weights: list[float]) -> list[bool]:
-    """What lies in the ``article`` or ``main`` landmarks with the title or with much of the text; else all."""
+    """What lies in the ``article`` or ``main`` landmarks with the title or with much of the text.
+
+    Failing that, it is the titled branch together with the siblings of its kind that carry it on, or else all.
+    """
+    titles = _totals(elements, [min(element.title_chars, weight) for element, weight in zip(elements, weights)])
     weights = _totals(elements, weights)
-    titles = _totals(elements, [element.has_title and weight > 0 for element, weight in zip(elements, weights)])
     for evidence, needed in ((titles, 0), (weights, LANDMARK_SHARE * weights[0])):
         for landmark in ("article", "main"):
             found = [amount * (element.tag == landmark) for element, amount in zip(elements, evidence, strict=True)]
             if sum(found) > needed:
                 return _inherited(elements, [amount > 0 for amount in found])
-    return [True] * len(elements)
+    needed = TITLED_BRANCH_SHARE * (weights[0] - titles[0])
+    first = max((at for at, title in enumerate(titles) if title and weights[at] - title > needed), default=0)
+    branch = elements[first]
+    is_like = [(other.parent, other.label) == (branch.parent, branch.label) and other.tag != "td" for other in elements]
+    return _inherited(elements, [False] * first + [True] + is_like[first + 1 :])
 
 
 def _totals(elements: Sequence[Element], values: list[float]) -> list[float]:

@@ -27,7 +27,9 @@ from lexibind.sources.scratch import stage
 _PARSED = """
     keys array<bigint>,
     styles array<bigint>,
-    elements array<struct<parent: int, tag: string, hint: int, has_title: boolean, chars: int, link_chars: int>>,
+    elements array<
+        struct<parent: int, tag: string, hint: int, label: bigint, chars: int, link_chars: int, title_chars: int>
+    >,
     block_nodes array<int>,
     block_texts array<string>
 """
@@ -103,7 +105,7 @@ def _parse(returns: pa.DataType, use_hints: bool, urls: pa.Array, markups: pa.Ar
             [node.key for node in page.nodes],
             [node.style for node in page.nodes],
             [
-                (node.parent, *meaning, node.has_title, node.chars, node.link_chars)
+                (node.parent, *meaning, node.label, node.chars, node.link_chars, node.title_chars)
                 for node, meaning in zip(page.nodes, meanings, strict=True)
             ],
             [node for node, _ in page.blocks],
