@@ -2,6 +2,7 @@
 
 from lexibind.operators import steps_sql as steps
 from lexibind.operators.steps_sql import ALL_ROWS, AS_STORED, PENDING, PERCENT, STAMP, query, stacked
+from lexibind.sources.schemas import IMPORTED_SCHEMAS, REVISED_TABLES
 
 _PLANNED = """
     SELECT * FROM (
@@ -168,6 +169,34 @@ RUN_COVERAGE = after_run(
     PENDING,
 )
 
+
+def _with_delivered_rows(table: str) -> str:
+    """A coded table after the first run and the delivery. Only the order of the ids matters."""
+    columns = ", ".join(IMPORTED_SCHEMAS[table].names)
+    return f"""{table} AS (
+        SELECT * EXCLUDE (is_new) REPLACE (row_number() OVER (ORDER BY is_new, id) AS id) FROM (
+            SELECT {columns}, NULL AS import_ref, false AS is_new FROM first_run WHERE table_name = '{table}'
+            UNION ALL SELECT {columns}, import_ref, true FROM delivered_rows WHERE target_table = '{table}'))"""
+
+
+_SECOND_RUN = after_run(
+    f"""
+    SELECT data_source_id, source_table, n_rows, n_coded, n_queued,
+        count(*) FILTER (coded_on = {STAMP} - INTERVAL 1 DAY) AS n_stamped_first, n_stamped AS n_stamped_second,
+        count(import_ref) FILTER ((piece > 0 OR origin_table = 'study_topics') IS NOT TRUE) AS n_with_ref
+    FROM ({_SUMMARY}) LEFT JOIN written USING (data_source_id, source_table) GROUP BY ALL""",
+    PENDING,
+).replace(STAMP, f"({STAMP} + INTERVAL 1 DAY)")
+
+# The inner names hide the imported tables from the second run.
+COUNTS_AFTER_DELIVERY = f"""
+    WITH first_run AS MATERIALIZED ({after_run("FROM written", PENDING)}),
+    all_studies AS (FROM studies UNION ALL BY NAME FROM delivered_rows WHERE target_table = 'studies')
+    FROM (
+        WITH studies AS (FROM all_studies), {", ".join(map(_with_delivered_rows, AS_STORED))},
+        {", ".join(f"{table} AS (FROM {revised})" for table, revised in REVISED_TABLES.items())}
+        FROM ({_SECOND_RUN}))"""
+
 STAMPED_TRACKING = query(
     f"""
     SELECT id, d.data_source_id, sd_sid, sd_oid, coalesce(event_id, last_coding_id) AS last_coding_id,

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lexibind.operators.lookup import BROADCAST_LIMIT_SETTING
+from lexibind.plans.deliveries import GROWING_TABLES
 from lexibind.session import build_session
 from tests.odd_tables import odd_tables
-from tests.support import settings, write_revised, write_tables
+from tests.support import settings, write_delivered, write_revised, write_tables
 
 TEST_SETTINGS = {
     "spark.driver.memory": "3g",
@@ -46,7 +47,11 @@ def large_sample_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     data_dir = write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
-    write_revised(data_dir, odd_tables(seed=6))
+    later = odd_tables(seed=6)
+    write_revised(data_dir, later)
+    stacked = [{**row, "target_table": table} for table in GROWING_TABLES for row in later[table][::3]]
+    numbered = [{**row, "id": -n, "import_ref": f"line {n}" if n % 5 else None} for n, row in enumerate(stacked)]
+    write_delivered(data_dir, numbered)
     return data_dir
 
 

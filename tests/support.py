@@ -88,7 +88,7 @@ def bag(rows: DataFrame | Iterable[tuple], columns: str | None = None) -> Counte
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the imported tables."""
     with duckdb.connect() as connection:
-        for table in {*IMPORTED_SCHEMAS, *(name for name in REVISED_TABLES.values() if name in sql)}:
+        for table in {*IMPORTED_SCHEMAS, *re.findall(r"delivered_rows|revised_\w+", sql)}:
             path = Path(f"{data_dir}/{table}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         return connection.sql(sql).to_arrow_table()
