@@ -12,11 +12,6 @@ from lexibind.llm.templates import NAME, SLOTS, template, tokens
 from lexibind.operators.lookup import Lookup
 from lexibind.sources.scratch import stage
 
-_SHAPE = "xxhash64(slice(hashes, start, width)) as shape"
-_WHOLE_WINDOW = (
-    f"{_SHAPE}, start as start, slice(tokens, start, width) as values, slice(template, start, width) as kinds"
-)
-
 
 def find_contamination(
     docs: DataFrame,
@@ -66,15 +61,19 @@ def _leaks(
     """What was found in each contaminated text, by the text's ``digest``."""
     items = stage(_item_windows(benchmark, window, min_item_tokens))
     widths = F.lit(sorted(items.agg(F.collect_set("width")).first()[0])).cast("array<int>")
-    known_shapes = Lookup.of_keys(items, "shape")
+    shapes = Lookup.of_keys(items, "shape")
+
+    def of_known_shape(windows: DataFrame) -> DataFrame:
+        # Not a semi join: the optimiser would move that to where a window is still its words, not their hash.
+        return shapes.attach(windows, "shape", name="known", how="inner")
 
     # The pass over all documents carries only hashes. Slot values are read from the few texts with a hit.
     hashed = docs.selectExpr("xxhash64(text) as text_hash", "text")
-    everywhere = _windows(hashed, widths, _SHAPE).select("text_hash", "shape")
-    with_hits = Lookup.of_keys(known_shapes.matched(everywhere, "shape"), "text_hash")
+    everywhere = _windows(hashed, widths, window, with_values=False).select("text_hash", "shape")
+    with_hits = Lookup.of_keys(of_known_shape(everywhere), "text_hash")
     suspects = with_hits.matched(docs.select("text"), "xxhash64(text)").distinct()
-    windows = _windows(suspects.selectExpr("md5(text) as digest", "text"), widths)
-    hits = known_shapes.matched(windows, "shape").select("digest", "start", "values", _join_key().alias("key"))
+    windows = _windows(suspects.selectExpr("md5(text) as digest", "text"), widths, window)
+    hits = stage(of_known_shape(windows)).select("digest", "start", "values", _join_key().alias("key"))
     matches = Lookup(items.withColumn("key", _join_key()), "key").attach(hits, "key", name="item", how="inner")
 
     found = _covered_tokens(matches).withColumn("coverage", F.col("n_covered") / F.col("n_tokens"))
@@ -85,19 +84,27 @@ def _leaks(
     return Lookup(findings, "digest")
 
 
-def _windows(texts: DataFrame, widths: Column, fields: str = _WHOLE_WINDOW) -> DataFrame:
-    """One row with the ``fields`` of each window of each text, for every one of ``widths``.
+def _windows(texts: DataFrame, widths: Column, max_width: int, with_values: bool = True) -> DataFrame:
+    """One row per ``width`` and ``start``: the window's template as ``kinds``, its hash as ``shape``, its ``values``.
 
-    Windows are cut out before they become rows, so that no row carries its whole text.
+    Zipping shifted copies of a text cuts out all its windows before they become rows, so no row carries it whole.
     """
-    starts = "if(size(tokens) >= width, sequence(1, size(tokens) - width + 1), null)"
+    sources = {"kinds": "template", "values": "tokens"} if with_values else {"kinds": "template"}
+    offsets = range(max_width)
+    shifted = [
+        f"slice({source}, {offset + 1}, if({offset} < width, greatest(n_tokens - width + 1, 0), 0))"
+        for source in sources.values()
+        for offset in offsets
+    ]
+    members = {name: [f"zipped.`{n * max_width + offset}`" for offset in offsets] for n, name in enumerate(sources)}
     return (
         texts.withColumn("tokens", tokens("text"))
-        .withColumn("template", template("tokens"))
-        .withColumns({"hashes": F.expr("transform(template, token -> xxhash64(token))"), "n_tokens": F.size("tokens")})
+        .withColumns({"template": template("tokens"), "n_tokens": F.size("tokens")})
         .withColumn("width", F.explode(widths))
-        .selectExpr("*", f"inline(transform({starts}, start -> struct({fields})))")
-        .drop("text", "tokens", "template", "hashes")
+        .selectExpr("*", f"posexplode(arrays_zip({', '.join(shifted)})) as (start, zipped)")
+        .withColumns({name: F.slice(F.array(*fields), 1, "width") for name, fields in members.items()})
+        .withColumn("shape", F.xxhash64(*members["kinds"]))
+        .drop("text", "tokens", "template", "zipped")
     )
 
 
@@ -111,7 +118,7 @@ def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> Da
         .select("item_id", "item_digest", F.posexplode(readings).alias("reading", "text"))
         .where(F.size(tokens("text")) >= max(min_item_tokens, 1))
     )
-    return _windows(texts, F.array(F.least(F.size("tokens"), F.lit(window))))
+    return _windows(texts, F.array(F.least(F.size("tokens"), F.lit(window))), window)
 
 
 def _join_key() -> Column:
