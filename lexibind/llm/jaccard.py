@@ -30,7 +30,7 @@ from lexibind.session import shuffle_partitions
 from lexibind.sources.scratch import stage
 
 # What a row block holds on average. Below the upper limits, buckets are cut further only to use idle tasks.
-MIN_BLOCK_ROWS = 128
+MIN_BLOCK_ROWS = 48
 MAX_BLOCK_ROWS = 1024
 MAX_BLOCK_SHINGLES = 2**20
 
