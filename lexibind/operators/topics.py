@@ -24,7 +24,7 @@ def extract_diseases(topics: DataFrame, coding: Coding, where: str = "true") ->
 def mark_diseases(topics: DataFrame, coding: Coding, where: str = "true") -> DataFrame:
     """Add ``deleted``: whether ``extract_diseases`` would move the keyword."""
     name = f"if({_movable(coding, where)}, lower(original_value), null)"
-    found = coding.vocabulary.disease_by_text.attach(topics, name, name="deleted")
+    found = coding.vocabulary.disease_texts.attach(topics, name, name="deleted")
     return found.withColumn("deleted", F.isnotnull("deleted"))
 
 

@@ -94,6 +94,11 @@ class Vocabulary:
         """Lower-cased condition text to a disease ``code`` and ``term``."""
         return Lookup.smallest(self.terms("icd_terms"), "match_name", payload=["code", "term"])
 
+    @cached_property
+    def disease_texts(self) -> Lookup:
+        """The lower-cased condition texts alone."""
+        return Lookup.of_keys(self.terms("icd_terms"), "match_name")
+
     @cached_property
     def all_diseases_by_text(self) -> Lookup:
         """As ``disease_by_text``, but with every vocabulary row, so that one text can match many times."""

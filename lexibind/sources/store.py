@@ -215,15 +215,14 @@ class Release:
         def new_path() -> str:
             return f"{self._folder}/tables/{table}/{uuid.uuid4().hex}"
 
-        def needs_partitions(version: DataFrame) -> bool:
-            return "data_source_id" in rows.columns and estimated_bytes(version) >= MIN_BYTES_TO_PARTITION
-
         check_columns(rows.schema, SCHEMAS[table], table)
-        # A table's size so far foretells that of the write. One that turns out large is laid out anew.
-        if not (is_large := needs_partitions(self.read(table))):
+        is_by_source, is_first = "data_source_id" in rows.columns, not self._writes(table)
+        # A table's size so far foretells that of the write. A first one that turns out large is laid out anew.
+        is_large = is_by_source and (0 if is_first else estimated_bytes(self.read(table))) >= MIN_BYTES_TO_PARTITION
+        if not is_large:
             rows.write.parquet(path := new_path())
             rows = read_parquet(self._spark, path, rows.schema)
-        if is_large or needs_partitions(rows):
+        if is_large or (is_by_source and is_first and estimated_bytes(rows) >= MIN_BYTES_TO_PARTITION):
             _in_reading_order(table, rows).write.parquet(path := new_path(), partitionBy="data_source_id")
             rows = read_parquet(self._spark, path, rows.schema)
         self.tables[table] = [*earlier, Write(path=path, **relation)]
