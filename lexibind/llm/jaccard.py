@@ -30,10 +30,13 @@ from lexibind.session import shuffle_partitions
 from lexibind.sources.scratch import stage
 
 # What a row block holds on average. Below the upper limits, buckets are cut further only to use idle tasks.
-MIN_BLOCK_ROWS = 48
+MIN_BLOCK_ROWS = 24
 MAX_BLOCK_ROWS = 1024
 MAX_BLOCK_SHINGLES = 2**20
 
+# Tiles go to tasks by hash, so it takes several for each to even out.
+TILES_PER_TASK = 4
+
 # To prove a row too unlike all others, it is enough to look at this much more of the columns than it may miss.
 SPARE_COLUMN_PERCENT = 15
 
@@ -159,7 +162,7 @@ def _buckets(leads: DataFrame, rarest: DataFrame) -> DataFrame:
 
 def _tiles(rows: DataFrame, buckets: DataFrame) -> DataFrame:
     """Each row, once for every tile that it is part of. A tile is a ``bucket`` and two of its blocks."""
-    blocks_to_fill_tasks = math.isqrt(2 * shuffle_partitions(rows.sparkSession))
+    blocks_to_fill_tasks = math.isqrt(2 * TILES_PER_TASK * shuffle_partitions(rows.sparkSession))
     n_blocks = F.greatest(
         F.ceil(F.count("*") / MAX_BLOCK_ROWS),
         F.least(F.ceil(F.sum("n_shingles") / MAX_BLOCK_SHINGLES), F.count("*")),
