@@ -9,20 +9,23 @@ from the sizes of the sets show most of that product to be too small for a link,
    every other row alike, so one stands for all.
 4. Two similar rows must share one of their rarest shingles, how many again by size. Rows go to a bucket for
    each of those, so frequent shingles such as those of boilerplate bring no rows together.
-5. A bucket is cut into row blocks, and each pair of blocks is one tile of the product, multiplied in one task.
+5. Rows so close to one text that their sizes prove them all linked are a clique, and are counted, not compared.
+6. A bucket is cut into row blocks, and each pair of blocks is one tile of the product, multiplied in one task.
+   Tiles within the bucket's largest clique are not made.
 
-No bound loses a link. The work is linear except among near copies that are not twins, where counting links
-takes every pair; those tiles are of bounded size and spread over the whole cluster.
+No bound loses a link. The work is linear for copies, twins and cliques. Near copies whose similarity lies about
+the threshold take every pair; those tiles are of bounded size and spread over the whole cluster.
 """
 
 import math
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexibind.llm.batches import by_batch
+from lexibind.llm.cliques import clique_links
 from lexibind.llm.overlaps import TILE_LINKS, link_tile, shingle_sets
 from lexibind.operators.components import star_edges, with_component
 from lexibind.operators.lookup import LargeLookup, Lookup
@@ -67,8 +70,10 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80)
     rarest = stage(_rarest_shingles(rows))
     twins = stage(_twins(rows, rarest, min_percent))
     leads = twins.where("doc_id = lead_id").selectExpr("doc_id", "n_shingles", "all_copies as copies")
-    links = stage(_multiply(_tiles(rows, stage(_buckets(leads, rarest))), min_percent))
-    return _report(members, classes, twins, links)
+    buckets = stage(_buckets(leads, rarest))
+    proven = stage(clique_links(rows, buckets, min_percent))
+    multiplied = stage(_multiply(_tiles(rows, _seats(buckets, proven)), min_percent))
+    return _report(members, classes, twins, proven.unionByName(multiplied))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
@@ -160,24 +165,53 @@ def _buckets(leads: DataFrame, rarest: DataFrame) -> DataFrame:
     return holders.toDF("doc_id", "bucket").distinct().join(leads, "doc_id")
 
 
-def _tiles(rows: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Each row, once for every tile that it is part of. A tile is a ``bucket`` and two of its blocks."""
-    blocks_to_fill_tasks = math.isqrt(2 * TILES_PER_TASK * shuffle_partitions(rows.sparkSession))
-    n_blocks = F.greatest(
-        F.ceil(F.count("*") / MAX_BLOCK_ROWS),
-        F.least(F.ceil(F.sum("n_shingles") / MAX_BLOCK_SHINGLES), F.count("*")),
-        F.least(F.ceil(F.count("*") / MIN_BLOCK_ROWS), F.lit(blocks_to_fill_tasks)),
+def _seats(buckets: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Per row, its ``clique`` and its ``seats``: in each bucket, its ``own`` block and how many blocks that meets.
+
+    The bucket's largest clique fills the inner blocks, which are numbered last and meet only the outer ones.
+    A row outside all cliques counts as one of its own.
+    """
+    placed = buckets.join(cliques, "doc_id", "left").withColumn("clique", F.coalesce("root_id", "doc_id"))
+    n_outer, n_inner = F.coalesce("blocks.n_outer", F.lit(1)), F.coalesce("blocks.n_inner", F.lit(0))
+    is_inner, lot = F.col("clique") == F.col("blocks.clique"), F.xxhash64("doc_id")
+    seat = F.struct(
+        "bucket",
+        F.when(is_inner, n_outer + F.pmod(lot, n_inner)).otherwise(F.pmod(lot, n_outer)).alias("own"),
+        F.when(is_inner, n_outer).otherwise(n_outer + n_inner).alias("n_met"),
     )
-    sized = buckets.groupBy("bucket").agg(n_blocks.alias("n"))
-    cut = Lookup(sized.where("n > 1"), "bucket").attach(buckets, "bucket", name="blocks")
-    seat = F.struct("bucket", F.coalesce("blocks.n", F.lit(1)).alias("n_blocks"))
-    seats = cut.groupBy("doc_id", "copies").agg(F.sort_array(F.collect_list(seat)).alias("seats"))
+    cut = _blocks(placed).attach(placed, "bucket", name="blocks").where(n_outer > 0)
+    return cut.groupBy("doc_id", "copies", "clique").agg(F.sort_array(F.collect_list(seat)).alias("seats"))
+
+
+def _blocks(placed: DataFrame) -> Lookup:
+    """Per bucket that is not just one outer block: its largest ``clique``, if any, ``n_inner`` and ``n_outer``."""
+    blocks_to_fill_tasks = math.isqrt(2 * TILES_PER_TASK * shuffle_partitions(placed.sparkSession))
+
+    def n_blocks(n_rows: Column, n_shingles: Column) -> Column:
+        return F.greatest(
+            F.ceil(n_rows / MAX_BLOCK_ROWS),
+            F.least(F.ceil(n_shingles / MAX_BLOCK_SHINGLES), n_rows),
+            F.least(F.ceil(n_rows / MIN_BLOCK_ROWS), F.lit(blocks_to_fill_tasks)),
+        )
+
+    sizes = ["n_rows", "n_shingles"]
+    totals = [F.sum(name).alias(name) for name in sizes]
+    largest = F.max(F.when(F.col("n_rows") > 1, F.struct(*sizes, "clique"))).alias("largest")
+    per_clique = placed.withColumn("n_rows", F.lit(1)).groupBy("bucket", "clique").agg(*totals)
+    inner = [F.coalesce(f"largest.{name}", F.lit(0)) for name in sizes]
+    outer = [F.col(name) - part for name, part in zip(sizes, inner, strict=True)]
+    counts = [n_blocks(*inner).alias("n_inner"), n_blocks(*outer).alias("n_outer")]
+    sized = per_clique.groupBy("bucket").agg(*totals, largest).select("bucket", "largest.clique", *counts)
+    return Lookup(sized.where("n_inner > 0 or n_outer > 1"), "bucket")
+
+
+def _tiles(rows: DataFrame, seats: DataFrame) -> DataFrame:
+    """Each row, once for every tile that it is part of. A tile is a ``bucket`` and two of its blocks."""
     return (
         rows.drop("copies")
         .join(seats.hint("merge"), "doc_id")
         .selectExpr("*", "posexplode(seats) as (turn, seat)")
-        .selectExpr("*", "pmod(xxhash64(doc_id), seat.n_blocks) as own")
-        .selectExpr("*", "explode(sequence(0, seat.n_blocks - 1)) as other")
+        .selectExpr("*", "seat.own", "explode(sequence(0, seat.n_met - 1)) as other")
         .selectExpr(
             "seat.bucket",
             "least(own, other) as left_block",
@@ -185,7 +219,7 @@ def _tiles(rows: DataFrame, buckets: DataFrame) -> DataFrame:
             "own <= other as is_left",
             "own >= other as is_right",
             "slice(seats.bucket, 1, turn) as earlier_buckets",
-            *("doc_id", "n_shingles", "copies", "shingles"),
+            *("doc_id", "clique", "n_shingles", "copies", "shingles"),
         )
     )
 

@@ -94,7 +94,8 @@ def link_tile(tile: pa.Table, min_percent: int) -> pa.Table:
     """Multiply the two row blocks of a tile, and sum up the pairs that are similar enough.
 
     No pair leaves the task. Each linked document gets one row, with its number of links and the smallest id
-    that it reaches within the tile. A pair that also meets in an earlier bucket is left to that one.
+    that it reaches within the tile. A pair that also meets in an earlier bucket is left to that one, and a
+    pair within a clique is counted already.
     """
     left = tile.filter(tile["is_left"])
     right = tile.filter(tile["is_right"])
@@ -102,6 +103,7 @@ def link_tile(tile: pa.Table, min_percent: int) -> pa.Table:
     overlaps = product(Incidence.of(left["shingles"]), Incidence.of(right["shingles"]))
     sizes = np.add.outer(left["n_shingles"].to_numpy(), right["n_shingles"].to_numpy())
     is_link = (100 + min_percent) * overlaps >= min_percent * sizes
+    is_link &= np.not_equal.outer(left["clique"].to_numpy(), right["clique"].to_numpy())
     is_link &= product(Incidence.of(left["earlier_buckets"]), Incidence.of(right["earlier_buckets"])) == 0
     if len(left) + len(right) > len(tile):
         is_link &= np.less.outer(left_ids, right_ids)

@@ -74,6 +74,36 @@ def test_a_vast_group_from_one_template_is_not_compared_pair_by_pair(spark):
     assert bag(outcomes) == bag([(0, 59_999, 60_000)])
 
 
+def edited_copies(n_copies: int, max_edits: int, seed: int) -> list[str]:
+    """Copies of one text of 200 words, each with words replaced at random places."""
+    draw, original, texts = random.Random(seed), prose(200, seed).split(), []
+    for _ in range(n_copies):
+        words = list(original)
+        for _ in range(draw.randint(1, max_edits)):
+            words[draw.randrange(len(words))] = f"edit{draw.randrange(20)}"
+        texts.append(" ".join(words))
+    return texts
+
+
+def test_cliques_and_the_rows_around_them_equal_brute_force(spark):
+    texts = edited_copies(250, max_edits=6, seed=1) + edited_copies(80, max_edits=3, seed=2)
+    texts += texts[::7]
+    assert bag(jaccard_join(documents(spark, texts))) == bag(brute_force(texts, 5, 80))
+
+
+def test_lightly_edited_copies_are_counted_without_any_tile(spark, monkeypatch):
+    tile_rows, multiply = [], jaccard._multiply
+
+    def counting(tiles, min_percent):
+        tile_rows.append(tiles.count())
+        return multiply(tiles, min_percent)
+
+    monkeypatch.setattr(jaccard, "_multiply", counting)
+    joined = jaccard_join(documents(spark, edited_copies(5000, max_edits=2, seed=3)))
+    assert bag(joined.groupBy("component_id", "n_links").count()) == bag([(0, 4999, 5000)])
+    assert tile_rows == [0]
+
+
 def test_sample_corpus_equals_sql(spark, sample_dir):
     columns, expected = sql_rows(SIMILAR_DOCUMENT_GROUPS, sample_dir)
     assert bag(link_similar_documents(spark, sample_dir), columns) == bag(expected)
