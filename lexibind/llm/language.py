@@ -29,13 +29,17 @@ STEPS_PER_UNIT = 25
 # So many windows go through the network together, which bounds its memory for a text of any length.
 WINDOWS_AT_ONCE = 2048
 
+# In UTF-8, a character beyond ASCII begins with one of these bytes, which roughly tells its script.
+LEAD_BYTES = range(0xC2, 0xF5)
+
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A trained network and the languages that its labels stand for."""
+    """A trained network, the languages that its labels stand for, and the lead bytes that it never saw."""
 
     languages: tuple[str, ...]
     network: Network
+    foreign_bytes: tuple[int, ...] = ()
 
     @classmethod
     def fit(
@@ -60,12 +64,14 @@ class LanguageIdentifier:
         languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
         windows, _ = _cut(sample["window"].to_pylist())
         units = units or max(MIN_UNITS, UNITS_PER_LANGUAGE * len(languages))
-        return cls(tuple(languages), train(windows, labels, units, steps or STEPS_PER_UNIT * units, seed))
+        network = train(windows, labels, units, steps or STEPS_PER_UNIT * units, seed)
+        return cls(tuple(languages), network, tuple(np.setdiff1d(LEAD_BYTES, windows).tolist()))
 
     def predict(self, text: str) -> Column:
         """A struct of ``lang_pred``, the likeliest language of the whole text, and ``score``, its probability.
 
         A text that is null or has no letter is ``und`` with score 0. Ties go to the first language by name.
+        The network can only guess at a script that it never saw, so such characters lower the score by their share.
         """
         return by_batch(self._pool, "lang_pred string, score double", F.when(_has_letter(text), F.col(text)))
 
@@ -83,13 +89,17 @@ class LanguageIdentifier:
             yield some, self.network.probabilities(windows[some]) * (windows[some].T != PADDING)[:, None]
 
     def _pool(self, texts: pa.Array) -> pa.Array:
-        windows, owners = _cut(_utf8(texts))
+        encoded = _utf8(texts)
+        windows, owners = _cut(encoded)
         sums = np.zeros((len(texts), len(self.languages)))
         for some, probabilities in self._label(windows):
             np.add.at(sums, owners[some], probabilities.sum(axis=0).T)
         totals = sums.sum(axis=1)
         languages = np.where(totals > 0, np.array(self.languages, object)[sums.argmax(axis=1)], UNDETERMINED)
         scores = np.divide(sums.max(axis=1), totals, out=np.zeros(len(texts)), where=languages != UNDETERMINED)
+        foreign = bytes(self.foreign_bytes)
+        n_foreign = np.array([len(text) - len(text.translate(None, foreign)) for text in encoded])
+        scores *= 1 - n_foreign / np.maximum(pc.utf8_length(texts).fill_null(0).to_numpy(), 1)
         return struct_array(lang_pred=pa.array(languages, pa.string()), score=scores.round(4))
 
     def _runs(self, texts: pa.Array) -> pa.Array:

@@ -82,6 +82,12 @@ def test_filter_keeps_rows_unchanged(spark, identifier):
     assert keep_identified(docs.limit(0), identifier).count() == 0
 
 
+def test_filter_drops_unlearned_scripts_but_not_a_quoted_word(spark, identifier):
+    scripts = ["да но ви ку", "的 是 在 有", "κα το μι νε", "ال من في"]
+    texts = [f"{prose(40, 1, SYLLABLES['aa'])} “да” 🙂", *(prose(40, 1, syllables) for syllables in scripts)]
+    assert bag(keep_identified(documents(spark, texts), identifier), "doc_id") == bag([(0,)])
+
+
 def test_nothing_to_learn_from(spark):
     blank = LanguageIdentifier.fit(frame(spark, "text string, lang string", []))
     assert tuple(documents(spark, ["words"]).select(blank.predict("text")).first()[0]) == ("und", 0.0)
