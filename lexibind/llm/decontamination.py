@@ -12,6 +12,9 @@ from lexibind.llm.templates import NAME, SLOTS, template, tokens
 from lexibind.operators.lookup import Lookup
 from lexibind.sources.scratch import stage
 
+# A window that more items have is stock wording, such as an instruction. That picks its join, and drops no match.
+MAX_ITEMS_PER_WINDOW = 16
+
 
 def find_contamination(
     docs: DataFrame,
@@ -31,6 +34,7 @@ def find_contamination(
     For the one with most tokens covered, ties going to the smallest id, ``item_id`` and ``coverage`` follow,
     and ``reparameterised`` tells whether a slot holds another value. Null and empty texts are clean, and null
     or empty items match nothing. The verdict rests on the text alone, so null and repeated ids do no harm.
+    Where many items are found by nothing but the same stock wording, the shortest stands for them all.
     """
     leaks = _leaks(docs, benchmark, window, min_tokens, min_coverage, min_item_tokens)
     return leaks.attach(docs.selectExpr("doc_id", "md5(text) as digest"), "digest", name="leak").selectExpr(
@@ -74,7 +78,7 @@ def _leaks(
     suspects = with_hits.matched(docs.select("text"), "xxhash64(text)").distinct()
     windows = _windows(suspects.selectExpr("md5(text) as digest", "text"), widths, window)
     hits = stage(of_known_shape(windows)).select("digest", "start", "values", _join_key().alias("key"))
-    matches = Lookup(items.withColumn("key", _join_key()), "key").attach(hits, "key", name="item", how="inner")
+    matches = _matches(hits, items.withColumn("key", _join_key()))
 
     found = _covered_tokens(matches).withColumn("coverage", F.col("n_covered") / F.col("n_tokens"))
     leaked = found.where((F.col("n_covered") >= min_tokens) | (F.col("coverage") >= min_coverage))
@@ -128,6 +132,43 @@ def _join_key() -> Column:
     return F.when(3 * n_slots > 2 * F.col("width"), values).otherwise(F.col("shape"))
 
 
+def _matches(hits: DataFrame, items: DataFrame) -> DataFrame:
+    """The windows of texts, each with the windows of an ``item`` that have its key.
+
+    Joining stock wording directly would pair every text that has it with every such item. It is joined only
+    for the items that a text meets in another window too, and for one stand-in that answers for all the rest.
+    """
+
+    def joined(windows: DataFrame, *keys: str) -> DataFrame:
+        return Lookup(windows, *keys).attach(hits, *keys, name="item", how="inner")
+
+    holders = items.groupBy("key").agg(F.count_distinct("item_digest").alias("n_items"))
+    frequent = stage(holders.where(F.col("n_items") > MAX_ITEMS_PER_WINDOW).select("key"))
+    if frequent.isEmpty():
+        return joined(items, "key")
+    stock_keys, reading = Lookup(frequent, "key"), ["item_digest", "reading"]
+    stock = stage(stock_keys.matched(items, "key"))
+    by_own_wording = stage(joined(stock_keys.unmatched(items, "key"), "key"))
+    met = by_own_wording.select("digest", "item.item_digest", "item.reading").distinct()
+    asked = Lookup(stock, *reading).attach(met, *reading, name="stock", how="inner").select("*", "stock.*")
+    by_stock_wording = joined(asked.select("digest", *items.columns), "digest", "key")
+    return by_own_wording.unionByName(by_stock_wording).unionByName(joined(_stand_ins(stock), "key"))
+
+
+def _stand_ins(stock: DataFrame) -> DataFrame:
+    """Of items with the same ``stock`` windows, equally spaced, those of the shortest, as a reading of their own.
+
+    They cover as many tokens of it as of the others, and no smaller a share, so it is found whenever one is.
+    """
+    reading = ["item_digest", "reading"]
+    shortest_first = ["n_tokens", "item_id", *reading]
+    windows = F.sort_array(F.collect_list(F.struct("start", F.xxhash64("values").alias("wording")))).alias("windows")
+    likeness = F.expr("xxhash64(transform(windows, one -> (one.start - windows[0].start, one.wording)))")
+    alike = stock.groupBy(*shortest_first).agg(windows).groupBy(likeness)
+    shortest = alike.agg(F.min(F.struct(*shortest_first)).alias("item")).select("item.*")
+    return Lookup.of_keys(shortest, *reading).matched(stock, *reading).withColumn("reading", -1 - F.col("reading"))
+
+
 def _covered_tokens(matches: DataFrame) -> DataFrame:
     """Per text and reading of an item, the number of the item's tokens that lie in a consistent window.
 

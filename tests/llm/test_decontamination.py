@@ -2,6 +2,7 @@
 
 import pytest
 
+from lexibind.llm import decontamination
 from lexibind.llm.decontamination import drop_contaminated, find_contamination
 from lexibind.llm.jobs import flag_benchmark_leaks
 from lexibind.llm.templates import template, tokens
@@ -83,6 +84,24 @@ def test_nulls_repeats_long_texts_and_clashing_columns(spark, no_broadcasts):
     assert bag(kept) == bag((*row, 5, 6) for row in clean)
 
 
+def test_stock_wording_gives_the_same_verdicts_without_pairing_all_texts_and_items(spark, monkeypatch):
+    brief, lengthy = prose(10, 1000), prose(15, 1001)
+    items = [f"{opening} {prose(12, n)}" for n, opening in enumerate([brief, lengthy] * 100)]
+    straddling = " ".join(items[4].split()[:13])
+    texts = [items[2], items[7], straddling, lengthy, *(f"{brief} {prose(20, n)}" for n in range(300, 400))]
+    n_matches, cover = [], decontamination._covered_tokens
+
+    def counting(matches):
+        n_matches.append(matches.count())
+        return cover(matches)
+
+    monkeypatch.setattr(decontamination, "_covered_tokens", counting)
+    found = by_id(find_contamination(documents(spark, texts), frame(spark, BENCHMARK, enumerate(items))))
+    leaks = {doc_id: (row.item_id, row.coverage) for doc_id, row in found.items() if row.contaminated}
+    assert leaks == {0: (2, 1.0), 1: (7, 1.0), 2: (4, 13 / 22), 3: (1, 15 / 27)}
+    assert n_matches[0] < 10 * len(texts)
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), frame(spark, BENCHMARK, ITEMS)).count() == 0
     unchecked = find_contamination(documents(spark, [ITEMS[0][1]]), frame(spark, BENCHMARK, []))
