@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexibind.operators.lookup import Lookup
@@ -31,6 +31,19 @@ class ChatTemplate:
             text = F.replace(text, F.lit(marker), F.lit(f"{marker[0]} {marker[1:]}"))
         return text
 
+    def header(self, speaker: Column) -> Column:
+        """The header of a speaker who is not the assistant."""
+        name = self.defuse(F.regexp_replace(speaker, r"\s+", "_"))
+        return F.when(speaker == SYSTEM, self.system_header).otherwise(F.format_string(self.user_header, name))
+
+    def body(self, content: Column) -> Column:
+        """What a model writes for a turn: its content and the closing marker."""
+        return F.concat(self.defuse(content), F.lit(self.closing))
+
+    def render(self, header: Column, body: Column) -> Column:
+        """A whole turn."""
+        return F.concat(F.lit(self.opening), header, F.lit("\n"), body, F.lit("\n"))
+
 
 def rotate_perspectives(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_chars: int = 1_000_000
@@ -57,22 +70,22 @@ def rotate_perspectives(
         F.when(F.col("role").rlike(r"\S"), F.col("role")).otherwise(UNKNOWN_SPEAKER).alias("speaker"),
         F.coalesce("text", F.lit("")).alias("content"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct(*rows.columns[1:])))
-    parts = _with_part(rows, part_chars).repartition("conv_id", "part").groupBy("conv_id", "part")
-    views = (
-        parts.agg(in_order.alias("turns"))
-        .selectExpr("conv_id", "part", "filter(turns, (turn, i) -> not turn <=> get(turns, i - 1)) as turns")
-        .withColumn("speaker", F.explode(F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)))
-        .withColumn("turns", F.transform("turns", lambda turn: _render(turn, F.col("speaker"), template)))
-    )
+    dialogues = _dialogues(_with_part(rows, part_chars), rows.columns[1:], template)
+    views = dialogues.withColumn("speaker", F.explode("speakers"))
+
+    def render(turn: Column) -> Column:
+        header = F.when(turn["speaker"] == F.col("speaker"), template.assistant_header).otherwise(turn["header"])
+        return template.render(header, turn["body"])
+
+    own_turns = F.filter("turns", lambda turn: turn["speaker"] == F.col("speaker"))
     return views.select(
         "conv_id",
         "part",
         "speaker",
-        F.array_join("turns.text", "").alias("text"),
-        _loss_spans(F.col("turns")).alias("loss_spans"),
+        F.array_join(F.transform("turns", render), "").alias("text"),
+        _loss_spans(own_turns, template).alias("loss_spans"),
         F.size("turns").alias("n_turns"),
-        F.aggregate("turns.learned", F.lit(0), lambda total, chars: total + chars).alias("n_loss_chars"),
+        F.aggregate(own_turns, F.lit(0), lambda total, turn: total + F.length(turn["body"])).alias("n_loss_chars"),
     )
 
 
@@ -87,26 +100,27 @@ def _with_part(rows: DataFrame, part_chars: int) -> DataFrame:
     return overlong.unmatched(rows, "conv_id").withColumn("part", F.lit(0).cast("bigint")).unionByName(cut)
 
 
-def _render(turn: Column, assistant: Column, template: ChatTemplate) -> Column:
-    """A turn's ``text``, and how many code points of it are ``learned``, which end just before its last."""
-    is_own = turn["speaker"] == assistant
-    name = template.defuse(F.regexp_replace(turn["speaker"], r"\s+", "_"))
-    header = (
-        F.when(is_own, template.assistant_header)
-        .when(turn["speaker"] == SYSTEM, template.system_header)
-        .otherwise(F.format_string(template.user_header, name))
+def _dialogues(rows: DataFrame, order: list[str], template: ChatTemplate) -> DataFrame:
+    """Per part, its ``speakers`` and its ``turns``, each with the place of its ``end`` if nobody were the assistant."""
+    part = ["conv_id", "part"]
+    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_order = F.sort_array(F.collect_list(F.struct("end", "speaker", "header", "body")))
+    return (
+        rows.repartition(*part)
+        .distinct()
+        .withColumns({"header": template.header(F.col("speaker")), "body": template.body(F.col("content"))})
+        .withColumn("end", F.sum(F.length(template.render(F.col("header"), F.col("body")))).over(so_far))
+        .groupBy(*part)
+        .agg(in_order.alias("turns"), F.array_remove(F.collect_set("speaker"), SYSTEM).alias("speakers"))
     )
-    body = F.concat(template.defuse(turn["content"]), F.lit(template.closing))
-    text = F.concat(F.lit(template.opening), header, F.lit("\n"), body, F.lit("\n"))
-    return F.struct(text.alias("text"), F.when(is_own, F.length(body)).otherwise(0).alias("learned"))
 
 
-def _loss_spans(rendered: Column) -> Column:
-    def advance(so_far: Column, turn: Column) -> Column:
-        offset = so_far["offset"] + F.length(turn["text"])
-        span = F.struct((offset - 1 - turn["learned"]).alias("start"), (offset - 1).alias("end"))
-        spans = F.when(turn["learned"] > 0, F.array_append(so_far["spans"], span)).otherwise(so_far["spans"])
-        return F.struct(offset.alias("offset"), spans.alias("spans"))
+def _loss_spans(own_turns: Column, template: ChatTemplate) -> Column:
+    """Each of a speaker's headers that becomes the assistant's moves all later text by the same amount."""
+
+    def span(turn: Column, n_earlier: Column) -> Column:
+        moved = (n_earlier + 1) * (len(template.assistant_header) - F.length(turn["header"]))
+        end = (turn["end"] + moved - 1).cast("int")
+        return F.struct((end - F.length(turn["body"])).alias("start"), end.alias("end"))
 
-    nothing = F.struct(F.lit(0), F.array()).cast("struct<offset: int, spans: array<struct<start: int, end: int>>>")
-    return F.aggregate(rendered, nothing, advance)["spans"]
+    return F.transform(own_turns, span)
