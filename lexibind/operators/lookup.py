@@ -8,7 +8,7 @@ partitions.
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexibind.functions.measures import smallest_row
@@ -120,12 +120,18 @@ def _salt(
         hot = _frequent_hashes(rows, row_key, min_share=0.5 / salts)
         row_is_hot, entry_is_hot = F.expr(_hash_of(row_key)).isin(hot), F.expr(_hash_of(entry_key)).isin(hot)
     # The salt comes from the row's content, so a retried task sends each row where its first attempt did.
-    identity = [column for column in ("id", "origin_id") if column in rows.columns] or rows.columns
-    salt = F.when(row_is_hot, F.pmod(F.xxhash64(*identity), salts)).otherwise(0)
+    salt = F.when(row_is_hot, F.pmod(F.xxhash64(_identity(rows)), salts)).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(entry_is_hot, salts - 1).otherwise(0))
     return rows.withColumn("_salt", salt), entries.withColumn("_lookup_salt", F.explode(all_salts))
 
 
+def _identity(rows: DataFrame) -> Column:
+    """What tells the rows apart: their ids, or else all they hold. Spark hashes maps and variants only as text."""
+    columns = [column for column in ("id", "origin_id") if column in rows.columns] or ["*"]
+    types = rows.select(columns).schema.simpleString()
+    return F.struct(*columns).cast("string") if "map<" in types or "variant" in types else F.struct(*columns)
+
+
 def _frequent_hashes(rows: DataFrame, key: Sequence[str], min_share: float) -> list[int]:
     sample = rows.selectExpr(f"{_hash_of(key)} as key_hash").sample(KEY_SAMPLE_FRACTION, seed=0)
     counts = sample.rollup("key_hash").count()

@@ -43,6 +43,13 @@ def test_a_key_with_half_of_all_rows_is_spread_evenly(spark, no_broadcasts, hot_
         assert largest_partition_share(joined) < 0.06
 
 
+@pytest.mark.parametrize("extra", ["map('a', id) as tags", "struct(parse_json('[1]')) as nested", "id as `meta.url`"])
+def test_rows_with_any_further_column_can_be_salted(spark, no_broadcasts, extra):
+    rows = spark.range(2000).selectExpr("id % 2 as wanted", extra)
+    found = Lookup(spark.range(1).toDF("key"), "key").matched(rows, "wanted")
+    assert (found.columns, found.count()) == (rows.columns, 1000)
+
+
 def test_an_exploded_lookup_is_measured_before_it_is_broadcast(spark):
     entries = spark.range(1).select(F.explode(F.sequence(F.lit(1), F.lit(10_000))).alias("key"))
     for limit, join in [("100000", "SortMergeJoin"), ("10000000", "BroadcastHashJoin")]:
