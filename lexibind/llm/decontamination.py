@@ -12,9 +12,13 @@ from lexibind.llm.templates import NAME, SLOTS, template, tokens
 from lexibind.operators.lookup import Lookup
 from lexibind.sources.scratch import stage
 
-# A window that more items have is stock wording, such as an instruction. That picks its join, and drops no match.
+# A window that more items have is stock wording, such as an instruction or a template from which many questions
+# were made. That picks its join, and drops no match.
 MAX_ITEMS_PER_WINDOW = 16
 
+# The columns that name one item as it is read in one letter case.
+READING = ("item_digest", "reading")
+
 
 def find_contamination(
     docs: DataFrame,
@@ -31,10 +35,12 @@ def find_contamination(
     ``min_item_tokens`` is too common a phrase to look for.
 
     The columns are ``doc_id``, ``contaminated``, and ``n_items``, the number of different item texts found.
-    For the one with most tokens covered, ties going to the smallest id, ``item_id`` and ``coverage`` follow,
-    and ``reparameterised`` tells whether a slot holds another value. Null and empty texts are clean, and null
-    or empty items match nothing. The verdict rests on the text alone, so null and repeated ids do no harm.
-    Where many items are found by nothing but the same stock wording, the shortest stands for them all.
+    For the one with most tokens covered, ``item_id`` and ``coverage`` follow, and ``reparameterised`` tells
+    whether a slot holds another value. Ties go to an item with its own values, then to the smallest id. Where
+    many items are found by nothing but the same stock wording or template, the shortest stands for them all.
+
+    Null and empty texts are clean, and null or empty items match nothing. The verdict rests on the text alone,
+    so null and repeated ids do no harm.
     """
     leaks = _leaks(docs, benchmark, window, min_tokens, min_coverage, min_item_tokens)
     return leaks.attach(docs.selectExpr("doc_id", "md5(text) as digest"), "digest", name="leak").selectExpr(
@@ -82,7 +88,7 @@ def _leaks(
 
     found = _covered_tokens(matches).withColumn("coverage", F.col("n_covered") / F.col("n_tokens"))
     leaked = found.where((F.col("n_covered") >= min_tokens) | (F.col("coverage") >= min_coverage))
-    best = F.min(F.struct(-F.col("n_covered"), "item_id", "reparameterised", "coverage")).alias("best")
+    best = F.min(F.struct(-F.col("n_covered"), "reparameterised", "item_id", "coverage")).alias("best")
     per_text = leaked.groupBy("digest").agg(F.count_distinct("item_digest").alias("n_items"), best)
     findings = per_text.select("digest", "n_items", "best.item_id", "best.coverage", "best.reparameterised")
     return Lookup(findings, "digest")
@@ -128,45 +134,66 @@ def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> Da
 def _join_key() -> Column:
     """A window that is mostly slots, as in a table of figures, says little: it must match in its values too."""
     n_slots = F.size(F.filter("kinds", lambda token: token.isin(SLOTS)))
-    values = F.xxhash64(F.transform("values", F.lower))
-    return F.when(3 * n_slots > 2 * F.col("width"), values).otherwise(F.col("shape"))
+    return F.when(3 * n_slots > 2 * F.col("width"), _wording()).otherwise(F.col("shape"))
+
+
+def _wording() -> Column:
+    """The hash of a window with its slots filled."""
+    return F.xxhash64(F.transform("values", F.lower))
 
 
 def _matches(hits: DataFrame, items: DataFrame) -> DataFrame:
     """The windows of texts, each with the windows of an ``item`` that have its key.
 
     Joining stock wording directly would pair every text that has it with every such item. It is joined only
-    for the items that a text meets in another window too, and for one stand-in that answers for all the rest.
+    for the items that a text also meets in a rarer window, or with rare values in its slots, and for stand-ins
+    that answer for all the rest.
     """
 
     def joined(windows: DataFrame, *keys: str) -> DataFrame:
         return Lookup(windows, *keys).attach(hits, *keys, name="item", how="inner")
 
-    holders = items.groupBy("key").agg(F.count_distinct("item_digest").alias("n_items"))
-    frequent = stage(holders.where(F.col("n_items") > MAX_ITEMS_PER_WINDOW).select("key"))
+    frequent = stage(_stock_keys(items))
     if frequent.isEmpty():
         return joined(items, "key")
-    stock_keys, reading = Lookup(frequent, "key"), ["item_digest", "reading"]
+    stock_keys = Lookup(frequent, "key")
     stock = stage(stock_keys.matched(items, "key"))
     by_own_wording = stage(joined(stock_keys.unmatched(items, "key"), "key"))
-    met = by_own_wording.select("digest", "item.item_digest", "item.reading").distinct()
-    asked = Lookup(stock, *reading).attach(met, *reading, name="stock", how="inner").select("*", "stock.*")
+    met = by_own_wording.select("digest", "item.item_digest", "item.reading").union(_quoted(hits, stock)).distinct()
+    asked = Lookup(stock, *READING).attach(met, *READING, name="stock", how="inner").select("*", "stock.*")
     by_stock_wording = joined(asked.select("digest", *items.columns), "digest", "key")
     return by_own_wording.unionByName(by_stock_wording).unionByName(joined(_stand_ins(stock), "key"))
 
 
+def _stock_keys(windows: DataFrame) -> DataFrame:
+    holders = windows.groupBy("key").agg(F.count_distinct("item_digest").alias("n_items"))
+    return holders.where(F.col("n_items") > MAX_ITEMS_PER_WINDOW).select("key")
+
+
+def _quoted(hits: DataFrame, stock: DataFrame) -> DataFrame:
+    """Each text with the items of which it has a ``stock`` window, filled with values that few items have there."""
+    filled = stock.select(*READING, _wording().alias("key")).distinct()
+    rare = Lookup(Lookup(_stock_keys(filled), "key").unmatched(filled, "key"), "key")
+    quotes = rare.attach(hits.select("digest", _wording().alias("key")), "key", name="item", how="inner")
+    return quotes.select("digest", "item.*")
+
+
 def _stand_ins(stock: DataFrame) -> DataFrame:
-    """Of items with the same ``stock`` windows, equally spaced, those of the shortest, as a reading of their own.
+    """Of items with like ``stock`` windows, those of the shortest, as a reading of their own.
 
-    They cover as many tokens of it as of the others, and no smaller a share, so it is found whenever one is.
+    Windows are alike if they have the same keys, equally spaced, and repeat a value in the same slots. Whatever
+    the values, a text then covers as many tokens of the shortest item as of the others, and no smaller a share,
+    so that one is found whenever any is.
     """
-    reading = ["item_digest", "reading"]
-    shortest_first = ["n_tokens", "item_id", *reading]
-    windows = F.sort_array(F.collect_list(F.struct("start", F.xxhash64("values").alias("wording")))).alias("windows")
-    likeness = F.expr("xxhash64(transform(windows, one -> (one.start - windows[0].start, one.wording)))")
-    alike = stock.groupBy(*shortest_first).agg(windows).groupBy(likeness)
+    shortest_first = ["n_tokens", "item_id", *READING]
+    start = F.col("start") - F.min("start").over(Window.partitionBy(*READING))
+    placed = stock.withColumn("start", start).selectExpr("*", "posexplode(arrays_zip(kinds, values)) as (at, token)")
+    same_value = Window.partitionBy(*READING, "token.kinds", F.lower("token.values"))
+    linked = placed.withColumn("first_use", F.min(F.col("start") + F.col("at")).over(same_value))
+    likeness = F.bit_xor(F.xxhash64("start", "key", "at", "token.kinds", "first_use")).alias("likeness")
+    alike = linked.groupBy(*shortest_first).agg(likeness).groupBy("likeness")
     shortest = alike.agg(F.min(F.struct(*shortest_first)).alias("item")).select("item.*")
-    return Lookup.of_keys(shortest, *reading).matched(stock, *reading).withColumn("reading", -1 - F.col("reading"))
+    return Lookup.of_keys(shortest, *READING).matched(stock, *READING).withColumn("reading", -1 - F.col("reading"))
 
 
 def _covered_tokens(matches: DataFrame) -> DataFrame:

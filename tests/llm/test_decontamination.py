@@ -50,6 +50,19 @@ def verdicts(spark):
     return {name: rows[number] for number, name in enumerate(CASES)}
 
 
+@pytest.fixture
+def n_matches(monkeypatch) -> list[int]:
+    """For each search so far, the number of pairs of windows that it has joined."""
+    counts, cover = [], decontamination._covered_tokens
+
+    def counting(matches):
+        counts.append(matches.count())
+        return cover(matches)
+
+    monkeypatch.setattr(decontamination, "_covered_tokens", counting)
+    return counts
+
+
 @pytest.mark.parametrize("name", CASES)
 def test_planted_cases(name, verdicts):
     _, item_id, reparameterised = CASES[name]
@@ -84,24 +97,40 @@ def test_nulls_repeats_long_texts_and_clashing_columns(spark, no_broadcasts):
     assert bag(kept) == bag((*row, 5, 6) for row in clean)
 
 
-def test_stock_wording_gives_the_same_verdicts_without_pairing_all_texts_and_items(spark, monkeypatch):
+def test_stock_wording_gives_the_same_verdicts_without_pairing_all_texts_and_items(spark, n_matches):
     brief, lengthy = prose(10, 1000), prose(15, 1001)
     items = [f"{opening} {prose(12, n)}" for n, opening in enumerate([brief, lengthy] * 100)]
     straddling = " ".join(items[4].split()[:13])
     texts = [items[2], items[7], straddling, lengthy, *(f"{brief} {prose(20, n)}" for n in range(300, 400))]
-    n_matches, cover = [], decontamination._covered_tokens
-
-    def counting(matches):
-        n_matches.append(matches.count())
-        return cover(matches)
-
-    monkeypatch.setattr(decontamination, "_covered_tokens", counting)
     found = by_id(find_contamination(documents(spark, texts), frame(spark, BENCHMARK, enumerate(items))))
     leaks = {doc_id: (row.item_id, row.coverage) for doc_id, row in found.items() if row.contaminated}
     assert leaks == {0: (2, 1.0), 1: (7, 1.0), 2: (4, 13 / 22), 3: (1, 15 / 27)}
     assert n_matches[0] < 10 * len(texts)
 
 
+def test_of_items_from_one_template_the_one_that_is_quoted_is_named(spark):
+    items = [QUESTION.format("Ann", "Bob", "Ann", "Bob", f"{n} km", "9 km") for n in range(3)]
+    found = find_contamination(documents(spark, items), frame(spark, BENCHMARK, enumerate(items)))
+    assert bag(found, "doc_id item_id reparameterised") == bag((n, n, False) for n in range(3))
+
+
+def test_a_large_family_of_items_gives_the_verdicts_of_the_direct_join(spark, n_matches, monkeypatch):
+    def question(names: str, number: int) -> str:
+        return QUESTION.format(*names.split(), f"{number} km", f"{number + 5000} km")
+
+    casts = ["Ann Bob Ann Bob", "Ann Bob Bob Ann"]
+    benchmark = frame(spark, BENCHMARK, [(n, question(casts[n % 2], n)) for n in range(200)])
+    other_casts = ["Eve Tom Eve Tom", "Eve Tom Tom Eve", "Eve Tom Ida Max", "Eve Eve Eve Eve"]
+    docs = documents(spark, [question(casts[1], 57), *(question(other_casts[n % 4], 900 + n) for n in range(20))])
+    found = by_id(find_contamination(docs, benchmark).drop("n_items"))
+    assert (found[0].item_id, found[0].reparameterised) == (57, False)
+    assert [found[doc_id].item_id for doc_id in range(1, 5)] == [0, 1, None, None]
+
+    monkeypatch.setattr(decontamination, "MAX_ITEMS_PER_WINDOW", 1000)
+    assert by_id(find_contamination(docs, benchmark).drop("n_items")) == found
+    assert 20 * n_matches[0] < n_matches[1]
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), frame(spark, BENCHMARK, ITEMS)).count() == 0
     unchecked = find_contamination(documents(spark, [ITEMS[0][1]]), frame(spark, BENCHMARK, []))
