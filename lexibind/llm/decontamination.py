@@ -16,6 +16,9 @@ from lexibind.sources.scratch import stage
 # were made. That picks its join, and drops no match.
 MAX_ITEMS_PER_WINDOW = 16
 
+# Texts are cut into stretches of so many windows before those become rows, so that no row carries a whole text.
+WINDOWS_PER_STRETCH = 128
+
 # The columns that name one item as it is read in one letter case.
 READING = ("item_digest", "reading")
 
@@ -95,26 +98,27 @@ def _leaks(
 
 
 def _windows(texts: DataFrame, widths: Column, max_width: int, with_values: bool = True) -> DataFrame:
-    """One row per ``width`` and ``start``: the window's template as ``kinds``, its hash as ``shape``, its ``values``.
-
-    Zipping shifted copies of a text cuts out all its windows before they become rows, so no row carries it whole.
-    """
+    """Per ``width`` and ``start``: the window's template as ``kinds``, its hash as ``shape``, and its ``values``."""
     sources = {"kinds": "template", "values": "tokens"} if with_values else {"kinds": "template"}
-    offsets = range(max_width)
-    shifted = [
-        f"slice({source}, {offset + 1}, if({offset} < width, greatest(n_tokens - width + 1, 0), 0))"
-        for source in sources.values()
-        for offset in offsets
-    ]
-    members = {name: [f"zipped.`{n * max_width + offset}`" for offset in offsets] for n, name in enumerate(sources)}
+    width, offset = F.col("width"), F.col("offset")
+
+    def stretch(first: Column) -> Column:
+        length = WINDOWS_PER_STRETCH + width - 1
+        parts = (F.slice(source, first + 1, length).alias(name) for name, source in sources.items())
+        return F.struct(first.alias("first"), *parts)
+
+    firsts = F.expr(f"if(n_tokens >= width, sequence(0, n_tokens - width, {WINDOWS_PER_STRETCH}), null)")
+    shape = F.xxhash64(*(F.when(width > place, F.get("kinds", offset + place)) for place in range(max_width)))
+    cut_out = {name: F.slice(name, offset + 1, width) for name in sources}
     return (
         texts.withColumn("tokens", tokens("text"))
-        .withColumns({"template": template("tokens"), "n_tokens": F.size("tokens")})
+        .withColumn("template", template("tokens"))
         .withColumn("width", F.explode(widths))
-        .selectExpr("*", f"posexplode(arrays_zip({', '.join(shifted)})) as (start, zipped)")
-        .withColumns({name: F.slice(F.array(*fields), 1, "width") for name, fields in members.items()})
-        .withColumn("shape", F.xxhash64(*members["kinds"]))
-        .drop("text", "tokens", "template", "zipped")
+        .withColumn("n_tokens", F.size("template"))
+        .select("*", F.inline(F.transform(firsts, stretch)))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("kinds") - width)))
+        .withColumns({"start": F.col("first") + offset, "shape": shape, **cut_out})
+        .drop("text", "tokens", "template", "first", "offset")
     )
 
 
@@ -201,19 +205,20 @@ def _covered_tokens(matches: DataFrame) -> DataFrame:
 
     Every group here is one item at one place in one text, so none is larger than the item.
     """
-    pair = ["digest", "item_digest", "item_id", "reading", "n_tokens"]
+    pair = ["digest", "item_digest", "item_id", "reading", "n_tokens", "width"]
     match = [*pair, "shift"]
+    slots = F.filter("aligned", lambda token: token["kind"].isin(SLOTS))
     aligned = (
         matches.selectExpr(
             "digest",
             *(f"item.{name}" for name in pair[1:]),
             "start - item.start as shift",
             "item.start",
-            "arrays_zip(item.kinds, item.values, values) as aligned",
+            "arrays_zip(item.kinds, item.values, values)::array<struct<kind string, old string, new string>> aligned",
         )
+        .select(*match, "start", F.inline_outer(slots))
+        .withColumns({"old": F.lower("old"), "new": F.lower("new")})
         .repartition(*match)
-        .selectExpr(*match, "start", "posexplode(cast(aligned as array<struct<kind string, old string, new string>>))")
-        .selectExpr(*match, "start", "start + pos as place", "col.kind", "lower(col.old) old", "lower(col.new) new")
     )
 
     def varies(column: str, given: str) -> Column:
@@ -223,8 +228,10 @@ def _covered_tokens(matches: DataFrame) -> DataFrame:
     conflicts = varies("new", given="old") | ((F.col("kind") == NAME) & varies("old", given="new"))
     checked = aligned.withColumn("conflicts", conflicts)
     consistent = checked.withColumn("conflicts", F.max("conflicts").over(Window.partitionBy(*match, "start")))
+    places = F.flatten(F.transform("starts", lambda start: F.sequence(start, start + F.col("width") - 1)))
     return (
-        consistent.where("not conflicts")
+        consistent.where("conflicts is not true")
         .groupBy(*pair)
-        .agg(F.size(F.collect_set("place")).alias("n_covered"), F.expr("max(old <> new)").alias("reparameterised"))
+        .agg(F.collect_set("start").alias("starts"), F.expr("any(not old <=> new)").alias("reparameterised"))
+        .select(*pair, F.size(F.array_distinct(places)).alias("n_covered"), "reparameterised")
     )

@@ -29,11 +29,13 @@ OPENERS = """
 """.split()
 
 _UNITS = [*UNIT_ABBREVIATIONS, *UNIT_WORDS, *(f"{unit}s" for unit in UNIT_WORDS), *"$€£¥%°"]
+_SLOT_WORDS = [*NUMBER_WORDS, *_UNITS]
 _NOT_NAMES = "|".join([*OPENERS, *(word.capitalize() for word in NUMBER_WORDS)])
 _NAME_PART = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?:{_NOT_NAMES})(?![\p{{L}}\p{{M}}]))[\p{{L}}\p{{M}}]++"
 _UNSPACED_LETTER = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 _TOKEN = "|".join(
     [
+        r"[a-z]++[\p{L}\p{M}]*+",  # The commonest kind of word comes first, which spares it the other tests.
         rf"{_NAME_PART}(?:\s++{_NAME_PART}){{0,2}}",
         rf"[{_UNSPACED_LETTER}$€£¥%°]",
         r"[\p{L}\p{M}]++",
@@ -47,20 +49,20 @@ def tokens(text: Column | str) -> Column:
 
     A name of up to three capitalised words is one token, and so is each Chinese or Japanese character.
     """
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    return F.regexp_extract_all(text, F.lit(f" ?+({_TOKEN})"), 1)
 
 
 def template(tokens: Column | str) -> Column:
     """For each of ``tokens``, the placeholder of its type, or else the token in lower case."""
 
-    def canonical(token: Column) -> Column:
-        word = F.lower(token)
-        is_name = (token != word) & token.rlike(r"^\p{Lu}\p{Ll}") & ~token.isin(OPENERS)
-        return (
-            F.when(token.between("0", ":") | word.isin(NUMBER_WORDS), NUMBER)
-            .when(word.isin(_UNITS), UNIT)
-            .when(is_name, NAME)
-            .otherwise(word)
-        )
+    def name_or_word(token: Column) -> Column:
+        is_capitalised = ~token.between("a", "{") & token.rlike(r"^\p{Lu}\p{Ll}")
+        is_name = is_capitalised & ~token.isin(OPENERS) & ~F.lower(token).isin(_SLOT_WORDS)
+        return F.when(is_name, NAME).otherwise(F.lower(token))
 
-    return F.transform(tokens, canonical)
+    def quantity_or_word(word: Column) -> Column:
+        is_quantity = word.between("0", ":") | word.isin(_SLOT_WORDS)
+        return F.when(is_quantity, F.when(word.isin(_UNITS), UNIT).otherwise(NUMBER)).otherwise(word)
+
+    # Spark shares no subexpression within a lambda. In two steps, a word is put in lower case only once.
+    return F.transform(F.transform(tokens, name_or_word), quantity_or_word)

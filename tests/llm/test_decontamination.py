@@ -77,6 +77,12 @@ def test_template_has_typed_slots(spark):
     )
 
 
+def test_an_item_is_found_whole_wherever_it_stands(spark):
+    docs = documents(spark, [f"{prose(n_before)} {ITEMS[0][1]}" for n_before in range(300)])
+    found = find_contamination(docs, frame(spark, BENCHMARK, ITEMS))
+    assert bag(found, "item_id coverage") == bag([(1, 1.0)] * 300)
+
+
 def test_sample_corpus_equals_a_search_for_every_item(spark, sample_dir):
     def runs(text: str) -> set[tuple]:
         words = text.lower().replace(",", " ").replace(".", " ").split()
