@@ -20,6 +20,7 @@ from lexibind.plans.levels import FAMILY_TABLES, Levels
 from lexibind.plans.sync import sync_databases
 from lexibind.session import build_session
 from lexibind.sources.databases import Databases
+from lexibind.sources.scratch import scratch_space
 from lexibind.sources.store import Store
 from lexibind.streaming.feed import Pace
 
@@ -51,14 +52,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("lexibind").setLevel(logging.INFO)
-    try:
-        result = options.action(build_session(options.local_cores), options)
-    except ValueError as error:
-        parser.exit(2, f"{parser.prog}: {error}\n")
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(ROWS_SHOWN, truncate=40)
+    with scratch_space():
+        try:
+            result = options.action(build_session(options.local_cores), options)
+        except ValueError as error:
+            parser.exit(2, f"{parser.prog}: {error}\n")
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(ROWS_SHOWN, truncate=40)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

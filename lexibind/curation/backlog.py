@@ -8,6 +8,7 @@ from lexibind.operators.organisations import unmatched_mentions
 from lexibind.operators.queues import HAS_QUEUED_ROLE
 from lexibind.operators.vocabulary import Vocabulary
 from lexibind.sources.schemas import CODED_TABLES, with_source_table
+from lexibind.sources.scratch import owns_scratch
 from lexibind.sources.store import Store
 from lexibind.sources.tables import stack
 
@@ -24,6 +25,7 @@ QUANTILE_ACCURACY = 1000
 QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
 
+@owns_scratch
 def rank_review_backlog(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rank all unmatched organisation names, most rows first, with the share of the backlog cleared so far."""
     store = Store(spark, data_dir, store_dir)
@@ -42,6 +44,7 @@ def rank_review_backlog(spark: SparkSession, data_dir: str, store_dir: str | Non
     return ranked.withColumn("cumulative_share", F.col("n_cleared") / backlog).drop("n_cleared")
 
 
+@owns_scratch
 def estimate_queue_sizes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Estimate how many different organisation names await review: per source, per table and overall.
 
@@ -72,6 +75,7 @@ def estimate_queue_sizes(spark: SparkSession, data_dir: str, store_dir: str | No
     )
 
 
+@owns_scratch
 def estimate_frequent_unmatched(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Find the unmatched keywords that make up a large share of the backlog, in one pass.
 
@@ -100,6 +104,7 @@ def estimate_frequent_unmatched(spark: SparkSession, data_dir: str, store_dir: s
     )
 
 
+@owns_scratch
 def estimate_coding_delay(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Estimate per source and table how many seconds rows waited between import and coding."""
     store = Store(spark, data_dir, store_dir)

@@ -14,6 +14,7 @@ from lexibind.operators.vocabulary import Vocabulary
 from lexibind.plans.levels import FULL_RECODE
 from lexibind.plans.planning import Plan
 from lexibind.plans.steps import JOINED_MENTIONS, Steps
+from lexibind.sources.scratch import owns_scratch
 from lexibind.sources.store import Store
 from lexibind.sources.tables import stack
 
@@ -26,6 +27,7 @@ _EFFECTS = {
 }
 
 
+@owns_scratch
 def find_stale_codes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Find stamped rows whose code has since been retired or renamed. Incremental runs never revisit them."""
     store = Store(spark, data_dir, store_dir)
@@ -37,6 +39,7 @@ def find_stale_codes(spark: SparkSession, data_dir: str, store_dir: str | None =
     return stale.select("table_name", "id", "field_name", "held_name", "problem")
 
 
+@owns_scratch
 def find_condition_conflicts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Find conditions whose cited code and text point to different diseases.
 
@@ -65,6 +68,7 @@ def find_condition_conflicts(spark: SparkSession, data_dir: str, store_dir: str
     )
 
 
+@owns_scratch
 def find_facility_place_conflicts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Find pending sites that coding would move abroad, as their facility has no seat in the stated country."""
     store = Store(spark, data_dir, store_dir)
@@ -94,6 +98,7 @@ def find_facility_place_conflicts(spark: SparkSession, data_dir: str, store_dir:
     )
 
 
+@owns_scratch
 def preview_full_recode(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Count, without writing, what ``run_full_recode`` would do to each code column of each planned table.
 

@@ -9,12 +9,14 @@ from lexibind.operators.lookup import Lookup
 from lexibind.operators.organisations import unmatched_mentions
 from lexibind.operators.similarity import within_two_edits
 from lexibind.operators.vocabulary import USABLE_ALIAS, Vocabulary
+from lexibind.sources.scratch import owns_scratch
 from lexibind.sources.store import Store
 
 # Two edits can turn a shorter name into too many unrelated aliases for a suggestion to mean anything.
 MIN_LENGTH_FOR_SPELLING = 8
 
 
+@owns_scratch
 def explain_unmatched_organisations(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Tell why each name failed to match, and which organisation it nearly matched.
 
@@ -47,6 +49,7 @@ def explain_unmatched_organisations(spark: SparkSession, data_dir: str, store_di
     )
 
 
+@owns_scratch
 def suggest_organisations_by_spelling(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Suggest for each unmatched name the closest alias within two typing errors. None is missed."""
     store = Store(spark, data_dir, store_dir)
@@ -61,6 +64,7 @@ def suggest_organisations_by_spelling(spark: SparkSession, data_dir: str, store_
     )
 
 
+@owns_scratch
 def find_aliases_in_affiliations(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Find known organisations between the commas and semicolons of affiliations that fail as a whole."""
     store = Store(spark, data_dir, store_dir)

@@ -11,13 +11,14 @@ from lexibind.operators.places import LISTED_COUNTRIES, SITES, with_stated_count
 from lexibind.operators.records import STUDY
 from lexibind.operators.similarity import one_edit_links
 from lexibind.operators.vocabulary import Vocabulary
-from lexibind.sources.scratch import stage
+from lexibind.sources.scratch import owns_scratch, stage
 from lexibind.sources.store import Store
 
 # Shorter city names are often one edit apart without being the same city.
 MIN_LENGTH_FOR_GROUPING = 6
 
 
+@owns_scratch
 def suggest_site_countries(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Suggest a country for sites that lack one.
 
@@ -53,6 +54,7 @@ def suggest_site_countries(spark: SparkSession, data_dir: str, store_dir: str |
     )
 
 
+@owns_scratch
 def group_unmatched_city_spellings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Group the spellings of unknown cities that chains of single typing errors connect within a country.
 

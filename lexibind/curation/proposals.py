@@ -8,9 +8,11 @@ from lexibind.operators.coding import Coding, Scope
 from lexibind.operators.lookup import Lookup
 from lexibind.operators.places import SITES, code_facilities, code_site_cities, code_site_countries
 from lexibind.operators.vocabulary import Vocabulary
+from lexibind.sources.scratch import owns_scratch
 from lexibind.sources.store import Store
 
 
+@owns_scratch
 def harvest_organisation_aliases(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Propose aliases from rows that hold a listed organisation id under a name that the vocabulary lacks.
 
@@ -39,6 +41,7 @@ def harvest_organisation_aliases(spark: SparkSession, data_dir: str, store_dir:
     )
 
 
+@owns_scratch
 def derive_condition_crosswalk(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Propose a disease for each cited code that the crosswalk lacks, by a vote of the texts beside it.
 
@@ -59,6 +62,7 @@ def derive_condition_crosswalk(spark: SparkSession, data_dir: str, store_dir: st
     )
 
 
+@owns_scratch
 def derive_organisation_seats(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Propose a seat for each facility that has none, by a vote of the cities that its sites state.
 

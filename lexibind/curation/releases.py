@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lexibind.operators.lookup import Lookup
 from lexibind.operators.vocabulary import USABLE_ALIAS
 from lexibind.sources.schemas import CODED_TABLES, REVISED_TABLES, SCHEMAS
-from lexibind.sources.scratch import stage
+from lexibind.sources.scratch import owns_scratch, stage
 from lexibind.sources.store import Store
 from lexibind.sources.tables import read_parquet, stack, table_path
 
@@ -54,6 +54,7 @@ VOCABULARIES = {
 }
 
 
+@owns_scratch
 def compare_vocabulary_releases(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """List every key that the revised vocabularies add, remove or lead elsewhere, with the rows that bear it.
 

@@ -15,7 +15,7 @@ from lexibind.operators.organisations import TAKES_ID_FROM_NAME
 from lexibind.operators.places import with_stated_country
 from lexibind.operators.records import OBJECT, RECORD, data_objects, with_record
 from lexibind.operators.vocabulary import Vocabulary
-from lexibind.sources.scratch import stage
+from lexibind.sources.scratch import owns_scratch, stage
 from lexibind.sources.store import Store
 
 # What can tie a candidate to a study, strongest first: the study names it elsewhere, has a site at it, has a
@@ -26,6 +26,7 @@ _CLUE = ("kind", "value")
 _HAS_SHARED_ALIAS = "alias.n_candidates > 1"
 
 
+@owns_scratch
 def resolve_shared_aliases_by_context(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Pick an organisation for each pending row whose id would come from an alias that several share.
 

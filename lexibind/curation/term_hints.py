@@ -10,12 +10,13 @@ from lexibind.functions.text import words
 from lexibind.operators.lookup import Lookup
 from lexibind.operators.similarity import similar_by_trigrams
 from lexibind.operators.vocabulary import Vocabulary
-from lexibind.sources.scratch import stage
+from lexibind.sources.scratch import owns_scratch, stage
 from lexibind.sources.store import Store
 
 MIN_HEADING_SIMILARITY = 0.7
 
 
+@owns_scratch
 def find_terms_in_conditions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Find known disease terms inside condition phrases that fail to match as a whole.
 
@@ -41,6 +42,7 @@ def find_terms_in_conditions(spark: SparkSession, data_dir: str, store_dir: str
     return kept.select("phrase", "word_no", "n_words", "icd_code", "n_rows")
 
 
+@owns_scratch
 def suggest_topic_headings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Pair each unmatched keyword with all subject heading entries that are spelt much alike."""
     store = Store(spark, data_dir, store_dir)

@@ -9,11 +9,12 @@ from lexibind.operators.roles import CONTRIBUTORS
 from lexibind.operators.vocabulary import Vocabulary
 from lexibind.sources.folders import FOLDER_TABLES, read_source_folders, write_source_folders
 from lexibind.sources.schemas import CODED_TABLES, FUNDER, SPONSOR, SPONSOR_AND_FUNDER, with_source_table
-from lexibind.sources.scratch import new_folder
+from lexibind.sources.scratch import new_folder, owns_scratch
 from lexibind.sources.store import Store
 from lexibind.sources.tables import stack
 
 
+@owns_scratch
 def load_source_folders(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, root: str | None = None
 ) -> DataFrame:
@@ -42,6 +43,7 @@ def load_source_folders(
     )
 
 
+@owns_scratch
 def validate_source_rows(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store and return the rows whose source is not registered, or whose study or object is not stored."""
     store = Store(spark, data_dir, store_dir)
@@ -70,6 +72,7 @@ def validate_source_rows(spark: SparkSession, data_dir: str, store_dir: str | No
     return store.read("faulty_rows")
 
 
+@owns_scratch
 def publish_alias_lookups(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store and return the organisation, country and city aliases as lookups with one row per key.
 
@@ -94,6 +97,7 @@ def publish_alias_lookups(spark: SparkSession, data_dir: str, store_dir: str | N
     return store.read("alias_lookups")
 
 
+@owns_scratch
 def build_coded_study_profiles(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store and return one record per study with all its codes, and a count of its rows that lack one.
 

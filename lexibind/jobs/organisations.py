@@ -23,7 +23,7 @@ from lexibind.operators.roles import (
 from lexibind.operators.staleness import stale_codes
 from lexibind.operators.vocabulary import Vocabulary
 from lexibind.session import concurrently
-from lexibind.sources.scratch import stage
+from lexibind.sources.scratch import owns_scratch, stage
 from lexibind.sources.store import Store
 from lexibind.sources.tables import stack
 
@@ -31,6 +31,7 @@ MENTION_COLUMNS = ("id", "data_source_id", "source_table", "org_name", "org_id",
 CONTRIBUTOR_COLUMNS = ("id", "data_source_id", "sd_sid", "contrib_type_id", "org_name", "org_id")
 
 
+@owns_scratch
 def code_organisation_names(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -42,6 +43,7 @@ def code_organisation_names(
     return store.read("org_mentions").select(*MENTION_COLUMNS)
 
 
+@owns_scratch
 def recode_organisation_names(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -62,6 +64,7 @@ def recode_organisation_names(
     return written.where("stored is not null").select("id", "source_table", *before_and_after)
 
 
+@owns_scratch
 def recode_cohort_organisations(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -75,6 +78,7 @@ def recode_cohort_organisations(
     return written.where("in_cohort").select(*MENTION_COLUMNS)
 
 
+@owns_scratch
 def recode_stale_organisations(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -111,6 +115,7 @@ def recode_stale_organisations(
     return written.select(*MENTION_COLUMNS, "problem")
 
 
+@owns_scratch
 def merge_sponsor_funder_roles(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Show the study contributors as one merge of sponsor and funder rows leaves them. Nothing is written."""
     store = Store(spark, data_dir, store_dir)
@@ -118,6 +123,7 @@ def merge_sponsor_funder_roles(spark: SparkSession, data_dir: str, store_dir: st
     return merge_roles(contributors, store.read("studies")).select(*CONTRIBUTOR_COLUMNS)
 
 
+@owns_scratch
 def code_study_organisations(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -142,6 +148,7 @@ def code_study_organisations(
     return merged.select(*CONTRIBUTOR_COLUMNS, "ror_id", "coded_on")
 
 
+@owns_scratch
 def merge_roles_until_stable(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge sponsor and funder rows until no pair is left. Returns each pair with the pass that merges it."""
     store = Store(spark, data_dir, store_dir)
@@ -152,6 +159,7 @@ def merge_roles_until_stable(spark: SparkSession, data_dir: str, store_dir: str
     return pairs.select("sponsor_row_id", "funder_row_id", "data_source_id", "sd_sid", F.col("pass_no").cast("int"))
 
 
+@owns_scratch
 def report_organisation_coverage(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Report per source and table how many rows have an organisation id and a registry id, now and once coded."""
     store = Store(spark, data_dir, store_dir)

@@ -9,9 +9,11 @@ from lexibind.operators.coding import DEFAULT_RUN_TIME, Coding, Scope
 from lexibind.operators.coverage import coverage
 from lexibind.operators.places import LISTED_COUNTRIES, SITES, code_countries, code_places, code_sites
 from lexibind.operators.vocabulary import Vocabulary
+from lexibind.sources.scratch import owns_scratch
 from lexibind.sources.store import Store
 
 
+@owns_scratch
 def code_study_countries(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -24,6 +26,7 @@ def code_study_countries(
     return written.select("id", "data_source_id", "sd_sid", "country_name", "country_id", "coded_on")
 
 
+@owns_scratch
 def code_study_locations(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -34,6 +37,7 @@ def code_study_locations(
     return _publish_sites(Store(spark, data_dir, store_dir), run_time, Scope.PENDING)
 
 
+@owns_scratch
 def recode_study_locations(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -41,6 +45,7 @@ def recode_study_locations(
     return _publish_sites(Store(spark, data_dir, store_dir), run_time, Scope.ALL)
 
 
+@owns_scratch
 def report_place_coverage(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Report per source and table how many rows have facility, city and country ids, now and once coded."""
     store = Store(spark, data_dir, store_dir)

@@ -12,9 +12,11 @@ from lexibind.operators.queues import QUEUE_ROWS_OF, unmatched_values
 from lexibind.operators.records import OBJECT
 from lexibind.operators.vocabulary import Vocabulary
 from lexibind.session import concurrently
+from lexibind.sources.scratch import owns_scratch
 from lexibind.sources.store import Store
 
 
+@owns_scratch
 def code_journal_publishers(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -28,6 +30,7 @@ def code_journal_publishers(
     return store.read("journal_details").drop("added_on")
 
 
+@owns_scratch
 def apply_publishers_to_objects(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -49,6 +52,7 @@ def apply_publishers_to_objects(
     return written.select("id", "data_source_id", "source_table", "sd_oid", "org_name", "org_id", "ror_id", "coded_on")
 
 
+@owns_scratch
 def recode_publishers(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:

@@ -17,6 +17,7 @@ from lexibind.operators.queues import QUEUE_ROWS_OF, unmatched_values
 from lexibind.operators.topics import assign_headings, move_and_code_diseases
 from lexibind.operators.vocabulary import Vocabulary
 from lexibind.plans.planning import Plan
+from lexibind.sources.scratch import owns_scratch
 from lexibind.sources.store import Store
 from lexibind.sources.tables import stack
 
@@ -27,6 +28,7 @@ APPROVED_ALIAS = 2
 WAITING = "org_id is null and coded_on is null"
 
 
+@owns_scratch
 def queue_organisation_names(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rebuild and return the counts of organisation names without an id, per source and table."""
     store = Store(spark, data_dir, store_dir)
@@ -34,6 +36,7 @@ def queue_organisation_names(spark: SparkSession, data_dir: str, store_dir: str
     return _as_organisation_queue(_rebuild_queues(store, {"org_mentions": mentions}))
 
 
+@owns_scratch
 def queue_publishers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rebuild and return the counts of publisher names that the journal catalogue leaves without an id."""
     store = Store(spark, data_dir, store_dir)
@@ -41,6 +44,7 @@ def queue_publishers(spark: SparkSession, data_dir: str, store_dir: str | None =
     return _as_organisation_queue(_rebuild_queues(store, {"journal_details": journals}))
 
 
+@owns_scratch
 def queue_place_names(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rebuild and return the counts of country and city names without an id, per source and table."""
     store = Store(spark, data_dir, store_dir)
@@ -48,6 +52,7 @@ def queue_place_names(spark: SparkSession, data_dir: str, store_dir: str | None
     return _rebuild_queues(store, {"study_places": places})
 
 
+@owns_scratch
 def queue_topics_and_conditions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rebuild and return the counts of keywords and conditions without a code, per source."""
     store = Store(spark, data_dir, store_dir)
@@ -57,6 +62,7 @@ def queue_topics_and_conditions(spark: SparkSession, data_dir: str, store_dir: s
     return queued.groupBy("queue_name", "data_source_id", "raw_value").agg(F.sum("number_of").alias("number_of"))
 
 
+@owns_scratch
 def refresh_organisation_queue(store: Store, plan: Plan) -> DataFrame:
     """Rebuild the organisation queue for the sources of ``plan`` only, and return the whole queue.
 
@@ -69,6 +75,7 @@ def refresh_organisation_queue(store: Store, plan: Plan) -> DataFrame:
     return _as_organisation_queue(store.read("review_queue").where(QUEUE_ROWS_OF["org_mentions"]))
 
 
+@owns_scratch
 def apply_approved_aliases(store: Store, approvals: DataFrame, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Add ``approvals`` (``name``, ``org_id``) to the aliases, and code the waiting rows that bear them.
 

@@ -16,12 +16,14 @@ from lexibind.plans.planning import Plan
 from lexibind.plans.run import run_plan
 from lexibind.plans.summary import SLICE, profile_tables, summarise_run, summarise_store
 from lexibind.sources.schemas import CODED_TABLES
+from lexibind.sources.scratch import owns_scratch
 from lexibind.sources.store import Store
 
 # What to run after the organisation vocabulary has changed, while keeping up with new keywords.
 AFTER_ORGANISATION_UPDATE = Levels(organisations=ALL, topics=PENDING)
 
 
+@owns_scratch
 def run_all_sources(
     spark: SparkSession,
     data_dir: str,
@@ -41,6 +43,7 @@ def run_all_sources(
     return store.read("coding_events").where(f"event_id in ({', '.join(map(str, event_ids)) or 'null'})")
 
 
+@owns_scratch
 def add_delivery(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -67,6 +70,7 @@ def add_delivery(
     return summary.select(*SLICE, "n_rows", "n_coded", "n_queued", *counted)
 
 
+@owns_scratch
 def run_study_sources(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -77,6 +81,7 @@ def run_study_sources(
     return summarise_run(store, plan, INCREMENTAL, run_time)
 
 
+@owns_scratch
 def run_object_sources(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -87,6 +92,7 @@ def run_object_sources(
     return summarise_run(store, plan, FULL_RECODE, run_time)
 
 
+@owns_scratch
 def run_full_recode(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -96,6 +102,7 @@ def run_full_recode(
     return store.read("review_queue")
 
 
+@owns_scratch
 def run_selected_families(
     spark: SparkSession,
     data_dir: str,
@@ -112,6 +119,7 @@ def run_selected_families(
     return summarise_run(store, plan, levels, run_time)
 
 
+@owns_scratch
 def run_test_cohort(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -122,6 +130,7 @@ def run_test_cohort(
     return run_selected_families(spark, data_dir, store_dir, run_time, levels=TEST_COHORT)
 
 
+@owns_scratch
 def report_run_coverage(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -131,6 +140,7 @@ def report_run_coverage(
     return store.read("coverage").where(f"run_time = {timestamp(run_time)}").drop("run_time")
 
 
+@owns_scratch
 def stamp_tracked_records(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -140,6 +150,7 @@ def stamp_tracked_records(
     return store.read("source_data").drop("for_testing")
 
 
+@owns_scratch
 def report_run_status(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -161,12 +172,14 @@ def report_run_status(
     )
 
 
+@owns_scratch
 def plan_source_tables(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """List the tables that a run would code for each source, with their size, backlog and id range."""
     store = Store(spark, data_dir, store_dir)
     return profile_tables(store, Plan.from_registry(store.read("source_parameters")))
 
 
+@owns_scratch
 def select_test_cohort(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """List the studies and objects that a test run may recode."""
     store = Store(spark, data_dir, store_dir)

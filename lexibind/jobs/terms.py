@@ -26,7 +26,7 @@ from lexibind.operators.numbering import fill_missing_ids, greatest_id, with_new
 from lexibind.operators.topics import assign_headings, code_keywords, extract_diseases, move_and_code_diseases
 from lexibind.operators.vocabulary import Vocabulary
 from lexibind.session import concurrently
-from lexibind.sources.scratch import stage
+from lexibind.sources.scratch import owns_scratch, stage
 from lexibind.sources.store import Release, Store
 from lexibind.sources.tables import stack
 
@@ -45,6 +45,7 @@ CONDITION_COLUMNS = ("data_source_id", "sd_sid", "original_value", "icd_code", "
 CHANGE_SETS = {"topics": "topic_changes", "study_conditions": "condition_changes"}
 
 
+@owns_scratch
 def code_topics(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -56,6 +57,7 @@ def code_topics(
     return store.read("topics").select(*TOPIC_COLUMNS)
 
 
+@owns_scratch
 def move_topics_to_conditions(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -66,6 +68,7 @@ def move_topics_to_conditions(
     return moved.select("id", F.col("origin_id").alias("topic_id"), *CONTENT_COLUMNS, "coded_on")
 
 
+@owns_scratch
 def recode_topics(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -79,6 +82,7 @@ def recode_topics(
     return store.read("topics").select(*TOPIC_COLUMNS)
 
 
+@owns_scratch
 def split_compound_conditions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Replace each condition that holds a list of disease codes by one row per code. Returns every row."""
     store = Store(spark, data_dir, store_dir)
@@ -86,6 +90,7 @@ def split_compound_conditions(spark: SparkSession, data_dir: str, store_dir: str
     return written.select("origin_id", "piece", "id", *CONTENT_COLUMNS, "added_on", "coded_on")
 
 
+@owns_scratch
 def code_conditions(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -95,6 +100,7 @@ def code_conditions(
     return _publish_split(store, matched).select("origin_id", "piece", *CONDITION_COLUMNS)
 
 
+@owns_scratch
 def recode_conditions(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -108,6 +114,7 @@ def recode_conditions(
     return _publish_split(store, matched).select("origin_id", "piece", *CONDITION_COLUMNS)
 
 
+@owns_scratch
 def collapse_repeated_conditions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Remove the copies that repeated imports and recodes pile up. Returns the kept rows with ``n_copies``."""
     store = Store(spark, data_dir, store_dir)
@@ -116,6 +123,7 @@ def collapse_repeated_conditions(spark: SparkSession, data_dir: str, store_dir:
     return written.select("id", *CONDITION_COLUMNS, "n_copies")
 
 
+@owns_scratch
 def code_topics_then_conditions(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -136,6 +144,7 @@ def code_topics_then_conditions(
     return written.select("id", "origin_table", "origin_id", "piece", *CONDITION_COLUMNS)
 
 
+@owns_scratch
 def merge_coded_changes(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -205,6 +214,7 @@ def apply_change_sets(store: Store) -> None:
         concurrently(store.spark, [partial(merge, release, *tables) for tables in CHANGE_SETS.items()])
 
 
+@owns_scratch
 def report_term_coverage(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Report per source what coding would do to the keyword and condition tables.
 

@@ -17,12 +17,13 @@ from lexibind.functions.measures import most_frequent
 from lexibind.functions.text import grams, is_list, words
 from lexibind.operators.records import STUDY
 from lexibind.operators.vocabulary import Vocabulary
-from lexibind.sources.scratch import new_folder, stage
+from lexibind.sources.scratch import new_folder, owns_scratch, stage
 from lexibind.sources.store import Store
 
 HASHED_FEATURES = 2**16
 
 
+@owns_scratch
 def learn_condition_chapters(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
@@ -53,6 +54,7 @@ def learn_condition_chapters(
     return _train_and_predict(phrases, NaiveBayes(smoothing=0.02), model_dir)
 
 
+@owns_scratch
 def learn_study_chapter_from_topics(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from lexibind.operators.lookup import Lookup
 from lexibind.operators.numbering import with_new_ids
 from lexibind.operators.similarity import spelling_key, spread, typo_keys
 from lexibind.operators.vocabulary import Vocabulary
-from lexibind.sources.scratch import new_folder, stage
+from lexibind.sources.scratch import new_folder, owns_scratch, stage
 from lexibind.sources.store import Store
 
 # Below this confidence the model abstains. Many unmatched names belong to no known organisation.
@@ -27,6 +27,7 @@ MIN_CONFIDENCE = 0.2
 CONFIDENCE_DECIMALS = 4
 
 
+@owns_scratch
 def learn_organisation_matches(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:

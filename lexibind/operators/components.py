@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexibind.operators.lookup import Lookup
-from lexibind.sources.scratch import stage
+from lexibind.sources.scratch import scratch_space, stage
 
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -35,12 +35,14 @@ def _stars(edges: DataFrame) -> DataFrame:
     """Rewire ``edges`` until each is from a node (``high``) to the smallest of its component (``low``)."""
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = stage(edges.where("high <> low").distinct())
     steps, idle_steps = cycle([_small_star, _large_star]), 0
-    while idle_steps < 2:
-        edges, has_moved = _settle(next(steps)(edges))
-        idle_steps = 0 if has_moved else idle_steps + 1
-    return edges
+    with scratch_space() as scratch:
+        edges = stage(edges.where("high <> low").distinct())
+        while idle_steps < 2:
+            edges, has_moved = _settle(next(steps)(edges))
+            idle_steps = 0 if has_moved else idle_steps + 1
+            scratch.keep_only(edges)
+        return scratch.hand_on(edges)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,6 +13,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Python tasks then hold little text at a time, however long the texts are.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     # A run is many short plans with steps in common. These three cut the fixed cost of each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -35,8 +38,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at once, so that a small table does not leave the cluster idle.
 
-    Results come back in order. If an action fails, its error is raised once the others have ended.
+    Results come back in order. If an action fails, its error is raised once the others have ended. What the
+    actions stage belongs to the caller's scratch space.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

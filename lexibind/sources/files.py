@@ -29,6 +29,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def last_matching(spark: SparkSession, pattern: str) -> str | None:
+    """The last path in order that matches a glob pattern. The others are not fetched from the JVM."""
+    file_system, location = _locate(spark, pattern)
+    found = file_system.globStatus(location)
+    return found[len(found) - 1].getPath().toString() if found else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     file_system, location = _locate(spark, path)
@@ -44,3 +51,9 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(path)
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder with all it holds. This is only for scratch folders that the running job made itself."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)

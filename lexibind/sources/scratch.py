@@ -1,13 +1,90 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor.
+
+Every staged table has an owner: the innermost ``scratch_space`` block, or function that ``owns_scratch``, that
+was running when it was made. When the owner ends, well or badly, its tables are removed. Only those that its
+result still reads live on, and pass to the owner around it. No other folder is ever removed.
+"""
 
 import atexit
+import logging
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from lexibind.sources.tables import read_parquet
+from lexibind.sources import files
+from lexibind.sources.tables import paths_read_by, read_parquet
+
+log = logging.getLogger(__name__)
+
+
+class Scratch:
+    """The staged tables of one owner."""
+
+    def __init__(self, outer: "Scratch | None"):
+        self._outer = outer
+        self._sessions_by_path: dict[str, SparkSession] = {}
+
+    def keep_only(self, *needed: DataFrame) -> None:
+        """Remove now every table of this owner that none of ``needed`` reads."""
+        for path in self._sessions_by_path.keys() - self._read_by(*needed):
+            try:
+                files.remove(self._sessions_by_path.pop(path), path)
+            except Py4JError:
+                log.warning("Could not remove the scratch folder %s", path, exc_info=True)
+
+    def hand_on(self, result: DataFrame) -> DataFrame:
+        """Pass the tables that ``result`` reads to the owner around this one. Without one, they stay for good."""
+        for path in self._read_by(result):
+            spark = self._sessions_by_path.pop(path)
+            if self._outer:
+                self._outer._sessions_by_path[path] = spark
+        return result
+
+    def new_table(self, spark: SparkSession) -> str:
+        """An unused path, which this owner will remove."""
+        path = new_folder(spark, "stage")
+        self._sessions_by_path[path] = spark
+        return path
+
+    def _read_by(self, *results: DataFrame) -> set[str]:
+        """Folders are compared by their unique names, since Spark may spell the rest of a path differently."""
+        if not self._sessions_by_path:
+            return set()
+        names = {name for rows in results for path in paths_read_by(rows) for name in path.split("/")}
+        return {path for path in self._sessions_by_path if path.rpartition("/")[2] in names}
+
+
+_owner: ContextVar[Scratch | None] = ContextVar("scratch owner", default=None)
+
+
+@contextmanager
+def scratch_space() -> Iterator[Scratch]:
+    """Own all that is staged within a ``with`` block. Use up the results of jobs before the block ends."""
+    scratch = Scratch(_owner.get())
+    token = _owner.set(scratch)
+    try:
+        yield scratch
+    finally:
+        _owner.reset(token)
+        scratch.keep_only()
+
+
+def owns_scratch[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make ``job`` leave behind only the staged tables that its result reads, and none if it fails."""
+
+    @wraps(job)
+    def tidily(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        with scratch_space() as scratch:
+            return scratch.hand_on(job(*arguments, **options))
+
+    return tidily
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,17 +104,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
+    """An unused path in the shared folder. It has no owner, so what is written there stays."""
     return f"{shared_folder(spark)}/lexibind/{purpose}-{uuid.uuid4().hex}"
 
 
 def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage.
+    """Compute ``rows`` once and cut their lineage. They can be read for as long as their owner lasts.
 
     A Parquet table serves better here than ``checkpoint()``: readers can prune its columns, and the
     optimiser sees its true size.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "stage")
+    spark, owner = rows.sparkSession, _owner.get()
+    path = owner.new_table(spark) if owner else new_folder(spark, "stage")
     rows.write.parquet(path, partitionBy=partition_by)
     return read_parquet(spark, path, rows.schema)

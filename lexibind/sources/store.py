@@ -70,8 +70,8 @@ class Store:
         self._store_dir = store_dir and files.absolute(spark, str(store_dir))
         self._stored_schema = cache(partial(stored_schema, spark))
         self._published = {"number": 0, "tables": {}, "undeclared": {}, "marks": {}}
-        if store_dir and (releases := files.matching(spark, f"{store_dir}/releases/*.json")):
-            self._published |= json.loads(files.read_text(spark, releases[-1]))
+        if store_dir and (latest := files.last_matching(spark, f"{store_dir}/releases/*.json")):
+            self._published |= json.loads(files.read_text(spark, latest))
 
     @cached_property
     def folder(self) -> str:

@@ -70,6 +70,27 @@ def plan_text(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().optimizedPlan().toString()
 
 
+def paths_read_by(rows: DataFrame) -> set[str]:
+    """The paths of the tables behind ``rows``. Unlike ``inputFiles``, it sees subqueries and lists no files."""
+
+    def items(sequence) -> list:
+        return [sequence.apply(place) for place in range(sequence.size())]
+
+    plan = rows._jdf.queryExecution().analyzed()
+    leaves = [leaf for part in [plan, *items(plan.subqueriesAll())] for leaf in items(part.collectLeaves())]
+    relations = [leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation"]
+    of_files = [relation for relation in relations if relation.getClass().getSimpleName() == "HadoopFsRelation"]
+    return {path.toString() for relation in of_files for path in items(relation.location().rootPaths())}
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``rows`` has it in any letter case."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimiser knows to be empty."""
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

@@ -10,6 +10,7 @@ from lexibind.operators.coding import DEFAULT_RUN_TIME, Coding
 from lexibind.operators.numbering import greatest_id, with_new_ids
 from lexibind.operators.organisations import code_mentions
 from lexibind.operators.topics import assign_headings, extract_diseases
+from lexibind.sources.scratch import owns_scratch
 from lexibind.sources.store import Release
 from lexibind.streaming.feed import CATCH_UP, Feed, Pace
 
@@ -17,6 +18,7 @@ from lexibind.streaming.feed import CATCH_UP, Feed, Pace
 LAST_CONDITION_ID = "last condition id"
 
 
+@owns_scratch
 def stream_code_organisations(
     spark: SparkSession,
     data_dir: str,
@@ -36,6 +38,7 @@ def stream_code_organisations(
     return feed.store.read("org_mentions").select(*MENTION_COLUMNS)
 
 
+@owns_scratch
 def stream_route_topics(
     spark: SparkSession,
     data_dir: str,

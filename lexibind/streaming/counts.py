@@ -11,9 +11,11 @@ from lexibind.functions.measures import percent
 from lexibind.operators.coding import Coding
 from lexibind.operators.places import with_stated_country
 from lexibind.operators.topics import assign_headings
+from lexibind.sources.scratch import owns_scratch
 from lexibind.streaming.feed import CATCH_UP, Feed, Pace
 
 
+@owns_scratch
 def stream_review_queue(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -37,6 +39,7 @@ def stream_review_queue(
     return feed.store.read("live_topic_queue")
 
 
+@owns_scratch
 def stream_weekly_coverage(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

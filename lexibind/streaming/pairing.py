@@ -17,12 +17,13 @@ from lexibind.operators.publishers import code_journals
 from lexibind.operators.records import OBJECT, STUDY, data_objects
 from lexibind.operators.roles import ORGANISATION_IN_STUDY, first_pairs, in_stored_studies
 from lexibind.session import concurrently
-from lexibind.sources.scratch import stage
+from lexibind.sources.scratch import owns_scratch, stage
 from lexibind.sources.store import Release
 from lexibind.sources.tables import stack
 from lexibind.streaming.feed import CATCH_UP, Feed, Pace, near_keys_of
 
 
+@owns_scratch
 def stream_merge_roles(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -43,6 +44,7 @@ def stream_merge_roles(
     return feed.store.read("role_merges").select("sponsor_row_id", "funder_row_id", *STUDY, "org_id")
 
 
+@owns_scratch
 def stream_publishers_to_objects(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

@@ -66,6 +66,13 @@ def store_dir(tmp_path) -> str:
     return str(tmp_path / "store")
 
 
+@pytest.fixture
+def staged_folders(tmp_path, monkeypatch) -> Callable[[], set[str]]:
+    """Gives the test a shared folder of its own, and lists the names of the staged tables that lie in it."""
+    monkeypatch.setattr("lexibind.sources.scratch.shared_folder", lambda spark: f"{tmp_path}/shared")
+    return lambda: {folder.name for folder in tmp_path.glob("shared/lexibind/stage-*")}
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     """Makes every lookup count as too large to broadcast."""
