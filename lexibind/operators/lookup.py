@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lexibind.functions.measures import smallest_row
 from lexibind.session import shuffle_partitions
 from lexibind.sources.scratch import stage
-from lexibind.sources.tables import estimated_bytes, plan_text
+from lexibind.sources.tables import estimated_bytes, plan_text, unused_name
 
 BROADCAST_LIMIT_SETTING = "spark.lexibind.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20
@@ -31,12 +31,15 @@ MAX_SALTED_KEYS = 1000
 # The keys of a stream cannot be counted in advance, so each of them is spread this many ways.
 STREAM_SALTS = 16
 
+_SALT = "_lookup_salt"
+
 
 class Lookup:
     """Rows to be found by ``keys``; their other columns are the payload. A null key never matches.
 
-    The methods take the rows to match, then one SQL expression over those rows for each key. For salting
-    to spread them, those rows should have an ``id`` or ``origin_id``, or be distinct.
+    The methods take the rows to match, then one SQL expression over those rows for each key. All columns of
+    those rows come back, whatever their names. A lookup may be staged on first use, so it should not outlive
+    the scratch space in which that happens.
     """
 
     def __init__(self, rows: DataFrame, *keys: str):
@@ -71,15 +74,16 @@ class Lookup:
 
     def _join(self, rows: DataFrame, on: Sequence[str], how: str, *payload: str) -> DataFrame:
         entries, is_small = self._sized
-        entries = entries.selectExpr(*(f"{key} as _lookup_{key}" for key in self.keys), *payload)
-        keys = [f"_lookup_{key}" for key in self.keys]
+        keys = [unused_name(rows, f"_lookup_key_{place}") for place in range(len(self.keys))]
+        entries = entries.selectExpr(*(f"{own} as {key}" for own, key in zip(self.keys, keys, strict=True)), *payload)
         same_key = " and ".join(f"({value}) = {key}" for value, key in zip(on, keys, strict=True))
         if is_small:
             return rows.join(F.broadcast(entries), F.expr(same_key), how).drop(*keys)
-        rows, entries = _salt(rows, on, entries, keys)
+        salts = [unused_name(rows, f"{_SALT}_of_{side}") for side in ("row", "entry")]
+        rows, entries = _salt(rows, on, entries, keys, salts)
         # Without the hint, Spark may broadcast ``rows`` instead, going by an estimate that ignores ``explode``.
-        joined = rows.join(entries.hint("merge"), F.expr(f"{same_key} and _salt = _lookup_salt"), how)
-        return joined.drop(*keys, "_salt", "_lookup_salt")
+        joined = rows.join(entries.hint("merge"), F.expr(f"{same_key} and {' = '.join(salts)}"), how)
+        return joined.drop(*keys, *salts)
 
     @cached_property
     def _sized(self) -> tuple[DataFrame, bool]:
@@ -108,21 +112,24 @@ def _measured_bytes(rows: DataFrame) -> int:
 
 
 def _salt(
-    rows: DataFrame, row_key: Sequence[str], entries: DataFrame, entry_key: Sequence[str]
+    rows: DataFrame, row_key: Sequence[str], entries: DataFrame, entry_key: Sequence[str], names: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Give each row with a frequent key one of many salts, and repeat that key's entries under them all."""
     if rows.isStreaming:
         salts, row_is_hot, entry_is_hot = STREAM_SALTS, F.lit(True), F.lit(True)
     else:
         # Sampling runs the plan of ``rows`` once more. In a chain of such joins, each would redo all before it.
-        rows = stage(rows) if "_lookup_salt" in plan_text(rows) else rows
+        rows = stage(rows) if _SALT in plan_text(rows) else rows
         salts = shuffle_partitions(rows.sparkSession)
         hot = _frequent_hashes(rows, row_key, min_share=0.5 / salts)
         row_is_hot, entry_is_hot = F.expr(_hash_of(row_key)).isin(hot), F.expr(_hash_of(entry_key)).isin(hot)
-    # The salt comes from the row's content, so a retried task sends each row where its first attempt did.
-    salt = F.when(row_is_hot, F.pmod(F.xxhash64(_identity(rows)), salts)).otherwise(0)
+    # The salt comes from the row's content and partition, so a retried task sends each row where its first
+    # attempt did, and equal rows stay as widely spread as they came.
+    spread = F.pmod(F.xxhash64(_identity(rows)), salts) + F.spark_partition_id()
+    salt = F.when(row_is_hot, spread % salts).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(entry_is_hot, salts - 1).otherwise(0))
-    return rows.withColumn("_salt", salt), entries.withColumn("_lookup_salt", F.explode(all_salts))
+    row_salt, entry_salt = names
+    return rows.withColumn(row_salt, salt), entries.withColumn(entry_salt, F.explode(all_salts))
 
 
 def _identity(rows: DataFrame) -> Column:

@@ -55,3 +55,16 @@ def test_an_exploded_lookup_is_measured_before_it_is_broadcast(spark):
     for limit, join in [("100000", "SortMergeJoin"), ("10000000", "BroadcastHashJoin")]:
         with settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
             assert join in plan_of(Lookup(entries, "key").matched(spark.range(10), "id"))
+
+
+def test_columns_named_like_the_working_ones_survive(spark, no_broadcasts):
+    names = ["_salt", "_lookup_key", "_LOOKUP_KEY_0", "_lookup_key_0_", "_lookup_salt_of_row", "_lookup_salt_of_entry"]
+    rows = spark.range(3).withColumns(dict.fromkeys(names, F.lit("mine")))
+    kept = Lookup(spark.range(2).toDF("key"), "key").unmatched(rows, "id")
+    assert (kept.columns, bag(kept)) == (rows.columns, bag([(2, *["mine"] * len(names))]))
+
+
+def test_equal_rows_stay_as_widely_spread_as_they_came(spark, no_broadcasts):
+    rows = spark.range(0, 50_000, numPartitions=16).selectExpr("7 as wanted", "'the same text' as text")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"}):
+        assert largest_partition_share(Lookup(spark.range(9).toDF("key"), "key").matched(rows, "wanted")) < 0.2
