@@ -1,31 +1,33 @@
 """Working on a batch of texts at a time, inside a task, with Arrow and numpy."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2 * 2**20
 
 
 def by_batch(function: Callable[..., pa.Array], returns: str, *columns: Column | str) -> Column:
     """The column that ``function`` computes from Arrow arrays of ``columns``.
 
-    Arrays with an entry per word take some twenty times the room of their text, so batches are kept small
-    unless the session sets a size of its own.
+    Arrays with an entry per word take some twenty times the room of their text. Whatever batch size the session
+    sets, ``function`` therefore gets at most ``BATCH_BYTES`` at a time, or a single row.
     """
-    settings = SparkSession.active().conf
-    if settings.get(BATCH_BYTES_SETTING, None) is None:
-        settings.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+    def in_halves(arrays: Sequence[pa.Array]) -> list[pa.Array]:
+        half = len(arrays[0]) // 2
+        if not half or sum(array.nbytes for array in arrays) <= BATCH_BYTES:
+            return [function(*arrays)]
+        return in_halves([array[:half] for array in arrays]) + in_halves([array[half:] for array in arrays])
 
     def compute(*arrays: pa.Array) -> pa.Array:
-        return function(*arrays)
+        return pa.concat_arrays(in_halves(arrays))
 
     # Otherwise the optimiser copies the call into every filter on its result, and each text is read twice.
     return F.arrow_udf(compute, returns).asNondeterministic()(*columns)
