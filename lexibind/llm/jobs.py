@@ -9,15 +9,20 @@ from lexibind.llm.decontamination import find_contamination
 from lexibind.llm.jaccard import jaccard_join
 from lexibind.llm.language import LanguageIdentifier
 from lexibind.llm.mixing import cyclic_weights, mix_sources
+from lexibind.llm.personal_data import PersonalDataFinder, redact
+from lexibind.llm.prefix_trie import build_prefix_trie
 from lexibind.llm.quality_classifier import GOOD, QualityClassifier, grades_from_flags
 from lexibind.llm.quality_rules import apply_rules, learn_rules
+from lexibind.llm.repair import repair_conversations, repaired_turns
+from lexibind.llm.reports import audit_repairs, list_trie_nodes, summarise_spans
 from lexibind.llm.style_tree import extract_main_text
 from lexibind.llm.token_counts import TokenCounter, length_histogram
-from lexibind.sources.scratch import stage
+from lexibind.sources.scratch import owns_scratch, stage
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
+@owns_scratch
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words ``taken`` from each document for a mix as large as the corpus, with sources weighed 5, 2, 1 in turn."""
     docs = read_table(spark, data_dir, "documents")
@@ -26,26 +31,31 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.selectExpr("doc_id", "size", "source_size", "target", "size * copies as taken", "copies", "source")
 
 
+@owns_scratch
 def flag_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds a benchmark item, as it stands or with other numbers, names and units."""
     return find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+@owns_scratch
 def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     return extract_main_text(read_table(spark, data_dir, "pages"))
 
 
+@owns_scratch
 def profile_token_lengths(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """The histogram of the documents' lengths in tokens, with the totals at each length as a context limit."""
     return length_histogram(read_table(spark, data_dir, "documents"), TokenCounter(vocabulary_path))
 
 
+@owns_scratch
 def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversation as a masked training example for each of its participants."""
     return rotate_perspectives(read_table(spark, data_dir, "conversations"))
 
 
+@owns_scratch
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of each document. Those marked ``held_out`` are not learned from."""
     docs = read_table(spark, data_dir, "documents")
@@ -54,19 +64,55 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return guessed.select("doc_id", "held_out", "guess.*")
 
 
+@owns_scratch
 def check_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics and verdict, under rules learned from the labels that are not held out."""
     docs = read_table(spark, data_dir, "documents")
     return apply_rules(docs, learn_rules(docs, read_table(spark, data_dir, "labels").where(~is_held_out())))
 
 
+@owns_scratch
 def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group and number of links, where a link means 90% of all three-word shingles in common."""
     return jaccard_join(read_table(spark, data_dir, "documents"), shingle_words=3, min_percent=90)
 
 
+@owns_scratch
 def grade_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected grade and chance of being good, learned from the labels that are not held out."""
     docs = read_table(spark, data_dir, "documents")
     ratings = grades_from_flags(read_table(spark, data_dir, "labels").where(~is_held_out()))
     return QualityClassifier.fit(docs, ratings).grade(docs, min_grade=GOOD)
+
+
+@owns_scratch
+def mend_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of all conversations after the cheapest edits that make user and assistant alternate."""
+    return repaired_turns(repair_conversations(read_table(spark, data_dir, "conversations")))
+
+
+@owns_scratch
+def audit_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, and the edits that would mend it."""
+    turns = read_table(spark, data_dir, "conversations")
+    return audit_repairs(repair_conversations(turns), turns)
+
+
+@owns_scratch
+def index_conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every opening that some conversation has, with the bytes that storing it only once would save."""
+    return list_trie_nodes(build_prefix_trie(read_table(spark, data_dir, "conversations")))
+
+
+@owns_scratch
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kinds and places of the personal data in each document."""
+    docs = read_table(spark, data_dir, "documents")
+    return summarise_spans(docs.select("doc_id", PersonalDataFinder.fit(docs).spans("text").alias("spans")))
+
+
+@owns_scratch
+def redact_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, with each piece of personal data in their ``text`` replaced by the name of its kind."""
+    docs = read_table(spark, data_dir, "documents")
+    return docs.withColumn("text", redact("text", PersonalDataFinder.fit(docs).spans("text")))
