@@ -56,7 +56,7 @@ def add_delivery(
     store = Store(spark, data_dir, store_dir)
     plan = Plan.from_registry(store.read("source_parameters"))
     delivery, next_day = Delivery.from_stacked(spark, data_dir), run_time + timedelta(days=1)
-    if delivery.is_new_to(store) or not count_deliveries(store):
+    if not count_deliveries(store) or delivery.is_new_to(store):
         run_plan(store, plan, INCREMENTAL, run_time)
         delivery.add_to(store)
     run_plan(store, plan, INCREMENTAL, next_day)

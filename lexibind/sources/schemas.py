@@ -163,6 +163,8 @@ DERIVED_SCHEMAS = {
         num_conditions_to_match=BIGINT,
         num_publishers_to_match=BIGINT,
     ),
+    "delivered_files": _columns(delivery=INT, table_name=TEXT, digest=TEXT, n_rows=BIGINT, path=TEXT),
+    "open_studies": _columns(data_source_id=BIGINT, sd_sid=TEXT),
     "topic_changes": T.StructType([*IMPORTED_SCHEMAS["topics"], _CHANGE_TYPE]),
     "condition_changes": T.StructType([*IMPORTED_SCHEMAS["study_conditions"], *LINEAGE, _CHANGE_TYPE]),
     "faulty_rows": _columns(
