@@ -123,12 +123,13 @@ def _recoded(store: Store, steps: Steps) -> dict[str, DataFrame]:
 
     journals, topics = steps.journals(stored("journal_details")), steps.topics(stored("topics"))
     joined, others = (stored("org_mentions").where(part) for part in (JOINED_MENTIONS, f"not ({JOINED_MENTIONS})"))
+    pairs = steps.role_pairs(joined, stored("studies"))
     conditions = steps.conditions(stored("study_conditions"), steps.moved(topics))
     # The first piece of a stored compound also stands for the row that it replaces.
     fates = "explode(if(piece = 1 and stored is not null, array(false, true), array(false))) as deleted"
     was_stored = F.expr("if(id is not null or deleted, stored, null)")
     return {
-        "org_mentions": steps.mentions(joined, others, journals, stored("studies")).fillna({"deleted": False}),
+        "org_mentions": steps.mentions(joined, others, journals, pairs).fillna({"deleted": False}),
         "journal_details": journals.withColumn("deleted", F.lit(False)),
         "study_places": steps.places(stored("study_places")).withColumn("deleted", F.lit(False)),
         "topics": topics,

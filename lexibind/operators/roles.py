@@ -24,6 +24,14 @@ def first_pairs(mentions: DataFrame) -> DataFrame:
     return _pair_up(_mergeable(mentions))
 
 
+def counted_pairs(mentions: DataFrame, studies: DataFrame) -> DataFrame:
+    """The ``first_pairs``, each with the ``n_pairs`` of its group and whether it ``is_in_stored_study``."""
+    n_pairs = F.least(*(F.count_if(F.col("contrib_type_id") == role) for role in (SPONSOR, FUNDER)))
+    pairs = _pair_up(_mergeable(mentions), n_pairs=n_pairs)
+    found = Lookup.of_keys(studies, *STUDY).attach(pairs, *STUDY, name="is_in_stored_study")
+    return found.withColumn("is_in_stored_study", F.isnotnull("is_in_stored_study"))
+
+
 def successive_pairs(mentions: DataFrame) -> DataFrame:
     """The k-th sponsor with the k-th funder, as ``pass_no`` k: what merging again and again would pair.
 
@@ -74,12 +82,13 @@ def _mergeable(mentions: DataFrame) -> DataFrame:
     )
 
 
-def _pair_up(rows: DataFrame, *finer_keys: str) -> DataFrame:
+def _pair_up(rows: DataFrame, *finer_keys: str, **totals: Column) -> DataFrame:
     def first_id(role: int) -> Column:
         return F.min(F.when(F.col("contrib_type_id") == role, F.col("id")))
 
+    totals = {"sponsor_row_id": first_id(SPONSOR), "funder_row_id": first_id(FUNDER), **totals}
     return (
         rows.groupBy(*ORGANISATION_IN_STUDY, *finer_keys)
-        .agg(first_id(SPONSOR).alias("sponsor_row_id"), first_id(FUNDER).alias("funder_row_id"))
+        .agg(*(total.alias(name) for name, total in totals.items()))
         .where("sponsor_row_id is not null and funder_row_id is not null")
     )
