@@ -11,7 +11,7 @@ from lexibind.operators.coding import DEFAULT_RUN_TIME, Coding, Scope
 from lexibind.operators.coverage import coverage
 from lexibind.operators.lookup import Lookup
 from lexibind.operators.organisations import code_mentions, resolve_aliases
-from lexibind.operators.queues import QUEUE_ROWS_OF, unmatched_values
+from lexibind.operators.queues import unmatched_values
 from lexibind.operators.records import RECORD, cohort_members, flag_cohort
 from lexibind.operators.roles import (
     CONTRIBUTORS,
@@ -22,6 +22,7 @@ from lexibind.operators.roles import (
 )
 from lexibind.operators.staleness import stale_codes
 from lexibind.operators.vocabulary import Vocabulary
+from lexibind.plans.planning import Plan
 from lexibind.session import concurrently
 from lexibind.sources.scratch import owns_scratch, stage
 from lexibind.sources.store import Store
@@ -87,7 +88,7 @@ def recode_stale_organisations(
     After a small change to the authority list, this writes a few rows where a full recode writes them all.
     A retired id is dropped, and the row matches anew among the aliases of listed organisations, or else goes
     back to the review queue. If an alias would hand a retired id back to it, it is stamped, so that runs leave
-    it in the queue.
+    it in the queue. Of that queue, only the slices of planned tables with a recoded row are replaced.
     """
     store = Store(spark, data_dir, store_dir)
     coding = Coding(Vocabulary(store.read), run_time)
@@ -111,7 +112,9 @@ def recode_stale_organisations(
         written = release.merge("org_mentions", recoded, key=["id"])
         # Every recoded row was stored with an id, so none is counted twice.
         mentions = stack([resolve_aliases(store.read("org_mentions"), coding), written])
-        release.replace("review_queue", unmatched_values(mentions, "org_mentions"), QUEUE_ROWS_OF["org_mentions"])
+        changed = Plan.from_registry(store.read("source_parameters")).narrowed_to(written)
+        queued = unmatched_values(mentions.where(changed.rows_of("org_mentions")), "org_mentions")
+        release.replace("review_queue", queued, changed.queue_rows_of(["org_mentions"]))
     return written.select(*MENTION_COLUMNS, "problem")
 
 

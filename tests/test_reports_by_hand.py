@@ -235,6 +235,7 @@ def test_release_comparison(spark, tables):
 def test_a_retired_id_with_a_dangling_alias_goes_to_the_queue_and_stays_there(spark, tables, store_dir):
     stale = [("Ghost", 9), ("Ghost", 9), ("Heir", 8), ("Unheard of", 8), ("Old name", 2)]
     data_dir = tables(
+        source_parameters=[{"has_study_tables": True, "has_study_people": True}],
         org_mentions=[{**row, "coded_on": EARLIER} for row in people("org_name org_id", *stale)],
         **vocabularies_with(org_names=records("org_id name qualifier_id", (0, "Heir", 1), (2, "Heir", 1))),
     )
@@ -245,6 +246,19 @@ def test_a_retired_id_with_a_dangling_alias_goes_to_the_queue_and_stays_there(sp
     assert bag(review.queue_organisation_names(spark, data_dir, store_dir), "org_name number_of") == queued
 
 
+def test_recoding_stale_rows_replaces_only_the_planned_slices_that_it_changes(spark, tables, store_dir):
+    retired = [(1, "data_objects"), (1, "study_people"), (9, "data_objects")]
+    data_dir = tables(
+        source_parameters=[{}, {}],
+        org_mentions=[
+            *records("data_source_id source_table", *retired, org_name="Gone", org_id=8, coded_on=EARLIER),
+            {"data_source_id": 2, "source_table": "data_objects", "org_name": "Untouched"},
+        ],
+    )
+    assert organisations.recode_stale_organisations(spark, data_dir, store_dir).count() == 3
+    assert bag(Store(spark, data_dir, store_dir).read("review_queue")) == bag([("orgs", 1, "data_objects", "Gone", 1)])
+
+
 def test_preview_warns_of_an_organisation_that_a_journal_would_blank(spark, tables):
     data_dir = tables(
         source_parameters=[{"has_journal_details": True}],
