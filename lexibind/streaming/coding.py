@@ -25,14 +25,14 @@ def stream_code_organisations(
     store_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
     pace: Pace = CATCH_UP,
+    vocabulary_dir: str | None = None,
 ) -> DataFrame:
     """Code organisation names as they arrive, appending each row once. Returns the coded table."""
-    feed = Feed(spark, data_dir, store_dir, pace)
-    coding = Coding(feed.vocabulary, run_time)
+    feed = Feed(spark, data_dir, store_dir, pace, vocabulary_dir)
 
     def append_coded(release: Release, mentions: DataFrame) -> None:
         release.keep_columns("org_mentions", mentions.schema)
-        release.append("org_mentions", code_mentions(mentions, coding))
+        release.append("org_mentions", code_mentions(mentions, Coding(feed.edition(), run_time)))
 
     feed.publish("code_organisations", feed.arrivals("org_mentions"), append_coded, fills=["org_mentions"])
     return feed.store.read("org_mentions").select(*MENTION_COLUMNS)
@@ -45,15 +45,16 @@ def stream_route_topics(
     store_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
     pace: Pace = CATCH_UP,
+    vocabulary_dir: str | None = None,
 ) -> DataFrame:
     """Send arriving keywords that name a disease to the conditions, and the rest, coded, to the topics.
 
     Both tables grow in the same release. Returns the two together, told apart by ``destination``.
     """
-    feed = Feed(spark, data_dir, store_dir, pace)
-    coding = Coding(feed.vocabulary, run_time)
+    feed = Feed(spark, data_dir, store_dir, pace, vocabulary_dir)
 
     def route(release: Release, topics: DataFrame) -> None:
+        coding = Coding(feed.edition(), run_time)
         remaining, diseases = extract_diseases(topics, coding)
         last_id = release.marks.get(LAST_CONDITION_ID)
         above = greatest_id(release.read("study_conditions")) if last_id is None else F.lit(last_id)

@@ -11,49 +11,64 @@ from lexibind.functions.measures import percent
 from lexibind.operators.coding import Coding
 from lexibind.operators.places import with_stated_country
 from lexibind.operators.topics import assign_headings
+from lexibind.operators.vocabulary import Vocabulary
 from lexibind.sources.scratch import owns_scratch
 from lexibind.streaming.feed import CATCH_UP, Feed, Pace
 
 
 @owns_scratch
 def stream_review_queue(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    vocabulary_dir: str | None = None,
 ) -> DataFrame:
     """Keep the counts of keywords without a heading current as they arrive. Returns the queue."""
-    feed = Feed(spark, data_dir, store_dir, pace)
+    feed = Feed(spark, data_dir, store_dir, pace, vocabulary_dir)
     key = ["data_source_id", "topic_value"]
-    counts = (
-        feed.arrivals("topics")
-        .where("mesh_code is null")
-        .transform(assign_headings, Coding(feed.vocabulary))
-        .where("mesh_code is null")
-        .withColumnRenamed("original_value", "topic_value")
-        .groupBy(key)
-        .agg(
-            F.count("topic_value").alias("number_of"),
-            F.min("added_on").alias("first_seen"),
-            F.max("added_on").alias("last_seen"),
+
+    def counts(vocabulary: Vocabulary) -> DataFrame:
+        return (
+            feed.arrivals("topics")
+            .where("mesh_code is null")
+            .transform(assign_headings, Coding(vocabulary))
+            .where("mesh_code is null")
+            .withColumnRenamed("original_value", "topic_value")
+            .groupBy(key)
+            .agg(
+                F.count("topic_value").alias("number_of"),
+                F.min("added_on").alias("first_seen"),
+                F.max("added_on").alias("last_seen"),
+            )
         )
-    )
-    feed.publish("review_queue", counts, lambda release, changed: release.merge("live_topic_queue", changed, key))
+
+    feed.publish_coded("review_queue", counts, lambda release, rows: release.merge("live_topic_queue", rows, key))
     return feed.store.read("live_topic_queue")
 
 
 @owns_scratch
 def stream_weekly_coverage(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    vocabulary_dir: str | None = None,
 ) -> DataFrame:
     """Track per source and import week the share of places whose country can be coded. Returns all weeks."""
-    feed = Feed(spark, data_dir, store_dir, pace)
+    feed = Feed(spark, data_dir, store_dir, pace, vocabulary_dir)
     key = ["data_source_id", "week_start"]
-    weeks = (
-        feed.arrivals("study_places")
-        .where("added_on is not null")
-        .transform(with_stated_country, feed.vocabulary)
-        .withColumn("week_start", F.trunc(F.col("added_on").cast("date"), "week").cast("timestamp_ntz"))
-        .groupBy(key)
-        .agg(F.count("*").alias("n_rows"), F.count("country_id").alias("n_coded"))
-        .withColumn("pct", percent("n_coded", "n_rows"))
-    )
-    feed.publish("weekly_coverage", weeks, lambda release, changed: release.merge("weekly_coverage", changed, key))
+
+    def weeks(vocabulary: Vocabulary) -> DataFrame:
+        return (
+            feed.arrivals("study_places")
+            .where("added_on is not null")
+            .transform(with_stated_country, vocabulary)
+            .withColumn("week_start", F.trunc(F.col("added_on").cast("date"), "week").cast("timestamp_ntz"))
+            .groupBy(key)
+            .agg(F.count("*").alias("n_rows"), F.count("country_id").alias("n_coded"))
+            .withColumn("pct", percent("n_coded", "n_rows"))
+        )
+
+    feed.publish_coded("weekly_coverage", weeks, lambda release, rows: release.merge("weekly_coverage", rows, key))
     return feed.store.read("weekly_coverage")

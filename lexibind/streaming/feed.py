@@ -1,14 +1,22 @@
-"""From arriving files to the store, exactly once."""
+"""From arriving files to the store, exactly once, under the vocabularies of the moment."""
 
+import hashlib
+import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Event, Lock
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from lexibind.operators.vocabulary import Vocabulary
 from lexibind.sources import files
+from lexibind.sources.schemas import REVISED_TABLES
+from lexibind.sources.scratch import scratch_space
 from lexibind.sources.store import Release, Store
 from lexibind.sources.tables import table_path
 
@@ -22,6 +30,8 @@ STATE_SETTINGS = {
 
 MAX_KEYS_IN_FILTER = 1000
 
+type BatchWriter = Callable[[Release, DataFrame], object]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -34,58 +44,120 @@ class Pace:
 CATCH_UP = Pace()
 
 
+class Edition(Vocabulary):
+    """The vocabularies as one release of a ``store`` has them. Editions with the same tables have the same ``name``."""
+
+    def __init__(self, store: Store):
+        super().__init__(store.read)
+        self.store = store
+        self.name = hashlib.sha256(json.dumps(list(map(store.writes, REVISED_TABLES))).encode()).hexdigest()
+
+
 class Feed:
     """Streams over the table folders in ``data_dir`` that feed the store in ``store_dir``.
 
     The tables that a stream writes start empty. Its checkpoint lies in the store, so a job started again
     with the same folders takes up the files that it has not seen.
+
+    Vocabularies come from the store in ``vocabulary_dir``, which is only read, so curators can publish there at
+    any time. Without one they come from the stream's own store, where that is safe only between batches.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, store_dir: str | None, pace: Pace):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, store_dir: str | None, pace: Pace, vocabulary_dir: str | None = None
+    ):
         self._spark = spark
         self._data_dir = data_dir
-        self._pace = pace
+        self._one_batch_at_a_time = Lock()
+        self.pace = pace
         self.static = Store(spark, data_dir, store_dir)
         self.store = Store(spark, store_dir=store_dir)
-        self.vocabulary = Vocabulary(self.static.read)
+        self._vocabulary_dir = vocabulary_dir or self.store.folder
+
+    def edition(self) -> Edition:
+        """The vocabularies as last published. Ask once per batch, so that no row meets two editions."""
+        return Edition(Store(self._spark, self._data_dir, self._vocabulary_dir))
 
-    def arrivals(self, table: str) -> DataFrame:
-        """The rows of ``table`` as a stream, under the declared schema and with any further columns."""
+    def announcements(self) -> DataFrame:
+        """A stream without columns that has a row whenever the store of the vocabularies publishes anything."""
+        if files.absolute(self._spark, self._vocabulary_dir) == files.absolute(self._spark, self.store.folder):
+            raise ValueError("A stream would wake itself with every batch. Keep the vocabularies in another store.")
+        return self._spark.readStream.text(f"{self._vocabulary_dir}/releases/*.json").select()
+
+    def arrivals(self, table: str, schema: StructType | None = None) -> DataFrame:
+        """The rows of ``table`` as a stream, by default under the declared schema and with any further columns."""
         path = table_path(self._data_dir, table)
         if not files.is_folder(self._spark, path):
             # A file stream takes no single file, but it takes a pattern that matches just that file.
             folder, name = path.rsplit("/", 1)
             path = f"{folder}/{{{name}}}"
-        reader = self._spark.readStream.schema(self.static.schema(table))
-        return reader.option("maxFilesPerTrigger", self._pace.files_per_batch).parquet(path)
+        reader = self._spark.readStream.schema(schema or self.static.schema(table))
+        return reader.option("maxFilesPerTrigger", self.pace.files_per_batch).parquet(path)
+
+    def publish(self, name: str, stream: DataFrame, write: BatchWriter, fills: Sequence[str] = ()) -> None:
+        """Keep a stream ``running`` at the feed's pace."""
+        with self.running(name, stream, write, self.pace.every, fills) as query:
+            query.awaitTermination()
+
+    def publish_coded(self, name: str, plan: Callable[[Vocabulary], DataFrame], write: BatchWriter) -> None:
+        """``publish`` a stream that meets the vocabularies before it aggregates, so that they are part of its plan.
+
+        When a batch finds a newer edition, it is given up unwritten. The stream is planned anew and takes that
+        batch up again from its checkpoint, with its state.
+        """
+        while not self._publish_under(self.edition(), name, plan, write):
+            pass
 
-    def publish(
-        self, name: str, stream: DataFrame, write: Callable[[Release, DataFrame], object], fills: Sequence[str] = ()
-    ) -> None:
-        """Run ``stream``, and publish what ``write`` makes of each batch's new or changed rows.
+    def _publish_under(
+        self, edition: Edition, name: str, plan: Callable[[Vocabulary], DataFrame], write: BatchWriter
+    ) -> bool:
+        """Whether the stream came to its end before ``edition`` was outdated."""
+        outdated = Event()
+
+        def write_if_current(release: Release, batch: DataFrame) -> None:
+            if self.edition().name != edition.name:
+                outdated.set()
+                raise InterruptedError("The vocabularies have changed, and the stream will carry on with the new ones.")
+            write(release, batch)
+
+        try:
+            with scratch_space():
+                self.publish(name, plan(edition), write_if_current)
+        except StreamingQueryException:
+            if not outdated.is_set():
+                raise
+        return not outdated.is_set()
+
+    @contextmanager
+    def running(
+        self, name: str, stream: DataFrame, write: BatchWriter, every: str | None, fills: Sequence[str] = ()
+    ) -> Iterator[StreamingQuery]:
+        """Run ``stream`` during a ``with`` block, and publish what ``write`` makes of each batch's new or changed rows.
 
         The batch number is published with the rows, so a batch that Spark replays after a stop is not
-        written twice. A store in which another job has written a table that the stream ``fills`` is refused,
-        because that table holds the imported rows already.
+        written twice. What a batch stages goes when it ends. A store in which another job has written a table
+        that the stream ``fills`` is refused, because that table holds the imported rows already.
         """
         mark = f"last batch of {name}"
         if mark not in self.store.marks and (filled := [table for table in fills if self.store.writes(table)]):
             raise ValueError(f"Another job has written {', '.join(filled)} here. Give the stream a store of its own.")
 
         def publish_batch(batch: DataFrame, batch_id: int) -> None:
-            if batch_id <= self.store.marks.get(mark, -1):
-                # The batch still has to be computed, or its state would not be saved.
-                batch.write.format("noop").mode("append").save()
-                return
-            with self.store.release(marks={mark: batch_id}) as release:
-                write(release, batch)
-
-        trigger = {"processingTime": self._pace.every} if self._pace.every else {"availableNow": True}
+            with self._one_batch_at_a_time, scratch_space():
+                self.store = Store(self._spark, store_dir=self.store.folder)
+                if batch_id <= self.store.marks.get(mark, -1):
+                    # The batch still has to be computed, or its state would not be saved.
+                    batch.write.format("noop").mode("append").save()
+                    return
+                with self.store.release(marks={mark: batch_id}) as release:
+                    write(release, batch)
+
+        trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(publish_batch).trigger(**trigger)
         with _unless_set(self._spark, STATE_SETTINGS):
             query = writer.option("checkpointLocation", f"{self.store.folder}/streams/{name}").start()
         try:
-            query.awaitTermination()
+            yield query
         finally:
             query.stop()
 

@@ -16,6 +16,7 @@ from lexibind.operators.organisations import resolve_aliases
 from lexibind.operators.publishers import code_journals
 from lexibind.operators.records import OBJECT, STUDY, data_objects
 from lexibind.operators.roles import ORGANISATION_IN_STUDY, first_pairs, in_stored_studies
+from lexibind.operators.vocabulary import Vocabulary
 from lexibind.session import concurrently
 from lexibind.sources.scratch import owns_scratch, stage
 from lexibind.sources.store import Release
@@ -25,13 +26,17 @@ from lexibind.streaming.feed import CATCH_UP, Feed, Pace, near_keys_of
 
 @owns_scratch
 def stream_merge_roles(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    vocabulary_dir: str | None = None,
 ) -> DataFrame:
     """Spot the sponsor and funder rows of one organisation in one study. Returns the pairs to merge.
 
     The state remembers the smallest row id of each role, and a smaller one that comes late revises the pair.
     """
-    feed = Feed(spark, data_dir, store_dir, pace)
+    feed = Feed(spark, data_dir, store_dir, pace, vocabulary_dir)
     studies = stage(feed.static.read("studies").select(*STUDY).orderBy("sd_sid"))
 
     def upsert_decisions(release: Release, pairs: DataFrame) -> None:
@@ -39,25 +44,35 @@ def stream_merge_roles(
         decided = in_stored_studies(pairs, near_keys_of(pairs, studies, "sd_sid"))
         release.merge("role_merges", decided, key=ORGANISATION_IN_STUDY)
 
-    mentions = resolve_aliases(feed.arrivals("org_mentions"), Coding(feed.vocabulary))
-    feed.publish("merge_roles", first_pairs(mentions), upsert_decisions)
+    def pairs_so_far(vocabulary: Vocabulary) -> DataFrame:
+        return first_pairs(resolve_aliases(feed.arrivals("org_mentions"), Coding(vocabulary)))
+
+    feed.publish_coded("merge_roles", pairs_so_far, upsert_decisions)
     return feed.store.read("role_merges").select("sponsor_row_id", "funder_row_id", *STUDY, "org_id")
 
 
 @owns_scratch
 def stream_publishers_to_objects(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    vocabulary_dir: str | None = None,
 ) -> DataFrame:
     """Give pending objects the publisher of their journal records, whichever come first. Returns them."""
-    feed = Feed(spark, data_dir, store_dir, pace)
-    publishers = (
-        code_journals(feed.arrivals("journal_details").where("sd_oid is not null"), Coding(feed.vocabulary))
-        .groupBy(*OBJECT)
-        .agg(smallest_row("publisher_id", "publisher").alias("first"), F.count("*").alias("n_journal_rows"))
-        .select(*OBJECT, "first.*", "n_journal_rows")
-    )
-    objects = data_objects(feed.arrivals("org_mentions")).where(f"{Scope.PENDING} and sd_oid is not null")
-    feed.publish("publishers_to_objects", stack([objects.select("id", *OBJECT), publishers]), _revise_objects)
+    feed = Feed(spark, data_dir, store_dir, pace, vocabulary_dir)
+
+    def objects_and_publishers(vocabulary: Vocabulary) -> DataFrame:
+        publishers = (
+            code_journals(feed.arrivals("journal_details").where("sd_oid is not null"), Coding(vocabulary))
+            .groupBy(*OBJECT)
+            .agg(smallest_row("publisher_id", "publisher").alias("first"), F.count("*").alias("n_journal_rows"))
+            .select(*OBJECT, "first.*", "n_journal_rows")
+        )
+        objects = data_objects(feed.arrivals("org_mentions")).where(f"{Scope.PENDING} and sd_oid is not null")
+        return stack([objects.select("id", *OBJECT), publishers])
+
+    feed.publish_coded("publishers_to_objects", objects_and_publishers, _revise_objects)
     return feed.store.read("object_publishers")
 
 

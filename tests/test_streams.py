@@ -8,15 +8,20 @@ from contextlib import contextmanager
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lexibind.jobs.review import apply_approved_aliases
 from lexibind.sources.schemas import CODED_TABLES
 from lexibind.sources.store import Store
+from lexibind.streaming.coding import stream_code_organisations
 from lexibind.streaming.counts import stream_review_queue
 from lexibind.streaming.feed import Pace
+from lexibind.streaming.pairing import stream_merge_roles
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, bag
+from tests.support import assert_matches_sql, bag, frame, records
 from tests.test_against_sql import STATED
+from tests.vocabularies import VOCABULARIES
 
-STREAMS = [job for job in STATED if job.__module__.startswith("lexibind.streaming")]
+# For the stream that follows releases, it does matter whether a row comes before or after one.
+STREAMS = [job for job in STATED if job.__module__.startswith("lexibind.streaming") and "follow" not in job.__name__]
 
 
 def failing_release(after_publishing):
@@ -75,3 +80,50 @@ def test_a_stream_with_an_interval_takes_files_until_it_is_stopped(spark, tables
         finally:
             for query in spark.streams.active:
                 query.stop()
+
+
+def sponsor_and_funder(study: int, funder: str = "Acme") -> list[dict]:
+    rows = [(2 * study, "Acme", 54), (2 * study + 1, funder, 58)]
+    return records("id org_name contrib_type_id", *rows, source_table="study_organisations", sd_sid=f"S{study}")
+
+
+@pytest.mark.parametrize(
+    ("job", "row_id", "expected"),
+    [(stream_code_organisations, "id", [2, 4, 5]), (stream_merge_roles, "funder_row_id", [5])],
+)
+def test_a_running_stream_sees_a_newly_approved_alias(job, row_id, expected, spark, tables, store_dir, tmp_path):
+    studies, curated = records("sd_sid", ("S1",), ("S2",)), f"{tmp_path}/curated"
+    data_dir = tables(studies=studies, org_mentions=sponsor_and_funder(1, "Newco"), **VOCABULARIES)
+
+    def await_batch(number):
+        deadline = time.monotonic() + 120
+        while number not in Store(spark, store_dir=store_dir).marks.values():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job, spark, data_dir, store_dir, pace=Pace(every="1 second"), vocabulary_dir=curated)
+        try:
+            await_batch(0)
+            approvals = frame(spark, "name string, org_id bigint", [("Newco", 1)])
+            apply_approved_aliases(Store(spark, data_dir, curated), approvals)
+            tables(org_mentions=sponsor_and_funder(2, "Newco"))
+            await_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert bag(job(spark, data_dir, store_dir).where("org_id = 1"), row_id) == bag((number,) for number in expected)
+
+
+def test_scratch_does_not_grow_over_twenty_batches(spark, tables, store_dir, staged_folders, monkeypatch):
+    for study in range(20):
+        data_dir = tables(studies=[{"sd_sid": f"S{study}"}], org_mentions=sponsor_and_funder(study))
+    n_folders, release = [], Store.release
+
+    def counting(store, marks):
+        n_folders.append(len(staged_folders()))
+        return release(store, marks)
+
+    monkeypatch.setattr(Store, "release", counting)
+    assert stream_merge_roles(spark, data_dir, store_dir, Pace(files_per_batch=1)).count() == 20
+    assert (n_folders, staged_folders()) == ([1] * 20, set())
