@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lexibind import curation, jobs, learning, streaming
 from lexibind.jobs.review import apply_approved_aliases
 from lexibind.jobs.runs import plan_source_tables, run_selected_families
+from lexibind.jobs.undo import code_reversibly, undo_misled_rows
 from lexibind.plans.deliveries import Delivery
 from lexibind.plans.levels import FAMILY_TABLES, Levels
 from lexibind.plans.sync import sync_databases
@@ -22,7 +23,8 @@ from lexibind.session import build_session
 from lexibind.sources.databases import Databases
 from lexibind.sources.scratch import scratch_space
 from lexibind.sources.store import Store
-from lexibind.streaming.feed import Pace
+from lexibind.streaming.feed import Feed, Pace
+from lexibind.streaming.following import Follower
 
 ROWS_SHOWN = 100
 
@@ -91,9 +93,27 @@ def _approve(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return apply_approved_aliases(Store(spark, options.data, options.store), approvals, options.run_time)
 
 
+def _trace(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    code_reversibly(Store(spark, options.data, options.store), options.run_time)
+    return plan_source_tables(spark, options.data, options.store)
+
+
+def _undo(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return undo_misled_rows(Store(spark, options.data, options.store), options.run_time)
+
+
+def _follow(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    follower = Follower(Feed(spark, options.data, options.store, Pace(every=options.every), options.vocabularies))
+    with follower.watch_imports() as query:
+        query.processAllAvailable()
+        if options.every:
+            query.awaitTermination()
+    return follower.coded_rows()
+
+
 def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = available_jobs()[options.name]
-    offered = {"run_time": options.run_time, "pace": Pace(every=options.every)}
+    offered = {"run_time": options.run_time, "pace": Pace(every=options.every), "vocabulary_dir": options.vocabularies}
     taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
     return job(spark, options.data, options.store, **taken)
 
@@ -145,9 +165,21 @@ def _parser() -> argparse.ArgumentParser:
     approve.add_argument("approvals", help="a CSV file with the header name,org_id")
     approve.set_defaults(action=_approve)
 
+    trace = commands.add_parser("trace", parents=[folders], help="code pending names and sites reversibly")
+    trace.set_defaults(action=_trace)
+
+    undo = commands.add_parser("undo", parents=[folders], help="redo traced rows whose alias has been corrected")
+    undo.set_defaults(action=_undo)
+
+    follow = commands.add_parser("follow", parents=[folders], help="code arriving names and places, release by release")
+    follow.add_argument("--vocabularies", required=True, help="the store in which vocabularies are published")
+    follow.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    follow.set_defaults(action=_follow)
+
     job = commands.add_parser("job", parents=[folders], help="run one job, report or stream")
     job.add_argument("name", choices=sorted(available_jobs()), metavar="NAME", help="see the jobs command")
     job.add_argument("--every", help="keep a stream running at this interval, such as '5 minutes'")
+    job.add_argument("--vocabularies", help="the store from which a stream takes its vocabularies (default: --store)")
     job.set_defaults(action=_job)
 
     commands.add_parser("jobs", help="list the jobs")

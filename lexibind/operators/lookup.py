@@ -72,6 +72,11 @@ class Lookup:
         """The ``rows`` that have no match, those with a null key among them."""
         return self._join(rows, on, "left_anti")
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether it is small enough that matching moves no rows."""
+        return self._sized[1]
+
     def _join(self, rows: DataFrame, on: Sequence[str], how: str, *payload: str) -> DataFrame:
         entries, is_small = self._sized
         keys = [unused_name(rows, f"_lookup_key_{place}") for place in range(len(self.keys))]

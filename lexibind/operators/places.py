@@ -118,3 +118,13 @@ def with_stated_country(places: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Fill a missing ``country_id`` from the row's own country name, whatever its facility or stamp."""
     named = vocabulary.country_by_alias.attach(places, "lower(country_name)", name="hit")
     return named.withColumn("country_id", F.coalesce("country_id", "hit.country_id")).drop("hit")
+
+
+def as_organisations(rows: DataFrame, table: str, *leading: str) -> DataFrame:
+    """Mentions or places in one form, after the ``leading`` expressions: an organisation or facility, and a place."""
+    place = {"city_name": "string", "city_id": "bigint", "country_name": "string", "country_id": "bigint"}
+    if table == "study_places":
+        columns = ["facility as org_name", "facility_org_id as org_id", "facility_ror_id as ror_id", *place]
+    else:
+        columns = ["org_name", "org_id", "ror_id", *(f"{kind}(null) as {name}" for name, kind in place.items())]
+    return rows.selectExpr(*leading, *columns, "coded_on")

@@ -6,6 +6,8 @@ use that SQL: it is a second, independent statement of the rules, and the tests
 Each step takes the name of a relation and a scope, which is a condition on that relation's row ``r``.
 """
 
+from lexibind.sources.schemas import REVISED_TABLES
+
 STAMP = "TIMESTAMP '2025-01-01 00:00:00'"
 PENDING = "r.coded_on IS NULL"
 ALL_ROWS = "true"
@@ -41,6 +43,13 @@ def query(result: str, **steps: str) -> str:
     return f"WITH RECURSIVE {relations}\n{result}"
 
 
+def revised(rows: str) -> str:
+    """``rows`` worked out a day later, under the revised vocabularies."""
+    shadows = ", ".join(f"{table} AS (FROM {name})" for table, name in REVISED_TABLES.items())
+    next_day = rows.replace(STAMP, f"({STAMP} + INTERVAL 1 DAY)")
+    return f"WITH {shadows} FROM ({query(f'FROM {next_day}')})"
+
+
 def update(rows: str, scope: str, lookup: str, on: dict[str, str], **values: str) -> str:
     """UPDATE ``rows`` FROM ``lookup`` (``v``). Of several matches the smallest by ``values`` counts."""
     changed = ", ".join(f"if(v.found AND {scope}, {new}, r.{name}) AS {name}" for name, new in values.items())
@@ -214,6 +223,19 @@ def stacked(columns: str, **relations: str) -> str:
         FROM (SELECT * REPLACE (coalesce(source_table, table_name) AS source_table) FROM ({parts})))"""
 
 
+NAME_AND_PLACE = "org_name, org_id, ror_id, city_name, city_id, country_name, country_id, coded_on"
+
+
+def as_organisations(columns: str, mentions: str, places: str) -> str:
+    """``columns`` and the ``NAME_AND_PLACE`` of both tables, with each facility as an organisation."""
+    return f"""(
+        SELECT {columns}, org_name, org_id, ror_id, coded_on FROM {mentions}
+        UNION ALL BY NAME
+        SELECT {columns}, facility AS org_name, facility_org_id AS org_id, facility_ror_id AS ror_id,
+            city_name, city_id, country_name, country_id, coded_on
+        FROM {places})"""
+
+
 AS_STORED = {
     table: table for table in ("org_mentions", "journal_details", "study_places", "topics", "study_conditions")
 }

@@ -134,7 +134,7 @@ REVISED_TABLES = {
 LINEAGE = _columns(origin_table=TEXT, origin_id=BIGINT, piece=INT)
 
 # Columns that coding adds to rows while it works, and which imported rows therefore cannot bring along.
-WORKING_COLUMNS = {*LINEAGE.names, "change_type", "deleted", "hit", "in_cohort", "is_settled", "stored"}
+WORKING_COLUMNS = {*LINEAGE.names, "change_type", "deleted", "hit", "in_cohort", "is_settled", "misled", "stored"}
 
 _CHANGE_TYPE = T.StructField("change_type", TEXT)
 
@@ -165,6 +165,22 @@ DERIVED_SCHEMAS = {
     ),
     "delivered_files": _columns(delivery=INT, table_name=TEXT, digest=TEXT, n_rows=BIGINT, path=TEXT),
     "open_studies": _columns(data_source_id=BIGINT, sd_sid=TEXT),
+    "undone_codings": _columns(
+        run_time=TIME,
+        table_name=TEXT,
+        id=BIGINT,
+        match_name=TEXT,
+        reason=TEXT,
+        old_org_id=BIGINT,
+        org_name=TEXT,
+        org_id=BIGINT,
+        ror_id=TEXT,
+        city_name=TEXT,
+        city_id=BIGINT,
+        country_name=TEXT,
+        country_id=BIGINT,
+        coded_on=TIME,
+    ),
     "topic_changes": T.StructType([*IMPORTED_SCHEMAS["topics"], _CHANGE_TYPE]),
     "condition_changes": T.StructType([*IMPORTED_SCHEMAS["study_conditions"], *LINEAGE, _CHANGE_TYPE]),
     "faulty_rows": _columns(
