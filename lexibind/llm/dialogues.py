@@ -5,9 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexibind.operators.lookup import Lookup
-from lexibind.operators.numbering import running_totals
-from lexibind.sources.scratch import stage
+from lexibind.llm.repeats import frequent_values, totals_in_ranges
 
 # Up to so many turns, a conversation is sorted in one task. That decides where work is done, never its result.
 MAX_TURNS_PER_TASK = 1000
@@ -15,11 +13,9 @@ MAX_TURNS_PER_TASK = 1000
 
 def split_by_length(turns: DataFrame, max_turns: int) -> tuple[DataFrame, DataFrame | None]:
     """The turns of conversations with at most ``max_turns`` rows, and those of longer ones if there are any."""
-    overlong = stage(turns.groupBy("conv_id").count().where(F.col("count") > max_turns).select("conv_id"))
-    if overlong.isEmpty():
-        return turns, None
-    ids = Lookup(overlong, "conv_id")
-    return ids.unmatched(turns, "conv_id"), ids.matched(turns, "conv_id")
+    if overlong := frequent_values(turns, "conv_id", more_than=max_turns):
+        return overlong.unmatched(turns, "conv_id"), overlong.matched(turns, "conv_id")
+    return turns, None
 
 
 def totals_in_one_task(
@@ -30,14 +26,6 @@ def totals_in_one_task(
     return turns.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
 
 
-def totals_in_ranges(
-    turns: DataFrame, within: Sequence[str], order: Sequence[Column], totals: Mapping[str, Column]
-) -> DataFrame:
-    """The same for groups of any size. Rows that tie must be interchangeable, and may fill many ranges."""
-    spread = turns.withColumn("_origin", F.spark_partition_id())
-    return running_totals(spread, list(within), [*order, F.col("_origin")], totals).drop("_origin")
-
-
 def with_position(turns: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Add each turn's ``position`` in its conversation by ``order``, from 1."""
     short, long = split_by_length(turns, MAX_TURNS_PER_TASK)
