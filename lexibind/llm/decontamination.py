@@ -1,237 +1,184 @@
 """Finding benchmark items in documents, also with other numbers, names and units. DataFrame functions only.
 
-Both sides become templates, and windows of those are joined by hash. Windows that line up in the same way form
-a match, in which slots must agree: a value that the item repeats is replaced alike each time, and two of its
-names do not become one. Windows with a slot that breaks this are no evidence.
+Both sides become templates, and windows of those are joined by hash. The corpus is tokenised once, and a bit set of
+the benchmark's hashes stops all but the probable hits before any join, however large the benchmark is.
+
+Windows that line up in the same way form a match, in which slots must agree: a value that the item repeats is
+replaced alike each time, and two of its names do not become one. Windows with a slot that breaks this are no
+evidence. A name of several words at either end of an item is not checked, as it may have run into a heading.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexibind.llm.templates import NAME, SLOTS, template, tokens
+from lexibind.llm.benchmark_index import TARGET, Families, find_families, item_windows
+from lexibind.llm.bit_set import BitSet, without_matches
+from lexibind.llm.templates import NAME, cut_windows, with_key
 from lexibind.operators.lookup import Lookup
-from lexibind.sources.scratch import stage
+from lexibind.sources.scratch import owns_scratch, stage
+from lexibind.sources.tables import stack
 
-# A window that more items have is stock wording, such as an instruction or a template from which many questions
-# were made. That picks its join, and drops no match.
-MAX_ITEMS_PER_WINDOW = 16
 
-# Texts are cut into stretches of so many windows before those become rows, so that no row carries a whole text.
-WINDOWS_PER_STRETCH = 128
+@dataclass(frozen=True)
+class LeakRule:
+    """A text holds an item if consistent windows of ``window`` tokens cover ``min_tokens`` of the item's tokens, or
+    the share ``min_coverage`` of them. An item shorter than a window must be there whole. One with fewer than
+    ``min_item_tokens`` is *short*: it must be there word for word, and may be by chance, so it is counted apart.
+    """
 
-# The columns that name one item as it is read in one letter case.
-READING = ("item_digest", "reading")
+    window: int = 8
+    min_tokens: int = 13
+    min_coverage: float = 0.7
+    min_item_tokens: int = 5
 
+    @property
+    def is_met(self) -> Column:
+        """Whether ``n_covered`` of ``n_tokens`` are enough."""
+        return (F.col("n_covered") >= self.min_tokens) | (F.col("n_covered") / F.col("n_tokens") >= self.min_coverage)
 
-def find_contamination(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    window: int = 8,
-    min_tokens: int = 13,
-    min_coverage: float = 0.7,
-    min_item_tokens: int = 5,
-) -> DataFrame:
-    """One row for each row of ``docs``, saying whether its ``text`` holds an item of ``benchmark``.
 
-    It does if consistent windows of ``window`` tokens cover ``min_tokens`` of the item's tokens, or the share
-    ``min_coverage`` of them. An item shorter than a window must be there whole, and one with fewer than
-    ``min_item_tokens`` is too common a phrase to look for.
+def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+    """One row for each row of ``docs``, saying whether its ``text`` holds an item of ``benchmark``.
 
-    The columns are ``doc_id``, ``contaminated``, and ``n_items``, the number of different item texts found.
-    For the one with most tokens covered, ``item_id`` and ``coverage`` follow, and ``reparameterised`` tells
-    whether a slot holds another value. Ties go to an item with its own values, then to the smallest id. Where
-    many items are found by nothing but the same stock wording or template, the shortest stands for them all.
+    The columns are ``doc_id``, ``contaminated``, and ``n_items``, the exact number of different item texts found.
+    For the one with most tokens covered, ``item_id`` and ``coverage`` follow, and ``reparameterised`` tells whether
+    a slot holds another value. Ties go to an item that is quoted whole, then to the shorter, then to the smallest
+    id. ``n_short_items`` counts the short items found, which do not make a text contaminated.
 
-    Null and empty texts are clean, and null or empty items match nothing. The verdict rests on the text alone,
-    so null and repeated ids do no harm.
+    Null and empty texts are clean, and items without a token match nothing. Texts and items of any length are
+    searched whole. The verdict rests on the text alone, so null and repeated ids do no harm, and other columns are
+    not read. No documents give no rows, and with an empty benchmark all are clean.
     """
-    leaks = _leaks(docs, benchmark, window, min_tokens, min_coverage, min_item_tokens)
-    return leaks.attach(docs.selectExpr("doc_id", "md5(text) as digest"), "digest", name="leak").selectExpr(
+    findings = Lookup(_findings(docs, benchmark, rule), "digest")
+    return findings.attach(docs.selectExpr("doc_id", "md5(text) as digest"), "digest", name="leak").selectExpr(
         "doc_id",
-        "leak is not null as contaminated",
+        "leak.n_items is not null as contaminated",
         "coalesce(leak.n_items, 0) as n_items",
         "leak.item_id",
         "coalesce(leak.coverage, 0d) as coverage",
         "coalesce(leak.reparameterised, false) as reparameterised",
+        "coalesce(leak.n_short_items, 0) as n_short_items",
     )
 
 
 def drop_contaminated(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    window: int = 8,
-    min_tokens: int = 13,
-    min_coverage: float = 0.7,
-    min_item_tokens: int = 5,
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), also_for_short_items: bool = False
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, that ``find_contamination`` finds clean."""
-    return _leaks(docs, benchmark, window, min_tokens, min_coverage, min_item_tokens).unmatched(docs, "md5(text)")
-
-
-def _leaks(
-    docs: DataFrame, benchmark: DataFrame, window: int, min_tokens: int, min_coverage: float, min_item_tokens: int
-) -> Lookup:
-    """What was found in each contaminated text, by the text's ``digest``."""
-    items = stage(_item_windows(benchmark, window, min_item_tokens))
-    widths = F.lit(sorted(items.agg(F.collect_set("width")).first()[0])).cast("array<int>")
-    shapes = Lookup.of_keys(items, "shape")
-
-    def of_known_shape(windows: DataFrame) -> DataFrame:
-        # Not a semi join: the optimiser would move that to where a window is still its words, not their hash.
-        return shapes.attach(windows, "shape", name="known", how="inner")
-
-    # The pass over all documents carries only hashes. Slot values are read from the few texts with a hit.
-    hashed = docs.selectExpr("xxhash64(text) as text_hash", "text")
-    everywhere = _windows(hashed, widths, window, with_values=False).select("text_hash", "shape")
-    with_hits = Lookup.of_keys(of_known_shape(everywhere), "text_hash")
-    suspects = with_hits.matched(docs.select("text"), "xxhash64(text)").distinct()
-    windows = _windows(suspects.selectExpr("md5(text) as digest", "text"), widths, window)
-    hits = stage(of_known_shape(windows)).select("digest", "start", "values", _join_key().alias("key"))
-    matches = _matches(hits, items.withColumn("key", _join_key()))
-
-    found = _covered_tokens(matches).withColumn("coverage", F.col("n_covered") / F.col("n_tokens"))
-    leaked = found.where((F.col("n_covered") >= min_tokens) | (F.col("coverage") >= min_coverage))
-    best = F.min(F.struct(-F.col("n_covered"), "reparameterised", "item_id", "coverage")).alias("best")
-    per_text = leaked.groupBy("digest").agg(F.count_distinct("item_digest").alias("n_items"), best)
-    findings = per_text.select("digest", "n_items", "best.item_id", "best.coverage", "best.reparameterised")
-    return Lookup(findings, "digest")
-
-
-def _windows(texts: DataFrame, widths: Column, max_width: int, with_values: bool = True) -> DataFrame:
-    """Per ``width`` and ``start``: the window's template as ``kinds``, its hash as ``shape``, and its ``values``."""
-    sources = {"kinds": "template", "values": "tokens"} if with_values else {"kinds": "template"}
-    width, offset = F.col("width"), F.col("offset")
-
-    def stretch(first: Column) -> Column:
-        length = WINDOWS_PER_STRETCH + width - 1
-        parts = (F.slice(source, first + 1, length).alias(name) for name, source in sources.items())
-        return F.struct(first.alias("first"), *parts)
-
-    firsts = F.expr(f"if(n_tokens >= width, sequence(0, n_tokens - width, {WINDOWS_PER_STRETCH}), null)")
-    shape = F.xxhash64(*(F.when(width > place, F.get("kinds", offset + place)) for place in range(max_width)))
-    cut_out = {name: F.slice(name, offset + 1, width) for name in sources}
-    return (
-        texts.withColumn("tokens", tokens("text"))
-        .withColumn("template", template("tokens"))
-        .withColumn("width", F.explode(widths))
-        .withColumn("n_tokens", F.size("template"))
-        .select("*", F.inline(F.transform(firsts, stretch)))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("kinds") - width)))
-        .withColumns({"start": F.col("first") + offset, "shape": shape, **cut_out})
-        .drop("text", "tokens", "template", "first", "offset")
+    """The rows of ``docs``, unchanged and with all their columns, that ``find_contamination`` finds clean."""
+    leaks = _findings(docs, benchmark, rule).where(F.isnotnull("n_items") | F.lit(also_for_short_items))
+    return without_matches(docs, Lookup(leaks.select("digest"), "digest"), "md5(text)")
+
+
+@owns_scratch
+def _findings(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """What was found in each text that holds anything, by the text's ``digest``."""
+    all_windows = stage(item_windows(benchmark, rule.window, rule.min_item_tokens))
+    hits, windows = stage(_probable_hits(docs, all_windows, rule.window)), all_windows.where("not is_verbatim")
+    families = find_families(windows)
+    covered = _covered_by_family(hits, families, rule) if families else _covered_tokens(_matches(hits, windows, "key"))
+
+    readings = windows.groupBy("target", "item", "item_id", "n_tokens").agg(F.collect_set("wording").alias("own"))
+    leaked = (
+        Lookup(readings, "target")
+        .attach(covered.where(rule.is_met), "target", name="reading", how="inner")
+        .withColumn("reparameterised", F.size(F.array_except("wordings", "reading.own")) > 0)
+        .withColumn("coverage", F.col("n_covered") / F.col("n_tokens"))
     )
-
-
-def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> DataFrame:
-    """Names are known by their capitals, so each item is also read as a copy in one case would be."""
-    readings = F.array_distinct(F.array("item_text", F.lower("item_text"), F.upper("item_text")))
-    texts = (
-        benchmark.groupBy(F.col("text").alias("item_text"))
-        .agg(F.min("item_id").alias("item_id"))
-        .withColumn("item_digest", F.xxhash64("item_text"))
-        .select("item_id", "item_digest", F.posexplode(readings).alias("reading", "text"))
-        .where(F.size(tokens("text")) >= max(min_item_tokens, 1))
-    )
-    return _windows(texts, F.array(F.least(F.size("tokens"), F.lit(window))), window)
-
-
-def _join_key() -> Column:
-    """A window that is mostly slots, as in a table of figures, says little: it must match in its values too."""
-    n_slots = F.size(F.filter("kinds", lambda token: token.isin(SLOTS)))
-    return F.when(3 * n_slots > 2 * F.col("width"), _wording()).otherwise(F.col("shape"))
-
-
-def _wording() -> Column:
-    """The hash of a window with its slots filled."""
-    return F.xxhash64(F.transform("values", F.lower))
-
-
-def _matches(hits: DataFrame, items: DataFrame) -> DataFrame:
-    """The windows of texts, each with the windows of an ``item`` that have its key.
-
-    Joining stock wording directly would pair every text that has it with every such item. It is joined only
-    for the items that a text also meets in a rarer window, or with rare values in its slots, and for stand-ins
-    that answer for all the rest.
+    rank = [-F.col("n_covered"), F.expr("reparameterised or coverage < 1"), "n_tokens", "reading.item_id"]
+    best = F.min(F.struct(*rank, "reading.item", "reparameterised", "coverage")).alias("best")
+    per_item = leaked.groupBy("digest", "reading.item").agg(best, F.max("n_items").alias("n_items"))
+
+    short = Lookup(all_windows.where("is_verbatim").groupBy("key").agg(F.count("*").alias("n_short_items")), "key")
+    per_phrase = short.attach(hits.select("digest", "key"), "key", name="phrase", how="inner").distinct()
+    totals = [F.sum(name).alias(name) for name in ("n_items", "n_short_items")]
+    per_text = stack([per_item, per_phrase.select("digest", "phrase.*")]).groupBy("digest")
+    chosen = [F.min("best")[name].alias(name) for name in ("item_id", "coverage", "reparameterised")]
+    return stage(per_text.agg(*totals, *chosen))
+
+
+def _probable_hits(docs: DataFrame, known: DataFrame, window: int) -> DataFrame:
+    """The one pass over the corpus. Copies of a text collapse within each task, before the shuffle."""
+    scans = sorted(known.agg(F.collect_set(F.struct("is_verbatim", "width"))).first()[0])
+    listed = F.array(*(F.struct(*map(F.lit, scan)) for scan in scans))
+    hashes = BitSet(known.select(F.explode(F.array("shape", "key")).alias("hash")), "hash")
+    texts = docs.selectExpr("md5(text) as digest", "text")
+    shaped = cut_windows(texts, listed.cast("array<struct<is_verbatim: boolean, width: int>>"), window)
+    keyed = with_key(shaped.where(hashes.may_hold("shape"))).where(hashes.may_hold("key"))
+    return keyed.select("digest", "start", "key", "wording", "values").distinct()
+
+
+def _matches(hits: DataFrame, windows: DataFrame, *keys: str) -> DataFrame:
+    """The windows of texts, each with the windows of an ``item`` that have the same ``keys``."""
+    needed = windows.select(*keys, "target", "n_tokens", "width", "start", "slots")
+    return Lookup(needed, *keys).attach(hits, *keys, name="item", how="inner")
+
+
+def _covered_by_family(hits: DataFrame, families: Families, rule: LeakRule) -> DataFrame:
+    """``_covered_tokens`` for the items that a text meets in more than stock wording, and one row per cohort for
+    all its other members. That row goes under the first of them, with their number as ``n_items``.
     """
 
-    def joined(windows: DataFrame, *keys: str) -> DataFrame:
-        return Lookup(windows, *keys).attach(hits, *keys, name="item", how="inner")
-
-    frequent = stage(_stock_keys(items))
-    if frequent.isEmpty():
-        return joined(items, "key")
-    stock_keys = Lookup(frequent, "key")
-    stock = stage(stock_keys.matched(items, "key"))
-    by_own_wording = stage(joined(stock_keys.unmatched(items, "key"), "key"))
-    met = by_own_wording.select("digest", "item.item_digest", "item.reading").union(_quoted(hits, stock)).distinct()
-    asked = Lookup(stock, *READING).attach(met, *READING, name="stock", how="inner").select("*", "stock.*")
-    by_stock_wording = joined(asked.select("digest", *items.columns), "digest", "key")
-    return by_own_wording.unionByName(by_stock_wording).unionByName(joined(_stand_ins(stock), "key"))
-
-
-def _stock_keys(windows: DataFrame) -> DataFrame:
-    holders = windows.groupBy("key").agg(F.count_distinct("item_digest").alias("n_items"))
-    return holders.where(F.col("n_items") > MAX_ITEMS_PER_WINDOW).select("key")
+    def items_met(entries: DataFrame, key: str) -> DataFrame:
+        found = Lookup(entries.select(key, "item"), key).attach(hits, key, name="met", how="inner")
+        return found.select("digest", "met.item")
 
+    def joined(rows: DataFrame, entries: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+        return Lookup(entries, *keys).attach(rows, *keys, name="found", how=how).select("*", "found.*").drop("found")
 
-def _quoted(hits: DataFrame, stock: DataFrame) -> DataFrame:
-    """Each text with the items of which it has a ``stock`` window, filled with values that few items have there."""
-    filled = stock.select(*READING, _wording().alias("key")).distinct()
-    rare = Lookup(Lookup(_stock_keys(filled), "key").unmatched(filled, "key"), "key")
-    quotes = rare.attach(hits.select("digest", _wording().alias("key")), "key", name="item", how="inner")
-    return quotes.select("digest", "item.*")
+    met = stage(items_met(families.own, "key").union(items_met(families.quotes, "wording")).distinct())
+    their_stock = _matches(hits, joined(met, families.stock, "item"), "digest", "key")
+    one_by_one = _covered_tokens(_matches(hits, families.own, "key").union(their_stock))
 
-
-def _stand_ins(stock: DataFrame) -> DataFrame:
-    """Of items with like ``stock`` windows, those of the shortest, as a reading of their own.
-
-    Windows are alike if they have the same keys, equally spaced, and repeat a value in the same slots. Whatever
-    the values, a text then covers as many tokens of the shortest item as of the others, and no smaller a share,
-    so that one is found whenever any is.
-    """
-    shortest_first = ["n_tokens", "item_id", *READING]
-    start = F.col("start") - F.min("start").over(Window.partitionBy(*READING))
-    placed = stock.withColumn("start", start).selectExpr("*", "posexplode(arrays_zip(kinds, values)) as (at, token)")
-    same_value = Window.partitionBy(*READING, "token.kinds", F.lower("token.values"))
-    linked = placed.withColumn("first_use", F.min(F.col("start") + F.col("at")).over(same_value))
-    likeness = F.bit_xor(F.xxhash64("start", "key", "at", "token.kinds", "first_use")).alias("likeness")
-    alike = linked.groupBy(*shortest_first).agg(likeness).groupBy("likeness")
-    shortest = alike.agg(F.min(F.struct(*shortest_first)).alias("item")).select("item.*")
-    return Lookup.of_keys(shortest, *READING).matched(stock, *READING).withColumn("reading", -1 - F.col("reading"))
+    # Members are met without a gap for as long as their ranks equal their turns.
+    turn = F.row_number().over(Window.partitionBy("digest", "cohort").orderBy("rank"))
+    taken_out = (
+        joined(met, families.members, "item")
+        .withColumn("turn", turn)
+        .groupBy("digest", "cohort")
+        .agg(F.count("*").alias("n_met"), (F.count_if(F.expr("turn = rank")) + 1).alias("rank"))
+    )
+    held = stage(_covered_tokens(_matches(hits, families.stand_ins, "key")).where(rule.is_met))
+    together = (
+        joined(held.selectExpr("digest", "target as family", "n_covered", "wordings"), families.cohorts, "family")
+        .where(rule.is_met)
+        .transform(joined, taken_out, "digest", "cohort", how="left")
+        .fillna({"n_met": 0, "rank": 1})
+        .transform(joined, families.members, "cohort", "rank")
+        .withColumns({"target": F.expr(TARGET), "n_items": F.col("n_members") - F.col("n_met")})
+    )
+    return one_by_one.union(together.select(one_by_one.columns))
 
 
 def _covered_tokens(matches: DataFrame) -> DataFrame:
-    """Per text and reading of an item, the number of the item's tokens that lie in a consistent window.
+    """Per text and ``target``: how many of the item's tokens lie in a consistent window, and those ``wordings``.
 
-    Every group here is one item at one place in one text, so none is larger than the item.
+    Every group of the slot check is one item at one place in one text, so none is larger than the item.
     """
-    pair = ["digest", "item_digest", "item_id", "reading", "n_tokens", "width"]
+    pair = ["digest", "target", "n_tokens", "width"]
     match = [*pair, "shift"]
-    slots = F.filter("aligned", lambda token: token["kind"].isin(SLOTS))
-    aligned = (
-        matches.selectExpr(
-            "digest",
-            *(f"item.{name}" for name in pair[1:]),
-            "start - item.start as shift",
-            "item.start",
-            "arrays_zip(item.kinds, item.values, values)::array<struct<kind string, old string, new string>> aligned",
-        )
-        .select(*match, "start", F.inline_outer(slots))
-        .withColumns({"old": F.lower("old"), "new": F.lower("new")})
-        .repartition(*match)
-    )
+    checked = "filter(item.slots, slot -> not (slot.is_exposed and contains(slot.old || values[slot.at], ' ')))"
+    aligned = matches.selectExpr(
+        "digest",
+        *(f"item.{name}" for name in pair[1:]),
+        "start - item.start as shift",
+        "item.start",
+        "wording",
+        f"inline_outer(transform({checked}, slot -> (slot.kind, slot.old, values[slot.at]))) as (kind, old, new)",
+    ).repartition(*match)
 
     def varies(column: str, given: str) -> Column:
         alike = Window.partitionBy(*match, "kind", given)
         return F.min(column).over(alike) != F.max(column).over(alike)
 
     conflicts = varies("new", given="old") | ((F.col("kind") == NAME) & varies("old", given="new"))
-    checked = aligned.withColumn("conflicts", conflicts)
-    consistent = checked.withColumn("conflicts", F.max("conflicts").over(Window.partitionBy(*match, "start")))
     places = F.flatten(F.transform("starts", lambda start: F.sequence(start, start + F.col("width") - 1)))
     return (
-        consistent.where("conflicts is not true")
+        aligned.withColumn("conflicts", conflicts)
+        .withColumn("conflicts", F.max("conflicts").over(Window.partitionBy(*match, "start")))
+        .where("conflicts is not true")
         .groupBy(*pair)
-        .agg(F.collect_set("start").alias("starts"), F.expr("any(not old <=> new)").alias("reparameterised"))
-        .select(*pair, F.size(F.array_distinct(places)).alias("n_covered"), "reparameterised")
+        .agg(F.collect_set("start").alias("starts"), F.collect_set("wording").alias("wordings"))
+        .select(*pair[:-1], F.size(F.array_distinct(places)).alias("n_covered"), "wordings", F.lit(1).alias("n_items"))
     )

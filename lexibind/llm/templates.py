@@ -1,11 +1,16 @@
 """Turning text into a template, in which numbers, names and units are typed slots. Column expressions only."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexibind.llm.bit_set import computed_once
+
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 SLOTS = [NUMBER, NAME, UNIT]
 
+# Texts are cut into stretches of so many windows before those become rows, so that no row carries a whole text.
+WINDOWS_PER_STRETCH = 128
+
 # English words that stand for a number.
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
@@ -36,7 +41,7 @@ _UNSPACED_LETTER = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 _TOKEN = "|".join(
     [
         r"[a-z]++[\p{L}\p{M}]*+",  # The commonest kind of word comes first, which spares it the other tests.
-        rf"{_NAME_PART}(?:\s++{_NAME_PART}){{0,2}}",
+        rf"{_NAME_PART}(?:\h++{_NAME_PART}){{0,2}}",
         rf"[{_UNSPACED_LETTER}$€£¥%°]",
         r"[\p{L}\p{M}]++",
         r"[0-9]++(?:[.,][0-9]++){0,8}",
@@ -47,7 +52,7 @@ _TOKEN = "|".join(
 def tokens(text: Column | str) -> Column:
     """The words, numbers and unit signs of a text; punctuation and spacing are dropped.
 
-    A name of up to three capitalised words is one token, and so is each Chinese or Japanese character.
+    A name of up to three capitalised words on one line is one token, as is each Chinese or Japanese character.
     """
     return F.regexp_extract_all(text, F.lit(f" ?+({_TOKEN})"), 1)
 
@@ -66,3 +71,58 @@ def template(tokens: Column | str) -> Column:
 
     # Spark shares no subexpression within a lambda. In two steps, a word is put in lower case only once.
     return F.transform(F.transform(tokens, name_or_word), quantity_or_word)
+
+
+def words(tokens: Column | str) -> Column:
+    """The ``tokens`` in lower case with names taken apart, so that they depend on nothing around them."""
+    return F.split(F.lower(F.array_join(tokens, " ")), r"\h+")
+
+
+def cut_windows(texts: DataFrame, scans: Column, hashed_width: int) -> DataFrame:
+    """The windows of each ``text``, for each ``width`` among the ``scans``, which may depend on its ``tokens``.
+
+    A window has its ``start``, its template as ``kinds``, a hash of up to ``hashed_width`` of those as ``shape``,
+    and its tokens as ``values``. A scan that ``is_verbatim`` goes over plain words and has no slots.
+    """
+    width, offset = F.col("width"), F.col("offset")
+    sources = {"kinds": "template", "values": "tokens"}
+    scanned = {name: F.expr(f"if(is_verbatim, words, {source})") for name, source in sources.items()}
+
+    def stretch(first: Column) -> Column:
+        parts = (F.slice(whole, first + 1, WINDOWS_PER_STRETCH + width - 1).alias(n) for n, whole in scanned.items())
+        return F.struct(first.alias("first"), *parts)
+
+    firsts = F.expr(f"if(n_tokens >= width, sequence(0, n_tokens - width, {WINDOWS_PER_STRETCH}), null)")
+    kinds = (F.when(width > place, F.get("kinds", offset + place)) for place in range(hashed_width))
+    plain_words = F.when(F.exists(scans, lambda scan: scan.is_verbatim), words("tokens"))
+    return (
+        texts.withColumn("tokens", tokens("text"))
+        .withColumns({"template": template("tokens"), "words": plain_words})
+        .select("*", F.inline(scans))
+        .withColumn("n_tokens", F.size(scanned["kinds"]))
+        .select("*", F.inline(F.transform(firsts, stretch)))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("kinds") - width)))
+        .withColumn("shape", computed_once(F.xxhash64("is_verbatim", *kinds)))
+        .withColumns({"start": F.col("first") + offset, **{name: F.slice(name, offset + 1, width) for name in sources}})
+        .drop("text", "tokens", "template", "words", "first", "offset")
+    )
+
+
+def with_key(windows: DataFrame) -> DataFrame:
+    """Put the ``values`` in lower case, and add their hash as ``wording`` and the ``key`` by which windows match.
+
+    A name at either end may have run into the words beside it, so only its inner word is part of the wording.
+    A window that is mostly slots, as in a table of figures, says little: it must match in its wording too.
+    """
+    inner_words = """transform(values, (value, at) -> case
+        when at = 0 then substring_index(value, ' ', -1)
+        when at = width - 1 then substring_index(value, ' ', 1)
+        else value
+    end)"""
+    is_mostly_slots = 3 * F.size(F.filter("kinds", lambda kind: kind.isin(SLOTS))) > 2 * F.col("width")
+    key = F.when(F.col("is_verbatim") | is_mostly_slots, F.col("wording")).otherwise(F.col("shape"))
+    return (
+        windows.withColumn("values", F.transform("values", lambda value: F.lower(F.regexp_replace(value, r"\h+", " "))))
+        .withColumn("wording", F.xxhash64("is_verbatim", "width", F.expr(inner_words)))
+        .withColumn("key", computed_once(key))
+    )

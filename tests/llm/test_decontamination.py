@@ -1,11 +1,16 @@
 """Benchmark decontamination. The questions are made up for these tests."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
-from lexibind.llm import decontamination
+from lexibind.llm import benchmark_index, decontamination
+from lexibind.llm.bit_set import BitSet
 from lexibind.llm.decontamination import drop_contaminated, find_contamination
 from lexibind.llm.jobs import flag_benchmark_leaks
 from lexibind.llm.templates import template, tokens
+from tests.llm.plain_leaks import search
 from tests.llm.support import DOCUMENTS, by_id, documents, prose
 from tests.support import bag, frame, plan_of, read_table
 
@@ -27,6 +32,8 @@ ITEMS = [
 CASES = {
     "verbatim": (ITEMS[0][1], 1, False),
     "other values": (QUESTION.format("Mary Ann", "Tom", "Mary Ann", "Tom", "seven km", "1,250.5 km"), 1, True),
+    "under a heading": (f"Practice Problems\n\n{ITEMS[0][1]}", 1, False),
+    "after a capitalised word": (f"Exercise {ITEMS[0][1]}", 1, False),
     "lower case": (ITEMS[0][1].lower(), 1, False),
     "upper case, other spacing": (ITEMS[0][1].upper().replace(" ", " \n ").replace(",", ""), 1, False),
     "short item": ("what colour is a ripe quince", 2, False),
@@ -98,9 +105,9 @@ def test_nulls_repeats_long_texts_and_clashing_columns(spark, no_broadcasts):
     leak, long_text = ITEMS[0][1], f"{prose(50_000, 9)} {'x' * 200_000} {'1,' * 50_000}"
     rows = [(1, leak), (1, leak), (None, leak), (2, f"{long_text} {leak}")]
     clean = [(1, "fine"), (None, None), (3, ""), (4, long_text), (4, long_text)]
-    docs = frame(spark, DOCUMENTS, rows + clean).selectExpr("*", "5 as digest", "6 as contaminated")
+    docs = frame(spark, DOCUMENTS, rows + clean).selectExpr("*", "5 as digest", "6 as contaminated", "7 as _salt")
     kept = drop_contaminated(docs, frame(spark, BENCHMARK, [*ITEMS, ITEMS[0], (None, leak)]))
-    assert bag(kept) == bag((*row, 5, 6) for row in clean)
+    assert bag(kept) == bag((*row, 5, 6, 7) for row in clean)
 
 
 def test_stock_wording_gives_the_same_verdicts_without_pairing_all_texts_and_items(spark, n_matches):
@@ -128,16 +135,70 @@ def test_a_large_family_of_items_gives_the_verdicts_of_the_direct_join(spark, n_
     benchmark = frame(spark, BENCHMARK, [(n, question(casts[n % 2], n)) for n in range(200)])
     other_casts = ["Eve Tom Eve Tom", "Eve Tom Tom Eve", "Eve Tom Ida Max", "Eve Eve Eve Eve"]
     docs = documents(spark, [question(casts[1], 57), *(question(other_casts[n % 4], 900 + n) for n in range(20))])
-    found = by_id(find_contamination(docs, benchmark).drop("n_items"))
+    found = by_id(find_contamination(docs, benchmark))
     assert (found[0].item_id, found[0].reparameterised) == (57, False)
     assert [found[doc_id].item_id for doc_id in range(1, 5)] == [0, 1, None, None]
 
-    monkeypatch.setattr(decontamination, "MAX_ITEMS_PER_WINDOW", 1000)
-    assert by_id(find_contamination(docs, benchmark).drop("n_items")) == found
+    monkeypatch.setattr(benchmark_index, "MAX_ITEMS_PER_WINDOW", 1000)
+    assert by_id(find_contamination(docs, benchmark)) == found
     assert 20 * n_matches[0] < n_matches[1]
 
 
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), frame(spark, BENCHMARK, ITEMS)).count() == 0
     unchecked = find_contamination(documents(spark, [ITEMS[0][1]]), frame(spark, BENCHMARK, []))
-    assert bag(unchecked) == bag([(0, False, 0, None, 0.0, False)])
+    assert bag(unchecked) == bag([(0, False, 0, None, 0.0, False, 0)])
+
+
+def test_every_item_of_a_family_of_any_size_is_counted(spark):
+    sizes = [16, 17, 200]
+    items = [f"{prose(7, size)} {number} {prose(7, -size - 1)}" for size in sizes for number in range(size)]
+    texts = [f"{prose(7, size)} {number} {prose(7, -size - 1)}" for size in sizes for number in (3, 999)]
+    found = find_contamination(documents(spark, texts), frame(spark, BENCHMARK, enumerate(items)))
+    expected = [(16, 3, False), (16, 0, True), (17, 19, False), (17, 16, True), (200, 36, False), (200, 33, True)]
+    assert bag(found, "n_items item_id reparameterised") == bag(expected)
+
+
+def test_short_items_are_found_word_for_word_and_counted_apart(spark):
+    benchmark = frame(spark, BENCHMARK, enumerate(["Quince jelly weighs 7", "Ada Quill", "ada QUILL?", "?!"]))
+    docs = documents(spark, ["quince jelly weighs 7", "quince jelly weighs 8", "Dear Ada Quill Junior", "Eve Quill"])
+    expected = [(0, False, 1), (1, False, 0), (2, False, 2), (3, False, 0)]
+    assert bag(find_contamination(docs, benchmark), "doc_id contaminated n_short_items") == bag(expected)
+    assert bag(drop_contaminated(docs, benchmark, also_for_short_items=True), "doc_id") == bag([(1,), (3,)])
+
+
+@pytest.mark.parametrize("max_items_per_window", [2, 16, 1000])
+def test_all_columns_equal_a_plain_search_however_windows_are_joined(spark, monkeypatch, max_items_per_window):
+    monkeypatch.setattr(benchmark_index, "MAX_ITEMS_PER_WINDOW", max_items_per_window)
+    draw = random.Random(max_items_per_window)
+    forms = [QUESTION, "{0} paid {4} and {1} paid {5} more than was asked of {2}", "{0} owes {1} {4}", "{0} sleeps"]
+
+    def question() -> str:
+        names = draw.choices(["Ann", "Bob", "Mary Ann", "Tom"], k=2)
+        amounts = (f"{draw.randrange(3)} {draw.choice(['km', 'miles'])}" for _ in range(2))
+        filled = draw.choice(forms).format(*names, *draw.choice([names, names, names[::-1], ["Ida"] * 2]), *amounts)
+        opening, ending = draw.choice(["", "", prose(14, 1)]), draw.choice(["", "", prose(5, draw.randrange(30))])
+        return f"{opening} {filled} {ending}".strip()
+
+    def passage() -> str:
+        words = draw.choice([question(), draw.choice(items)]).split()
+        text = " ".join(words[draw.choice([0, 0, 3]) : draw.choice([None, None, -4])])
+        return draw.choice(["", "Exercise ", "Part Nine\n"]) + draw.choice([str, str, str.lower, str.upper])(text)
+
+    items = [question() for _ in range(150)]
+    texts = [". ".join(passage() for _ in range(draw.randint(1, 2))) for _ in range(100)]
+    found = find_contamination(documents(spark, texts), frame(spark, BENCHMARK, enumerate(items)))
+    assert bag(found) == bag((number, *search(text, items)) for number, text in enumerate(texts))
+
+
+def test_the_bit_set_holds_its_keys_and_few_others(spark):
+    hashes = spark.range(200_000).select("id", F.xxhash64("id").alias("hash"))
+    passing = hashes.where(BitSet(hashes.where("id < 20000"), "hash").may_hold("hash"))
+    assert passing.where("id < 20000").count() == 20_000 and passing.count() < 20_000 + 180
+
+
+def test_the_corpus_is_tokenised_once_and_only_probable_hits_leave_the_scan(spark, sample_dir, no_broadcasts):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    hits = decontamination._probable_hits(docs, benchmark_index.item_windows(frame(spark, BENCHMARK, ITEMS), 8, 5), 8)
+    assert plan_of(hits).count("regexp_extract_all") == 1 and "Join" not in plan_of(hits)
+    assert hits.count() < docs.agg(F.sum("n_chars")).first()[0] / 1000
