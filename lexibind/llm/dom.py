@@ -8,8 +8,9 @@ from typing import NamedTuple
 
 import xxhash
 
-# What the markup says of an element: nothing, or that it is page furniture by its name, or by its tag or role.
-NO_HINT, NAME_HINT, TAG_HINT = 0, 1, 2
+# What the markup says of an element: nothing, or that it is page furniture by a name that articles use too, by a
+# name from the jargon of web pages, or by its tag or role.
+NO_HINT, VAGUE_HINT, NAME_HINT, TAG_HINT = range(4)
 
 # Tags that start a block of text, tags that also shape the layout, and tags that never have content.
 TEXT_TAGS = frozenset(
@@ -40,11 +41,16 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies copyright disclaimer discussion foot footer gdpr header login masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply "
-    "share sharing sidebar signup skip social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies "
+    "footer header login masthead menu modal nav navbar navigation newsletter pager pagination popup promo replies "
+    "share sidebar signup sponsored subscribe toolbar topbar widget".split()
 )
+VAGUE_WORDS = frozenset(
+    "advertising aside consent copyright disclaimer discussion foot gdpr notice recommended related reply sharing "
+    "skip social sponsor".split()
+)
+
+SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 
 # Every alternative runs to its end or to that of the page, so nothing is scanned twice.
 _MARKUP = re.compile(
@@ -73,6 +79,7 @@ class Node:
     chars: int = 0  # Of its own blocks, not of those in elements below it.
     link_chars: int = 0
     title_chars: int = 0
+    subheading_chars: int = 0
     precedes_headings: bool = False
     children: Counter = field(default_factory=Counter)
 
@@ -101,8 +108,9 @@ class Page:
     """``nodes`` in document order, the root first, and ``blocks`` as pairs of a node's number and a text.
 
     Plain paragraphs, headings and list items are blocks of the element around them, as judging each on its own
-    would take sentences out of articles. With a class, an id or a hint they are elements themselves. So are the
-    cells of a table that opens before any heading, because such a table lays out the page.
+    would take sentences out of articles. With a class, an id or a hint they are elements themselves, except
+    subheadings, which belong to their section. So are the cells of a table that opens before any heading, because
+    such a table lays out the page.
     """
 
     def __init__(self, markup: str, site: object):
@@ -139,7 +147,8 @@ class Page:
         kind, name, hint = _describe(tag, attributes, in_content)
         node = around.node
         is_layout_cell = tag == "td" and self.nodes[node].precedes_headings and not in_content
-        if tag in LAYOUT_TAGS or is_layout_cell or (is_block and (name or hint)):
+        is_set_apart = hint == TAG_HINT or (name and tag not in SUBHEADINGS)
+        if tag in LAYOUT_TAGS or is_layout_cell or (is_block and is_set_apart):
             node = self._add_node(around.node, kind, name, hint)
         self._has_heading |= tag in ("h1", "h2")
         is_link = around.is_link or (tag == "a" and "href" in attributes.lower())
@@ -170,6 +179,7 @@ class Page:
             node.chars += chars
             node.link_chars += chars * around.is_link
             node.title_chars += chars * (around.block_tag == "h1")
+            node.subheading_chars += chars * (around.block_tag in SUBHEADINGS)
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pending).split()):
@@ -188,6 +198,8 @@ def _describe(tag: str, attributes: str, in_content: bool) -> tuple[str, str, in
     words = {word.lower() for word in _NAME_WORD.findall(f"{given.get('class', '')} {given.get('id', '')}")}
     if is_hidden or role in FURNITURE_ROLES or (tag in FURNITURE_TAGS and tag not in harmless):
         hint = TAG_HINT
+    elif tag == "form" or (words - harmless) & FURNITURE_WORDS:
+        hint = NAME_HINT
     else:
-        hint = NAME_HINT if tag == "form" or (words - harmless) & FURNITURE_WORDS else NO_HINT
+        hint = VAGUE_HINT if words & VAGUE_WORDS else NO_HINT
     return kind, given.get("class") or given.get("id", ""), hint

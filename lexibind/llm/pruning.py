@@ -1,9 +1,10 @@
 """Mapping one page onto its site's style tree, and cutting off the branches of low importance."""
 
 from collections.abc import Sequence
+from operator import mul
 from typing import NamedTuple
 
-from lexibind.llm.dom import NAME_HINT, TAG_HINT
+from lexibind.llm.dom import NAME_HINT, NO_HINT, TAG_HINT, VAGUE_HINT
 
 # With each further style of an element, its children's importance counts this much less against its own.
 ATTENUATION = 0.9
@@ -11,6 +12,20 @@ ATTENUATION = 0.9
 # Keeps lengths in play when a site's pages are all alike, and so every importance is zero.
 MIN_IMPORTANCE = 1e-3
 
+# What a hint leaves of the importance of a branch that was seen on one page only. No name alone takes it below
+# the usual threshold. A tag or role is the author's own word that something is no content.
+HINT_WEIGHTS = {NO_HINT: 1.0, VAGUE_HINT: 0.7, NAME_HINT: 0.5, TAG_HINT: 0.0}
+
+# The same for a form, or a jargon name on what is no section of running text; and for lying outside the content
+# as landmarks declare it, or as the place of the title suggests it.
+WIDGET_WEIGHT = 0.1
+OUTSIDE_LANDMARK_WEIGHT = 0.1
+OUTSIDE_TITLED_BRANCH_WEIGHT = 0.2
+
+# As the tree sees an element on more pages, the power to which its weight is raised falls from 1 towards this.
+# It stays above 0 because comments and changing adverts have all the entropy of articles.
+LASTING_TRUST = 0.5
+
 # Shares of a page's plain text at which a suspiciously named element is taken to wrap the content after all,
 # and the share of its weight that a landmark without the title needs to be taken for the content.
 WRAPPER_SHARE_WITH_TITLE = 0.5
@@ -31,6 +46,8 @@ class Element(NamedTuple):
     chars: int
     link_chars: int
     title_chars: int
+    subheading_chars: int
+    n_pages: int = 1
     n_styles: int = 1
     presentation: float = 1.0
     content: float = 1.0
@@ -40,36 +57,50 @@ class Element(NamedTuple):
         """The length of its own text outside links."""
         return self.chars - self.link_chars
 
+    @property
+    def trust_in_hints(self) -> float:
+        """1 while the tree knows nothing of its place, and less with every page that has it."""
+        return LASTING_TRUST + (1 - LASTING_TRUST) / self.n_pages**0.5
+
 
 def kept_elements(elements: Sequence[Element], threshold: float) -> list[bool]:
     """For each element, parents first, whether its own text is part of the main content.
 
-    A branch goes if its composite importance is under ``threshold`` times that of the page's core: the element
-    with most important text. The path to the core always stays, so a page is not emptied by its own copies.
+    An element's importance is the entropy of its content, weighed down by links and by what the markup hints. A
+    branch goes if its composite importance is under ``threshold`` times that of the page's core: the element with
+    most important text. The path to the core stays, so a page is not emptied by its own copies.
     """
-    is_furniture = _furniture(elements)
-    weights = [
-        0 if furniture else max(element.content, MIN_IMPORTANCE) * (element.plain_chars + element.link_chars / 100)
-        for element, furniture in zip(elements, is_furniture, strict=True)
-    ]
-    region = _content_region(elements, weights)
+    by_name = _name_weights(elements)
+    amounts = [max(each.content, MIN_IMPORTANCE) * (each.plain_chars + each.link_chars / 100) for each in elements]
+    is_unsuspected = [weight > HINT_WEIGHTS[NAME_HINT] for weight in by_name]
+    by_place = _place_weights(elements, list(map(mul, amounts, is_unsuspected)))
+    weights = list(map(pow, map(mul, by_name, by_place), (element.trust_in_hints for element in elements)))
+    is_open = [weight >= threshold for weight in weights]
+
     in_article = _inherited(elements, [element.tag == "article" for element in elements])
-    priors = [
-        0 if furniture or not inside else 1 if trusted else element.plain_chars / max(element.chars, 1)
-        for element, furniture, inside, trusted in zip(elements, is_furniture, region, in_article, strict=True)
-    ]
-    own = [prior * max(element.content, MIN_IMPORTANCE) for prior, element in zip(priors, elements, strict=True)]
-    core = max(range(len(elements)), key=lambda number: weights[number] * priors[number])
-    least = threshold * own[core]
+    prose = list(map(_prose_share, elements, in_article, by_name))
+    measured = [share * max(element.content, MIN_IMPORTANCE) for share, element in zip(prose, elements, strict=True)]
+    core = max(range(len(elements)), key=lambda at: is_open[at] * weights[at] * amounts[at] * prose[at])
+    own = [weight * min(value, measured[core]) for weight, value in zip(weights, measured, strict=True)]
+    least = threshold * measured[core]
     leads_to_core = _totals(elements, [number == core for number in range(len(elements))])
-    composite = _composite_importance(elements, own, priors)
+    composite = _composite_importance(elements, own, list(map(mul, is_open, prose)))
     is_cut = _inherited(elements, [value < least and not leads for value, leads in zip(composite, leads_to_core)])
-    return [prior > 0 and value >= least and not cut for prior, value, cut in zip(priors, own, is_cut, strict=True)]
+    return [value > 0 and value >= least and not cut for value, cut in zip(own, is_cut, strict=True)]
+
 
+def _prose_share(element: Element, in_article: bool, name_weight: float) -> float:
+    """Articles may be full of links. There they count only against what has a suspect name and is mostly links."""
+    share = element.plain_chars / max(element.chars, 1)
+    return share if not in_article else min(2 * share, 1) if name_weight < 1 else 1
 
-def _composite_importance(elements: Sequence[Element], own: list[float], priors: list[float]) -> list[float]:
-    """Bottom up, blend the entropy of each element's styles with the importance of what it holds, by length."""
-    chars = [element.chars if prior else 0 for element, prior in zip(elements, priors, strict=True)]
+
+def _composite_importance(elements: Sequence[Element], own: list[float], counts: list[float]) -> list[float]:
+    """Bottom up, blend the entropy of each element's styles with the importance of what it holds, by length.
+
+    Text for which ``counts`` is 0 goes in any case, and does not drag its surroundings down with it.
+    """
+    chars = [element.chars if counted else 0 for element, counted in zip(elements, counts, strict=True)]
     sums = [value * length for value, length in zip(own, chars, strict=True)]
     composite = [0.0] * len(elements)
     for number, element in reversed(list(enumerate(elements))):
@@ -81,8 +112,8 @@ def _composite_importance(elements: Sequence[Element], own: list[float], priors:
     return composite
 
 
-def _furniture(elements: Sequence[Element]) -> list[bool]:
-    """Follow the markup's hints, except where a name like ``has-sidebar``, or a form, wraps the whole content."""
+def _name_weights(elements: Sequence[Element]) -> list[float]:
+    """The lowest weight on the path to each element. What wraps the whole content, like ``has-sidebar``, has none."""
     by_tag = _inherited(elements, [element.hint == TAG_HINT for element in elements])
 
     def totals(values: list[int]) -> list[float]:
@@ -99,27 +130,41 @@ def _furniture(elements: Sequence[Element]) -> list[bool]:
             landmarks[number] > 0 or chars[number] > WRAPPER_SHARE_WITH_TITLE * chars[0]
         )
 
-    by_name = [element.hint == NAME_HINT and not wraps_content(number) for number, element in enumerate(elements)]
-    return [tag or name for tag, name in zip(by_tag, _inherited(elements, by_name), strict=True)]
+    headings = totals([element.subheading_chars for element in elements])
+    hints = [NO_HINT if each.hint < TAG_HINT and wraps_content(at) else each.hint for at, each in enumerate(elements)]
+    is_suspect = _inherited(elements, [hint >= NAME_HINT for hint in hints])
+    last_sections = {each.parent: at for at, each in enumerate(elements) if headings[at] and not is_suspect[at]}
 
+    weights = [1.0] * len(elements)
+    for number, element in list(enumerate(elements))[1:]:
+        # Running text goes on: a section of it has a heading, and another section follows.
+        is_section = element.tag != "form" and headings[number] and number < last_sections.get(element.parent, 0)
+        weight = WIDGET_WEIGHT if hints[number] == NAME_HINT and not is_section else HINT_WEIGHTS[hints[number]]
+        weights[number] = min(weight, weights[element.parent])
+    return weights
 
-def _content_region(elements: Sequence[Element], weights: list[float]) -> list[bool]:
-    """What lies in the ``article`` or ``main`` landmarks with the title or with much of the text.
+
+def _place_weights(elements: Sequence[Element], weights: list[float]) -> list[float]:
+    """1 for what lies in the ``article`` or ``main`` landmarks with the title or with much of the text.
 
     Failing that, it is the titled branch together with the siblings of its kind that carry it on, or else all.
     """
+
+    def around(roots: list[bool], outside: float) -> list[float]:
+        return [1 if is_inside else outside for is_inside in _inherited(elements, roots)]
+
     titles = _totals(elements, [min(element.title_chars, weight) for element, weight in zip(elements, weights)])
     weights = _totals(elements, weights)
     for evidence, needed in ((titles, 0), (weights, LANDMARK_SHARE * weights[0])):
         for landmark in ("article", "main"):
             found = [amount * (element.tag == landmark) for element, amount in zip(elements, evidence, strict=True)]
             if sum(found) > needed:
-                return _inherited(elements, [amount > 0 for amount in found])
+                return around([amount > 0 for amount in found], OUTSIDE_LANDMARK_WEIGHT)
     needed = TITLED_BRANCH_SHARE * (weights[0] - titles[0])
     first = max((at for at, title in enumerate(titles) if title and weights[at] - title > needed), default=0)
     branch = elements[first]
     is_like = [(other.parent, other.label) == (branch.parent, branch.label) and other.tag != "td" for other in elements]
-    return _inherited(elements, [False] * first + [True] + is_like[first + 1 :])
+    return around([False] * first + [True] + is_like[first + 1 :], OUTSIDE_TITLED_BRANCH_WEIGHT)
 
 
 def _totals(elements: Sequence[Element], values: list[float]) -> list[float]:

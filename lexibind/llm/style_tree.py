@@ -5,12 +5,13 @@ pages of a host are merged into one tree, in which an element is unimportant if
 are much the same from page to page. Here the tree is a table with one row per element, built by aggregation,
 so no host has to fit a task.
 
-Entropy cannot tell anything from a host with one page, nor comments and changing adverts from articles. Tags,
-roles, class names and link density therefore serve as priors on importance.
+Entropy cannot tell anything from a host with one page, nor comments and changing adverts from articles. Class
+names and landmarks therefore weigh on importance, and the more pages the tree has seen, the less they do.
 """
 
 import re
 from functools import partial
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,11 +29,15 @@ _PARSED = """
     keys array<bigint>,
     styles array<bigint>,
     elements array<
-        struct<parent: int, tag: string, hint: int, label: bigint, chars: int, link_chars: int, title_chars: int>
+        struct<
+            parent: int, tag: string, hint: int, label: bigint,
+            chars: int, link_chars: int, title_chars: int, subheading_chars: int
+        >
     >,
     block_nodes array<int>,
     block_texts array<string>
 """
+_LENGTHS = attrgetter("chars", "link_chars", "title_chars", "subheading_chars")
 _HOST = re.compile(r"\s*+(?:(?:[a-z][a-z0-9+.-]*+:)?//)?(?:[^/?#@]*+@)?([^/?#:\s]*+)")
 
 
@@ -44,7 +49,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.4, use_hints: bool
     Without ``use_hints``, the meaning of tags, roles and class names is ignored.
 
     Null or empty HTML gives an empty text. A page without a host is a site of its own. Repeated rows are all
-    returned and count as pages of their host. Other columns are not read.
+    returned and count as pages of their host. Other columns are not read, and no rows give no rows.
     """
     parse = partial(_parse, to_arrow_type(StructType.fromDDL(_PARSED)), use_hints)
     parsed = pages.select("page_id", "url", by_batch(parse, _PARSED, "url", "html").alias("page"))
@@ -82,6 +87,7 @@ def _style_tree(parsed: DataFrame) -> DataFrame:
         .join(filled, "key", "left")
         .selectExpr(
             "key",
+            "n_pages",
             "n_styles",
             "round(1 - style_repetition / ln(n_pages), 6) as presentation",
             "round(1 - coalesce(repetition, 0) / ln(n_pages), 6) as content",
@@ -93,7 +99,7 @@ def _importance_by_layout(parsed: DataFrame, tree: DataFrame) -> Lookup:
     """Pages with the same elements need the same part of the tree, so it is gathered once for all of them."""
     places = parsed.selectExpr("layout", "posexplode(keys) as (number, key)").distinct()
     known = Lookup(tree, "key").attach(places, "key", name="node", how="inner")
-    entry = F.struct("number", "node.n_styles", "node.presentation", "node.content")
+    entry = F.struct("number", "node.n_pages", "node.n_styles", "node.presentation", "node.content")
     return Lookup(known.groupBy("layout").agg(F.collect_list(entry).alias("importance")), "layout")
 
 
@@ -105,7 +111,7 @@ def _parse(returns: pa.DataType, use_hints: bool, urls: pa.Array, markups: pa.Ar
             [node.key for node in page.nodes],
             [node.style for node in page.nodes],
             [
-                (node.parent, *meaning, node.label, node.chars, node.link_chars, node.title_chars)
+                (node.parent, *meaning, node.label, *_LENGTHS(node))
                 for node, meaning in zip(page.nodes, meanings, strict=True)
             ],
             [node for node, _ in page.blocks],
