@@ -1,19 +1,19 @@
 """Rendering a dialogue once from each participant's point of view, in DataFrame functions only."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexibind.llm.dialogues import MAX_TURNS_PER_TASK, split_by_length, totals_in_one_task
+from lexibind.llm.repeats import totals_in_ranges
 from lexibind.operators.lookup import Lookup
-from lexibind.operators.numbering import running_totals
+from lexibind.sources.scratch import stage
 
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
 
-# What the markers around a turn are reckoned to add to its length.
-TURN_OVERHEAD_CHARS = 64
-
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -45,82 +45,66 @@ class ChatTemplate:
         return F.concat(F.lit(self.opening), header, F.lit("\n"), body, F.lit("\n"))
 
 
-def rotate_perspectives(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_chars: int = 1_000_000
-) -> DataFrame:
-    """One training example per dialogue and participant, from ``conv_id``, ``turn``, ``role`` and ``text``.
-
-    Every role but ``system`` is a participant. In the ``text`` of an example, its ``speaker`` is the assistant
-    and the others are users under their names. ``loss_spans`` are what a model should learn to write: that
-    speaker's contents with their closing markers, in code points from 0, ends exclusive. ``n_turns`` counts
-    all turns and ``n_loss_chars`` the code points in those spans.
+def rotate_perspectives(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Every dialogue in ``conv_id``, ``turn``, ``role`` and ``text``, rendered for each participant, one row per turn.
 
-    A dialogue is one ``part``, numbered 0, unless it is longer than ``part_chars``. Then it is cut between
-    turns into parts of about that length, each rendered for those who speak in it, so that no task holds a
-    dialogue of unbounded length.
+    Every role but ``system`` is a participant. In the rendering for a ``speaker``, that one is the assistant and
+    the others are users under their names. A row holds the ``text`` of the turn at ``position``, from 1, and its
+    ``start`` in the whole rendering. If it is the speaker's own, ``loss_start`` and ``loss_end`` mark there what a
+    model should learn to write: the content with its closing marker. Offsets are code points from 0, ends
+    exclusive. So a dialogue of any length is one example, and no row or task has to hold it.
 
     Turns go by ``turn``, null last, then by role and text. Rows equal in all four columns count once. A null
     or blank role is the speaker ``unknown``, a null text is empty, and a row without ``conv_id`` belongs to no
-    dialogue. Nothing is returned where only the system speaks. Other columns are not read.
+    dialogue. Nothing is returned where only the system speaks, or for no rows. Other columns are not read.
     """
     rows = turns.where("conv_id is not null").select(
         "conv_id",
-        F.isnull("turn").alias("is_unnumbered"),
         "turn",
-        F.when(F.col("role").rlike(r"\S"), F.col("role")).otherwise(UNKNOWN_SPEAKER).alias("speaker"),
+        F.when(F.col("role").rlike(r"\S"), F.col("role")).otherwise(UNKNOWN_SPEAKER).alias("author"),
         F.coalesce("text", F.lit("")).alias("content"),
     )
-    dialogues = _dialogues(_with_part(rows, part_chars), rows.columns[1:], template)
-    views = dialogues.withColumn("speaker", F.explode("speakers"))
+    short, long = split_by_length(rows, MAX_TURNS_PER_TASK)
+    authors = F.collect_set("author").over(Window.partitionBy("conv_id"))
+    cast = short.repartition("conv_id").distinct().withColumn("authors", authors)
+    views = _rendered(cast.withColumn("speaker", F.explode("authors")), template, totals_in_one_task)
+    if long is None:
+        return views
+    long = stage(long.distinct())
+    speakers = Lookup(long.selectExpr("conv_id", "author as speaker").distinct(), "conv_id")
+    seen_by_each = speakers.attach(long, "conv_id", name="view").select(*rows.columns, "view.speaker")
+    return views.union(_rendered(seen_by_each, template, totals_in_ranges))
+
+
+def assemble_examples(views: DataFrame) -> DataFrame:
+    """One row per dialogue and ``speaker``, with the whole ``text``, ``loss_spans``, ``n_turns`` and ``n_loss_chars``.
+
+    This is for trainers that want an example in one row, and so for dialogues that fit one.
+    """
+    texts = F.sort_array(F.collect_list(F.struct("position", "text")))["text"]
+    span = F.expr("if(loss_start is null, null, struct(loss_start as start, loss_end as end))")
+    return views.groupBy("conv_id", "speaker").agg(
+        F.array_join(texts, "").alias("text"),
+        F.sort_array(F.collect_list(span)).alias("loss_spans"),
+        F.count("*").alias("n_turns"),
+        F.sum(F.col("loss_end") - F.col("loss_start")).alias("n_loss_chars"),
+    )
 
-    def render(turn: Column) -> Column:
-        header = F.when(turn["speaker"] == F.col("speaker"), template.assistant_header).otherwise(turn["header"])
-        return template.render(header, turn["body"])
 
-    own_turns = F.filter("turns", lambda turn: turn["speaker"] == F.col("speaker"))
-    return views.select(
+def _rendered(turns: DataFrame, template: ChatTemplate, running_totals: Callable[..., DataFrame]) -> DataFrame:
+    """Place the ``turns``, which come once for every author of their dialogue as ``speaker``."""
+    is_own, body = F.col("author") == F.col("speaker"), template.body(F.col("content"))
+    text = template.render(F.when(is_own, template.assistant_header).otherwise(template.header(F.col("author"))), body)
+    order = [F.asc_nulls_last("turn"), F.col("author"), F.col("content")]
+    sized = turns.where(F.col("speaker") != SYSTEM).withColumn("length", F.length(text))
+    placed = running_totals(sized, ["conv_id", "speaker"], order, {"position": F.lit(1), "end": F.col("length")})
+    loss_end = F.when(is_own, F.col("end") - 1)
+    return placed.select(
         "conv_id",
-        "part",
         "speaker",
-        F.array_join(F.transform("turns", render), "").alias("text"),
-        _loss_spans(own_turns, template).alias("loss_spans"),
-        F.size("turns").alias("n_turns"),
-        F.aggregate(own_turns, F.lit(0), lambda total, turn: total + F.length(turn["body"])).alias("n_loss_chars"),
+        "position",
+        text.alias("text"),
+        (F.col("end") - F.col("length")).alias("start"),
+        (loss_end - F.length(body)).alias("loss_start"),
+        loss_end.alias("loss_end"),
     )
-
-
-def _with_part(rows: DataFrame, part_chars: int) -> DataFrame:
-    """Number the parts. Only overlong dialogues are sorted for it, and those in even ranges."""
-    chars = (F.length("content") + F.length("speaker") + TURN_OVERHEAD_CHARS).cast("bigint")
-    lengths = rows.groupBy("conv_id").agg(F.sum(chars).alias("chars"))
-    overlong = Lookup(lengths.where(F.col("chars") > part_chars).select("conv_id"), "conv_id")
-    order = [F.col(name) for name in rows.columns[1:]]
-    placed = running_totals(overlong.matched(rows, "conv_id").distinct(), ["conv_id"], order, {"end": chars})
-    cut = placed.withColumn("part", F.floor((F.col("end") - chars) / part_chars)).drop("end")
-    return overlong.unmatched(rows, "conv_id").withColumn("part", F.lit(0).cast("bigint")).unionByName(cut)
-
-
-def _dialogues(rows: DataFrame, order: list[str], template: ChatTemplate) -> DataFrame:
-    """Per part, its ``speakers`` and its ``turns``, each with the place of its ``end`` if nobody were the assistant."""
-    part = ["conv_id", "part"]
-    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    in_order = F.sort_array(F.collect_list(F.struct("end", "speaker", "header", "body")))
-    return (
-        rows.repartition(*part)
-        .distinct()
-        .withColumns({"header": template.header(F.col("speaker")), "body": template.body(F.col("content"))})
-        .withColumn("end", F.sum(F.length(template.render(F.col("header"), F.col("body")))).over(so_far))
-        .groupBy(*part)
-        .agg(in_order.alias("turns"), F.array_remove(F.collect_set("speaker"), SYSTEM).alias("speakers"))
-    )
-
-
-def _loss_spans(own_turns: Column, template: ChatTemplate) -> Column:
-    """Each of a speaker's headers that becomes the assistant's moves all later text by the same amount."""
-
-    def span(turn: Column, n_earlier: Column) -> Column:
-        moved = (n_earlier + 1) * (len(template.assistant_header) - F.length(turn["header"]))
-        end = (turn["end"] + moved - 1).cast("int")
-        return F.struct((end - F.length(turn["body"])).alias("start"), end.alias("end"))
-
-    return F.transform(own_turns, span)
