@@ -4,7 +4,7 @@ A text is cut into consecutive windows. The network labels every byte of every w
 probabilities is the text's. Spark draws the training windows and applies the network where the texts lie.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from lexibind.llm.batches import by_batch, list_array, positions, struct_array
 from lexibind.llm.corpus import uniform
+from lexibind.llm.familiarity import Spelling
 from lexibind.llm.gru import PADDING, Network, train
 from lexibind.operators.lookup import Lookup
-from lexibind.sources.scratch import stage
+from lexibind.sources.scratch import scratch_space, stage
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
@@ -35,10 +36,11 @@ LEAD_BYTES = range(0xC2, 0xF5)
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A trained network, the languages that its labels stand for, and the lead bytes that it never saw."""
+    """A trained network, the languages of its labels, their spelling, and the lead bytes that it never saw."""
 
     languages: tuple[str, ...]
     network: Network
+    spelling: Spelling
     foreign_bytes: tuple[int, ...] = ()
 
     @classmethod
@@ -58,22 +60,28 @@ class LanguageIdentifier:
         direction and the training ``steps`` grow with the number of languages unless they are given.
         """
         usable = labelled.select("text", "lang").where(_has_letter("text") & F.isnotnull("lang"))
-        sample = _draw_windows(usable, max_windows, seed).toArrow()
-        if not len(sample):
-            return cls((UNDETERMINED,), Network.untrained(1, 1, np.random.default_rng(seed)))
+        with scratch_space():
+            sample = _draw_windows(usable, max_windows, seed).toArrow()
         languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
         windows, _ = _cut(sample["window"].to_pylist())
+        spelling = Spelling.fit(windows, labels, max(len(languages), 1))
+        if not len(sample):
+            return cls((UNDETERMINED,), Network.untrained(1, 1, np.random.default_rng(seed)), spelling)
         units = units or max(MIN_UNITS, UNITS_PER_LANGUAGE * len(languages))
         network = train(windows, labels, units, steps or STEPS_PER_UNIT * units, seed)
-        return cls(tuple(languages), network, tuple(np.setdiff1d(LEAD_BYTES, windows).tolist()))
+        return cls(tuple(languages), network, spelling, tuple(np.setdiff1d(LEAD_BYTES, windows).tolist()))
 
     def predict(self, text: str) -> Column:
-        """A struct of ``lang_pred``, the likeliest language of the whole text, and ``score``, its probability.
+        """A struct of ``lang_pred``, the likeliest language of the whole text, its ``score`` and ``familiarity``.
+
+        The score is a probability among the learned languages. Familiarity is the share of the text that is spelt
+        like any of them, by limits calibrated on the training windows; code and base64 have next to none.
 
-        A text that is null or has no letter is ``und`` with score 0. Ties go to the first language by name.
+        A text that is null or has no letter is ``und`` with 0 for both. Ties go to the first language by name.
         The network can only guess at a script that it never saw, so such characters lower the score by their share.
         """
-        return by_batch(self._pool, "lang_pred string, score double", F.when(_has_letter(text), F.col(text)))
+        returns = "lang_pred string, score double, familiarity double"
+        return by_batch(self._pool, returns, F.when(_has_letter(text), F.col(text)))
 
     def spans(self, text: str) -> Column:
         """The runs of bytes with the same likeliest language: ``start`` from 0, ``end`` exclusive, and ``lang``.
@@ -91,16 +99,20 @@ class LanguageIdentifier:
     def _pool(self, texts: pa.Array) -> pa.Array:
         encoded = _utf8(texts)
         windows, owners = _cut(encoded)
-        sums = np.zeros((len(texts), len(self.languages)))
+        sums, familiar = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
         for some, probabilities in self._label(windows):
-            np.add.at(sums, owners[some], probabilities.sum(axis=0).T)
+            by_window = probabilities.sum(axis=0).T
+            np.add.at(sums, owners[some], by_window)
+            is_familiar = self.spelling.is_familiar(windows[some], by_window.argmax(axis=1))
+            np.add.at(familiar, owners[some], is_familiar * by_window.sum(axis=1))
         totals = sums.sum(axis=1)
         languages = np.where(totals > 0, np.array(self.languages, object)[sums.argmax(axis=1)], UNDETERMINED)
         scores = np.divide(sums.max(axis=1), totals, out=np.zeros(len(texts)), where=languages != UNDETERMINED)
         foreign = bytes(self.foreign_bytes)
         n_foreign = np.array([len(text) - len(text.translate(None, foreign)) for text in encoded])
         scores *= 1 - n_foreign / np.maximum(pc.utf8_length(texts).fill_null(0).to_numpy(), 1)
-        return struct_array(lang_pred=pa.array(languages, pa.string()), score=scores.round(4))
+        shares = (familiar / np.maximum(totals, 1)).round(4)
+        return struct_array(lang_pred=pa.array(languages, pa.string()), score=scores.round(4), familiarity=shares)
 
     def _runs(self, texts: pa.Array) -> pa.Array:
         windows, _ = _cut(_utf8(texts))
@@ -119,9 +131,24 @@ class LanguageIdentifier:
         return list_array(runs, np.diff(np.searchsorted(firsts, np.cumsum(lengths)), prepend=0))
 
 
-def keep_identified(docs: DataFrame, identifier: LanguageIdentifier, min_score: float = 0.4) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose ``text`` is in a known language with at least ``min_score``."""
-    return docs.where(identifier.predict("text")["score"] >= min_score)
+def keep_identified(
+    docs: DataFrame,
+    identifier: LanguageIdentifier,
+    languages: Collection[str] | None = None,
+    min_score: float = 0.4,
+    min_familiarity: float = 0.5,
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose whole ``text`` is in one of ``languages``, by default any learned one.
+
+    Null, empty and letterless texts go, and so does what is spelt like no learned language. Repeated rows share
+    their fate, any further columns stay, and no rows give no rows. Asking for an unlearned language is an error.
+    """
+    wanted = identifier.languages if languages is None else languages
+    if unlearned := set(wanted) - set(identifier.languages):
+        raise ValueError(f"These languages were not learned: {', '.join(sorted(unlearned))}")
+    guessed = docs.select(F.struct("*").alias("row"), identifier.predict("text").alias("guess"))
+    is_sure = (F.col("guess.score") >= min_score) & (F.col("guess.familiarity") >= min_familiarity)
+    return guessed.where(is_sure & F.col("guess.lang_pred").isin(list(wanted))).select("row.*")
 
 
 def _has_letter(text: str) -> Column:

@@ -1,10 +1,14 @@
 """Language identification: gradients against finite differences, and accuracy on held-out documents."""
 
+import base64
+import math
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
+from corpus_pipeline import keep_known_languages
 from lexibind.llm.gru import PADDING, Network
 from lexibind.llm.jobs import identify_languages
 from lexibind.llm.language import LanguageIdentifier, keep_identified
@@ -90,4 +94,56 @@ def test_filter_drops_unlearned_scripts_but_not_a_quoted_word(spark, identifier)
 
 def test_nothing_to_learn_from(spark):
     blank = LanguageIdentifier.fit(frame(spark, "text string, lang string", []))
-    assert tuple(documents(spark, ["words"]).select(blank.predict("text")).first()[0]) == ("und", 0.0)
+    assert tuple(documents(spark, ["words"]).select(blank.predict("text")).first()[0][:2]) == ("und", 0.0)
+
+
+def test_prediction_equals_a_scalar_forward_pass_and_pooling(spark, identifier):
+    inputs, recurrent, outputs, bias = (weights.tolist() for weights in identifier.network)
+    units = range(len(outputs[0][0]))
+
+    def states(direction: int, window: bytes) -> list[list[float]]:
+        passed = [[0.0 for _ in units]]
+        for byte in window:
+            before, after = passed[-1], []
+            for unit in units:
+                fed = [gate[byte][unit] for gate in inputs[direction]]
+                recalled = [sum(before[other] * gate[other][unit] for other in units) for gate in recurrent[direction]]
+                reset, update = (1 / (1 + math.exp(-2 * (fed[gate] + recalled[gate]))) for gate in (0, 1))
+                after.append((1 - update) * before[unit] + update * math.tanh(fed[2] + reset * recalled[2]))
+            passed.append(after)
+        return passed[1:]
+
+    text = f"{prose(14, 1, SYLLABLES['aa'])} {prose(5, 2, SYLLABLES['zz'])}"
+    encoded, chances = text.encode(), []
+    for window in (encoded[start : start + 64] for start in range(0, len(encoded), 64)):
+        for both in zip(states(0, window), states(1, window[::-1])[::-1], strict=True):
+            first, second = (bias[n][0] + sum(math.sumprod(outputs[d][n], both[d]) for d in (0, 1)) for n in (0, 1))
+            chances.append(1 / (1 + math.exp(second - first)))
+    guess = documents(spark, [text]).select(identifier.predict("text")).first()[0]
+    assert (guess.lang_pred, guess.score) == ("aa", pytest.approx(sum(chances) / len(encoded), abs=1e-4))
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark, identifier):
+    undecided = replace(identifier, network=Network(*map(np.zeros_like, identifier.network)))
+    assert documents(spark, ["züwy"]).select(undecided.predict("text")).first()[0][:2] == ("aa", 0.5)
+
+
+def test_filter_selects_languages(spark, identifier):
+    docs = documents(spark, [prose(30, 99, syllables) for syllables in SYLLABLES.values()])
+    assert bag(keep_identified(docs, identifier, ["zz"]), "doc_id") == bag([(1,)])
+    with pytest.raises(ValueError, match="xx"):
+        keep_identified(docs, identifier, ["xx"])
+
+
+def test_code_base64_and_unlearned_languages_go_and_the_corpus_stays(spark, sample_dir):
+    strangers = [
+        "static int sum(int *values, size_t n) {\n  int total = 0;\n  while (n--) total += values[n];\n}\n" * 5,
+        base64.b64encode(np.random.default_rng(0).bytes(600)).decode(),
+        "Wczoraj wieczorem poszliśmy nad rzekę, żeby zobaczyć, jak zachodzi słońce za starym młynem. " * 5,
+        "Eilen illalla kävelimme joen rantaan katsomaan, kuinka aurinko laskee vanhan myllyn taakse. " * 5,
+    ]
+    corpus = spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text")
+    docs = corpus.union(frame(spark, DOCUMENTS, [(-1, text) for text in strangers]))
+    kept = bag(keep_known_languages(spark, docs, sample_dir), "doc_id")
+    good = [(label["doc_id"],) for label in read_table(sample_dir, "labels") if label["quality"]]
+    assert not kept[-1,] and np.mean([doc_id in kept for doc_id in good]) >= 0.99
