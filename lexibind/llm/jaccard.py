@@ -23,14 +23,17 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from lexibind.llm.batches import by_batch
+from lexibind.llm.bit_set import without_matches
 from lexibind.llm.cliques import clique_links
 from lexibind.llm.overlaps import TILE_LINKS, link_tile, shingle_sets
+from lexibind.llm.repeats import frequent_values, with_occurrence
 from lexibind.operators.components import star_edges, with_component
 from lexibind.operators.lookup import LargeLookup, Lookup
 from lexibind.session import shuffle_partitions
-from lexibind.sources.scratch import stage
+from lexibind.sources.scratch import owns_scratch, stage
 
 # What a row block holds on average. Below the upper limits, buckets are cut further only to use idle tasks.
 MIN_BLOCK_ROWS = 24
@@ -44,6 +47,7 @@ TILES_PER_TASK = 4
 SPARE_COLUMN_PERCENT = 15
 
 
+@owns_scratch
 def jaccard_join(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
     """Link the documents whose sets of shingles have a Jaccard similarity of ``min_percent`` or more.
 
@@ -53,8 +57,11 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80)
 
     A text with fewer than ``shingle_words`` words is one shingle. A null or blank text has none and is linked
     with nothing. Rows without an id are left out. Rows that share an id are one document, with the text that
-    hashes lowest. Columns other than ``doc_id`` and ``text`` are not read.
+    hashes lowest. Ids must be whole numbers, and any other type is refused. Texts of any length are compared
+    whole. Columns other than ``doc_id`` and ``text`` are not read, and no rows give no rows.
     """
+    if not isinstance(id_type := docs.select("doc_id").schema[0].dataType, IntegralType):
+        raise TypeError(f"doc_id must be a whole number, not {id_type.simpleString()}. Number the documents first.")
     if not 0 < min_percent <= 100 or shingle_words < 1:
         raise ValueError("min_percent must be from 1 to 100, and shingle_words at least 1.")
     shingles = by_batch(partial(shingle_sets, shingle_words=shingle_words), "array<bigint>", "text").alias("shingles")
@@ -82,15 +89,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: i
     Of rows that share an id, one stays. Rows without an id cannot be told apart, and all stay.
     """
     later = jaccard_join(docs, shingle_words, min_percent).where("doc_id <> component_id").select("doc_id")
-    kept = Lookup(later, "doc_id").unmatched(docs, "doc_id")
-    repeated = stage(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"))
-    if repeated.isEmpty():
-        return kept
-    repeats = Lookup(repeated, "doc_id")
-    in_turn = Window.partitionBy("row.doc_id").orderBy(F.xxhash64("row.text"), F.to_json("row"))
-    numbered = repeats.matched(kept, "doc_id").select(F.struct("*").alias("row"))
-    firsts = numbered.withColumn("turn", F.row_number().over(in_turn)).where("turn = 1").select("row.*")
-    return repeats.unmatched(kept, "doc_id").union(firsts)
+    kept = without_matches(docs, Lookup(later, "doc_id"), "doc_id").select("doc_id", F.struct("*").alias("row"))
+    in_turn = [F.xxhash64("row.text"), F.md5(F.to_json("row"))]
+    numbered = with_occurrence(kept, "doc_id", frequent_values(docs, "doc_id"), in_turn)
+    return numbered.where("occurrence = 1").select("row.*")
 
 
 def _fingerprints(matrix: DataFrame) -> DataFrame:

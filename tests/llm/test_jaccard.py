@@ -131,3 +131,8 @@ def test_empty_table_and_bad_threshold(spark):
     assert jaccard_join(documents(spark, [])).count() == 0
     with pytest.raises(ValueError, match="min_percent"):
         jaccard_join(documents(spark, []), min_percent=0)
+
+
+def test_ids_that_are_not_whole_numbers_are_refused(spark):
+    with pytest.raises(TypeError, match="whole number"):
+        jaccard_join(frame(spark, "doc_id string, text string", [("a", "some text")]))
