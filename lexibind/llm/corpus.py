@@ -22,6 +22,12 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
+def word_variety(text: Column | str) -> Column:
+    """The different words in ``text`` as a share of all its words; null if it has none."""
+    words = F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.try_divide(F.size(F.array_distinct(words)), F.size(words))
+
+
 def is_held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document is in the fifth that no model learns from. One without an id is."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % FOLDS == 0, F.lit(True))

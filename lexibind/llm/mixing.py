@@ -3,24 +3,23 @@
 A source that must supply 2.3 times its words gives two certain copies of every document, and a sample worth
 the remaining 0.3. That sample is drawn as in Rosén, "On sampling with probability proportional to size"
 (1997): documents are ranked by random odds over inclusion odds, and a number fixed beforehand is taken. One
-such sample is drawn per class of like length, so that fixed numbers of documents also fix the words.
+such sample is drawn per class of like length, so that fixed numbers of documents also fix the words. Within a
+class, the inclusion odds follow a preference that the caller states, such as for texts with varied words.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexibind.llm.corpus import uniform
+from lexibind.llm.repeats import frequent_values, with_occurrence
 from lexibind.operators.lookup import Lookup
 from lexibind.operators.numbering import running_totals
 from lexibind.sources.scratch import stage
 
 CLASSES_PER_DOUBLING = 4
 
-# Unless told otherwise, the sample leans away from fragments: a document of this size has a preference of a half.
-HALF_PREFERRED_SIZE = 200
-
 # Preferences are summed as whole numbers of these steps, so that reruns agree to the last bit.
 PREFERENCE_STEPS = 1000
 
@@ -40,21 +39,25 @@ def mix_sources(
     total_share: float = 1.0,
     max_copies: int = 3,
     preference: Column | None = None,
+    by_rank: bool = False,
     seed: int = 0,
 ) -> DataFrame:
     """Every row of ``docs`` with ``size``, its source's ``source_size`` and ``target``, and its number of ``copies``.
 
     Sources share ``total_share`` of all sizes by the ``weight`` that ``weights`` gives each ``source``. A
     target stops at ``max_copies`` times the source's size, and the excess goes to the others by weight.
-    ``preference``, from 0 to 1, raises a document's chance of the last, uncertain copy; null counts as 0.
+    ``preference``, from 0 to 1, raises a document's chance of the last, uncertain copy; null counts as 0, and
+    without one all have the same. ``by_rank`` replaces it by its percentile among documents of like size, so that
+    chances span their whole range in every class, whatever the scale of the preference.
 
     Null is a source like any other. A source without a positive weight gets nothing, and repeated weights add
-    up. A document of size 0 or null gets no copy. The draw depends on ``doc_id``, ``size`` and ``seed`` alone,
-    so repeated rows share their fate. Columns named like the four results are replaced. Only ids and sizes
-    are shuffled: the outcome is one cut-off per class, which is applied to the rows where they lie.
+    up. A document of size 0 or null gets no copy. A lot depends on ``doc_id``, ``size`` and ``seed``, and rows
+    that repeat those draw lots of their own. A very long document is taken whole or not at all. Columns named like
+    the four results are replaced, and no rows give no rows. Only ids and sizes are shuffled: the outcome is one
+    cut-off per class, which is applied to the rows where they lie.
     """
     size = F.greatest(size.cast("bigint"), F.lit(0))
-    preference = size / (size + HALF_PREFERRED_SIZE) if preference is None else preference
+    preference = F.lit(0) if preference is None else preference
     rows = docs.select(
         F.struct("*").alias("row"),
         F.struct("source").alias("origin"),
@@ -68,6 +71,11 @@ def mix_sources(
         }
     )
     frame = stage(rows.drop("row")).where("size > 0")
+    if repeated := frequent_values(frame, "lot"):
+        frame, rows = stage(_with_own_lots(frame, repeated)), _with_own_lots(rows, repeated, F.md5(F.to_json("row")))
+    if by_rank:
+        percentiles = _percentiles(frame)
+        frame, rows = (_with_percentile(some, percentiles) for some in (frame, rows))
     sources = stage(_design(_targets(_census(frame, weights), total_share, max_copies)))
     designs = Lookup(sources.drop("samples"), "origin")
     cutoffs = _cutoffs(_with_rank_key(frame, designs), sources.select("origin", F.inline("samples")))
@@ -83,11 +91,35 @@ def mix_sources(
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
-    """The mix itself: each row as many times as ``copies`` says, numbered from 1 in ``copy``."""
+    """The mix itself: each row as many times as ``copies`` says, numbered from 1 in ``copy``.
+
+    A column of that name is replaced.
+    """
     numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(1), F.col("copies")))
     return mixed.withColumn("copy", F.explode(numbers))
 
 
+def _with_own_lots(rows: DataFrame, repeated: Lookup, *tie_breaks: Column) -> DataFrame:
+    """Rows with one lot would all be taken or all be left, so each but the first draws again."""
+    order = [*map(F.col, ("origin", "size", "preference")), *tie_breaks]
+    lot = F.when(F.col("occurrence") > 1, uniform("lot", "occurrence")).otherwise(F.col("lot"))
+    return with_occurrence(rows, "lot", repeated, order).withColumn("lot", lot).drop("occurrence")
+
+
+def _percentiles(frame: DataFrame) -> Lookup:
+    """From a histogram with at most one row per class and step of preference. Ties share their middle rank."""
+    size_class = Window.partitionBy("size_class")
+    middle_rank = F.sum("count").over(size_class.orderBy("preference")) - F.col("count") / 2
+    steps = F.floor(PREFERENCE_STEPS * middle_rank / F.sum("count").over(size_class))
+    histogram = frame.groupBy("size_class", "preference").count()
+    return Lookup(stage(histogram.select("size_class", "preference", steps.alias("steps"))), "size_class", "preference")
+
+
+def _with_percentile(rows: DataFrame, percentiles: Lookup) -> DataFrame:
+    ranked = percentiles.attach(rows, "size_class", "preference", name="percentile")
+    return ranked.withColumn("preference", F.col("percentile.steps")).drop("percentile")
+
+
 def _census(frame: DataFrame, weights: DataFrame) -> DataFrame:
     """One row per source, with its weight and the totals of its classes, the longest first."""
     classes = frame.groupBy("origin", "size_class").agg(

@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from lexibind.llm import mixing
 from lexibind.llm.corpus import uniform, word_count
 from lexibind.llm.jobs import mix_documents
 from lexibind.llm.jobs_sql import SOURCE_TARGETS
@@ -80,3 +81,29 @@ def test_nulls_repeats_long_texts_and_clashing_columns(spark):
 def test_empty_table(spark):
     docs = frame(spark, SIZED, [])
     assert mix_sources(docs, cyclic_weights(docs, (1,)), F.col("words")).count() == 0
+
+
+def test_inclusion_rates_follow_the_percentile_of_the_preference(spark):
+    # Each of 400 sources draws a sample of its own from the same 50 documents, so lots differ as between seeds.
+    docs = spark.range(20_000).selectExpr("id as doc_id", "string(id div 50) as source", "id % 5 as grade")
+    liking = F.pow(0.5, 5 - F.col("grade"))
+    mixed = mix_sources(docs, cyclic_weights(docs, (1,)), F.lit(10), total_share=0.4, preference=liking, by_rank=True)
+    rates = dict(mixed.groupBy("grade").avg("copies").collect())
+    assert rates == pytest.approx({grade: 0.4 + 0.4 * ((grade + 0.5) / 5 - 0.5) for grade in range(5)}, abs=0.02)
+    assert bag(mixed.groupBy("source").agg(F.sum("copies").alias("n_taken")), "n_taken") == bag([(20,)] * 400)
+
+
+def test_ranking_by_the_lot_alone_would_take_other_documents_of_the_sample(spark, sample_dir, monkeypatch):
+    by_odds, with_rank_key = bag(mix_documents(spark, sample_dir), "doc_id copies"), mixing._with_rank_key
+
+    def by_lot(rows, designs):
+        return with_rank_key(rows, designs).withColumn("rank_key", F.col("lot"))
+
+    monkeypatch.setattr(mixing, "_with_rank_key", by_lot)
+    assert (by_odds - bag(mix_documents(spark, sample_dir), "doc_id copies")).total() > 0.03 * by_odds.total()
+
+
+def test_repeated_rows_draw_lots_of_their_own(spark):
+    docs = frame(spark, SIZED, [(1, "a", 10)] * 1000 + [(None, "b", 10)] * 1000)
+    mixed = mix_sources(docs, cyclic_weights(docs, (5, 2)), F.col("words"))
+    assert bag(mixed.groupBy("source").agg(F.sum(F.expr("copies * size")))) == bag([("a", 14_290), ("b", 5710)])
