@@ -1,13 +1,14 @@
 """The ordinal classifier: gradients against finite differences, and accuracy on held-out labels."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lexibind.llm.corpus import is_held_out, read_table
 from lexibind.llm.jobs import grade_documents
-from lexibind.llm.ordinal import loss_gradient, tail_probabilities
-from lexibind.llm.quality_classifier import GOOD, HARMLESS_JUNK, TOXIC, QualityClassifier, grades_from_flags
+from lexibind.llm.ordinal import SparseRows, fit_cumulative_link, loss_gradient, tail_probabilities
+from lexibind.llm.quality_classifier import GOOD, HARMLESS_JUNK, TOXIC, QualityClassifier, _features, grades_from_flags
 from tests.llm.support import DOCUMENTS, by_id, documents, prose
 from tests.support import bag, frame
 
@@ -75,3 +76,22 @@ def test_grades_from_flags(spark):
     flags = [(1, 1), (None, 1), (0, 0), (1, 0), (None, 0), (1, None)]
     labels = frame(spark, "doc_id bigint, quality int, toxic int", [(n, *row) for n, row in enumerate(flags)])
     assert bag(grades_from_flags(labels)) == bag(enumerate([TOXIC, TOXIC, HARMLESS_JUNK, GOOD, None, None]))
+
+
+def test_grades_equal_a_dense_calculation(spark, classifier):
+    texts = [rated_text(1 + seed % 5, seed) + " splendid dismal" * (seed % 3) for seed in range(2000, 2020)]
+    found = by_id(classifier.grade(documents(spark, texts), min_grade=3))
+    for number, text in enumerate(texts):
+        sparse = _features(pa.array([text]))
+        dense = [sparse.values[sparse.columns == bucket].sum() for bucket in classifier.buckets]
+        at_most = 1 / (1 + np.exp(np.dot(dense, classifier.weights) - classifier.thresholds))
+        chances = np.diff([0, *at_most, 1])
+        assert found[number][1:3] == pytest.approx((chances @ classifier.grades, chances[2:].sum()), abs=1e-9)
+
+
+def test_fitting_recovers_the_model_that_drew_the_grades():
+    random, weights, thresholds = np.random.default_rng(0), np.array([1.5, -0.7, 0.0]), np.array([-1.0, 0.5, 2.0])
+    dense = random.normal(size=(20_000, 3))
+    ranks = np.searchsorted(thresholds, dense @ weights + random.logistic(size=len(dense)))
+    fitted = fit_cumulative_link(SparseRows(*dense.nonzero(), dense.ravel(), len(dense)), ranks, 3, 0.0, steps=200)
+    assert np.concatenate(fitted) == pytest.approx([*weights, *thresholds], abs=0.06)

@@ -1,14 +1,20 @@
 """Quality rules: the statistics against SQL, and the learned list on rows it has not seen."""
 
+import math
+import re
+from itertools import pairwise
+from random import Random
+
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from lexibind.llm.corpus import is_held_out, labelled_texts, read_table
-from lexibind.llm.decision_list import Condition, DecisionList, learn_decision_list
+from lexibind.llm.decision_list import Condition, DecisionList, _best_threshold, learn_decision_list
 from lexibind.llm.jobs import check_quality_rules
 from lexibind.llm.jobs_sql import BASE_TEXT_STATISTICS
-from lexibind.llm.quality_rules import apply_rules, keep_passing, learn_rules
+from lexibind.llm.quality_rules import COUNTS, apply_rules, keep_passing, learn_rules
 from tests.llm.support import DOCUMENTS, documents, prose, sql_rows
 from tests.support import bag, frame
 
@@ -72,3 +78,35 @@ def test_empty_tables(spark):
     rules = learn_rules(documents(spark, [prose(60)]), frame(spark, LABELS, []))
     assert rules == DecisionList((), default=True)
     assert apply_rules(documents(spark, []), rules).count() == 0
+
+
+def test_all_counts_equal_plain_python(spark):
+    def counts(text: str) -> tuple:
+        words, lines = text.split(), [line for line in text.split("\n") if line.split()]
+        windows = list(zip(words, words[1:], words[2:]))
+        repeated = {at + n for at, window in enumerate(windows) if windows.count(window) > 1 for n in range(3)}
+        return (
+            *(len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text))),
+            *(len(lines) - len(set(lines)), len(repeated), len(lines)),
+            *(sum(map(str.isupper, words)), sum(not any(map(str.isalpha, word)) for word in words)),
+        )
+
+    draw = Random(0)
+    texts = ["".join(draw.choices(["a ", "a ", "a\n", "É", "1", "#", " ", "\n", "\t"], k=n % 60)) for n in range(300)]
+    found = apply_rules(documents(spark, texts), NO_SHOUTING).select("doc_id", *COUNTS)
+    assert bag(found) == bag((number, *counts(text)) for number, text in enumerate(texts))
+
+
+@pytest.mark.parametrize("comparison", ["<=", ">"])
+def test_the_best_threshold_equals_that_of_trying_every_cut(comparison):
+    draw = Random(1)
+    rows = [(value, draw.random() < abs(value - 12) / 20) for value in draw.choices(range(30), k=400)]
+
+    def gain(cut: float) -> float:
+        covered = [is_sought for value, is_sought in rows if (value <= cut) == (comparison == "<=")]
+        return sum(covered) * math.log2(np.mean(covered) / np.mean([is_sought for _, is_sought in rows]))
+
+    best = max((sum(pair) / 2 for pair in pairwise(sorted({value for value, _ in rows}))), key=gain)
+    values, is_sought = map(pd.Series, zip(*rows, strict=True))
+    found_gain, _, condition = _best_threshold(values, comparison, is_sought)
+    assert (found_gain, condition.threshold) == pytest.approx((gain(best), best))
