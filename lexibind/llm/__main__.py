@@ -17,10 +17,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("job", choices=available)
     parser.add_argument("--data", required=True, help="the folder of corpus tables")
     parser.add_argument("--output", required=True, help="a new folder for the result, as Parquet")
+    parser.add_argument("--vocabulary", help="the tokenizer file for profile_token_lengths")
     parser.add_argument("--local-cores", type=int, help="run on this machine instead of a cluster")
     options = parser.parse_args(arguments)
+    job = available[options.job]
+    further = [options.vocabulary] if job is jobs.profile_token_lengths else []
     with scratch_space():
-        available[options.job](build_session(options.local_cores), options.data).write.parquet(options.output)
+        job(build_session(options.local_cores), options.data, *further).write.parquet(options.output)
 
 
 if __name__ == "__main__":

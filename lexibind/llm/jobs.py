@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexibind.llm.chat import rotate_perspectives
-from lexibind.llm.corpus import is_held_out, read_table, word_count
+from lexibind.llm.corpus import is_held_out, read_table, word_count, word_variety
 from lexibind.llm.decontamination import find_contamination
 from lexibind.llm.jaccard import jaccard_join
 from lexibind.llm.language import LanguageIdentifier
@@ -17,6 +17,7 @@ from lexibind.llm.repair import repair_conversations, repaired_turns
 from lexibind.llm.reports import audit_repairs, list_trie_nodes, summarise_spans
 from lexibind.llm.style_tree import extract_main_text
 from lexibind.llm.token_counts import TokenCounter, length_histogram
+from lexibind.llm.url_lists import judge_captures, validity_intervals
 from lexibind.sources.scratch import owns_scratch, stage
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -24,10 +25,15 @@ SOURCE_WEIGHTS = (5, 2, 1)
 
 @owns_scratch
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words ``taken`` from each document for a mix as large as the corpus, with sources weighed 5, 2, 1 in turn."""
+    """The words ``taken`` from each document for a mix as large as the corpus, with sources weighed 5, 2, 1 in turn.
+
+    Among documents of like length, those with more varied words are likelier to get the last copy.
+    """
     docs = read_table(spark, data_dir, "documents")
-    sized = stage(docs.select("doc_id", "source", word_count("text").alias("size")))
-    mixed = mix_sources(sized, cyclic_weights(sized, SOURCE_WEIGHTS), F.col("size"))
+    measures = word_count("text").alias("size"), word_variety("text").alias("variety")
+    sized = stage(docs.select("doc_id", "source", *measures))
+    weights = cyclic_weights(sized, SOURCE_WEIGHTS)
+    mixed = mix_sources(sized, weights, F.col("size"), preference=F.col("variety"), by_rank=True)
     return mixed.selectExpr("doc_id", "size", "source_size", "target", "size * copies as taken", "copies", "source")
 
 
@@ -51,7 +57,7 @@ def profile_token_lengths(spark: SparkSession, data_dir: str, vocabulary_path: s
 
 @owns_scratch
 def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each conversation as a masked training example for each of its participants."""
+    """Each conversation as each of its participants would have it, turn by turn, with offsets and loss masks."""
     return rotate_perspectives(read_table(spark, data_dir, "conversations"))
 
 
@@ -85,6 +91,13 @@ def grade_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return QualityClassifier.fit(docs, ratings).grade(docs, min_grade=GOOD)
 
 
+@owns_scratch
+def filter_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row of ``captures`` with the verdict of the dated ``url_list`` as it stood at fetch time."""
+    intervals = validity_intervals(read_table(spark, data_dir, "url_list"))
+    return judge_captures(read_table(spark, data_dir, "captures"), intervals)
+
+
 @owns_scratch
 def mend_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turns of all conversations after the cheapest edits that make user and assistant alternate."""

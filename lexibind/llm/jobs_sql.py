@@ -74,3 +74,55 @@ SIMILAR_DOCUMENT_GROUPS = f"""
            (SELECT count(*) FROM links WHERE links.doc_id = documents.doc_id) AS n_links
     FROM documents
 """
+
+
+def _host_and_path(url: str) -> str:
+    rest = f"regexp_replace(trim({url}), '^(([A-Za-z][A-Za-z0-9+.-]*:)?//)?([^/?#]*@)?', '')"
+    path = f"regexp_replace(regexp_extract({rest}, '^[^/?#]*([^?#]*)', 1), '/+', '/', 'g')"
+    return f"trim(lower(regexp_extract({rest}, '^[^/?#:]*')), '*.') AS host, rtrim({path}, '/') AS path"
+
+
+# Compares every capture with every entry. Hosts are names, not addresses.
+CAPTURE_VERDICTS = f"""
+    WITH fetched AS (SELECT DISTINCT url, fetched_at, {_host_and_path("url")} FROM captures),
+    entries AS (SELECT *, {_host_and_path("pattern")} FROM url_list WHERE action IN ('block', 'allow', 'remove')),
+    latest AS (
+        SELECT url, fetched_at, entries.*
+        FROM fetched JOIN entries ON entries.host <> '' AND ends_with('.' || fetched.host, '.' || entries.host)
+             AND starts_with(fetched.path || '/', entries.path || '/') AND effective_at <= fetched_at
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY url, fetched_at, entries.host, entries.path
+            ORDER BY effective_at DESC, action <> 'block', action, expires_at DESC NULLS FIRST
+        )
+    ),
+    deciding AS (
+        FROM latest WHERE action <> 'remove' AND coalesce(fetched_at < expires_at, true)
+        QUALIFY row_number() OVER (PARTITION BY url, fetched_at ORDER BY length(host) DESC, length(path) DESC) = 1
+    )
+    SELECT captures.*, coalesce(action, 'unlisted') AS verdict, host || path AS pattern,
+           effective_at AS listed_since, verdict <> 'block' AS kept
+    FROM captures LEFT JOIN deciding USING (url, fetched_at)
+"""
+
+# Lists every prefix of every conversation. Turn numbers must not tie, unless in repeated rows.
+CONVERSATION_PREFIXES = """
+    WITH paths AS (
+        SELECT conv_id, list([coalesce(role, ''), coalesce(text, '')] ORDER BY turn NULLS FIRST) AS turns
+        FROM conversations GROUP BY conv_id
+    ),
+    nodes AS (
+        SELECT turns[:depth] AS prefix, depth, min(conv_id) AS conv_id, count(*) AS n_convs,
+               string_agg(conv_id, ',' ORDER BY conv_id) FILTER (depth = len(turns)) AS ends
+        FROM (SELECT *, unnest(range(len(turns) + 1)) AS depth FROM paths) GROUP BY prefix, depth
+    ),
+    children AS (SELECT prefix[:depth - 1] AS prefix, count(*) AS n_children FROM nodes WHERE depth > 0 GROUP BY 1),
+    subtrees AS (
+        SELECT prefix[:top] AS prefix, count(*) FILTER (n_children IS NULL) AS n_leaves,
+               sum((n_convs - 1) * coalesce(strlen(prefix[-1][2]), 0))::BIGINT AS saved_tokens
+        FROM (SELECT *, unnest(range(depth + 1)) AS top FROM nodes LEFT JOIN children USING (prefix)) GROUP BY 1
+    )
+    SELECT node.conv_id, node.depth, parent.conv_id AS parent_conv_id, node.n_convs,
+           coalesce(n_children, 0) AS n_children, n_leaves, saved_tokens, sha256(coalesce(node.ends, '')) AS ends_sha256
+    FROM nodes node JOIN subtrees USING (prefix) LEFT JOIN children USING (prefix)
+         LEFT JOIN nodes parent ON node.depth = parent.depth + 1 AND parent.prefix = node.prefix[:node.depth - 1]
+"""

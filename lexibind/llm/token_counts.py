@@ -39,6 +39,8 @@ class TokenCounter:
     """
 
     def __init__(self, path: str | None = None):
+        if not (path or os.environ.get("TOKENIZER_DIR")):
+            raise ValueError(f"Name a vocabulary file, or set TOKENIZER_DIR to a folder with {DEFAULT_VOCABULARY}.")
         file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
         if file.suffix not in _LOADERS:
             raise ValueError(f"{file.name}: a vocabulary file ends in one of {', '.join(_LOADERS)}.")

@@ -52,7 +52,8 @@ def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     Of the patterns then active, that with the longest host decides, and then that with the longest path.
     ``verdict`` is its action, or ``unlisted``; ``pattern`` and ``listed_since`` name it, and ``kept`` is false
     only for ``block``. A capture without a host or a time is unlisted. Repeated rows are all returned, and
-    columns named like the four results are replaced.
+    columns named like the four results are replaced. URLs may be of any length. No captures give no rows, and
+    under an empty list all are unlisted.
     """
     intervals = stage(intervals)
     host_depth, path_depth = intervals.select(

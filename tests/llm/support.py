@@ -29,10 +29,11 @@ def by_id(rows: DataFrame, key: str = "doc_id") -> dict[object, Row]:
     return {row[key]: row for row in collected}
 
 
-def sql_rows(sql: str, data_dir: str, table: str = "documents") -> tuple[str, list[tuple]]:
-    """The column names and rows of DuckDB SQL over one table."""
-    path = Path(f"{data_dir}/{table}.parquet")
+def sql_rows(sql: str, data_dir: str, tables: str = "documents") -> tuple[str, list[tuple]]:
+    """The column names and rows of DuckDB SQL over the space-separated ``tables``."""
     with duckdb.connect() as connection:
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for table in tables.split():
+            path = Path(f"{data_dir}/{table}.parquet")
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         result = connection.sql(sql)
         return " ".join(result.columns), result.fetchall()

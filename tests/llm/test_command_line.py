@@ -1,9 +1,33 @@
 """The command line of the corpus jobs."""
 
+import random
+from datetime import datetime
+
 from lexibind.llm.__main__ import main
-from tests.support import read_table
+from lexibind.llm.jobs_sql import CAPTURE_VERDICTS
+from tests.llm.support import sql_rows
+from tests.support import bag, frame, read_table
 
 
 def test_a_job_writes_its_result(spark, sample_dir, tmp_path):
     main(["extract_page_texts", "--data", sample_dir, "--output", f"{tmp_path}/texts"])
     assert spark.read.parquet(f"{tmp_path}/texts").count() == len(read_table(sample_dir, "pages"))
+
+
+def test_filtered_captures_equal_their_sql_and_leave_no_scratch(spark, tmp_path, staged_folders):
+    draw, days = random.Random(0), [None, *(datetime(2024, 1, day) for day in range(1, 20))]
+
+    def address() -> str:
+        hosts, paths = ["a.example", "WWW.a.example", "ba.example", "c.example"], ["", "/", "/x", "/x//y", "/xy"]
+        return draw.choice(hosts) + draw.choice(paths)
+
+    actions = ["block", "allow", "remove", "ignore", None]
+    captures = [(n, f"https://{address()}?q={n % 3}" if n else None, draw.choice(days)) for n in range(300)]
+    entries = [(address(), draw.choice(actions), draw.choice(days), draw.choice(days[::9])) for _ in range(60)]
+    dated = "pattern string, action string, effective_at timestamp_ntz, expires_at timestamp_ntz"
+    frame(spark, "id int, url string, fetched_at timestamp_ntz", captures).write.parquet(f"{tmp_path}/captures.parquet")
+    frame(spark, dated, entries).write.parquet(f"{tmp_path}/url_list.parquet")
+    main(["filter_captures", "--data", str(tmp_path), "--output", f"{tmp_path}/judged"])
+    judged = spark.read.parquet(f"{tmp_path}/judged")
+    assert bag(judged) == bag(sql_rows(CAPTURE_VERDICTS, str(tmp_path), "captures url_list")[1])
+    assert len(bag(judged, "verdict")) == 3 and staged_folders() == set()

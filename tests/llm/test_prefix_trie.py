@@ -7,9 +7,11 @@ import pytest
 
 from lexibind.llm.double_array import NO_PARENT, DoubleArray
 from lexibind.llm.jobs import index_conversation_prefixes
+from lexibind.llm.jobs_sql import CONVERSATION_PREFIXES
 from lexibind.llm.prefix_trie import build_prefix_trie
 from lexibind.llm.reports import list_trie_nodes
 from tests.llm.plain_dialogues import TURNS, by_conversation, sha256, trie_by_prefixes
+from tests.llm.support import sql_rows
 from tests.support import bag, frame, read_table
 
 
@@ -76,7 +78,8 @@ def test_tied_turns_take_one_order_in_every_conversation(spark):
 
 def test_sample_conversations(spark, sample_dir):
     rows = [tuple(turn.values()) for turn in read_table(sample_dir, "conversations")]
-    assert bag(index_conversation_prefixes(spark, sample_dir)) == bag(trie_by_prefixes(by_conversation(rows)))
+    stated = bag(sql_rows(CONVERSATION_PREFIXES, sample_dir, "conversations")[1])
+    assert bag(index_conversation_prefixes(spark, sample_dir)) == bag(trie_by_prefixes(by_conversation(rows))) == stated
 
 
 def test_no_conversations_give_no_nodes(spark):

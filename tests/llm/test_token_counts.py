@@ -71,3 +71,9 @@ def test_empty_table(spark):
 def test_unknown_kind_of_vocabulary_is_refused():
     with pytest.raises(ValueError, match="vocabulary file"):
         TokenCounter("words.txt")
+
+
+def test_without_any_vocabulary_the_error_says_what_to_set(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR", raising=False)
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        TokenCounter()
