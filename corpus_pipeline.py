@@ -2,46 +2,58 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. The first four
 return some of those rows unchanged, extra columns included. A null or empty text goes in the first stage, null
-languages and sources do no harm, and of repeated rows one is left after the third. No rows in, no rows out.
+languages and sources do no harm, and of repeated rows one is left after the third, which needs whole numbers as
+ids. Texts of any length are judged whole. The last stage sets ``size``, ``source_size``, ``target``, ``copies`` and
+``copy``, in place of any columns so named. No rows in, no rows out.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lexibind.llm.corpus import is_held_out, read_table, word_count
+from lexibind.llm.corpus import is_held_out, read_table, word_count, word_variety
 from lexibind.llm.decontamination import drop_contaminated
 from lexibind.llm.jaccard import drop_near_duplicates
 from lexibind.llm.jobs import SOURCE_WEIGHTS
 from lexibind.llm.language import LanguageIdentifier, keep_identified
 from lexibind.llm.mixing import cyclic_weights, mix_sources, repeat_copies
 from lexibind.llm.quality_rules import keep_passing, learn_rules
-from lexibind.sources.scratch import stage
+from lexibind.sources.scratch import owns_scratch, scratch_space, stage
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that have no letter, or in which no language of the labelled corpus prevails."""
+@owns_scratch
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] | None = None
+) -> DataFrame:
+    """Keep the texts in ``languages``, by default all of the labelled corpus. Code and encoded data are in none."""
     labelled = read_table(spark, sf_dir, "documents").where(~is_held_out())
-    return keep_identified(docs, LanguageIdentifier.fit(labelled))
+    return keep_identified(docs, LanguageIdentifier.fit(labelled), languages)
 
 
+@owns_scratch
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are too short, mostly repeat themselves, or meet a rule learned from the labels."""
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
     return keep_passing(docs, learn_rules(read_table(spark, sf_dir, "documents"), labels))
 
 
+@owns_scratch
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by having 80% of their five-word shingles in common, keep the one with the smallest id."""
     return drop_near_duplicates(docs, shingle_words=5, min_percent=80)
 
 
+@owns_scratch
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, even with other numbers, names or units."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@owns_scratch
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mix, about as many words as came in: one row for each ``copy`` of a document that it takes."""
-    return repeat_copies(mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS), word_count("text")))
+    weights = cyclic_weights(docs, SOURCE_WEIGHTS)
+    return repeat_copies(mix_sources(docs, weights, word_count("text"), preference=word_variety("text"), by_rank=True))
 
 
 STAGES = [
@@ -54,9 +66,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each hands its rows to the next as Parquet in the shared folder."""
+    """Apply all stages to ``documents``.
+
+    Each hands its rows to the next as Parquet in the shared folder, and a copy goes once the next is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    *filters, (_, mix) = STAGES
-    for _, keep in filters:
-        docs = stage(keep(spark, docs, sf_dir))
-    return mix(spark, docs, sf_dir)
+    with scratch_space() as scratch:
+        for _, apply in STAGES:
+            docs = stage(apply(spark, docs, sf_dir))
+            scratch.keep_only(docs)
+        return scratch.hand_on(docs)
