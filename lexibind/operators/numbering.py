@@ -22,6 +22,12 @@ def shift_ids(rows: DataFrame, above: Column) -> DataFrame:
     return rows.withColumn("id", F.col("id") - rows.agg(F.min("id")).scalar() + above + 1)
 
 
+def renumber(rows: DataFrame, above: Column, order: list[Column]) -> DataFrame:
+    """``rows`` with consecutive ids in ``order``, starting just above ``above``."""
+    numbered = running_totals(rows, [], order, {"_number": F.lit(1)})
+    return numbered.withColumn("id", F.col("_number") + above).drop("_number")
+
+
 def with_new_ids(rows: DataFrame, above: Column) -> DataFrame:
     """``rows`` with a unique ``id`` greater than ``above``.
 
