@@ -213,9 +213,6 @@ DERIVED_SCHEMAS = {
         funder_row_id=BIGINT,
     ),
     "pending_objects": _columns(id=BIGINT, data_source_id=BIGINT, sd_oid=TEXT),
-    "journal_publishers": _columns(
-        data_source_id=BIGINT, sd_oid=TEXT, publisher_id=BIGINT, publisher=TEXT, n_journal_rows=BIGINT
-    ),
     "object_publishers": _columns(
         id=BIGINT,
         data_source_id=BIGINT,

@@ -43,7 +43,7 @@ WRITES_PER_FOLD = 8
 MIN_BYTES_TO_PARTITION = 64 * 2**20
 
 # The tables in which streams look up a few keys at a time, and which are therefore sorted by that key.
-SOUGHT_BY = {"pending_objects": "sd_oid", "journal_publishers": "sd_oid"}
+SOUGHT_BY = {"pending_objects": "sd_oid"}
 
 _DELETED = StructField("deleted", BOOLEAN)
 

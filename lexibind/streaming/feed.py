@@ -5,6 +5,8 @@ import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from threading import Event, Lock
 
 from pyspark.errors import StreamingQueryException
@@ -16,7 +18,7 @@ from pyspark.sql.types import StructType
 from lexibind.operators.vocabulary import Vocabulary
 from lexibind.sources import files
 from lexibind.sources.schemas import REVISED_TABLES
-from lexibind.sources.scratch import scratch_space
+from lexibind.sources.scratch import scratch_space, stage
 from lexibind.sources.store import Release, Store
 from lexibind.sources.tables import table_path
 
@@ -28,7 +30,10 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A batch's keys become a filter of at most so many values or ranges. A range is told by so many first characters.
 MAX_KEYS_IN_FILTER = 1000
+MAX_RANGES_IN_FILTER = 100
+MAX_PREFIX_LENGTH = 24
 
 type BatchWriter = Callable[[Release, DataFrame], object]
 
@@ -165,11 +170,18 @@ class Feed:
 def near_keys_of(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """At least the rows of ``table`` whose ``key`` occurs in ``batch``.
 
-    The keys of a small batch become a filter, by which Parquet skips most pages of a table sorted by that key.
-    A large batch would touch most pages anyway.
+    The keys become a filter, by which Parquet skips the other pages of a table sorted by that key. Those of a large
+    batch are gathered into ranges, as narrow as the filter has room for. Registries issue keys in sequence, so the
+    ranges of an import cover little of the table.
     """
-    keys = [value for (value,) in batch.select(key).distinct().take(MAX_KEYS_IN_FILTER + 1)]
-    return table.where(F.col(key).isin(keys)) if len(keys) <= MAX_KEYS_IN_FILTER else table
+    keys = batch.select(key).dropna().distinct()
+    if len(few := keys.take(MAX_KEYS_IN_FILTER + 1)) <= MAX_KEYS_IN_FILTER:
+        return table.where(F.col(key).isin([value for (value,) in few]))
+    by_length = keys.withColumn("length", F.explode(F.sequence(F.lit(0), F.lit(MAX_PREFIX_LENGTH))))
+    ranges = stage(by_length.groupBy("length", F.left(key, "length").alias("prefix")).agg(F.min(key), F.max(key)))
+    fitting = ranges.groupBy("length").count().where(F.col("count") <= MAX_RANGES_IN_FILTER)
+    narrowest = ranges.where(F.col("length") == fitting.agg(F.max("length")).scalar()).collect()
+    return table.where(reduce(or_, (F.col(key).between(lowest, highest) for *_, lowest, highest in narrowest)))
 
 
 @contextmanager

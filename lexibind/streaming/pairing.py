@@ -59,45 +59,43 @@ def stream_publishers_to_objects(
     pace: Pace = CATCH_UP,
     vocabulary_dir: str | None = None,
 ) -> DataFrame:
-    """Give pending objects the publisher of their journal records, whichever come first. Returns them."""
+    """Give pending objects the publisher of their journal records, whichever come first. Returns them.
+
+    A key's state holds its publisher and up to two object ids, so nearly every row is settled without a lookup.
+    """
     feed = Feed(spark, data_dir, store_dir, pace, vocabulary_dir)
 
     def objects_and_publishers(vocabulary: Vocabulary) -> DataFrame:
-        publishers = (
-            code_journals(feed.arrivals("journal_details").where("sd_oid is not null"), Coding(vocabulary))
-            .groupBy(*OBJECT)
-            .agg(smallest_row("publisher_id", "publisher").alias("first"), F.count("*").alias("n_journal_rows"))
-            .select(*OBJECT, "first.*", "n_journal_rows")
+        journals = code_journals(feed.arrivals("journal_details").where("sd_oid is not null"), Coding(vocabulary))
+        pending = data_objects(feed.arrivals("org_mentions")).where(f"{Scope.PENDING} and sd_oid is not null")
+        objects = pending.select("id", *OBJECT)
+        by_key = stack([journals.select(*OBJECT, "publisher_id", "publisher"), objects]).groupBy(*OBJECT)
+        states = by_key.agg(
+            smallest_row("publisher_id", "publisher").alias("first"),
+            F.count_if(F.isnull("id")).alias("n_journal_rows"),
+            F.count("id").alias("n_objects"),
+            F.array_distinct(F.array(F.min("id"), F.max("id"))).alias("object_ids"),
         )
-        objects = data_objects(feed.arrivals("org_mentions")).where(f"{Scope.PENDING} and sd_oid is not null")
-        return stack([objects.select("id", *OBJECT), publishers])
+        return stack([objects, states])
 
     feed.publish_coded("publishers_to_objects", objects_and_publishers, _revise_objects)
     return feed.store.read("object_publishers")
 
 
 def _revise_objects(release: Release, batch: DataFrame) -> None:
-    """New objects meet all publishers so far, and earlier objects meet the publishers that just changed."""
-
-    def with_publisher(objects: DataFrame, publishers: DataFrame) -> DataFrame:
-        found = Lookup(publishers, *OBJECT).attach(objects, *OBJECT, name="journals", how="inner")
-        return found.select("id", *OBJECT, "journals.*")
-
-    batch = stage(batch)
+    """Give every object under a changed key its publisher. Only keys with over two objects need the side table."""
+    batch, journals = stage(batch), ["first.*", "n_journal_rows"]
     new_objects = batch.where("id is not null").select("id", *OBJECT)
-    changed = batch.where("id is null").drop("id")
-    unchanged = (
-        Lookup.of_keys(new_objects, *OBJECT)
-        .matched(near_keys_of(new_objects, release.read("journal_publishers"), "sd_oid"), *OBJECT)
-        .join(changed, list(OBJECT), "left_anti")
-    )
-    all_objects = near_keys_of(changed, release.read("pending_objects"), "sd_oid").union(new_objects)
-    revised = with_publisher(all_objects, changed).union(with_publisher(new_objects, unchanged))
+    changed = batch.where("n_journal_rows > 0 and n_objects > 0")
+    revised = changed.where("n_objects <= 2").select(F.explode("object_ids").alias("id"), *OBJECT, *journals)
+    if not (crowded := changed.where("n_objects > 2").select(*OBJECT, *journals)).isEmpty():
+        objects = near_keys_of(crowded, release.read("pending_objects"), "sd_oid").union(new_objects)
+        found = Lookup(crowded, *OBJECT).attach(objects, *OBJECT, name="journals", how="inner")
+        revised = revised.union(found.select("id", *OBJECT, "journals.*"))
     concurrently(
         batch.sparkSession,
         [
             partial(release.append, "pending_objects", new_objects),
-            partial(release.merge, "journal_publishers", changed, key=OBJECT),
             partial(release.merge, "object_publishers", revised, key=["id"]),
         ],
     )

@@ -13,8 +13,8 @@ from lexibind.sources.schemas import CODED_TABLES
 from lexibind.sources.store import Store
 from lexibind.streaming.coding import stream_code_organisations
 from lexibind.streaming.counts import stream_review_queue
-from lexibind.streaming.feed import Pace
-from lexibind.streaming.pairing import stream_merge_roles
+from lexibind.streaming.feed import Pace, near_keys_of
+from lexibind.streaming.pairing import stream_merge_roles, stream_publishers_to_objects
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, bag, frame, records
 from tests.test_against_sql import STATED
@@ -127,3 +127,22 @@ def test_scratch_does_not_grow_over_twenty_batches(spark, tables, store_dir, sta
     monkeypatch.setattr(Store, "release", counting)
     assert stream_merge_roles(spark, data_dir, store_dir, Pace(files_per_batch=1)).count() == 20
     assert (n_folders, staged_folders()) == ([1] * 20, set())
+
+
+def test_a_late_journal_reaches_every_object_of_a_crowded_key(spark, tables, store_dir):
+    keys = {"alone": 1, "twins": 2, "crowd": 5}
+    tables(org_mentions=[{"source_table": "data_objects", "sd_oid": key} for key, n in keys.items() for _ in range(n)])
+    assert stream_publishers_to_objects(spark, tables(), store_dir).isEmpty()
+    data_dir = tables(journal_details=[{"sd_oid": key, "publisher": key} for key in keys])
+    found = stream_publishers_to_objects(spark, data_dir, store_dir)
+    assert bag(found, "publisher") == {(key,): n_objects for key, n_objects in keys.items()}
+
+
+def test_a_large_batch_reads_only_the_pages_around_its_keys(spark, tmp_path):
+    studies = spark.range(1_000_000).selectExpr("id", "format_string('NCT%08d', id) as sd_sid")
+    studies.write.parquet(f"{tmp_path}/studies")
+    batch = studies.where("id between 300000 and 304999 or id >= 995000")
+    near = near_keys_of(batch, spark.read.parquet(f"{tmp_path}/studies"), "sd_sid")
+    assert bag(near.collect()) == bag(batch)
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 80_000
