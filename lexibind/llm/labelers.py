@@ -43,7 +43,7 @@ IMPERSONAL_WORDS = frozenset(
 # Providers of private mailboxes, mailboxes of a function, words for a street, and stand-ins for a secret.
 MAIL_PROVIDERS = frozenset("aol gmail gmx hotmail icloud outlook proton protonmail yahoo yandex".split())
 ROLE_MAILBOXES = frozenset("abuse admin help info noreply postmaster sales support webmaster".split())
-STREET_WORDS = frozenset("ave avenida avenue boulevard calle court drive lane place platz rd road rue st street".split())
+STREET_WORDS = frozenset("ave avenida avenue boulevard calle drive lane place platz rd road rue st street".split())
 PLACEHOLDERS = frozenset("changeme dummy example none null placeholder redacted required sample your".split())
 
 # The first digits of the large card schemes, countries that use IBANs, and the prefixes of well-known API keys.

@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from operator import add
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
@@ -60,7 +61,7 @@ def repair_by_trying_all(turns: list[tuple]) -> tuple[int, str]:
     repairs = gap
     for turn, fault in zip(turns, faults_of(turns), strict=True):
         for options in (list(_choices(turn, fault)), gap):
-            repairs = [tuple(a + b for a, b in zip(so_far, more, strict=True)) for so_far in repairs for more in options]
+            repairs = [tuple(map(add, so_far, more)) for so_far in repairs for more in options]
     initials = ((cost, audit, "".join(role[:1] or "?" for role, _ in kept)) for cost, audit, kept in repairs)
     return min((cost, audit) for cost, audit, roles in initials if re.fullmatch("(s?(ua)+)?", roles))
 

@@ -77,12 +77,14 @@ def finder(spark):
 
 def test_base_spans_equal_a_plain_search_and_triggers_hide_no_candidate():
     draw = random.Random(0)
-    pieces = [*"@@..--+ ()_aé\n", "1", "25", "0256", "4111", "b.c", "1.2.3", "4242 4242", "Ab ", "Dr ", "DE", ":", "key="]
+    pieces = [*"@@..--+ ()_aé\n", "1", "25", "0256", "4111", "b.c", "1.2.3", "4242 4242"]
+    pieces += ["Ab ", "Dr ", "DE", ":", "key="]
     seen = set()
     for _ in range(20_000):
         text = "".join(draw.choices(draw.sample(pieces, 7), k=14))
         assert base_spans(text) == by_plain_search(text), text
-        assert list(candidates(text)) == list(candidates(text, [kind for kind in KINDS if re.search(kind.trigger, text)]))
+        triggered = [kind for kind in KINDS if re.search(kind.trigger, text)]
+        assert list(candidates(text)) == list(candidates(text, triggered))
         seen.update(span.kind for span in base_spans(text))
     assert seen == set(BASE_KINDS)
 
@@ -124,7 +126,8 @@ def test_nulls_repeats_overlaps_long_texts_and_clashing_columns(spark, finder):
     filler = "word " * 600_000
     rows = [(1, "a@b.c"), (1, "a@b.c"), (None, None), (2, ""), (3, "x 1.2.3.4@b.org y"), (4, f"{filler}+12345678901")]
     docs = frame(spark, DOCUMENTS, rows).selectExpr("*", "0 as examples", "1 as kind")
-    expected = [(1, 1, "<email>")] * 2 + [(None, 0, None), (2, 0, ""), (3, 2, "x <email> y"), (4, 1, f"{filler}<phone>")]
+    expected = [(1, 1, "<email>")] * 2 + [(None, 0, None), (2, 0, "")]
+    expected += [(3, 2, "x <email> y"), (4, 1, f"{filler}<phone>")]
     for model in (finder, PersonalDataFinder.fit(docs), PersonalDataFinder.fit(docs.limit(0))):
         found = docs.withColumn("spans", model.spans("text")).withColumn("text", redact("text", "spans"))
         assert bag(found.selectExpr("doc_id", "size(spans)", "text")) == bag(expected)
