@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexibind.functions.measures import timestamp
 from lexibind.operators.coding import DEFAULT_RUN_TIME, Coding
-from lexibind.operators.places import as_organisations
-from lexibind.operators.provenance import ALIAS_USES, TRACE, code_with_trace, misled_rows, restore_imported
+from lexibind.operators.organisations import code_mentions
+from lexibind.operators.places import as_organisations, code_sites
+from lexibind.operators.provenance import TRACE, misled_rows, restore_imported, with_empty_trace
 from lexibind.operators.vocabulary import Vocabulary
 from lexibind.plans.deliveries import Delivery
 from lexibind.session import concurrently
@@ -18,6 +19,9 @@ from lexibind.sources.tables import stack
 
 LOG = "undone_codings"
 
+# The tables that meet organisation aliases, and the coding that follows from a match.
+CODERS = {"org_mentions": code_mentions, "study_places": code_sites}
+
 
 @owns_scratch
 def undo_withdrawn_aliases(
@@ -38,20 +42,21 @@ def undo_withdrawn_aliases(
 def code_reversibly(store: Store, run_time: datetime) -> None:
     """Code the pending organisation names and sites of all sources, keeping what aliases overwrite.
 
-    The first time takes both tables into the store. After that only pending rows are written.
+    The first time takes both tables into the store, and from then on runs and approvals there are reversible too.
+    Later calls write only pending rows.
     """
     coding, traced = Coding(Vocabulary(store.read), run_time), _traced_tables(store)
 
     def write(release: Release, table: str) -> None:
         if table in traced:
             pending = str(coding.scope)
-            release.revise(table, code_with_trace(store.read(table).where(pending), table, coding), pending)
+            release.revise(table, CODERS[table](store.read(table).where(pending), coding), pending)
         else:
-            coded = code_with_trace(store.read(table), table, coding)
+            coded = CODERS[table](with_empty_trace(store.read(table), table), coding)
             release.keep_columns(table, release.overwrite(table, coded).schema)
 
     with scratch_space(), store.release() as release:
-        concurrently(store.spark, [partial(write, release, table) for table in ALIAS_USES])
+        concurrently(store.spark, [partial(write, release, table) for table in CODERS])
 
 
 @owns_scratch
@@ -67,7 +72,7 @@ def undo_misled_rows(store: Store, run_time: datetime) -> DataFrame:
 
     def redo(table: str) -> tuple[str, DataFrame]:
         restored = restore_imported(misled_rows(store.read(table), coding.vocabulary), table)
-        return table, stage(code_with_trace(restored, table, coding))
+        return table, stage(CODERS[table](restored, coding))
 
     redone = concurrently(store.spark, [partial(redo, table) for table in tables])
     if affected := {table: rows for table, rows in redone if not rows.isEmpty()}:
@@ -82,4 +87,4 @@ def undo_misled_rows(store: Store, run_time: datetime) -> DataFrame:
 
 
 def _traced_tables(store: Store) -> list[str]:
-    return [table for table in ALIAS_USES if TRACE in store.schema(table).names]
+    return [table for table in CODERS if TRACE in store.schema(table).names]

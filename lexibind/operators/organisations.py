@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexibind.operators.coding import Coding
+from lexibind.operators.provenance import trace_of_match
 from lexibind.operators.vocabulary import Vocabulary
 
 # A recognised name overrules the id that a row holds in two tables. Elsewhere it only fills a gap.
@@ -16,7 +17,7 @@ def resolve_aliases(mentions: DataFrame, coding: Coding) -> DataFrame:
         mentions,
         coding.vocabulary.organisation_by_alias,
         on=["lower(org_name)"],
-        values={"org_id": "hit.org_id"},
+        values={"org_id": "hit.org_id", **trace_of_match(mentions, "org_mentions", "lower(org_name)")},
         where=TAKES_ID_FROM_NAME,
     )
 

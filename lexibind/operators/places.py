@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexibind.operators.coding import Coding
+from lexibind.operators.provenance import trace_of_match
 from lexibind.operators.vocabulary import Vocabulary
 
 # The two kinds of study_places rows: countries that a study lists, and facilities in a city in a country.
@@ -54,7 +55,7 @@ def code_facilities(places: DataFrame, coding: Coding) -> DataFrame:
         places,
         coding.vocabulary.organisation_by_alias,
         on=["lower(facility)"],
-        values={"facility_org_id": "hit.org_id"},
+        values={"facility_org_id": "hit.org_id", **trace_of_match(places, "study_places", "lower(facility)")},
         where=SITES,
     )
     return coding.update(

@@ -2,53 +2,36 @@
 
 A match replaces the imported name by the preferred one, so once an alias proves wrong, no recode can tell which
 rows came through it or what they said. Here such rows carry both along, in one struct column that is null in all
-other rows. Undoing is then a scan and a lookup, with no join to the import.
+other rows. Undoing is then a scan and a lookup, with no join to the import. Once a table has that column, every
+job that matches aliases fills it, in the same step as the match.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lexibind.operators.coding import Coding
-from lexibind.operators.organisations import TAKES_ID_FROM_NAME, code_mentions
-from lexibind.operators.places import SITES, code_sites
 from lexibind.operators.vocabulary import Vocabulary
-from lexibind.sources.schemas import CHANGING_COLUMNS
+from lexibind.sources.schemas import BIGINT, CHANGING_COLUMNS, SCHEMAS, TEXT
 
 # Holds the ``match_name`` of the alias, the ``org_id`` that it gave, and the ``imported`` values.
 TRACE = "coded_through"
 
 
-@dataclass(frozen=True)
-class AliasUse:
-    """How a table meets organisation aliases: its coding, its ``name`` column, and the rows whose id a match sets."""
-
-    code: Callable[[DataFrame, Coding], DataFrame]
-    name: str
-    takes_id: str
-
-
-ALIAS_USES = {
-    "org_mentions": AliasUse(code_mentions, "org_name", TAKES_ID_FROM_NAME),
-    "study_places": AliasUse(code_sites, "facility", SITES),
-}
+def with_empty_trace(rows: DataFrame, table: str) -> DataFrame:
+    """``rows`` of ``org_mentions`` or ``study_places`` with a ``TRACE`` that is null."""
+    imported = StructType([SCHEMAS[table][name] for name in _overwritten(table)])
+    trace = StructType().add("match_name", TEXT).add("org_id", BIGINT).add("imported", imported)
+    return rows.withColumn(TRACE, F.lit(None).cast(trace))
 
 
-def code_with_trace(rows: DataFrame, table: str, coding: Coding) -> DataFrame:
-    """Code organisation names or sites, and give a ``TRACE`` to the rows whose id an alias sets.
+def trace_of_match(rows: DataFrame, table: str, match_name: str) -> dict[str, str]:
+    """What a match of an alias has to set besides the id, even an id that the row held; nothing without a ``TRACE``.
 
-    That includes setting the id that a row held already. A row that has a trace keeps it, as only the first
-    knows the imported values.
+    A row that has a trace keeps it, as only the first knows the imported values.
     """
-    use = ALIAS_USES[table]
-    asked = f"if({coding.scope} and ({use.takes_id}), lower({use.name}), null)"
-    matched = coding.vocabulary.organisation_by_alias.attach(rows, asked, name="hit")
-    imported = F.struct(*_overwritten(table)).alias("imported")
-    trace = F.when(F.isnotnull("hit"), F.struct(F.lower(use.name).alias("match_name"), "hit.org_id", imported))
-    traced = matched.withColumn(TRACE, F.coalesce(TRACE, trace) if TRACE in rows.columns else trace)
-    return use.code(traced.drop("hit"), coding)
+    imported = ", ".join(_overwritten(table))
+    trace = f"struct({match_name} as match_name, hit.org_id as org_id, struct({imported}) as imported)"
+    return {TRACE: f"coalesce({TRACE}, {trace})"} if TRACE in rows.columns else {}
 
 
 def misled_rows(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -70,7 +53,7 @@ def misled_rows(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def restore_imported(rows: DataFrame, table: str) -> DataFrame:
     """Traced rows as they were before coding, and so without a trace. A role that has been merged stays."""
     imported = {name: F.col(f"{TRACE}.imported.{name}") for name in _overwritten(table)}
-    return rows.withColumns({**imported, TRACE: F.when(F.lit(False), F.col(TRACE))})
+    return with_empty_trace(rows.withColumns(imported), table)
 
 
 def _overwritten(table: str) -> list[str]:

@@ -9,6 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lexibind.cli import main
+from lexibind.jobs.review import apply_approved_aliases
+from lexibind.jobs.runs import run_all_sources
 from lexibind.jobs.undo import code_reversibly, undo_misled_rows, undo_withdrawn_aliases
 from lexibind.jobs.undo_sql import REDONE_ROWS
 from lexibind.plans.deliveries import Delivery
@@ -16,8 +18,8 @@ from lexibind.sources.store import Store
 from lexibind.streaming.feed import CATCH_UP, Feed
 from lexibind.streaming.following import Follower, stream_follow_vocabulary_releases
 from lexibind.streaming.following_sql import ROWS_AFTER_ROLL_OUT
-from tests.support import EARLIER, NOW, assert_matches_sql, bag, records, scans_in, write_tables
-from tests.test_deliveries import add_column
+from tests.support import EARLIER, NOW, assert_matches_sql, bag, frame, records, scans_in, write_tables
+from tests.test_deliveries import STUDY_SOURCE, add_column
 from tests.test_streams import failing_release
 from tests.vocabularies import VOCABULARIES
 
@@ -112,6 +114,20 @@ def test_undoing_by_hand_over_two_releases_without_the_import(spark, tables, sto
     assert bag(undone, "id match_name old_org_id org_name org_id") == bag([(2, "twin", 2, "Twin", None)])
 
 
+def test_later_runs_and_approvals_in_a_traced_store_can_be_undone(spark, tables, store_dir, tmp_path):
+    data_dir = tables(source_parameters=[STUDY_SOURCE], org_mentions=people("Newco", "Beta"), **VOCABULARIES)
+    store = Store(spark, data_dir, store_dir)
+    code_reversibly(store, NOW)
+    apply_approved_aliases(store, frame(spark, "name string, org_id bigint", [("Newco", 1)]))
+    later = {"org_mentions": people("ACME"), "study_places": [{"source_table": "study_locations", "facility": "acme"}]}
+    Delivery.from_folder(spark, write_tables(tmp_path / "drop", **later)).add_to(store)
+    run_all_sources(spark, data_dir, store_dir)
+    store = Store(spark, data_dir, store_dir)
+    publish_aliases(store, tmp_path / "release", Beta=2)
+    undone = undo_misled_rows(store, TOMORROW)
+    assert bag(undone, "old_org_id org_name org_id") == bag((1, name, None) for name in ("Newco", "ACME", "acme"))
+
+
 def test_undoing_for_the_same_release_again_publishes_nothing(spark, odd_dir, store_dir):
     assert {row.reason for row in undo_withdrawn_aliases(spark, odd_dir, store_dir).collect()}
     releases = set(Path(store_dir).glob("releases/*.json"))
