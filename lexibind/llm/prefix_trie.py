@@ -75,7 +75,7 @@ def _pieces(turns: DataFrame, conversations: DataFrame | None, band_turns: int)
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     symbol = _symbol(F.concat_ws(":", F.octet_length(role), role, text), F.octet_length(text))
     conv_id = F.col("conv_id").cast("bigint")
-    rows = turns.where("conv_id is not null").select(conv_id, "turn", symbol.alias("symbol"))
+    rows = stage(turns.where("conv_id is not null").select(conv_id, "turn", symbol.alias("symbol")))
     in_order = F.sort_array(F.collect_list(F.struct("position", F.hex("symbol").alias("symbol"))))["symbol"]
     pieces = (
         with_position(rows, [F.col("turn"), F.col("symbol")])
