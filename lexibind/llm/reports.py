@@ -8,6 +8,8 @@ from lexibind.llm.identifiers import BASE_KINDS
 from lexibind.llm.prefix_trie import PrefixTrie
 from lexibind.llm.repair import repair_report
 
+ID_RANGE_BITS = 10
+
 
 def audit_repairs(segments: DataFrame, conversations: DataFrame) -> DataFrame:
     """The ``repair_report`` for each ``conv_id`` of ``conversations``, with ``repaired_sha256``.
@@ -34,8 +36,10 @@ def audit_repairs(segments: DataFrame, conversations: DataFrame) -> DataFrame:
 
 def list_trie_nodes(trie: PrefixTrie) -> DataFrame:
     """The nodes with ``ends_sha256``: the checksum of the ids that end there, ascending and joined by commas."""
-    ids = trie.endings.withColumn("decimal_id", F.col("conv_id").cast("string"))
-    checksums = joined_sha256(ids, "first_end_id", "conv_id", "decimal_id", ",")
+    # Neighbouring ids are sorted and joined first, all over the cluster, so a crowded node leaves only the hashing.
+    by_range = trie.endings.groupBy("first_end_id", F.shiftright("conv_id", ID_RANGE_BITS).alias("range"))
+    ids = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
+    checksums = joined_sha256(by_range.agg(ids.alias("ids")), "first_end_id", "range", "ids", ",")
     ends = trie.nodes.where("first_end_id is not null").join(checksums.hint("merge"), "first_end_id")
     nodes = trie.nodes.where("first_end_id is null").unionByName(ends, allowMissingColumns=True)
     return nodes.withColumn("ends_sha256", _or_of_nothing("sha256")).drop("first_end_id", "sha256")
