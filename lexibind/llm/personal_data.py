@@ -55,8 +55,9 @@ class PersonalDataFinder:
             counted = sorted(combinations.collect())
             queued = Lookup(combinations, "kind", "votes").attach(examples, "kind", "votes", name="alike")
             place = uniform(*Example._fields) * F.col("alike.n_different")
-            front = queued.orderBy(place, *Example._fields).limit(max_examples).select(*Example._fields)
-            sample = [Example(*row) for row in front.collect()]
+            front = queued.where(place < _quota([row.n_different for row in counted], max_examples))
+            drawn = front.orderBy(place, *Example._fields).limit(max_examples).select(*Example._fields)
+            sample = [Example(*row) for row in drawn.collect()]
         models = {}
         for kind in {row.kind for row in counted}:
             votes, counts = zip(*((row.votes, row["count"]) for row in counted if row.kind == kind), strict=True)
@@ -104,6 +105,12 @@ def redact(text: Column | str, spans: Column | str) -> Column:
     return by_batch(replace_all, "string", text, spans)
 
 
+def _quota(supplies: list[int], total: int) -> float:
+    """How many to take from each supply for about ``total`` in all, where the small ones give all that they have."""
+    used_up = np.cumsum([0, *sorted(supplies)])
+    return max((float(total - used_up[n]) / (len(supplies) - n) for n in range(len(supplies))), default=0.0)
+
+
 def _searched(texts: pa.Array) -> Iterator[tuple[int, str, list[Candidate]]]:
     """The number, text and candidates of each row that may hold anything. Arrow rules out the rest, kind by kind."""
     triggers = [*(kind.trigger for kind in KINDS), "[0-9@]"]
