@@ -8,9 +8,9 @@ from typing import NamedTuple
 
 import xxhash
 
-# What the markup says of an element: nothing, or that it is page furniture by a name that articles use too, by a
-# name from the jargon of web pages, or by its tag or role.
-NO_HINT, VAGUE_HINT, NAME_HINT, TAG_HINT = range(4)
+# How strongly the markup calls an element page furniture: not at all; by an id that may just name a section; by a
+# class name that articles use too; by a name from the jargon of web pages; by its tag or role.
+NO_HINT, ANCHOR_HINT, VAGUE_HINT, NAME_HINT, TAG_HINT = range(5)
 
 # Tags that start a block of text, tags that also shape the layout, and tags that never have content.
 TEXT_TAGS = frozenset(
@@ -76,6 +76,7 @@ class Node:
     tag: str
     hint: int = NO_HINT
     label: int = 0  # A hash of its tag and class.
+    name: str = ""  # Its class, or else its id.
     chars: int = 0  # Of its own blocks, not of those in elements below it.
     link_chars: int = 0
     title_chars: int = 0
@@ -167,7 +168,8 @@ class Page:
         above, label = self.nodes[parent], (tag, _DIGITS.sub("", name))
         above.children[label] += 1
         key = digest(above.key, label, above.children[label])
-        self.nodes.append(Node(key, parent, tag, hint, digest(tag, name), precedes_headings=not self._has_heading))
+        node = Node(key, parent, tag, hint, digest(tag, name), name, precedes_headings=not self._has_heading)
+        self.nodes.append(node)
         return len(self.nodes) - 1
 
     def _add_text(self, raw: str) -> None:
@@ -183,7 +185,11 @@ class Page:
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pending).split()):
-            self.blocks.append((self._stack[-1].node, text))
+            around = self._stack[-1]
+            self.blocks.append((around.node, text))
+            # A name like ``market-share`` that spells out its section's heading is about the subject, not the layout.
+            if around.block_tag in SUBHEADINGS and (node := self.nodes[around.node]).hint == NAME_HINT:
+                node.hint = ANCHOR_HINT if _words(node.name) == _words(text) and " " in text else NAME_HINT
         self._pending.clear()
 
 
@@ -195,11 +201,15 @@ def _describe(tag: str, attributes: str, in_content: bool) -> tuple[str, str, in
     # A header within the content holds the content's title, not the site's.
     harmless = {"header"} if in_content else set()
     is_hidden = "hidden" in given or _INVISIBLE.search(given.get("style", ""))
-    words = {word.lower() for word in _NAME_WORD.findall(f"{given.get('class', '')} {given.get('id', '')}")}
+    in_class, in_id = (_words(given.get(attribute, "")) - harmless for attribute in ("class", "id"))
     if is_hidden or role in FURNITURE_ROLES or (tag in FURNITURE_TAGS and tag not in harmless):
         hint = TAG_HINT
-    elif tag == "form" or (words - harmless) & FURNITURE_WORDS:
+    elif tag == "form" or (in_class | in_id) & FURNITURE_WORDS:
         hint = NAME_HINT
     else:
-        hint = VAGUE_HINT if words & VAGUE_WORDS else NO_HINT
+        hint = VAGUE_HINT if in_class & VAGUE_WORDS else ANCHOR_HINT if in_id & VAGUE_WORDS else NO_HINT
     return kind, given.get("class") or given.get("id", ""), hint
+
+
+def _words(name: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(name)}

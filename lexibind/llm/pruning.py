@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from operator import mul
 from typing import NamedTuple
 
-from lexibind.llm.dom import NAME_HINT, NO_HINT, TAG_HINT, VAGUE_HINT
+from lexibind.llm.dom import ANCHOR_HINT, NAME_HINT, NO_HINT, TAG_HINT, VAGUE_HINT
 
 # With each further style of an element, its children's importance counts this much less against its own.
 ATTENUATION = 0.9
@@ -14,11 +14,15 @@ MIN_IMPORTANCE = 1e-3
 
 # What a hint leaves of the importance of a branch that was seen on one page only. No name alone takes it below
 # the usual threshold. A tag or role is the author's own word that something is no content.
-HINT_WEIGHTS = {NO_HINT: 1.0, VAGUE_HINT: 0.7, NAME_HINT: 0.5, TAG_HINT: 0.0}
+HINT_WEIGHTS = {NO_HINT: 1.0, ANCHOR_HINT: 0.8, VAGUE_HINT: 0.7, NAME_HINT: 0.5, TAG_HINT: 0.0}
 
-# The same for a form, or a jargon name on what is no section of running text; and for lying outside the content
-# as landmarks declare it, or as the place of the title suggests it.
+# The same where its shape bears the name out: a form, or a jargon name on what is no section of running text; and
+# a vague name on a short note without a heading.
 WIDGET_WEIGHT = 0.1
+NOTE_WEIGHT = 0.3
+MAX_NOTE_CHARS = 160
+
+# The same for lying outside the content as landmarks declare it, or as the place of the title suggests it.
 OUTSIDE_LANDMARK_WEIGHT = 0.1
 OUTSIDE_TITLED_BRANCH_WEIGHT = 0.2
 
@@ -135,12 +139,17 @@ def _name_weights(elements: Sequence[Element]) -> list[float]:
     is_suspect = _inherited(elements, [hint >= NAME_HINT for hint in hints])
     last_sections = {each.parent: at for at, each in enumerate(elements) if headings[at] and not is_suspect[at]}
 
-    weights = [1.0] * len(elements)
-    for number, element in list(enumerate(elements))[1:]:
+    def weight(number: int, element: Element) -> float:
         # Running text goes on: a section of it has a heading, and another section follows.
         is_section = element.tag != "form" and headings[number] and number < last_sections.get(element.parent, 0)
-        weight = WIDGET_WEIGHT if hints[number] == NAME_HINT and not is_section else HINT_WEIGHTS[hints[number]]
-        weights[number] = min(weight, weights[element.parent])
+        is_note = element.tag != "section" and not headings[number] and chars[number] <= MAX_NOTE_CHARS
+        if hints[number] == NAME_HINT and not is_section:
+            return WIDGET_WEIGHT
+        return NOTE_WEIGHT if hints[number] == VAGUE_HINT and is_note else HINT_WEIGHTS[hints[number]]
+
+    weights = [1.0]
+    for number, element in enumerate(elements[1:], 1):
+        weights.append(min(weight(number, element), weights[element.parent]))
     return weights
 
 
