@@ -136,6 +136,7 @@ LINEAGE = _columns(origin_table=TEXT, origin_id=BIGINT, piece=INT)
 # Columns that coding adds to rows while it works, and which imported rows therefore cannot bring along.
 WORKING_COLUMNS = {*LINEAGE.names, "change_type", "deleted", "hit", "in_cohort", "is_settled", "misled", "stored"}
 
+_SIGHTINGS = _columns(number_of=BIGINT, first_seen=TIME, last_seen=TIME)
 _CHANGE_TYPE = T.StructField("change_type", TEXT)
 
 DERIVED_SCHEMAS = {
@@ -200,8 +201,10 @@ DERIVED_SCHEMAS = {
         n_children=BIGINT,
         n_uncoded=BIGINT,
     ),
-    "live_topic_queue": _columns(
-        data_source_id=BIGINT, topic_value=TEXT, number_of=BIGINT, first_seen=TIME, last_seen=TIME
+    "topic_tallies": _columns(data_source_id=BIGINT, topic_value=TEXT, all_rows=_SIGHTINGS, stamped_rows=_SIGHTINGS),
+    "live_topic_queue": T.StructType([*_columns(data_source_id=BIGINT, topic_value=TEXT), *_SIGHTINGS]),
+    "country_tallies": _columns(
+        data_source_id=BIGINT, week_start=TIME, match_name=TEXT, n_rows=BIGINT, n_with_id=BIGINT
     ),
     "weekly_coverage": _columns(data_source_id=BIGINT, week_start=TIME, n_rows=BIGINT, n_coded=BIGINT, pct=DOUBLE),
     "role_merges": _columns(

@@ -1,19 +1,19 @@
-"""Streams that keep running counts.
+"""Streams that keep running counts of what the current vocabularies can and cannot code.
 
-A row may arrive months after its import time and must still count, so there is no watermark. The state
-holds one small row per group, as large as the result table itself.
+A row may arrive months after its import time and must still count, so there is no watermark. The state holds one
+small row per different value. A release of the vocabularies revises the counts of earlier rows too, so it makes no
+difference whether a row came before or after it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexibind.functions.measures import percent
-from lexibind.operators.coding import Coding
-from lexibind.operators.places import with_stated_country
-from lexibind.operators.topics import assign_headings
+from lexibind.operators.coding import Scope
 from lexibind.operators.vocabulary import Vocabulary
 from lexibind.sources.scratch import owns_scratch
 from lexibind.streaming.feed import CATCH_UP, Feed, Pace
+from lexibind.streaming.tallies import LiveReport
 
 
 @owns_scratch
@@ -24,27 +24,21 @@ def stream_review_queue(
     pace: Pace = CATCH_UP,
     vocabulary_dir: str | None = None,
 ) -> DataFrame:
-    """Keep the counts of keywords without a heading current as they arrive. Returns the queue."""
-    feed = Feed(spark, data_dir, store_dir, pace, vocabulary_dir)
-    key = ["data_source_id", "topic_value"]
-
-    def counts(vocabulary: Vocabulary) -> DataFrame:
-        return (
-            feed.arrivals("topics")
-            .where("mesh_code is null")
-            .transform(assign_headings, Coding(vocabulary))
-            .where("mesh_code is null")
-            .withColumnRenamed("original_value", "topic_value")
-            .groupBy(key)
-            .agg(
-                F.count("topic_value").alias("number_of"),
-                F.min("added_on").alias("first_seen"),
-                F.max("added_on").alias("last_seen"),
-            )
-        )
+    """Keep the counts of keywords without a heading current as they arrive. Returns the queue.
 
-    feed.publish_coded("review_queue", counts, lambda release, rows: release.merge("live_topic_queue", rows, key))
-    return feed.store.read("live_topic_queue")
+    A keyword leaves the queue once a release gives it a heading, and comes back with its full count if that is
+    withdrawn. Rows that were stamped without a heading stay, since coding will not revisit them.
+    """
+    feed = Feed(spark, data_dir, store_dir, pace, vocabulary_dir)
+    queue = LiveReport("live_topic_queue", "topic_tallies", _queued_keywords, key=("data_source_id", "topic_value"))
+    tallied = (
+        feed.arrivals("topics")
+        .where("mesh_code is null")
+        .withColumnRenamed("original_value", "topic_value")
+        .groupBy(queue.tally_key)
+        .agg(_sightings("true").alias("all_rows"), _sightings(f"not ({Scope.PENDING})").alias("stamped_rows"))
+    )
+    return queue.keep_current(feed, tallied)
 
 
 @owns_scratch
@@ -57,18 +51,40 @@ def stream_weekly_coverage(
 ) -> DataFrame:
     """Track per source and import week the share of places whose country can be coded. Returns all weeks."""
     feed = Feed(spark, data_dir, store_dir, pace, vocabulary_dir)
-    key = ["data_source_id", "week_start"]
+    weeks = LiveReport(
+        "weekly_coverage", "country_tallies", _weekly_shares, ("data_source_id", "week_start"), ("match_name",)
+    )
+    tallied = (
+        feed.arrivals("study_places")
+        .where("added_on is not null")
+        .withColumn("week_start", F.trunc(F.col("added_on").cast("date"), "week").cast("timestamp_ntz"))
+        .withColumn("match_name", F.when(F.isnull("country_id"), F.lower("country_name")))
+        .groupBy(weeks.tally_key)
+        .agg(F.count("*").alias("n_rows"), F.count("country_id").alias("n_with_id"))
+    )
+    return weeks.keep_current(feed, tallied)
+
+
+def _sightings(where: str) -> Column:
+    """Aggregate: the columns of a queue entry, over the rows that satisfy ``where``."""
+    totals = {"number_of": "count(topic_value)", "first_seen": "min(added_on)", "last_seen": "max(added_on)"}
+    return F.struct(*(F.expr(f"{total} filter (where {where})").alias(name) for name, total in totals.items()))
+
+
+def _queued_keywords(tallies: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    return (
+        vocabulary.heading_by_entry.attach(tallies, "lower(topic_value)", name="heading")
+        .withColumn("queued", F.expr("if(heading.code is null, all_rows, stamped_rows)"))
+        .withColumn("deleted", F.expr("heading.code is not null and queued.number_of = 0"))
+        .select("data_source_id", "topic_value", "queued.*", "deleted")
+    )
 
-    def weeks(vocabulary: Vocabulary) -> DataFrame:
-        return (
-            feed.arrivals("study_places")
-            .where("added_on is not null")
-            .transform(with_stated_country, vocabulary)
-            .withColumn("week_start", F.trunc(F.col("added_on").cast("date"), "week").cast("timestamp_ntz"))
-            .groupBy(key)
-            .agg(F.count("*").alias("n_rows"), F.count("country_id").alias("n_coded"))
-            .withColumn("pct", percent("n_coded", "n_rows"))
-        )
 
-    feed.publish_coded("weekly_coverage", weeks, lambda release, rows: release.merge("weekly_coverage", rows, key))
-    return feed.store.read("weekly_coverage")
+def _weekly_shares(tallies: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    return (
+        vocabulary.country_by_alias.attach(tallies, "match_name", name="country")
+        .withColumn("n_coded", F.expr("if(country.country_id is null, n_with_id, n_rows)"))
+        .groupBy("data_source_id", "week_start")
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_coded").alias("n_coded"))
+        .withColumn("pct", percent("n_coded", "n_rows"))
+    )

@@ -19,7 +19,7 @@ from lexibind.operators.vocabulary import Vocabulary
 from lexibind.sources import files
 from lexibind.sources.schemas import REVISED_TABLES
 from lexibind.sources.scratch import scratch_space, stage
-from lexibind.sources.store import Release, Store
+from lexibind.sources.store import Release, Store, Write
 from lexibind.sources.tables import table_path
 
 # State has a row for every key ever seen, so unless the session says otherwise it is kept on disk, off the heap.
@@ -35,6 +35,10 @@ MAX_KEYS_IN_FILTER = 1000
 MAX_RANGES_IN_FILTER = 100
 MAX_PREFIX_LENGTH = 24
 
+# The marks that hold, for a stream's name, its last published batch and the vocabulary folders that this has met.
+LAST_BATCH = "last batch of {}"
+LAST_EDITION = "last edition of {}"
+
 type BatchWriter = Callable[[Release, DataFrame], object]
 
 
@@ -55,7 +59,19 @@ class Edition(Vocabulary):
     def __init__(self, store: Store):
         super().__init__(store.read)
         self.store = store
-        self.name = hashlib.sha256(json.dumps(list(map(store.writes, REVISED_TABLES))).encode()).hexdigest()
+        self.folders = {table: store.writes(table) for table in REVISED_TABLES}
+        self.name = hashlib.sha256(json.dumps(list(self.folders.values())).encode()).hexdigest()
+
+
+class _EarlierVocabularies(Store):
+    """The tables of an edition that may since have been replaced, read from its ``folders``."""
+
+    def __init__(self, spark: SparkSession, folders: Mapping[str, list[Write]]):
+        super().__init__(spark)
+        self._folders = folders
+
+    def writes(self, table: str) -> list[Write]:
+        return self._folders[table]
 
 
 class Feed:
@@ -108,10 +124,22 @@ class Feed:
         """``publish`` a stream that meets the vocabularies before it aggregates, so that they are part of its plan.
 
         When a batch finds a newer edition, it is given up unwritten. The stream is planned anew and takes that
-        batch up again from its checkpoint, with its state.
+        batch up again from its checkpoint, with its state. A batch that was published just before a stop is
+        replayed under the edition that it had then, so that the state agrees with the published rows.
         """
-        while not self._publish_under(self.edition(), name, plan, write):
-            pass
+        edition = self._edition_to_replay(name) or self.edition()
+        while not self._publish_under(edition, name, plan, write):
+            edition = self.edition()
+
+    def _edition_to_replay(self, name: str) -> Edition | None:
+        """The edition of the last published batch, if the stream stopped before Spark had committed that batch."""
+        batch_id, folders = (self.store.marks.get(mark.format(name)) for mark in (LAST_BATCH, LAST_EDITION))
+        if folders and not files.matching(self._spark, f"{self._checkpoint(name)}/commits/{batch_id}"):
+            return Edition(_EarlierVocabularies(self._spark, folders))
+        return None
+
+    def _checkpoint(self, name: str) -> str:
+        return f"{self.store.folder}/streams/{name}"
 
     def _publish_under(
         self, edition: Edition, name: str, plan: Callable[[Vocabulary], DataFrame], write: BatchWriter
@@ -123,6 +151,7 @@ class Feed:
             if self.edition().name != edition.name:
                 outdated.set()
                 raise InterruptedError("The vocabularies have changed, and the stream will carry on with the new ones.")
+            release.marks[LAST_EDITION.format(name)] = edition.folders
             write(release, batch)
 
         try:
@@ -133,6 +162,13 @@ class Feed:
                 raise
         return not outdated.is_set()
 
+    @contextmanager
+    def sole_writer(self) -> Iterator[Store]:
+        """The store as last published, for a ``with`` block that no batch overlaps and that owns what it stages."""
+        with self._one_batch_at_a_time, scratch_space():
+            self.store = Store(self._spark, store_dir=self.store.folder)
+            yield self.store
+
     @contextmanager
     def running(
         self, name: str, stream: DataFrame, write: BatchWriter, every: str | None, fills: Sequence[str] = ()
@@ -143,24 +179,23 @@ class Feed:
         written twice. What a batch stages goes when it ends. A store in which another job has written a table
         that the stream ``fills`` is refused, because that table holds the imported rows already.
         """
-        mark = f"last batch of {name}"
+        mark = LAST_BATCH.format(name)
         if mark not in self.store.marks and (filled := [table for table in fills if self.store.writes(table)]):
             raise ValueError(f"Another job has written {', '.join(filled)} here. Give the stream a store of its own.")
 
         def publish_batch(batch: DataFrame, batch_id: int) -> None:
-            with self._one_batch_at_a_time, scratch_space():
-                self.store = Store(self._spark, store_dir=self.store.folder)
-                if batch_id <= self.store.marks.get(mark, -1):
+            with self.sole_writer() as store:
+                if batch_id <= store.marks.get(mark, -1):
                     # The batch still has to be computed, or its state would not be saved.
                     batch.write.format("noop").mode("append").save()
                     return
-                with self.store.release(marks={mark: batch_id}) as release:
+                with store.release(marks={mark: batch_id}) as release:
                     write(release, batch)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(publish_batch).trigger(**trigger)
         with _unless_set(self._spark, STATE_SETTINGS):
-            query = writer.option("checkpointLocation", f"{self.store.folder}/streams/{name}").start()
+            query = writer.option("checkpointLocation", self._checkpoint(name)).start()
         try:
             yield query
         finally:
