@@ -28,6 +28,7 @@ from pyspark.sql.types import IntegralType
 from lexibind.llm.batches import by_batch
 from lexibind.llm.bit_set import without_matches
 from lexibind.llm.cliques import clique_links
+from lexibind.llm.id_numbers import IdNumbers
 from lexibind.llm.overlaps import TILE_LINKS, link_tile, shingle_sets
 from lexibind.llm.repeats import frequent_values, with_occurrence
 from lexibind.operators.components import star_edges, with_component
@@ -57,13 +58,14 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80)
 
     A text with fewer than ``shingle_words`` words is one shingle. A null or blank text has none and is linked
     with nothing. Rows without an id are left out. Rows that share an id are one document, with the text that
-    hashes lowest. Ids must be whole numbers, and any other type is refused. Texts of any length are compared
+    hashes lowest. Ids are whole numbers, or text that is ordered by code point. Texts of any length are compared
     whole. Columns other than ``doc_id`` and ``text`` are not read, and no rows give no rows.
     """
-    if not isinstance(id_type := docs.select("doc_id").schema[0].dataType, IntegralType):
-        raise TypeError(f"doc_id must be a whole number, not {id_type.simpleString()}. Number the documents first.")
     if not 0 < min_percent <= 100 or shingle_words < 1:
         raise ValueError("min_percent must be from 1 to 100, and shingle_words at least 1.")
+    if not isinstance(docs.select("doc_id").schema[0].dataType, IntegralType):
+        numbers = IdNumbers(docs)
+        return _under_own_ids(jaccard_join(numbers.numbered_texts(docs), shingle_words, min_percent), numbers)
     shingles = by_batch(partial(shingle_sets, shingle_words=shingle_words), "array<bigint>", "text").alias("shingles")
     texts = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("digest"))
     matrix = texts.where("doc_id is not null").select("doc_id", "digest", shingles)
@@ -95,6 +97,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: i
     return numbered.where("occurrence = 1").select("row.*")
 
 
+def _under_own_ids(joined: DataFrame, numbers: IdNumbers) -> DataFrame:
+    """Give the documents their ids back. Numbers are in another order, so each group is named anew."""
+    named = stage(joined.withColumnRenamed("doc_id", "number").join(numbers.table.hint("merge"), "number"))
+    firsts = Lookup.smallest(named.where("n_links > 0"), "component_id", payload=["doc_id"])
+    return firsts.attach(named, "component_id", name="smallest").selectExpr(
+        "doc_id", "n_shingles", "coalesce(smallest.doc_id, doc_id) as component_id", "n_links"
+    )
+
+
 def _fingerprints(matrix: DataFrame) -> DataFrame:
     described = matrix.selectExpr(
         "doc_id",

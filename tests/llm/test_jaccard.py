@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lexibind.llm import jaccard
+from lexibind.llm import id_numbers, jaccard
 from lexibind.llm.jaccard import drop_near_duplicates, jaccard_join
 from lexibind.llm.jobs import link_similar_documents
 from lexibind.llm.jobs_sql import SIMILAR_DOCUMENT_GROUPS
@@ -133,6 +133,17 @@ def test_empty_table_and_bad_threshold(spark):
         jaccard_join(documents(spark, []), min_percent=0)
 
 
-def test_ids_that_are_not_whole_numbers_are_refused(spark):
-    with pytest.raises(TypeError, match="whole number"):
-        jaccard_join(frame(spark, "doc_id string, text string", [("a", "some text")]))
+def test_text_ids_equal_brute_force_even_where_their_hashes_clash(spark, monkeypatch):
+    # Four bits of hash are left for over two hundred ids.
+    monkeypatch.setattr(id_numbers, "TURN_BITS", 60)
+    texts, name = edited_families(), "page-{:04d}".format
+    rows = [(name(number), text) for number, text in enumerate(texts)]
+    joined = jaccard_join(frame(spark, "doc_id string, text string", [*rows, *rows[:5], (None, texts[0])]))
+    expected = [(name(number), size, name(first), links) for number, size, first, links in brute_force(texts, 5, 80)]
+    assert bag(joined) == bag(expected)
+
+
+def test_of_text_ids_the_first_by_code_point_stays(spark):
+    kept = [("", "twice"), ("10", prose(40)), ("é", None), (None, "twice")]
+    docs = frame(spark, "doc_id string, text string", [*kept, ("a", "TWICE"), ("9", prose(40)), ("10", prose(40))])
+    assert bag(drop_near_duplicates(docs)) == bag(kept)
