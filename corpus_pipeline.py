@@ -2,8 +2,8 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. The first four
 return some of those rows unchanged, extra columns included. A null or empty text goes in the first stage, null
-languages and sources do no harm, and of repeated rows one is left after the third, which needs whole numbers as
-ids. Texts of any length are judged whole. The last stage sets ``size``, ``source_size``, ``target``, ``copies`` and
+languages and sources do no harm, and of repeated rows one is left after the third. Ids may be whole numbers or
+text. Texts of any length are judged whole. The last stage sets ``size``, ``source_size``, ``target``, ``copies`` and
 ``copy``, in place of any columns so named. No rows in, no rows out.
 """
 
