@@ -1,10 +1,11 @@
 """Knowing a file by the rows in it, whatever its name, date or encoding.
 
 Each row is hashed and the hashes are added up. Sums do not depend on order, so Spark digests a large file in many
-tasks, and only one short row per file and task is shuffled.
+tasks, and only one short row per file and task is shuffled. The sums of several files add up in turn, so rows are
+also known again when they have been dealt over other files.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The column that says which file a row came in.
@@ -18,6 +19,10 @@ _EXACT_JSON = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# What a digest is made from: the number of rows, and the sums of their hashes under two seeds.
+_SEEDS = {"first_sum": 1, "second_sum": 2}
+_SUMS = ("n_rows", *_SEEDS)
+
 
 def with_file(rows: DataFrame) -> DataFrame:
     """Add ``FILE`` to rows that have just been read."""
@@ -30,12 +35,17 @@ def file_digests(rows: DataFrame) -> DataFrame:
     Files have the same content if they hold the same rows equally often, in any order of rows and columns.
     """
     columns = (f"`{name}`" for name in sorted(rows.columns) if name != FILE)
-    texts = rows.select(FILE, F.to_json(F.struct(*columns), _EXACT_JSON).alias("row"))
-    per_file = texts.groupBy(FILE).agg(digest_of_all("row").alias("digest"), F.count("*").alias("n_rows"))
-    return per_file.groupBy("digest", "n_rows").agg(F.min(FILE).alias("path"))
+    texts = rows.select(F.col(FILE).alias("path"), F.to_json(F.struct(*columns), _EXACT_JSON).alias("row"))
+    sums = (F.sum(F.xxhash64(F.lit(seed), "row").cast("decimal(28)")).alias(name) for name, seed in _SEEDS.items())
+    per_file = texts.groupBy("path").agg(F.count("*").alias("n_rows"), *sums)
+    return _with_digest(per_file.groupBy(*_SUMS).agg(F.min("path").alias("path")))
+
+
+def joint_digests(digests: DataFrame, *by: str) -> DataFrame:
+    """Per group of ``file_digests``, the entry that one file with the rows of them all would have."""
+    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _SUMS)
+    return _with_digest(digests.groupBy(*by).agg(*sums, F.min("path").alias("path")))
 
 
-def digest_of_all(text: str) -> Column:
-    """Aggregate: a 128-bit digest of the group's texts that ignores their order."""
-    sums = (F.sum(F.xxhash64(F.lit(seed), text).cast("decimal(28)")) for seed in (1, 2))
-    return F.md5(F.concat_ws(":", F.count("*"), *sums))
+def _with_digest(sums: DataFrame) -> DataFrame:
+    return sums.withColumn("digest", F.md5(F.concat_ws(":", *_SUMS)))

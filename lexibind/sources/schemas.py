@@ -165,6 +165,7 @@ DERIVED_SCHEMAS = {
         num_publishers_to_match=BIGINT,
     ),
     "delivered_files": _columns(delivery=INT, table_name=TEXT, digest=TEXT, n_rows=BIGINT, path=TEXT),
+    "delivered_packings": _columns(table_name=TEXT, digest=TEXT),
     "open_studies": _columns(data_source_id=BIGINT, sd_sid=TEXT),
     "undone_codings": _columns(
         run_time=TIME,
