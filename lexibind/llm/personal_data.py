@@ -74,8 +74,9 @@ class PersonalDataFinder:
 
         Places are code points from 0, ends exclusive; spans come by start, then in the order of the kinds. Base
         spans, which their form gives away, are all there with score 1, even where they overlap. The classifier
-        adds those with at least ``min_score`` that overlap no base span and no better one; on a tie the earlier
-        wins. A null or empty text has none, and equal texts have equal spans.
+        adds those with at least ``min_score`` that overlap no better one of its own; on a tie the earlier wins.
+        They may hold a base span, as an account number holds digits that pass for a card, but must reach beyond.
+        A null or empty text has none, and equal texts have equal spans.
         """
         return by_batch(partial(self._find, min_score), _SPANS, text)
 
@@ -89,11 +90,14 @@ class PersonalDataFinder:
 
 
 def redact(text: Column | str, spans: Column | str) -> Column:
-    """``text`` with each of its ``spans`` replaced by its kind in angle brackets. Overlapping ones become one."""
+    """``text`` with each of its ``spans`` replaced by its kind in angle brackets.
+
+    Overlapping ones become one, named after the longest of those that start first.
+    """
 
     def replace(text: str | None, spans: list[dict]) -> str | None:
         parts, done = [], 0
-        for span in spans:
+        for span in sorted(spans, key=lambda span: (span["start"], -span["end"])):
             if span["start"] >= done:
                 parts += [text[done : span["start"]], f"<{span['kind']}>"]
             done = max(done, span["end"])
@@ -131,11 +135,12 @@ def _examples(texts: pa.Array) -> pa.Array:
 
 
 def _resolve(text: str, accepted: list[tuple[float, Span]]) -> list[tuple]:
-    best_first = sorted(accepted, key=lambda scored: (-scored[0], scored[1].start))
-    offers = [*((span, True, 1.0) for span in base_spans(text)), *((span, False, score) for score, span in best_first)]
-    is_taken, kept = bytearray(len(text)), []
-    for span, is_base, score in offers:
-        if is_base or not any(is_taken[span.start : span.end]):
-            is_taken[span.start : span.end] = b"\x01" * (span.end - span.start)
-            kept.append((*span, is_base, score))
+    kept = [(*span, True, 1.0) for span in base_spans(text)]
+    in_base, in_added = np.zeros((2, len(text)), bool)
+    for _, start, end, *_ in kept:
+        in_base[start:end] = True
+    for score, (kind, start, end) in sorted(accepted, key=lambda scored: (-scored[0], scored[1].start)):
+        if not in_base[start:end].all() and not in_added[start:end].any():
+            in_added[start:end] = True
+            kept.append((kind, start, end, False, score))
     return sorted(kept, key=lambda span: (span[1], _RANKS[span[0]]))

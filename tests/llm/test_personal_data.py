@@ -122,6 +122,24 @@ def test_the_classifier_judges_by_context_where_all_labelers_abstain(spark, find
     assert bag(redacted) == bag([("an interview with <name> who said no",), (texts[1],)])
 
 
+@pytest.mark.parametrize(
+    ("sentence", "kind", "base_kind"),
+    [
+        ("write to «josé.müller@gmail.com» soon", "email", "email"),
+        ("write to «jane@mail.bücher.de» soon", "email", "email"),
+        ("pay to «GB94 NWBK 6016 1331 9268 13» now", "iban", "card"),
+        ('set password = "«x7Kq!9z@b4.Tr#58wLm»" first', "secret", "email"),
+    ],
+)
+def test_a_base_span_within_a_longer_one_leaves_nothing_of_that_in_the_text(sentence, kind, base_kind, spark, finder):
+    text = re.sub("[«»]", "", sentence)
+    found = documents(spark, [text]).withColumn("spans", finder.spans("text"))
+    spans, redacted = found.select("spans", redact("text", "spans")).first()
+    base = [span[:3] for span in spans if span.is_base]
+    assert base == by_plain_search(text) and [span[0] for span in base] == [base_kind]
+    assert redacted == re.sub("«.*»", f"<{kind}>", sentence)
+
+
 def test_nulls_repeats_overlaps_long_texts_and_clashing_columns(spark, finder):
     filler = "word " * 600_000
     rows = [(1, "a@b.c"), (1, "a@b.c"), (None, None), (2, ""), (3, "x 1.2.3.4@b.org y"), (4, f"{filler}+12345678901")]
