@@ -77,6 +77,11 @@ class Lookup:
         """Whether it is small enough that matching moves no rows."""
         return self._sized[1]
 
+    @property
+    def entries(self) -> DataFrame:
+        """Its rows as matching reads them, so that those of a large lookup are computed only once."""
+        return self._sized[0]
+
     def _join(self, rows: DataFrame, on: Sequence[str], how: str, *payload: str) -> DataFrame:
         entries, is_small = self._sized
         keys = [unused_name(rows, f"_lookup_key_{place}") for place in range(len(self.keys))]
