@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lexibind.operators.lookup import Lookup
 from lexibind.sources.scratch import stage
+from lexibind.sources.tables import unused_name
 
 KEYS_PER_WORD = 2
 BITS_PER_KEY = 6
@@ -49,12 +50,27 @@ def without_matches(rows: DataFrame, lookup: Lookup, on: str) -> DataFrame:
     """``lookup.unmatched(rows, on)``. If that takes a shuffle, the rows that cannot match are kept out of it."""
     if lookup.is_broadcast:
         return lookup.unmatched(rows, on)
-    keys = BitSet(lookup.rows.selectExpr(f"xxhash64(string({lookup.keys[0]})) as hash"), "hash")
     keyed = rows.selectExpr("struct(*) as row", f"{on} as key")
-    hashed = keyed.withColumn("hash", computed_once(F.xxhash64(F.col("key").cast("string"))))
-    doubtful = keys.may_hold("hash")
+    hashed = keyed.withColumn("hash", computed_once(_hash("key")))
+    doubtful = _first_keys(lookup).may_hold("hash")
     return hashed.where(~doubtful).union(lookup.unmatched(stage(hashed.where(doubtful)), "key")).select("row.*")
 
 
+def possible_matches(rows: DataFrame, lookup: Lookup, on: str) -> DataFrame:
+    """At least the ``rows`` that have a first key of ``lookup`` in ``on``; few others, if matching takes a shuffle."""
+    if lookup.is_broadcast:
+        return rows
+    hashes = unused_name(rows, "hash")
+    return rows.withColumn(hashes, computed_once(_hash(on))).where(_first_keys(lookup).may_hold(hashes)).drop(hashes)
+
+
+def _first_keys(lookup: Lookup) -> BitSet:
+    return BitSet(lookup.entries.select(_hash(lookup.keys[0]).alias("hash")), "hash")
+
+
+def _hash(key: str) -> Column:
+    return F.xxhash64(F.col(key).cast("string"))
+
+
 def _mask(hashes: str) -> Column:
     return F.expr(" | ".join(f"shiftleft(1L, int({hashes} >>> {6 * bit} & 63))" for bit in range(BITS_PER_KEY)))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from lexibind.llm.batches import by_batch
-from lexibind.llm.bit_set import without_matches
+from lexibind.llm.bit_set import possible_matches, without_matches
 from lexibind.llm.cliques import clique_links
 from lexibind.llm.id_numbers import IdNumbers
 from lexibind.llm.overlaps import TILE_LINKS, link_tile, shingle_sets
@@ -73,7 +73,8 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80)
     members = stage(_fingerprints(matrix))
     classes = stage(_classes(members, min_percent))
     hopeful = Lookup(_without_loners(classes, matrix, min_percent), "doc_id", "digest")
-    their_texts = hopeful.attach(texts, "doc_id", "digest", name="class", how="inner")
+    screened = possible_matches(texts, hopeful, "doc_id")
+    their_texts = hopeful.attach(screened, "doc_id", "digest", name="class", how="inner")
     distinct_texts = their_texts.select("doc_id", "text", "class.*").distinct()
     rows = stage(distinct_texts.select("doc_id", "n_shingles", "min_overlap", "copies", shingles))
     rarest = stage(_rarest_shingles(rows))

@@ -9,10 +9,12 @@ import pyarrow as pa
 import pytest
 
 from lexibind.llm import id_numbers, jaccard
+from lexibind.llm.bit_set import possible_matches
 from lexibind.llm.jaccard import drop_near_duplicates, jaccard_join
 from lexibind.llm.jobs import link_similar_documents
 from lexibind.llm.jobs_sql import SIMILAR_DOCUMENT_GROUPS
 from lexibind.llm.overlaps import Incidence, product
+from lexibind.operators.lookup import Lookup
 from tests.llm.support import DOCUMENTS, documents, prose, sql_rows
 from tests.support import bag, frame
 
@@ -68,6 +70,14 @@ def test_equals_brute_force_in_small_blocks_without_broadcasts(spark, no_broadca
     assert bag(jaccard_join(documents(spark, texts))) == bag(brute_force(texts, 5, 80))
 
 
+def test_few_texts_but_the_candidates_reach_a_shuffle(spark, no_broadcasts):
+    docs = spark.range(100_000).selectExpr("nullif(id, 1) as doc_id", "-id as hash")
+    candidates = Lookup(spark.range(0, 100_000, 20).selectExpr("int(id) as doc_id"), "doc_id")
+    screened = possible_matches(docs, candidates, "doc_id")
+    assert bag(screened.where("doc_id % 20 = 0")) == bag(docs.where("doc_id % 20 = 0"))
+    assert screened.count() < 5_100
+
+
 def test_a_vast_group_from_one_template_is_not_compared_pair_by_pair(spark):
     docs = spark.range(60_000).selectExpr("id as doc_id", f"'{prose(20)} ' || id as text")
     outcomes = jaccard_join(docs).groupBy("component_id", "n_links").count()
