@@ -33,7 +33,7 @@ from lexibind.llm.overlaps import TILE_LINKS, link_tile, shingle_sets
 from lexibind.llm.repeats import frequent_values, with_occurrence
 from lexibind.operators.components import star_edges, with_component
 from lexibind.operators.lookup import LargeLookup, Lookup
-from lexibind.session import shuffle_partitions
+from lexibind.session import SMALL_ARROW_BATCHES, shuffle_partitions, unless_set
 from lexibind.sources.scratch import owns_scratch, stage
 
 # What a row block holds on average. Below the upper limits, buckets are cut further only to use idle tasks.
@@ -70,19 +70,21 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("digest"))
     matrix = texts.where("doc_id is not null").select("doc_id", "digest", shingles)
 
-    members = stage(_fingerprints(matrix))
-    classes = stage(_classes(members, min_percent))
-    hopeful = Lookup(_without_loners(classes, matrix, min_percent), "doc_id", "digest")
-    screened = possible_matches(texts, hopeful, "doc_id")
-    their_texts = hopeful.attach(screened, "doc_id", "digest", name="class", how="inner")
-    distinct_texts = their_texts.select("doc_id", "text", "class.*").distinct()
-    rows = stage(distinct_texts.select("doc_id", "n_shingles", "min_overlap", "copies", shingles))
-    rarest = stage(_rarest_shingles(rows))
-    twins = stage(_twins(rows, rarest, min_percent))
-    leads = twins.where("doc_id = lead_id").selectExpr("doc_id", "n_shingles", "all_copies as copies")
-    buckets = stage(_buckets(leads, rarest))
-    proven = stage(clique_links(rows, buckets, min_percent))
-    multiplied = stage(_multiply(_tiles(rows, _seats(buckets, proven)), min_percent))
+    # A Python worker keeps the memory of its largest batch, also while the shuffles in between fill the heap.
+    with unless_set(docs.sparkSession, SMALL_ARROW_BATCHES):
+        members = stage(_fingerprints(matrix))
+        classes = stage(_classes(members, min_percent))
+        hopeful = Lookup(_without_loners(classes, matrix, min_percent), "doc_id", "digest")
+        screened = possible_matches(texts, hopeful, "doc_id")
+        their_texts = hopeful.attach(screened, "doc_id", "digest", name="class", how="inner")
+        distinct_texts = their_texts.select("doc_id", "text", "class.*").distinct()
+        rows = stage(distinct_texts.select("doc_id", "n_shingles", "min_overlap", "copies", shingles))
+        rarest = stage(_rarest_shingles(rows))
+        twins = stage(_twins(rows, rarest, min_percent))
+        leads = twins.where("doc_id = lead_id").selectExpr("doc_id", "n_shingles", "all_copies as copies")
+        buckets = stage(_buckets(leads, rarest))
+        proven = stage(clique_links(rows, buckets, min_percent))
+        multiplied = stage(_multiply(_tiles(rows, _seats(buckets, proven)), min_percent))
     return _report(members, classes, twins, proven.unionByName(multiplied))
 
 

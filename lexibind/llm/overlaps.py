@@ -49,6 +49,8 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> pa.Array:
     A text with fewer words has its whole sequence as one shingle, and one without words has none.
     """
     words = Pieces.words(pc.ascii_lower(texts))
+    # Arrow would keep the room that splitting took, and numpy cannot use it.
+    pa.default_memory_pool().release_unused()
     hashes = string_hashes(words.vocabulary)[words.codes]
     places = positions(words.counts)
     remaining = words.counts[words.owners] - places

@@ -9,14 +9,15 @@ import pyarrow as pa
 import pytest
 
 from lexibind.llm import id_numbers, jaccard
+from lexibind.llm.batches import BATCH_BYTES
 from lexibind.llm.bit_set import possible_matches
 from lexibind.llm.jaccard import drop_near_duplicates, jaccard_join
 from lexibind.llm.jobs import link_similar_documents
 from lexibind.llm.jobs_sql import SIMILAR_DOCUMENT_GROUPS
-from lexibind.llm.overlaps import Incidence, product
+from lexibind.llm.overlaps import Incidence, product, shingle_sets
 from lexibind.operators.lookup import Lookup
 from tests.llm.support import DOCUMENTS, documents, prose, sql_rows
-from tests.support import bag, frame
+from tests.support import bag, frame, settings
 
 
 def brute_force(texts: list[str | None], width: int, percent: int) -> list[tuple]:
@@ -114,6 +115,23 @@ def test_lightly_edited_copies_are_counted_without_any_tile(spark, monkeypatch):
     assert tile_rows == [0]
 
 
+def test_workers_hold_little_text_under_default_settings_and_the_session_stays_as_it_was(spark, monkeypatch):
+    def of_small_batches(texts: pa.Array, shingle_words: int) -> pa.Array:
+        # The buffers of a slice are those of the whole batch that the worker was sent.
+        if (held := texts.get_total_buffer_size()) > 2 * BATCH_BYTES:
+            raise MemoryError(f"A worker holds {held} bytes of text.")
+        return shingle_sets(texts, shingle_words)
+
+    monkeypatch.setattr(jaccard, "shingle_sets", of_small_batches)
+    docs = spark.range(0, 100, numPartitions=1).selectExpr("id as doc_id", "repeat('x', 100000) || id % 2 as text")
+    batch_size = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with settings(spark, {batch_size: "64m"}):
+        spark.conf.unset(batch_size)
+        before = spark.conf.getAll
+        assert bag(jaccard_join(docs)) == bag((doc_id, 1, doc_id % 2, 49) for doc_id in range(100))
+        assert spark.conf.getAll == before
+
+
 def test_sample_corpus_equals_sql(spark, sample_dir):
     columns, expected = sql_rows(SIMILAR_DOCUMENT_GROUPS, sample_dir)
     assert bag(link_similar_documents(spark, sample_dir), columns) == bag(expected)
