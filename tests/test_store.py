@@ -4,12 +4,13 @@ import random
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from lexibind.sources.scratch import shared_folder
 from lexibind.sources.store import WRITES_PER_FOLD, Store
 from lexibind.sources.tables import SchemaError
-from tests.support import bag, frame
+from tests.support import bag, frame, settings
 
 TABLE = "pending_objects"
 
@@ -119,6 +120,20 @@ def test_a_first_write_that_turns_out_large_is_partitioned(spark, store_dir, obj
     assert [Path(file).parent.name for file in store.read(TABLE).inputFiles()] == ["data_source_id=7"]
 
 
+def test_a_large_split_of_one_source_is_sorted_and_written_by_many_tasks(spark, store_dir, monkeypatch):
+    monkeypatch.setattr("lexibind.sources.store.MIN_BYTES_TO_PARTITION", 0)
+    n_rows, store = 5 * LARGE, Store(spark, store_dir=store_dir)
+    columns = ["id", "7L as data_source_id", "md5(string(id)) as sd_oid", "-id as lane"]
+    rows = spark.range(0, n_rows, numPartitions=1).selectExpr(*columns)
+    small_tasks = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}
+    with settings(spark, small_tasks), store.release() as release:
+        written = release.overwrite(TABLE, rows)
+    files = Path(store_dir).glob("tables/*/*/data_source_id=7/*.parquet")
+    keys_by_file = [pq.ParquetFile(file).read()["sd_oid"].to_pylist() for file in files]
+    assert all(len(keys) < n_rows / 4 and keys == sorted(keys) for keys in keys_by_file)
+    assert sum(map(len, keys_by_file)) == n_rows and rows.exceptAll(written).isEmpty()
+
+
 def test_appends_that_later_writes_replace_do_not_pile_up(spark, store_dir, objects):
     store = Store(spark, store_dir=store_dir)
     days = range(WRITES_PER_FOLD + 2)
